@@ -47,7 +47,8 @@ class ReportProfile:
 
     Attributes:
         name: Job name, and the folder that the report is published under.
-        portfolio_group: The ``profile`` value of the covered rows of the portfolios table.
+        portfolio_group: The ``profile`` value of the covered rows of the portfolios table, or
+            ``None`` for all of them.
         lot_column: The one optional holdings column that positions carry.
         position_attributes: Master columns copied onto positions. A lot appears once for each
             distinct combination of them that its security has.
@@ -59,7 +60,7 @@ class ReportProfile:
     """
 
     name: str
-    portfolio_group: str
+    portfolio_group: str | None
     lot_column: str = "yield_rate"
     position_attributes: tuple[str, ...] = (
         "manager",
@@ -92,3 +93,5 @@ LEGACY = replace(
     sales_by_description=False,
     manager_heading="CLO/ABS Debt",
 )
+
+FIRM_WIDE = ReportProfile(name="firm_wide_report", portfolio_group=None)

@@ -53,7 +53,6 @@ def backfill_reports(
     missing = [day for day in dates if not output.is_complete(dated(REPORT, day, ALL_PORTFOLIOS))]
     for first in range(0, len(missing), dates_per_pass):
         _publish_dates(inputs, missing[first : first + dates_per_pass], output, profile, stop_on)
-    output.mark_complete(REPORT)
 
     folders = schemas.columns(date_stamp=schemas.TEXT, view=schemas.TEXT)
     return (

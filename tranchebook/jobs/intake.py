@@ -1,6 +1,6 @@
 """Batch intake: delivered files become tables that are partitioned by their month end."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -36,8 +36,9 @@ def take_in(
     ``files`` is replaced in all three tables, so pass all of a date's files together.
     """
     output = JobOutput(files.sparkSession, output_dir, f"{layout.kind}_{file_format}_intake")
-    chosen = files.where((F.col("file_kind") == layout.kind) & (F.col("file_format") == file_format))
-    decoded, dates = _decode(chosen, [layout])
+    files = files.where((F.col("file_kind") == layout.kind) & (F.col("file_format") == file_format))
+    dates = file_dates(files)
+    decoded = stage(deliveries.decode_files(files, [layout]))
     bad_dates = deliveries.unreadable_dates(decoded, layout)
     if stop_on_bad_dates:
         stop_if_any(bad_dates, "unreadable dates")
@@ -55,11 +56,6 @@ def quarantine_files(files: DataFrame, output_dir: str | None) -> DataFrame:
     return rejects
 
 
-def _decode(files: DataFrame, layouts: Sequence[FileLayout]) -> list:
-    decoded = deliveries.decode_files(files, layouts)
-    return run_together(files.sparkSession, partial(stage, decoded), partial(file_dates, files))
-
-
 def _replace_dates(output: JobOutput, tables: Mapping[str, DataFrame], dates: list[date]) -> None:
     writes = [
         partial(output.replace_values, name, rows, "file_date", dates)

@@ -33,7 +33,9 @@ class TransactionStore:
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self._output = JobOutput(spark, output_dir, "transaction_store")
-        self._table = VersionedTable(self._output, "current", schemas.TRANSACTION_RECORD, ["txn_num"])
+        self._table = VersionedTable(
+            self._output, "current", schemas.TRANSACTION_RECORD, key=["txn_num"]
+        )
 
     def read(self) -> DataFrame:
         """The stored transactions."""

@@ -21,6 +21,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over each row's group, with no window that holds a whole group.
+
+    ``rows`` is read twice, so checkpoint it first if it is costly.
+    """
+    return lookup(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys)
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by the ``order`` columns, in which null comes first.
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from tranchebook.operators.joins import lookup
 from tranchebook.scratch import checkpoint
@@ -64,9 +65,9 @@ def running_totals(
     """Add, under each keyword, the sum of its amount over the group up to and with the row."""
     carried = _with_carry(sliced(rows, keys, order), keys, F.sum, amounts)
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    types = carried.schema["_carry"].dataType
     sums = {
-        name: F.coalesce(F.col("_carry")[name], F.lit(0))
-        + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
+        name: _add(F.col("_carry")[name], F.sum(amount).over(so_far), types[name].dataType)
         for name, amount in amounts.items()
     }
     return carried.withColumns(sums).drop(SLICE, "_carry")
@@ -94,6 +95,14 @@ def within_slice(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
+def _add(carry: Column, local: Column, sum_type: DataType) -> Column:
+    """Add two sums, nulls as 0. At full precision, Spark would round a decimal's last digit."""
+    if isinstance(sum_type, DecimalType):
+        sum_type = DecimalType(sum_type.precision - 1, sum_type.scale)
+    zero = F.lit(0).cast(sum_type)
+    return F.coalesce(carry.cast(sum_type), zero) + F.coalesce(local.cast(sum_type), zero)
+
+
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     """The window over a group's earlier slice summaries, of which each slice has one."""
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tranchebook.scratch import scratch_folder
@@ -30,6 +31,12 @@ def partition(column: str, value: object) -> str:
     return f"{column}={escaped}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so prunes from joins and unions."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).limit(0).select(nulls)
+
+
 class JobOutput:
     """The folder ``<output_dir>/<job>``, in which tables are addressed by relative name.
 
@@ -57,7 +64,9 @@ class JobOutput:
         return self.path(name)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """A stored Parquet table, with its partition columns back in their place."""
+        """The ``schema`` columns of a stored table; no rows if nothing was stored yet."""
+        if not filesystem.exists(self.spark, self.path(name)):
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
     def read_csv(self, name: str, columns: Sequence[str]) -> DataFrame:
@@ -93,7 +102,6 @@ class JobOutput:
         for value in redone:
             if value not in filled:
                 self.replace(f"{name}/{partition(column, value)}", rows.drop(column).limit(0))
-        self.mark_complete(name)
 
     def mark_complete(self, name: str) -> None:
         """Record that a table, or a partition of it, has been written to the end."""

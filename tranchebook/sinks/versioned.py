@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tranchebook.operators.joins import latest_rows, lookup
 from tranchebook.sinks import filesystem
-from tranchebook.sinks.output import JobOutput
+from tranchebook.sinks.output import JobOutput, no_rows
 
 IS_DELETED = "is_deleted"
 
@@ -21,11 +21,11 @@ class VersionedTable:
     """Numbered folders, of which readers see only those that were written to the end.
 
     A version holds either the full table or only the rows that changed, so an update writes in
-    proportion to its own size. Every ``full_every``-th version is full, which bounds how many
-    folders a reader combines. Writing a version number again replaces that version, which makes a
-    replayed stream batch harmless. The table supports one writer at a time.
+    proportion to its own size. After ``compact_after`` updates the full table is written out
+    again, which bounds how many folders a reader combines. Writing a version number again replaces
+    that version, which makes a replayed stream batch harmless. There must be one writer at a time.
 
-    Versions before the latest full one are no longer read. They are left for the storage's
+    Versions before the latest full one are no longer read. They are left to the storage's
     retention policy.
     """
 
@@ -35,71 +35,79 @@ class VersionedTable:
         name: str,
         schema: T.StructType,
         key: Sequence[str] = (),
-        full_every: int = 20,
+        compact_after: int = 20,
     ):
         self._output = output
         self._name = name
         self._schema = schema
         self._key = list(key)
-        self._full_every = full_every
+        self._compact_after = compact_after
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current just before version ``before``."""
-        versions = self._versions_in_force(before)
-        full = [name for _, name in versions if name.endswith(_FULL)]
-        base = self._output.read(full[0], self._schema) if full else self._no_rows()
-        flagged = T.StructType([*self._schema, T.StructField(IS_DELETED, T.BooleanType())])
-        changes = [
-            self._output.read(name, flagged).withColumn("_version", F.lit(number))
-            for number, name in versions
-            if name.endswith(_CHANGES)
-        ]
-        if not changes:
+        full, updates = self._versions_in_force(before)
+        if full is None:
+            base = no_rows(self._output.spark, self._schema)
+        else:
+            base = self._output.read(self._folder(full, _FULL), self._schema)
+        if not updates:
             return base
-        log = reduce(DataFrame.unionByName, changes)
-        return self._apply(base, latest_rows(log, self._key, ["_version"]))
+        changes = self._latest_changes(updates)
+        untouched = lookup(base, changes.select(self._key), self._key, "left_anti")
+        return untouched.unionByName(changes.where(~F.col(IS_DELETED)).select(self._schema.names))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         version = self._next_version() if version is None else version
-        self._write(version, _FULL, rows.select(self._schema.names))
+        self._write(self._folder(version, _FULL), rows.select(self._schema.names))
+
+    def upsert(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert or replace one row per key, and return the changes as stored.
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert or replace one row per key. A true ``is_deleted`` column removes its key."""
+        A row with a true ``is_deleted`` column removes its key.
+        """
         version = self._next_version() if version is None else version
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
-        if version % self._full_every == 0:
-            self.replace(self._apply(self.read(before=version), changes), version)
-        else:
-            self._write(version, _CHANGES, changes.select(*self._schema.names, IS_DELETED))
+        flagged = changes.select(*self._schema.names, IS_DELETED)
+        stored = self._write(self._folder(version, _CHANGES), flagged)
+        _, updates = self._versions_in_force()
+        if len(updates) >= self._compact_after:
+            self.replace(self.read(), version)
+        return stored
+
+    def _latest_changes(self, updates: Sequence[int]) -> DataFrame:
+        flagged = T.StructType([*self._schema, T.StructField(IS_DELETED, T.BooleanType())])
+        parts = [
+            self._output.read(self._folder(version, _CHANGES), flagged).withColumn(
+                "_version", F.lit(version)
+            )
+            for version in updates
+        ]
+        log = reduce(DataFrame.unionByName, parts)
+        return latest_rows(log, self._key, ["_version"]) if len(parts) > 1 else log
 
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = lookup(base, changes.select(self._key), self._key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(IS_DELETED)).select(self._schema.names))
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self._name}/{version:010d}.{kind}"
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        name = f"{self._name}/{version:010d}.{kind}"
-        self._output.replace(name, rows)
-        self._output.mark_complete(name)
+    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
+        stored = self._output.replace(folder, rows)
+        self._output.mark_complete(folder)
+        return stored
 
     def _next_version(self) -> int:
-        return max((number + 1 for number, _ in self._versions_in_force()), default=0)
+        full, updates = self._versions_in_force()
+        return max(updates, default=-1 if full is None else full) + 1
 
-    def _versions_in_force(self, before: int | None = None) -> list[tuple[int, str]]:
-        """Number and name of the complete versions, from the newest back to a full one."""
+    def _versions_in_force(self, before: int | None = None) -> tuple[int | None, list[int]]:
+        """The latest complete full version, if there is one, and the complete updates after it."""
         folders = filesystem.list_names(self._output.spark, self._output.path(self._name))
-        versions = []
+        updates = []
         for folder in reversed(folders):
             number, _, kind = folder.partition(".")
-            name = f"{self._name}/{folder}"
             is_wanted = number.isdigit() and (before is None or int(number) < before)
-            if is_wanted and self._output.is_complete(name):
-                versions.append((int(number), name))
+            if is_wanted and self._output.is_complete(f"{self._name}/{folder}"):
                 if kind == _FULL:
-                    break
-        return versions
-
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self._output.spark.range(0).limit(0).select(nulls)
+                    return int(number), updates
+                updates.append(int(number))
+        return None, updates

@@ -217,7 +217,8 @@ def table_rows(decoded: DataFrame, layout: FileLayout) -> DataFrame:
     if not layout.ordered:
         return typed_rows(decoded, layout)
     counts = receipts(decoded).where(F.col("file_kind") == layout.kind)
-    starts = running_totals(counts, ["file_date"], ["file_name"], through=F.col("row_count")).select(
+    ends = running_totals(counts, ["file_date"], ["file_name"], through=F.col("row_count"))
+    starts = ends.select(
         "file_date", "file_name", (F.col("through") - F.col("row_count")).alias("rows_before")
     )
     numbered = lookup(decoded, starts, ["file_date", "file_name"]).withColumn(
@@ -231,7 +232,7 @@ def unreadable_dates(decoded: DataFrame, layout: FileLayout) -> DataFrame:
     cells = [
         F.struct(
             F.lit(header).alias("header"),
-            F.when(_cell(place, field.dataType).isNull(), _cell(place, schemas.TEXT)).alias("value"),
+            F.when(_cell(place, schemas.DATE).isNull(), _cell(place, schemas.TEXT)).alias("value"),
         )
         for place, (header, field) in enumerate(zip(layout.headers, layout.schema))
         if field.dataType == schemas.DATE

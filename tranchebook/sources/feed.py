@@ -133,7 +133,7 @@ def field_census(opened: DataFrame) -> DataFrame:
     )
     counts = checkpoint(counts)
     is_total = F.col("field_name").isNull()
-    totals = counts.where(is_total).select(*feed, F.col("records_with_field").alias("records_total"))
+    totals = counts.where(is_total).select(*feed, "records_with_field").toDF(*feed, "records_total")
     return lookup(counts.where(~is_total), totals, feed)
 
 
