@@ -144,12 +144,14 @@ def cashflow_yields(lots: DataFrame, report_date: date) -> DataFrame:
             (F.sum("coupons") + total(face, where=matures)).alias("amount"),
         )
     )
+    # Years without a payment are left out: 0 times an overflowing discount factor would be NaN.
+    payment = F.when(F.col("amount") > 0, F.struct("year", "amount"))
     return (
         by_year.groupBy("portfolio_name")
         .agg(
             F.sum("lots").alias("lots"),
             *totals("market_value"),
-            F.sort_array(F.collect_list(F.struct("year", "amount"))).alias("payments"),
+            F.sort_array(F.collect_list(payment)).alias("payments"),
         )
         .withColumn("cashflow_yield", _solve_yield(F.col("payments"), F.col("market_value")))
         .drop("payments")

@@ -36,11 +36,17 @@ class TransactionStore:
         self._table = VersionedTable(
             self._output, "current", schemas.TRANSACTION_RECORD, key=["txn_num"]
         )
+        unwrapped = T.StructType([*schemas.RECORD_ORIGIN, *schemas.TRANSACTION_RECORD])
+        self._quarantine = VersionedTable(self._output, "quarantine", unwrapped, _ARRIVAL_ORDER)
 
     def read(self) -> DataFrame:
         """The stored transactions."""
         return self._table.read()
 
+    def quarantined(self) -> DataFrame:
+        """The records that could not be merged because they have no transaction number."""
+        return self._quarantine.read()
+
     def start_from(self, deliveries: DataFrame) -> None:
         """Fill the store with the latest version of each transaction in the feed's history."""
         self._table.replace(current_versions(deliveries))
@@ -63,10 +69,9 @@ class TransactionStore:
             .where(is_new | (F.struct("last_update_date_time") >= F.col("stored_version")))
             .withColumn("outcome", F.when(is_new, "inserted").otherwise("replaced"))
         )
-        quarantine = VersionedTable(self._output, "quarantine", records.schema, _ARRIVAL_ORDER)
         run_together(
             self._output.spark,
-            partial(quarantine.upsert, records.where(F.col("txn_num").isNull())),
+            partial(self._quarantine.upsert, records.where(F.col("txn_num").isNull())),
             partial(self._table.upsert, winners),
         )
         return winners.select("txn_num", "outcome")

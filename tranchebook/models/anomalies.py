@@ -1,6 +1,5 @@
 """Ranking trades by how far they stray from what is usual for their security and portfolio."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,33 +22,39 @@ _PAR = 100.0
 
 @dataclass(frozen=True)
 class _Aspect:
-    """A measure of a trade, and the least spread assumed for it, however alike past trades are."""
+    """A measure of a trade, and the least spread assumed for it, however alike past trades are.
+
+    The portfolio's history says less about a security than its own, so it may allow more.
+    """
 
     name: str
-    min_spread: float
+    own_spread: float
+    general_spread: float
 
 
 # Price and size are natural logarithms, so 0.02 is about 2 percent. The lag is in days.
-_ASPECTS = (_Aspect("price", 0.02), _Aspect("size", 0.75), _Aspect("lag", 7.0))
+_ASPECTS = (_Aspect("price", 0.02, 0.1), _Aspect("size", 0.75, 0.75), _Aspect("lag", 7.0, 7.0))
 
 
 def score_trades(classified: DataFrame, attributes: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Every purchase and sale with its scores, ranked from the most unusual.
 
-    Price (relative to the security's market price), size and settlement lag each get a robust
-    z-score: the distance from the usual value, in units of the usual spread. Both come from
-    quartiles, which the faulty trades being searched for cannot move. ``score`` is the largest of
-    the three and ``main_reason`` names it. A trade that settles before it was made scores at least
-    ``threshold``, from which on ``needs_review`` is true.
+    Price, size and settlement lag each get a robust z-score: the distance from the usual value, in
+    units of the usual spread. Both come from quartiles, which a few faulty trades cannot move.
+    ``score`` is the largest of the three and ``main_reason`` names it. ``needs_review`` is true
+    from ``threshold`` on, which a trade that settles before it was made always reaches.
     """
-    measured = _measure(trades(classified), attributes)
-    compared = lookup(
-        lookup(measured, _usual(measured.dropna(subset="cusip"), ["cusip"], "own"), ["cusip"]),
-        _usual(measured, ["portfolio_code", "is_quoted"], "general"),
-        ["portfolio_code", "is_quoted"],
-    )
-    scores = {f"{aspect.name}_score": _z_score(aspect) for aspect in _ASPECTS}
-    scores["lag_score"] += F.when(F.col("settle_lag_days") < 0, threshold).otherwise(0.0)
+    measured = _measure(trades(classified))
+    quotes = _log_quotes(attributes)
+    # Across securities, prices compare only relative to their quotes. There is one row for each
+    # configured portfolio code, so this is safe to broadcast.
+    relative = lookup(measured, quotes, ["cusip"]).withColumns(_relative_measures())
+    general = F.broadcast(_usual(relative, "portfolio_code", "general"))
+    own = _usual(measured.dropna(subset="cusip"), "cusip", "own").join(quotes, "cusip", "left")
+    compared = lookup(measured, own, ["cusip"]).join(general, "portfolio_code")
+    scores = {f"{aspect.name}_score": _score(aspect) for aspect in _ASPECTS}
+    settles_early = F.when(F.col("settle_lag_days") < 0, threshold)
+    scores["lag_score"] = F.greatest(scores["lag_score"], settles_early)
     score = F.col("score")
     reasons = [F.when(F.col(f"{aspect.name}_score") == score, aspect.name) for aspect in _ASPECTS]
     scored = (
@@ -74,28 +79,37 @@ def score_trades(classified: DataFrame, attributes: DataFrame, threshold: float
     return ranked.select("review_rank", *scored.columns)
 
 
-def _measure(dealt: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Add each aspect's ``<name>_measure``. Without a market price, prices are relative to par."""
-    quotes = (
-        attributes.where(F.col("attribute_cusip").isNotNull() & (finite(F.col("market_price")) > 0))
-        .groupBy(F.col("attribute_cusip").alias("cusip"))
-        .agg(F.max("market_price").alias("quote"))
-    )
+def _measure(dealt: DataFrame) -> DataFrame:
+    """Add each aspect's ``<name>_measure``."""
     price = finite(F.col("price"))
-    positive_price = F.when(price <= 0, _LOWEST_PRICE).otherwise(price)
     lag = F.datediff("settle_date", "trade_date")
-    return lookup(dealt, quotes, ["cusip"]).withColumns(
+    return dealt.withColumns(
         {
-            "is_quoted": F.col("quote").isNotNull(),
             "settle_lag_days": lag,
-            "price_measure": F.ln(positive_price) - F.ln(F.coalesce("quote", F.lit(_PAR))),
+            "price_measure": F.ln(F.when(price <= 0, _LOWEST_PRICE).otherwise(price)),
             "size_measure": F.log1p(F.abs("quantity")),
             "lag_measure": lag.cast("double"),
         }
     )
 
 
-def _usual(measured: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+def _log_quotes(attributes: DataFrame) -> DataFrame:
+    """The logarithm of each listed security's market price."""
+    return (
+        attributes.where(F.col("attribute_cusip").isNotNull())
+        .groupBy(F.col("attribute_cusip").alias("cusip"))
+        .agg(F.ln(F.max(finite(F.col("market_price")))).alias("log_quote"))
+    )
+
+
+def _relative_measures() -> dict[str, Column]:
+    """The measures as they compare across securities: price relative to its quote, or to par."""
+    measures = {f"{aspect.name}_measure": F.col(f"{aspect.name}_measure") for aspect in _ASPECTS}
+    measures["price_measure"] -= F.coalesce("log_quote", F.ln(F.lit(_PAR)))
+    return measures
+
+
+def _usual(measured: DataFrame, key: str, prefix: str) -> DataFrame:
     """Each aspect's quartiles per key, as ``<prefix>_<name>``; null with too few trades."""
     quartiles = []
     for aspect in _ASPECTS:
@@ -103,10 +117,19 @@ def _usual(measured: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
         learned = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
         trusted = F.when(F.count(measure) >= _MIN_HISTORY, learned)
         quartiles.append(trusted.alias(f"{prefix}_{aspect.name}"))
-    return measured.groupBy(*keys).agg(*quartiles)
+    return measured.groupBy(key).agg(*quartiles)
+
+
+def _score(aspect: _Aspect) -> Column:
+    """An aspect's score against the security's own history, or else against the portfolio's."""
+    measure = f"{aspect.name}_measure"
+    own, general = F.col(f"own_{aspect.name}"), F.col(f"general_{aspect.name}")
+    return F.coalesce(
+        _z_score(F.col(measure), own, aspect.own_spread),
+        _z_score(_relative_measures()[measure], general, aspect.general_spread),
+    )
 
 
-def _z_score(aspect: _Aspect) -> Column:
-    usual = F.coalesce(f"own_{aspect.name}", f"general_{aspect.name}")
-    spread = F.greatest((usual[2] - usual[0]) / _NORMAL_IQR, F.lit(aspect.min_spread))
-    return F.abs(F.col(f"{aspect.name}_measure") - usual[1]) / spread
+def _z_score(value: Column, quartiles: Column, least_spread: float) -> Column:
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(least_spread))
+    return F.abs(value - quartiles[1]) / spread

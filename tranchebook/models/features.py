@@ -68,10 +68,11 @@ def with_features(
 def indexed(column: str, values: Sequence[str], name: str) -> Column:
     """A column's place in ``values``, from 1, or 0 for anything else; marked as a category."""
     places = {value: place for place, value in enumerate(values, start=1)}
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(values) + 1, 2)}}
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
     return F.coalesce(mapped(column, places, "double"), F.lit(0.0)).alias(name, metadata=nominal)
 
 
 def _most_frequent(rows: DataFrame, column: str) -> list[str]:
-    counts = rows.dropna(subset=column).groupBy(column).count()
+    """The commonest values that repeat. Trees refuse more categories than they have rows."""
+    counts = rows.dropna(subset=column).groupBy(column).count().where(F.col("count") > 1)
     return [row[column] for row in counts.orderBy(F.desc("count"), column).take(MAX_CATEGORIES)]

@@ -1,7 +1,5 @@
 """Securities that resemble each other: peer clusters and price comparables."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -12,15 +10,13 @@ from tranchebook.models.features import SEED, in_stable_order
 from tranchebook.operators.neighbours import euclidean_distance, nearest_neighbours
 from tranchebook.plans.master import unambiguous
 from tranchebook.scratch import checkpoint, stage
-from tranchebook.session import run_together
 
 _CLUSTER_AXES = ("wal", "implied_dm", "par_sub", "market_price")
 
 
-def peer_clusters(attributes: DataFrame, clusters: int = 8, attempts: int = 3) -> DataFrame:
+def peer_clusters(attributes: DataFrame, clusters: int = 8) -> DataFrame:
     """Each security's k-means cluster by life, margin, subordination and price, all standardised.
 
-    k-means can settle on a poor grouping, so the tightest of several ``attempts`` is kept.
     Securities whose rows disagree in one of the four values, or lack it, are left out.
     """
     identified = attributes.select(F.col("attribute_cusip").alias("cusip"), *_CLUSTER_AXES)
@@ -32,15 +28,10 @@ def peer_clusters(attributes: DataFrame, clusters: int = 8, attempts: int = 3) -
 
     assembler = VectorAssembler(inputCols=list(_CLUSTER_AXES), outputCol="features")
     points = assembler.transform(_standardised(securities))
-    fits = [
-        partial(KMeans(k=clusters, seed=SEED + attempt, predictionCol="cluster_id").fit, points)
-        for attempt in range(attempts)
-    ]
-    models = run_together(attributes.sparkSession, *fits)
-    # Rounded, so that the order of a floating-point sum cannot decide between equal attempts.
-    tightest = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+    model = KMeans(k=clusters, seed=SEED, predictionCol="cluster_id").fit(points)
 
-    members = checkpoint(tightest.transform(points).drop("features"))
+    # The model's own centres lag one step behind its last assignment, so the means are taken anew.
+    members = checkpoint(model.transform(points).drop("features"))
     centres = members.groupBy("cluster_id").agg(
         F.struct(*[F.avg(axis).alias(axis) for axis in _CLUSTER_AXES]).alias("centre")
     )

@@ -14,7 +14,17 @@ from tranchebook.models import features
 from tranchebook.models.features import TEST, TRAIN
 from tranchebook.plans.master import unambiguous
 
-_FOREST = {"numTrees": 20, "maxDepth": 8, "maxBins": 64, "minInstancesPerNode": 2}
+# Every tree sees every training row, and trees differ only in the features that they may split on.
+# A tree that drew no rows from a small training set would predict 0.
+_FOREST = {
+    "numTrees": 20,
+    "maxDepth": 8,
+    "maxBins": 64,
+    "minInstancesPerNode": 3,
+    "featureSubsetStrategy": "sqrt",
+    "bootstrap": False,
+    "seed": features.SEED,
+}
 
 
 @dataclass(frozen=True)
@@ -35,7 +45,7 @@ def learn_tranches(rated: DataFrame) -> Learned:
     split = F.when(tranche == NOT_RATED, "unrated").otherwise(features.held_out_split())
     securities = _prepare(rated, split, implied_dm=F.col("implied_dm"))
     labelled = securities.select("*", features.indexed("tranche_rating", RATED_TRANCHES, "label"))
-    model, scored = _fit(RandomForestClassifier(seed=features.SEED, **_FOREST), labelled)
+    model, scored = _fit(RandomForestClassifier(**_FOREST), labelled)
     predicted = tranche_at(F.col("prediction").cast("int")).alias("predicted_tranche")
     predictions = scored.select("cusip", tranche, "split", predicted)
     accuracy = F.avg((F.col("predicted_tranche") == tranche).cast("double"))
@@ -51,8 +61,8 @@ def learn_margins(rated: DataFrame) -> Learned:
     margin = F.col("implied_dm")
     split = F.when(is_finite(margin), features.held_out_split()).otherwise("missing")
     securities = _prepare(rated, split, tranche_step=tranche_step(F.col("tranche_rating")))
-    forest = RandomForestRegressor(seed=features.SEED, featureSubsetStrategy="0.7", **_FOREST)
-    model, scored = _fit(forest, securities.withColumn("label", F.asinh(margin)))
+    labelled = securities.withColumn("label", F.asinh(margin))
+    model, scored = _fit(RandomForestRegressor(**_FOREST), labelled)
     predicted = F.sinh("prediction").alias("predicted_dm")
     predictions = scored.select("cusip", margin, "split", predicted)
     error = F.avg(F.abs(F.col("predicted_dm") - margin))

@@ -14,7 +14,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     partitioning, and so cannot be split. The null-safe comparison gives both sides a shuffle of
     their own. Spark still broadcasts ``table`` when it finds it small enough.
 
-    Drop null keys from ``table`` first if they must not match.
+    Two lookups in a row on the same keys would share a partitioning again, so combine their tables
+    with a plain join and look up once. Drop null keys from ``table`` if they must not match.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

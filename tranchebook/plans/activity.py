@@ -120,5 +120,5 @@ def _security_facts(sided: DataFrame, master: DataFrame, view: str, by: Sequence
         )
         .distinct()
     )
-    facts = lookup(faces, versions, [*keys, "side"])
+    facts = faces.join(versions, [*keys, "side"], "left")
     return facts.withColumn("tranche_rating", or_not_rated("tranche_rating"))

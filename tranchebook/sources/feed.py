@@ -107,7 +107,7 @@ def typed_records(opened: DataFrame, endpoint: str, schema: T.StructType) -> Dat
     """One row per record of an endpoint; each column is the field of its name in camelCase."""
     sent_as = {field.name: _MARK + _camel_case(field.name) for field in schema}
     as_text = schemas.columns(**{name: schemas.TEXT for name in sent_as.values()})
-    place = ["response_id", "record_pos", "request_date"]
+    place = schemas.RECORD_ORIGIN.names
     texts = _records(opened.where(F.col("endpoint") == endpoint)).select(
         *place, F.inline_outer(F.array(F.from_json("record", as_text)))
     )

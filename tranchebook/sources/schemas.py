@@ -77,6 +77,8 @@ ATTRIBUTES = columns(
 
 REQUESTS = columns(cusip=TEXT)
 
+RECORD_ORIGIN = columns(response_id=WHOLE, record_pos=T.IntegerType(), request_date=DATE)
+
 POSITION_RECORD = columns(
     portfolio=TEXT,
     security_id=TEXT,
