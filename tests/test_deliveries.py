@@ -104,6 +104,14 @@ def test_csv_quoting_and_ragged_records(spark):
     ]
 
 
+def test_a_long_file_is_read_whole_or_not_at_all(spark):
+    content = csv_file([HEADER, *[[f"note {number}"] for number in range(25_000)]])
+    assert [row[:2] for row in _notes(spark, "a.csv", content)] == [
+        (number + 2, f"note {number}") for number in range(25_000)
+    ]
+    assert _notes(spark, "a.csv", content + b"\xff") == []
+
+
 def test_unusable_files_give_a_reason_and_no_rows(spark):
     sheets = {"Cover": [], "Notes": [HEADER, ["kept"]]}
     padded = [[f" {header}\xa0" for header in HOLDINGS_FILES.headers]]

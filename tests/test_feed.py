@@ -50,7 +50,8 @@ def _opened(spark, *replies: dict):
 
 def test_reasons_for_rejecting_a_body(spark):
     opened = _opened(spark, *[reply(number, body) for number, body in enumerate(REASONS)])
-    assert dict(tuples(opened.select("payload", "reason"))) == REASONS
+    reasons = [reason for _, reason in tuples(opened.select("response_id", "reason"))]
+    assert dict(zip(REASONS, reasons, strict=True)) == REASONS
 
 
 def test_a_failed_request_gives_no_records_whatever_its_body(spark):

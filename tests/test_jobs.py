@@ -156,11 +156,56 @@ def test_bad_arguments_are_refused_before_writing(spark, data_dir, output_dir, n
     assert not Path(output_dir).exists()
 
 
-def test_command_line(spark, data_dir, output_dir, monkeypatch, capsys):
+def test_the_command_line_runs_jobs_from_files(spark, tmp_path, output_dir, monkeypatch, capsys):
+    lot = {"portfolio_code": "PF0", "cusip": "012345678", "current_face": 100, "market_value": 99}
+    attribute = {"attribute_cusip": "012345678", "sp_rating": "N/A", "moody_rating": "Aa2"}
+    files = {
+        "holdings.xlsx": workbook({"Holdings": grid(HOLDINGS_FILES, [lot, lot])}),
+        "transactions.xlsx": workbook({"Transactions": grid(TRANSACTION_FILES, [lot])}),
+        "attributes.csv": csv_file(grid(ATTRIBUTE_FILES, [attribute])),
+        "requests.csv": csv_file([["Cusips", "Desk no."], ["012345678", "7"]]),
+        "replies.json": b'{"positions": [{"securityId": "012345678", "wal": 2.5}]}',
+    }
+    arguments = ["strategy_report", "attribute_extract", "-d", "2026/01/30", "-o", output_dir]
+    arguments += ["-i", write_tables(tmp_path / "configuration")]
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+        arguments += [f"--{Path(name).stem}", str(tmp_path / name)]
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
-    command_line.main(["attribute_extract", "-d", "2026/01/30", "-i", data_dir, "-o", output_dir])
-    printed = json.loads(capsys.readouterr().out)
-    assert printed["output_path"] == f"{output_dir}/attribute_extract/extract/date_stamp=20260130"
+
+    command_line.main(arguments)
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    paths = {entry["output_name"]: entry["output_path"] for entry in printed}
+    held = spark.read.parquet(paths["report"]).where("cusip IS NOT NULL")
+    assert tuples(held.select("title", "current_face")) == [("CLO/ABS Debt - AA", 200)]
+    assert [record[:4] for record in _csv_records(paths["extract"])] == [
+        ["cusip", "Desk no.", "security_id", "wal"],
+        ["012345678", "7", "012345678", "2.5"],
+    ]
+
+    # A made-up damaged workbook.
+    (tmp_path / "holdings.xlsx").write_bytes(files["holdings.xlsx"][:100])
+    with pytest.raises(SystemExit):
+        command_line.main(arguments)
+    assert "unusable files" in capsys.readouterr().err
+
+
+def test_every_view_equals_the_report_of_that_view(spark, data_dir, output_dir):
+    published = queries.all_views_report(spark, data_dir, output_dir)
+    for view in ("All Portfolios", "HY", "IG", "Idle"):
+        expected = stated("strategy_report", data_dir, view=f"'{view}'")
+        assert_same_rows(published.where(F.col("view") == view).drop("view"), expected)
+    assert published.count() == 4 * expected.num_rows
+
+
+def test_the_whole_report_is_exported_under_the_usual_labels(spark, data_dir, output_dir):
+    exported = queries.report_csv_export(spark, data_dir, output_dir)
+    sizes = f"SELECT section_no, title, count(*) FROM ({statement('strategy_report')}) GROUP BY ALL"
+    assert tuples(exported.drop("section")) == tuples(run_sql(sizes, data_dir))
+    (folder,) = Path(output_dir).glob("strategy_report/paydowns_export/*/*")
+    assert ", ".join(_csv_records(folder)[0]) == (
+        "Type, Cusip, Security Description, Settle Date, Issuer, Tranche Rating, Face Value"
+    )
 
 
 def test_a_folder_that_no_job_made_is_never_overwritten(spark, tmp_path):

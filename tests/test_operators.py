@@ -22,8 +22,9 @@ from tranchebook.operators.spelling import one_edit_pairs
 
 
 @pytest.fixture
-def skewed(spark):
-    """6,000 rows: a third under one key, a third under null, the rest in small groups."""
+def skewed(spark, monkeypatch):
+    """6,000 rows: a third under one key, a third under null, the rest in groups that stay uncut."""
+    monkeypatch.setattr(ordered, "MAX_UNCUT_ROWS", 100)
     number = F.col("id")
     return spark.range(6_000).select(
         number,

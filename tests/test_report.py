@@ -17,6 +17,7 @@ from tranchebook.plans.report import (
     stacked_report,
 )
 from tranchebook.plans.sections import find_section
+from tranchebook.sources.tables import Inputs
 
 HOLDINGS = rows_of(
     "portfolio_code cusip current_face market_value",
@@ -182,6 +183,10 @@ def test_further_attribute_columns_pass_into_the_master(book_of):
     assert tuples(master.groupBy("trustee").count()) == [(None, 1), ("Elm", 3)]
 
 
+def test_the_standard_scale_is_the_supplied_one(spark, small_dir):
+    assert Inputs(spark).rating_scale == Inputs(spark, small_dir).rating_scale
+
+
 def test_faulty_configuration_is_refused(spark):
     twice = rows_of("portfolio_name", ("IG",), ("HY",), portfolio_code="PF0", profile="strategy")
     with pytest.raises(DataQualityError, match="repeated keys"):

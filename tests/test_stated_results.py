@@ -7,9 +7,18 @@ from tests.builders import write_tables
 from tests.catalogue import QUERIES
 from tests.comparing import assert_same_rows, stated
 from tranchebook import statements
+from tranchebook.operators import ordered
 
 STATED = [name for name in QUERIES if statements.exists(name)]
-FIXED_SIZES = {"per_account_reports": 3 * 12, "replace_detail_tables": 6, "run_jobs_by_name": 13}
+
+# The rows that queries without a statement return even if their input has none.
+FIXED_SIZES = {
+    "all_views_report": 4 * 9,
+    "per_account_reports": 3 * 12,
+    "replace_detail_tables": 6,
+    "report_csv_export": 12,
+    "run_jobs_by_name": 13,
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +37,8 @@ def test_on_supplied_tables(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
+def test_on_awkward_tables(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ordered, "MAX_UNCUT_ROWS", 5)
     expected = stated(name, awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)

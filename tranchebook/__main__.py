@@ -4,36 +4,71 @@ import argparse
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tranchebook.errors import DataQualityError, MissingColumnError
 from tranchebook.functions.dates import parse_report_date
 from tranchebook.jobs.reports import StopOn
 from tranchebook.jobs.runner import JOBS, run_jobs
 from tranchebook.session import build_session
+from tranchebook.sources import feed
+from tranchebook.sources.csv_files import REQUEST_FILES, scan_csv
+from tranchebook.sources.deliveries import LAYOUT_OF_TABLE, scan_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the jobs named on the command line, and print one JSON line per stored output."""
-    parser = argparse.ArgumentParser(prog="tranchebook", description="Run month-end jobs.")
-    parser.add_argument("jobs", nargs="+", choices=list(JOBS), metavar="job", help=", ".join(JOBS))
-    parser.add_argument("-d", "--date", help="report date as yyyy/MM/dd (default: today)")
-    parser.add_argument("-i", "--input", required=True, help="folder of the input tables")
-    parser.add_argument("-o", "--output", required=True, help="folder to publish into")
-    parser.add_argument(
-        "--stop-on-bad-dates", action="store_true", help="stop if an issue date is invalid"
-    )
-    parser.add_argument(
-        "--stop-on-conflicts", action="store_true", help="stop if attribute rows conflict"
-    )
+    parser = _parser()
     args = parser.parse_args(argv)
     try:
         parse_report_date(args.date)
     except ValueError as error:
         parser.error(str(error))
 
+    spark = build_session()
     stop_on = StopOn(bad_dates=args.stop_on_bad_dates, conflicts=args.stop_on_conflicts)
-    manifest = run_jobs(build_session(), args.jobs, args.input, args.output, args.date, stop_on)
+    try:
+        tables = _tables_from_files(spark, args)
+        manifest = run_jobs(spark, args.jobs, args.input, args.output, args.date, stop_on, **tables)
+    except (DataQualityError, MissingColumnError, FileExistsError) as error:
+        parser.exit(1, f"{parser.prog}: stopped: {error}\n")
     for entry in manifest.collect():
         print(json.dumps(entry.asDict()))
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tranchebook", description="Run month-end jobs.")
+    parser.add_argument("jobs", nargs="+", choices=list(JOBS), metavar="job", help=", ".join(JOBS))
+    parser.add_argument("-d", "--date", help="report date as yyyy/MM/dd (default: today)")
+    parser.add_argument("-i", "--input", required=True, help="folder of the input tables")
+    parser.add_argument("-o", "--output", required=True, help="folder to publish into")
+
+    checks = parser.add_argument_group("faults that stop a report")
+    checks.add_argument("--stop-on-bad-dates", action="store_true", help="a date is unreadable")
+    checks.add_argument("--stop-on-conflicts", action="store_true", help="attribute rows conflict")
+
+    files = parser.add_argument_group("files, or folders of files, in place of input tables")
+    files.add_argument("--holdings", metavar="PATH", help="holdings workbooks")
+    files.add_argument("--transactions", metavar="PATH", help="transaction workbooks")
+    files.add_argument("--attributes", metavar="PATH", help="attribute workbooks or CSV files")
+    files.add_argument("--requests", metavar="PATH", help="request lists as CSV")
+    files.add_argument("--replies", metavar="PATH", help="saved JSON replies of the positions feed")
+    return parser
+
+
+def _tables_from_files(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    tables = {
+        table: scan_files(spark, path, layout, args.stop_on_bad_dates)
+        for table, layout in LAYOUT_OF_TABLE.items()
+        if (path := getattr(args, layout.kind))
+    }
+    if args.requests:
+        tables["security_requests"] = scan_csv(spark, args.requests, REQUEST_FILES)
+    if args.replies:
+        as_of = parse_report_date(args.date)
+        tables["feed_responses"] = feed.landed_replies(spark, args.replies, feed.POSITIONS, as_of)
+    return tables
+
+
 if __name__ == "__main__":
     main()

@@ -61,7 +61,7 @@ def by_manager(positions: DataFrame, managers: DataFrame, portfolios: Portfolios
         .agg(*totals(*HOLDING_MEASURES))
     )
     listed = managers.withColumn("portfolio_view", F.explode(F.lit(portfolios.views)))
-    exposure = (
+    exposure = checkpoint(
         with_subtotals(held)
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("portfolio_view", "manager")

@@ -11,6 +11,7 @@ from tranchebook.functions.numbers import TOTAL, is_finite, nans_to_null, or_zer
 from tranchebook.operators.joins import last_known_before
 from tranchebook.operators.ordered import running_max, running_totals
 from tranchebook.plans.ledger import BUY, SELL, trades
+from tranchebook.scratch import checkpoint
 
 # Sized so that face times price, and sums of that, keep every digit within Spark's 38.
 _PRICE = DecimalType(15, 6)
@@ -81,7 +82,8 @@ def fifo_gains(classified: DataFrame) -> DataFrame:
     # A purchase is marked where it starts; a sale is marked at both ends, with opposite signs.
     is_purchase, start = F.col("type") == BUY, F.col("end") - face
     signs = F.when(is_purchase, F.lit([0])).otherwise(F.lit([-1, 1]))
-    marks = stretches.withColumn("sign", F.explode(signs)).select(
+    signed = checkpoint(stretches).withColumn("sign", F.explode(signs))
+    marks = signed.select(
         *dealt.columns,
         "sign",
         F.when(F.col("sign") == 1, F.col("end")).otherwise(start).alias("mark"),

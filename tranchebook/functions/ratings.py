@@ -26,6 +26,21 @@ FEED_RATING_COLUMNS = ("sp", "moody", "fitch", "kbra")
 # The tranche of each rating symbol. Symbols match exactly.
 RatingScale = Mapping[str, str]
 
+# The agencies' symbols for each tranche. Ratings below CCC count as not rated.
+_STANDARD_SYMBOLS = {
+    "AAA": "AAA Aaa",
+    "AA": "AA+ AA AA- AA1 AA2 AA3 Aa1 Aa2 Aa3 AAL",
+    "A": "A+ A A- A1 A2 A3",
+    "BBB": "BBB+ BBB BBB- BAA1 BAA2 BAA3 Baa1 Baa2 Baa3",
+    "BB": "BB+ BB BB- BA1 BA2 BA3 Ba1 Ba2 Ba3",
+    "B": "B+ B B- B1 B2 B3",
+    "CCC": "CCC+ CCC CCC- CAA1 CAA2 CAA3 Caa1 Caa2 Caa3",
+    "NR": "NR WR D",
+}
+STANDARD_SCALE: RatingScale = {
+    symbol: tranche for tranche, symbols in _STANDARD_SYMBOLS.items() for symbol in symbols.split()
+}
+
 
 def chosen_rating(columns: Iterable[str]) -> Column:
     """The first rating that is neither null nor exactly ``NR``; otherwise ``NR``.

@@ -28,12 +28,6 @@ from tranchebook.sinks.output import JobOutput
 from tranchebook.sources import deliveries, schemas
 from tranchebook.sources.tables import Inputs
 
-_LAYOUT_OF_TABLE = {
-    "bond_holdings": deliveries.HOLDINGS_FILES,
-    "bond_transactions": deliveries.TRANSACTION_FILES,
-    "bond_attributes": deliveries.ATTRIBUTE_FILES,
-}
-
 
 def backfill_reports(
     inputs: Inputs,
@@ -74,14 +68,14 @@ def _publish_dates(
     decoded = stage(deliveries.decode_files(files))
     delivered = {
         table: deliveries.table_rows(decoded, layout).drop("file_name", "row_no")
-        for table, layout in _LAYOUT_OF_TABLE.items()
+        for table, layout in deliveries.LAYOUT_OF_TABLE.items()
     }
     staged = run_together(inputs.spark, *[partial(stage, rows) for rows in delivered.values()])
     book = Book(inputs.replacing(**dict(zip(delivered, staged))), profile, by=["file_date"])
 
     bad_dates = reduce(
         DataFrame.unionByName,
-        [deliveries.unreadable_dates(decoded, layout) for layout in _LAYOUT_OF_TABLE.values()],
+        [deliveries.unreadable_dates(decoded, layout) for layout in deliveries.LAYOUTS],
     )
     if stop_on.bad_dates:
         stop_if_any(bad_dates, "unreadable dates")

@@ -28,7 +28,7 @@ def extract_attributes(
     """
     output = JobOutput(inputs.spark, output_dir, ATTRIBUTE_EXTRACT)
     replies = feed.replies_for(inputs["feed_responses"], feed.POSITIONS, report_date)
-    opened = feed.open_once(replies)
+    opened = checkpoint(feed.open_replies(replies))
     rows = requested_attributes(inputs["security_requests"], feed.position_records(opened))
     rows, _ = run_together(
         inputs.spark,
@@ -48,7 +48,8 @@ def extract_transactions(
     Unusable replies are stored as rejects and do not stop the extract.
     """
     output = JobOutput(replies.sparkSession, output_dir, "transaction_extract")
-    opened = feed.open_once(feed.replies_for(replies, feed.TRANSACTIONS, report_date))
+    fetched = feed.replies_for(replies, feed.TRANSACTIONS, report_date)
+    opened = checkpoint(feed.open_replies(fetched))
     _store_rejects(opened, report_date, output)
     return lookback_transactions(feed.transaction_records(opened), portfolios, report_date)
 

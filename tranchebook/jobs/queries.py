@@ -84,6 +84,16 @@ def selected_portfolio_report(
     return reports.publish_report(book, report_date, output_dir, view)[REPORT].rows
 
 
+def all_views_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    report_date: date = DEFAULT_REPORT_DATE,
+) -> DataFrame:
+    """Publish the strategy report for every setting of the portfolio selector at once."""
+    return reports.publish_every_view(Book.open(spark, data_dir), report_date, output_dir)
+
+
 def holdings_report(
     spark: SparkSession,
     data_dir: str,
@@ -121,6 +131,16 @@ def template_section_export(
     return reports.export_section(book, section, labels, report_date, output_dir)
 
 
+def report_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    report_date: date = DEFAULT_REPORT_DATE,
+) -> DataFrame:
+    """Export all twelve sections of the strategy report as labelled CSV, and count their rows."""
+    return reports.export_report(Book.open(spark, data_dir), report_date, output_dir)
+
+
 def replace_detail_tables(
     spark: SparkSession,
     data_dir: str,

@@ -5,10 +5,10 @@ A report's folder holds tables that are partitioned by ``date_stamp=<yyyyMMdd>``
 view, and sorted by section and line, so that a reader of one section skips the others' files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,17 @@ from tranchebook.functions.dates import date_stamp
 from tranchebook.functions.numbers import total
 from tranchebook.plans.book import Book
 from tranchebook.plans.holdings import invalid_issue_dates
-from tranchebook.plans.report import check_view, holdings_by_tranche, section_report, stacked_report
+from tranchebook.plans.report import (
+    check_view,
+    holdings_by_tranche,
+    report_in_every_view,
+    section_report,
+    stacked_report,
+)
 from tranchebook.plans.sections import report_sections
 from tranchebook.plans.template import Template
 from tranchebook.quality.attributes import conflicts
+from tranchebook.scratch import stage
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput, partition
 
@@ -96,6 +103,12 @@ def publish_report(
     return details | {REPORT: Stored(output.path(name), output.replace(name, report))}
 
 
+def publish_every_view(book: Book, report_date: date, output_dir: str | None) -> DataFrame:
+    """Publish the sections for every setting of the portfolio selector, at the cost of one sort."""
+    output = JobOutput(book.spark, output_dir, book.profile.name)
+    return output.replace(dated(REPORT, report_date), report_in_every_view(book), ["view"])
+
+
 def checked_holdings(
     book: Book,
     report_date: date,
@@ -170,6 +183,39 @@ def export_section(
     return lines
 
 
+def export_report(
+    book: Book,
+    report_date: date,
+    output_dir: str | None,
+    view: str = ALL_PORTFOLIOS,
+    labels: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Write all twelve sections as CSV, and list each with its title and the records found in it.
+
+    ``labels`` holds the templates by section name; a section without one shows all its columns.
+    """
+    sections = report_sections(book.profile)
+    chosen = dict.fromkeys(section.name for section in sections) | dict(labels or {})
+    templates = [Template(book.profile, name, shown) for name, shown in chosen.items()]
+    output = JobOutput(book.spark, output_dir, book.profile.name)
+    report = stage(stacked_report(book, view))
+
+    def export(template: Template) -> DataFrame:
+        section = template.section
+        name = dated(f"{section.name}_export", report_date, view)
+        lines = report.where(F.col("section_no") == section.number)
+        output.replace_csv(name, template.labelled(template.lay_out(lines)))
+        return output.read_csv(name, template.labels).select(
+            F.lit(section.number).alias("section_no"),
+            F.lit(section.name).alias("section"),
+            F.lit(section.title).cast("string").alias("title"),
+            F.count("*").alias("row_count"),
+        )
+
+    exports = [partial(export, template) for template in templates]
+    return reduce(DataFrame.unionByName, run_together(book.spark, *exports))
+
+
 def _store_details(book: Book, report_date: date, output: JobOutput) -> dict[str, Stored]:
     def store(table: str, rows: DataFrame) -> tuple[str, Stored]:
         name = dated(table, report_date)

@@ -41,16 +41,18 @@ def run_jobs(
     output_dir: str,
     date_text: str | None = None,
     stop_on: StopOn = StopOn(),
+    **tables: DataFrame,
 ) -> DataFrame:
     """Run the named jobs for a ``yyyy/MM/dd`` date, by default today, and return a manifest.
 
     The manifest has one row per stored output, with the number of rows found in it. Each job
     writes below its own name. Names and date are checked before anything is written.
+    ``tables`` take the place of the input folder's tables of the same names.
     """
     if not names or not set(names) <= set(JOBS):
         raise ValueError(f"Cannot run {list(names)}; choose from {', '.join(JOBS)}")
     report_date = parse_report_date(date_text)
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, **tables)
     runs = {name: partial(JOBS[name], inputs, report_date, output_dir, stop_on) for name in names}
     entries = [
         stored.rows.select(

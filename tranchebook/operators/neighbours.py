@@ -107,8 +107,9 @@ def _within_reach(
         .withColumns({cell: F.floor(value / width) for cell, value in cells.items()})
         .select(*groups, "width", *cells, "neighbour", F.struct(*axes).alias("target"))
     )
+    # Spark's size estimates do not see how much an explode adds, so a broadcast is ruled out.
     return (
-        probes.join(placed, [*groups, "width", *cells])
+        probes.join(placed.hint("merge"), [*groups, "width", *cells])
         .withColumn("distance", euclidean_distance(axes, F.col("target")))
         .where((F.col("distance") <= reach) | (width == math.inf))
         .select(*groups, *axes, "neighbour", "distance")

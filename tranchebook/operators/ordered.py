@@ -1,9 +1,9 @@
 """Line numbers, ranks and running values over groups of any size.
 
-A window function sorts each whole group in one task. These operators instead cut the sorted rows
-into slices of even size, work on the slices in parallel, and pass one summary row from slice to
-slice. Spark places the cuts by sampling, so the slices are checkpointed: every later step, and
-every retry after a lost executor, then sees the same ones.
+A window function sorts each whole group in one task. These operators instead cut large groups into
+slices of even size, work on the slices in parallel, and pass one summary row from slice to slice.
+Spark places the cuts by sampling, so the slices are checkpointed: every later step, and every retry
+after a lost executor, then sees the same ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from tranchebook.operators.joins import lookup
-from tranchebook.scratch import checkpoint
+from tranchebook.scratch import checkpoint, stage
+
+# A group with more rows than this is cut into slices.
+MAX_UNCUT_ROWS = 50_000
 
 SLICE = "_slice"
 
@@ -22,7 +25,7 @@ Order = Sequence[Column | str]
 
 def ascending(*names: str) -> list[Column]:
     """The sort order of report lines: ascending, text by code point, nulls last."""
-    return [F.col(name).asc_nulls_last() for name in names]
+    return [F.asc_nulls_last(name) for name in names]
 
 
 def number_lines(
@@ -52,8 +55,11 @@ def number_lines(
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add each row's rank in its group: 1 plus the number of rows that sort strictly before it."""
-    carried = _with_carry(sliced(rows, keys, order), keys, F.sum, {name: F.lit(1)})
+    """Add each row's rank in its group: 1 plus the number of rows that sort strictly before it.
+
+    Like the two operators below, this reads ``rows`` more than once.
+    """
+    carried = _cut_large_groups(rows, keys, order, F.sum, {name: F.lit(1)})
     rows_before = F.coalesce(F.col("_carry")[name], F.lit(0))
     rank = rows_before + F.rank().over(within_slice(keys, order))
     return carried.withColumn(name, rank).drop(SLICE, "_carry")
@@ -63,7 +69,7 @@ def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
 ) -> DataFrame:
     """Add, under each keyword, the sum of its amount over the group up to and with the row."""
-    carried = _with_carry(sliced(rows, keys, order), keys, F.sum, amounts)
+    carried = _cut_large_groups(rows, keys, order, F.sum, amounts)
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     types = carried.schema["_carry"].dataType
     sums = {
@@ -75,7 +81,7 @@ def running_totals(
 
 def running_max(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
     """Add, under each keyword, the highest value in the group up to and with the row."""
-    carried = _with_carry(sliced(rows, keys, order), keys, F.max, values)
+    carried = _cut_large_groups(rows, keys, order, F.max, values)
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     highest = {
         name: F.greatest(F.col("_carry")[name], F.max(value).over(so_far))
@@ -95,37 +101,50 @@ def within_slice(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
-def _add(carry: Column, local: Column, sum_type: DataType) -> Column:
-    """Add two sums, nulls as 0. At full precision, Spark would round a decimal's last digit."""
-    if isinstance(sum_type, DecimalType):
-        sum_type = DecimalType(sum_type.precision - 1, sum_type.scale)
-    zero = F.lit(0).cast(sum_type)
-    return F.coalesce(carry.cast(sum_type), zero) + F.coalesce(local.cast(sum_type), zero)
-
-
-def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    """The window over a group's earlier slice summaries, of which each slice has one."""
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_carry(
+def _cut_large_groups(
     rows: DataFrame,
     keys: Sequence[str],
+    order: Order,
     fold: Callable[[Column | str], Column],
     values: Mapping[str, Column],
 ) -> DataFrame:
-    """Add the struct ``_carry``: each value folded over the group's rows in earlier slices.
+    """Add each row's slice, and as ``_carry`` the values folded over its group's earlier slices.
 
-    Only the first group of a slice can have begun earlier, so at most one row per slice is
-    broadcast, however many groups there are.
+    A group of ordinary size is a single slice without a carry, and skips the range shuffle and
+    the checkpoint. Of the others, only the first in each slice can have begun earlier, so at most
+    one carry per slice is broadcast, however many groups there are.
     """
+    folded = [fold(value).alias(name) for name, value in values.items()]
+    uncut = rows.withColumns(
+        {SLICE: F.lit(0), "_carry": F.lit(None).cast(rows.select(folded).schema)}
+    )
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = stage(sizes.where(F.col("_rows") > MAX_UNCUT_ROWS))
+    if large.isEmpty():
+        return uncut
+
+    cut = sliced(lookup(rows, large, keys, "left_semi"), keys, order)
     earlier = _earlier_slices(keys)
     carry = F.struct(*[fold(name).over(earlier).alias(name) for name in values])
     carries = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*[fold(value).alias(name) for name, value in values.items()])
+        cut.groupBy(*keys, SLICE)
+        .agg(*folded)
         .select(*keys, SLICE, carry.alias("_carry"), F.count("*").over(earlier).alias("_earlier"))
         .where(F.col("_earlier") > 0)
         .drop("_earlier")
     )
-    return lookup(rows, F.broadcast(carries), [*keys, SLICE])
+    carried = lookup(cut, F.broadcast(carries), [*keys, SLICE])
+    return lookup(uncut, large, keys, "left_anti").unionByName(carried)
+
+
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    """The window over a group's earlier slice summaries, of which each slice has one."""
+    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _add(carry: Column, local: Column, sum_type: DataType) -> Column:
+    """Add two sums, nulls as 0. At full precision, Spark would drop a decimal's last digit."""
+    if isinstance(sum_type, DecimalType):
+        sum_type = DecimalType(sum_type.precision - 1, sum_type.scale)
+    zero = F.lit(0).cast(sum_type)
+    return F.coalesce(carry.cast(sum_type), zero) + F.coalesce(local.cast(sum_type), zero)

@@ -23,8 +23,9 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
     replaced = hashed.select("id", F.explode(_patterns(group, text, skip=1)).alias("pattern"))
     inserted = hashed.select("id", F.explode(_patterns(group, text, skip=0)).alias("pattern"))
     others = replaced.unionByName(inserted).withColumnRenamed("id", "other_id")
+    # Spark's size estimates do not see how much an explode adds, so a broadcast is ruled out.
     candidates = (
-        replaced.join(others, "pattern")
+        replaced.join(others.hint("merge"), "pattern")
         .select(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
         .distinct()
     )

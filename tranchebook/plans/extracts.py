@@ -76,6 +76,11 @@ def current_versions(deliveries: DataFrame, arrival: Sequence[str] = ("record_no
     return latest_rows(numbered, ["txn_num"], ["last_update_date_time", *arrival])
 
 
+def uncancelled(versions: DataFrame) -> DataFrame:
+    """The feed transactions that are not flagged as cancelled. A missing flag cancels nothing."""
+    return versions.where(~F.col("is_canceled").eqNullSafe(True))
+
+
 def in_lookback(rows: DataFrame, report_date: date, date_column: str = "trade_date") -> DataFrame:
     """The rows dated within the report's lookback period, both ends included."""
     end = F.lit(report_date)
@@ -87,7 +92,7 @@ def lookback_transactions(
 ) -> DataFrame:
     """Feed transactions in scope and in the lookback period, named as in the transaction file."""
     bookings = in_lookback(records.withColumnsRenamed(BOOKING_NAMES), report_date)
-    return in_portfolios(bookings, portfolios).select(
+    return nans_to_null(in_portfolios(bookings, portfolios)).select(
         "portfolio_code",
         "tran_type",
         "cusip",

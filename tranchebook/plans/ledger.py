@@ -17,6 +17,8 @@ PAYDOWN = "Paydown"
 CALL = "Call"
 OTHER = "Other"
 
+FACE_OF_SIDE = {PAYDOWN: "paydown_face", SELL: "sale_face", BUY: "purchase_face"}
+
 # The report's type for each booking code. Codes match exactly; any other code is `Other`.
 _TYPE_BY_CODE = {"MBS PMT": PAYDOWN, "CALL": CALL, "SELL": SELL, "BUY": BUY}
 
@@ -57,11 +59,10 @@ def format_ledger(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def face_measures() -> dict[str, Column]:
     """Aggregates: paid-down, sold and purchased face. Paydowns are booked as negative amounts."""
-    quantity, kind = F.col("quantity"), F.col("type")
+    quantity = F.col("quantity")
     return {
-        "paydown_face": total(-quantity, where=kind == PAYDOWN),
-        "sale_face": total(quantity, where=kind == SELL),
-        "purchase_face": total(quantity, where=kind == BUY),
+        name: total(-quantity if side == PAYDOWN else quantity, where=F.col("type") == side)
+        for side, name in FACE_OF_SIDE.items()
     }
 
 

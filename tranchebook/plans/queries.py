@@ -53,6 +53,13 @@ def purchase_report(spark: SparkSession, data_dir: str, view: str = ALL_PORTFOLI
     return section_report(Book.open(spark, data_dir), "purchases", view)
 
 
+def tranche_section(
+    spark: SparkSession, data_dir: str, tranche: str = "BBB", view: str = ALL_PORTFOLIOS
+) -> DataFrame:
+    """The holdings section of one rating tranche."""
+    return section_report(Book.open(spark, data_dir), f"holdings_{tranche.lower()}", view)
+
+
 def holdings_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Face and market value per security for every setting of the portfolio selector."""
     book = Book.open(spark, data_dir)
@@ -86,6 +93,15 @@ def positions_snapshot(
     return extracts.snapshot(book.inputs["feed_positions"], book.portfolios, as_of)
 
 
+def transactions_window(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """The lookback period's transactions from the stored feed history, each as it now stands."""
+    book = Book.open(spark, data_dir)
+    live = extracts.uncancelled(extracts.current_versions(book.inputs["feed_transactions"]))
+    return extracts.lookback_transactions(live, book.portfolios, report_date)
+
+
 def master_from_feed_extract(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

@@ -10,11 +10,18 @@ from pyspark.sql.types import IntegerType
 from tranchebook.config import ALL_PORTFOLIOS
 from tranchebook.functions.mappings import mapped
 from tranchebook.functions.numbers import TOTAL
+from tranchebook.operators.joins import lookup
 from tranchebook.operators.ordered import ascending, number_lines
+from tranchebook.operators.portfolios import totals_in_every_view
 from tranchebook.plans.activity import activity_lines
 from tranchebook.plans.book import Book
-from tranchebook.plans.holdings import holdings_lines
-from tranchebook.plans.ledger import BUY, PAYDOWN, SELL, trades
+from tranchebook.plans.holdings import (
+    HOLDING_MEASURES,
+    as_position_totals,
+    holding_measures,
+    holdings_lines,
+)
+from tranchebook.plans.ledger import BUY, FACE_OF_SIDE, PAYDOWN, SELL, face_measures, trades
 from tranchebook.plans.master import managers
 from tranchebook.plans.sections import (
     HOLDINGS_LAYOUT,
@@ -113,6 +120,37 @@ def stacked_report(
     )
 
 
+def report_in_every_view(book: Book) -> DataFrame:
+    """The whole report once for each setting of the portfolio selector, told apart by ``view``.
+
+    All views have the same lines, so these are built and sorted once, and only get other amounts.
+    """
+    amounts = book.lots.select("portfolio_name", "cusip", *HOLDING_MEASURES).unionByName(
+        book.transactions.select("portfolio_name", "cusip", "type", "quantity"),
+        allowMissingColumns=True,
+    )
+    measures = holding_measures() | face_measures()
+    identified = amounts.where(F.col("cusip").isNotNull())
+    by_view = totals_in_every_view(identified, "cusip", measures, book.portfolios)
+    in_view = as_position_totals(by_view, book.rated, book.profile).select(
+        "cusip", F.col("portfolio_view").alias("view"), F.struct(*measures).alias("in_view")
+    )
+    faces = [
+        F.when(F.col("section_no") == section.number, F.col("in_view")[FACE_OF_SIDE[section.side]])
+        for section in report_sections(book.profile)
+        if section.side
+    ]
+    held = {
+        name: F.when(F.col(name).isNotNull(), F.col("in_view")[name]) for name in HOLDING_MEASURES
+    }
+    lines = stacked_report(book).withColumn("view", F.explode(F.lit(book.portfolios.views)))
+    return (
+        lookup(lines, in_view, ["cusip", "view"])
+        .withColumns({"face_value": F.coalesce(*faces), **held})
+        .select("view", *REPORT_SCHEMA.names)
+    )
+
+
 def check_view(book: Book, view: str) -> None:
     """Refuse a view that names none of the book's portfolios, since it would show only zeros."""
     if view != ALL_PORTFOLIOS and view not in book.portfolios.names:

@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 from tranchebook.config import ReportProfile
 from tranchebook.plans.sections import find_section
 
+# The usual labels that are not simply their column's name in title case.
+_LABELS = {
+    "settle_dates": "Settle Date",
+    "nrsro_rating": "NRSRO Rating",
+    "nrsro": "NRSRO",
+    "wal": "WAL",
+    "implied_dm": "Implied DM",
+    "non_call_date": "Non-Call Date",
+}
+
 
 def column_name(label: str) -> str:
     """A label in lower case with underscores: ``Non-Call Date`` gives ``non_call_date``."""
@@ -20,18 +30,22 @@ class Template:
 
     A label picks the section's column of the same name. One that picks nothing stays blank, and
     columns without a label are left out. An unknown section is refused, and so is a template that
-    would hide the section's amounts or the identifier that they belong to.
+    would hide the section's amounts or the identifier that they belong to. Without ``labels``, all
+    of the section's columns are shown.
     """
 
-    def __init__(self, profile: ReportProfile, section: str, labels: Sequence[str]):
+    def __init__(self, profile: ReportProfile, section: str, labels: Sequence[str] | None = None):
         self.section = find_section(profile, section)
+        layout = self.section.layout
+        usual = _LABELS | {"manager": profile.manager_heading}
+        if labels is None:
+            labels = [usual.get(name, name.replace("_", " ").title()) for name in layout.columns]
         self.labels = list(labels)
         self.names = [column_name(label) for label in labels]
         if not self.names or len({"line_no", *self.names}) <= len(self.names):
             raise ValueError(f"A template needs distinct labels other than Line No, not {labels}")
 
-        layout = self.section.layout
-        synonyms = {"settle_date": "settle_dates", column_name(profile.manager_heading): "manager"}
+        synonyms = {column_name(label): name for name, label in usual.items()}
         self._sources = [synonyms.get(name, name) for name in self.names]
         required = ["cusip", *layout.measures] if layout.measures else []
         if missing := [name for name in required if name not in self._sources]:

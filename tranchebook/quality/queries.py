@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tranchebook.config import DEFAULT_REPORT_DATE, FIRM_WIDE
 from tranchebook.errors import stop_if_any
 from tranchebook.plans.book import Book
+from tranchebook.plans.holdings import invalid_issue_dates
 from tranchebook.quality import attributes, identifiers, prices, reconciliation, transactions
 from tranchebook.scratch import checkpoint
 from tranchebook.session import run_together
@@ -51,6 +52,12 @@ def unmapped_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.unlisted_ratings(inputs["bond_attributes"], inputs.rating_scale)
 
 
+def issue_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue dates that the strategy report leaves blank because they are no dates."""
+    book = Book.open(spark, data_dir)
+    return invalid_issue_dates(book.lots, book.rated)
+
+
 def cusip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damaged security identifiers in the three report inputs, with a repair where evident."""
     inputs = Inputs(spark, data_dir)

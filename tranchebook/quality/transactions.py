@@ -8,6 +8,7 @@ from tranchebook.functions.text import names_where
 from tranchebook.operators.joins import lookup
 from tranchebook.operators.ordered import rank_rows
 from tranchebook.plans.ledger import BUY, SELL
+from tranchebook.scratch import stage
 from tranchebook.sources import schemas
 
 
@@ -33,10 +34,15 @@ def with_missing_columns(classified: DataFrame) -> DataFrame:
 def duplicates(transactions: DataFrame) -> DataFrame:
     """Each transaction that repeats an earlier one in every column, and which copy it is.
 
-    Only the rows that have a copy are numbered, and a set of copies may be of any size.
+    Copies are rare, so a first pass shuffles nothing but a hash of each row. Only rows whose hash
+    repeats are compared in full and numbered. A set of copies may be of any size.
     """
     booking = schemas.BOOKING.names
-    rows = nans_to_null(transactions.select(schemas.TRANSACTIONS.names))
+    hashed = nans_to_null(transactions.select(schemas.TRANSACTIONS.names)).withColumn(
+        "fingerprint", F.xxhash64(*booking)
+    )
+    suspects = stage(hashed.groupBy("fingerprint").count().where(F.col("count") > 1))
+    rows = stage(lookup(hashed, suspects, ["fingerprint"], "left_semi"))
     repeated = (
         rows.groupBy(booking)
         .agg(F.min("source_order").alias("first_source_order"), F.count("*").alias("copies"))

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,3 +48,15 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. What an executor loses is computed again.
+
+    This leaves no files behind, which matters in a stream that runs for months.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,6 +1,7 @@
 """A job's own folder in the output location, and the tables that it replaces there."""
 
 import re
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from tranchebook.sinks import filesystem
 _OWNER_MARKER = "_TRANCHEBOOK"
 _COMPLETE_MARKER = "_SUCCESS"
 
+# A job writes its tables side by side, and only one of the writers may create the owner marker.
+_MARKING = threading.Lock()
+
 # Quotes are doubled and padding is kept, as spreadsheets expect; Spark's defaults do neither.
 _CSV_DIALECT = {
     "header": True,
@@ -56,11 +60,11 @@ class JobOutput:
     def writable_path(self, name: str) -> str:
         """Like :meth:`path`, after making sure that the job's folder is its own."""
         marker = f"{self.root}/{_OWNER_MARKER}"
-        if not filesystem.exists(self.spark, marker):
-            found = filesystem.list_names(self.spark, self.root)
-            if found and _OWNER_MARKER not in found:
-                raise FileExistsError(f"{self.root} holds files that no job of this library wrote")
-            filesystem.touch(self.spark, marker)
+        with _MARKING:
+            if not filesystem.exists(self.spark, marker):
+                if filesystem.list_names(self.spark, self.root):
+                    raise FileExistsError(f"{self.root} holds files that are not a job's output")
+                filesystem.touch(self.spark, marker)
         return self.path(name)
 
     def read(self, name: str, schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ This runs in Python workers, one file at a time, and depends on nothing else in
 tokens, types and dates are left to Spark expressions; see ``tranchebook.sources.deliveries``.
 """
 
+import codecs
 import csv
 import io
 import posixpath
@@ -11,6 +12,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -49,6 +52,7 @@ class Row(NamedTuple):
     number: int
     texts: dict[int, str | None]
     numeric: set[int]
+    uses_1904: bool = False
 
 
 class Rejected(Exception):
@@ -77,32 +81,39 @@ def decode_batches(
 
 
 def _decode_file(file: dict, wanted: Wanted | None) -> Iterator[dict]:
-    """A file's receipt and rows. It is read to its end first, so a damaged one gives no rows."""
-    content = file.pop("content")
+    """A file's receipt and rows.
+
+    The file is read to its end first, so that a damaged one gives no rows. A long one is then read
+    a second time instead of being held in memory.
+    """
+    read = partial(_read, file.pop("content"), file["file_format"], wanted)
     try:
-        rows, uses_1904 = _read(content, file["file_format"], wanted)
-        places = _find_columns(rows[0].texts if rows and rows[0].number == 1 else {}, wanted)
+        rows = read()
+        head = list(islice(rows, _ROWS_PER_BATCH))
+        further_rows = sum(1 for _ in rows)
+        places = _find_columns(head[0].texts if head and head[0].number == 1 else {}, wanted)
     except Rejected as rejected:
         yield file | rejected.fields | {"row_count": 0}
         return
-    yield file | {"row_count": len(rows) - 1}
-    for record_no, row in enumerate(rows[1:], start=1):
+    yield file | {"row_count": len(head) - 1 + further_rows}
+    for record_no, row in enumerate(islice(read() if further_rows else head, 1, None), start=1):
         yield file | {
             "row_no": row.number,
             "record_no": record_no,
-            "uses_1904": uses_1904,
+            "uses_1904": row.uses_1904,
             "texts": [row.texts.get(place) for place in places],
             "is_number": [place in row.numeric for place in places],
         }
 
 
-def _read(content: bytes, file_format: str, wanted: Wanted | None) -> tuple[list[Row], bool]:
+def _read(content: bytes, file_format: str, wanted: Wanted | None) -> Iterator[Row]:
     if wanted is None:
         raise Rejected("unreadable")
     try:
         if file_format == "csv":
-            return _read_csv(content), False
-        return _read_workbook(content, wanted.sheet)
+            yield from _read_csv(content)
+        else:
+            yield from _read_workbook(content, wanted.sheet)
     except _DAMAGE as error:
         raise Rejected("unreadable") from error
 
@@ -118,17 +129,17 @@ def _find_columns(header: Mapping[int, str | None], wanted: Wanted) -> list[int]
     return [places[name] for name in wanted.headers]
 
 
-def _read_csv(content: bytes) -> list[Row]:
-    text = content.decode("utf-8-sig")
-    if not text:
+def _read_csv(content: bytes) -> Iterator[Row]:
+    if content in (b"", codecs.BOM_UTF8):
         raise Rejected("unreadable")
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    return [Row(number, dict(enumerate(fields)), set()) for number, fields in enumerate(records, 1)]
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
+    for number, fields in enumerate(filter(None, csv.reader(lines)), start=1):
+        yield Row(number, dict(enumerate(fields)), set())
 
 
-def _read_workbook(content: bytes, sheet_name: str) -> tuple[list[Row], bool]:
-    """The rows of one sheet, and whether the workbook counts days from 1904."""
+def _read_workbook(content: bytes, sheet_name: str) -> Iterator[Row]:
+    """The rows of one sheet, after checking that the workbook's other parts are sound."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
@@ -153,7 +164,7 @@ def _read_workbook(content: bytes, sheet_name: str) -> tuple[list[Row], bool]:
             settings.get("date1904") in ("1", "true")
             for settings in workbook.iterfind("{*}workbookPr")
         )
-        return list(_sheet_rows(_elements(archive, wanted, "row"), strings)), uses_1904
+        yield from _sheet_rows(_elements(archive, wanted, "row"), strings, uses_1904)
 
 
 def _part_name(link: ElementTree.Element) -> str:
@@ -173,13 +184,15 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
             element.clear()
 
 
-def _sheet_rows(elements: Iterable[ElementTree.Element], strings: Sequence[str]) -> Iterator[Row]:
+def _sheet_rows(
+    elements: Iterable[ElementTree.Element], strings: Sequence[str], uses_1904: bool
+) -> Iterator[Row]:
     """The rows that have cells. A row or cell without an address follows the one before it."""
     number = 0
     for element in elements:
         number = int(element.get("r", number + 1))
         namespace = element.tag.removesuffix("row")
-        row, place = Row(number, {}, set()), -1
+        row, place = Row(number, {}, set(), uses_1904), -1
         for cell in element.findall(namespace + "c"):
             address = cell.get("r")
             place = _column_index(address) if address else place + 1

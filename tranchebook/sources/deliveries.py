@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tranchebook.errors import stop_if_any
 from tranchebook.functions.dates import parse_text_date, serial_date
 from tranchebook.functions.numbers import parse_number
 from tranchebook.operators.joins import lookup
 from tranchebook.operators.ordered import running_totals
+from tranchebook.scratch import stage
 from tranchebook.sources import decoding, schemas
 from tranchebook.sources.tables import spread_over_cores
 
@@ -141,7 +143,12 @@ ATTRIBUTE_FILES = FileLayout(
     formats=("csv", "xlsx"),
 )
 
-LAYOUTS = (HOLDINGS_FILES, TRANSACTION_FILES, ATTRIBUTE_FILES)
+LAYOUT_OF_TABLE = {
+    "bond_holdings": HOLDINGS_FILES,
+    "bond_transactions": TRANSACTION_FILES,
+    "bond_attributes": ATTRIBUTE_FILES,
+}
+LAYOUTS = tuple(LAYOUT_OF_TABLE.values())
 
 _DECODED = schemas.columns(
     file_name=schemas.TEXT,
@@ -159,7 +166,23 @@ _DECODED = schemas.columns(
 _ORIGIN = ("file_name", "row_no", "file_date")
 
 
-def delivered_files(spark: SparkSession, path: str, kind: str, file_date: date) -> DataFrame:
+def scan_files(
+    spark: SparkSession, path: str, layout: FileLayout, stop_on_bad_dates: bool = False
+) -> DataFrame:
+    """The table that a file, or a folder of files, holds. One unusable file stops the job.
+
+    Use this to feed a report directly, where a missing file would silently lower the totals.
+    """
+    decoded = stage(decode_files(delivered_files(spark, path, layout.kind), [layout]))
+    stop_if_any(rejected_files(decoded).drop("file_date"), "unusable files")
+    if stop_on_bad_dates:
+        stop_if_any(unreadable_dates(decoded, layout).drop("file_date"), "unreadable dates")
+    return table_rows(decoded, layout).drop(*_ORIGIN)
+
+
+def delivered_files(
+    spark: SparkSession, path: str, kind: str, file_date: date | None = None
+) -> DataFrame:
     """The files in a folder, or those matching a pattern, as rows of ``inbound_files``."""
     return (
         spark.read.format("binaryFile")
@@ -168,7 +191,7 @@ def delivered_files(spark: SparkSession, path: str, kind: str, file_date: date)
             F.col("path").alias("file_name"),
             F.lit(kind).alias("file_kind"),
             F.lower(F.substring_index("path", ".", -1)).alias("file_format"),
-            F.lit(file_date).alias("file_date"),
+            F.lit(file_date).cast(schemas.DATE).alias("file_date"),
             "content",
         )
     )

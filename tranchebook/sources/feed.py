@@ -28,7 +28,7 @@ _FIRST_ERROR_STATUS = 400
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MARK = "="
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
 
 
@@ -57,7 +57,8 @@ def open_replies(replies: DataFrame) -> DataFrame:
     """Add to each reply either the ``reason`` for rejecting it or its list's ``elements``.
 
     The reason is ``request_failed``, ``bad_json`` or ``missing_key``. A cut-off body is rejected
-    whole, since nobody knows how many records it lost. The functions below take this result.
+    whole, since nobody knows how many records it lost. Only rejected replies keep their
+    ``payload``. The functions below take this result.
     """
     succeeded = F.coalesce(F.col("http_status") < _FIRST_ERROR_STATUS, F.lit(False))
     marked = F.regexp_replace("payload", f"{_JSON_STRING}|{_JSON_NUMBER}", f'"{_MARK}$1$2"')
@@ -77,16 +78,11 @@ def open_replies(replies: DataFrame) -> DataFrame:
         .withColumn("_listing", listing)
         .withColumn("reason", reason)
         .withColumn("elements", F.when(is_list, F.from_json("_listing", "array<string>")))
+        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         .drop("_marked", "_listing")
     )
 
 
-def open_once(replies: DataFrame) -> DataFrame:
-    """Open replies for several uses with one parse, keeping only the rejected ones' bodies."""
-    body = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return checkpoint(open_replies(replies).withColumn("payload", body))
-
-
 def rejected_replies(opened: DataFrame) -> DataFrame:
     """The replies that give no data, with their bodies and the reason."""
     return opened.where(F.col("reason").isNotNull()).drop("elements")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tranchebook.config import Portfolios
 from tranchebook.errors import DataQualityError
-from tranchebook.functions.ratings import TRANCHES, RatingScale
+from tranchebook.functions.ratings import STANDARD_SCALE, TRANCHES, RatingScale
 from tranchebook.sources.schemas import TABLES, conform
 
 # Configuration tables become literals in query plans, so a larger one is refused.
@@ -66,7 +66,9 @@ class Inputs:
 
     @cached_property
     def rating_scale(self) -> RatingScale:
-        """The tranche of each listed rating symbol."""
+        """The tranche of each rating symbol; the standard scale if no folder or table is given."""
+        if self._folder is None and "rating_scale" not in self._tables:
+            return STANDARD_SCALE
         scale = {row.rating: row.tranche_rating for row in self._configuration("rating_scale")}
         if unknown := set(scale.values()) - set(TRANCHES):
             raise DataQualityError(f"rating_scale names unknown tranches: {sorted(unknown)}")

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tranchebook.scratch import stage
+from tranchebook.scratch import cached
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput, partition
 from tranchebook.sources import deliveries, feed
@@ -29,14 +29,14 @@ def land_replies(replies: DataFrame, output_dir: str | None, every: str | None =
     output = JobOutput(replies.sparkSession, output_dir, "feed_landing")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        opened = feed.open_once(batch)
-        tables = {
-            "positions": feed.position_records(opened),
-            "transactions": feed.transaction_records(opened),
-            "rejects": feed.rejected_replies(opened),
-            RECEIPTS: opened.select("response_id", "endpoint", "request_date", "reason"),
-        }
-        _append(output, tables, batch_id)
+        with cached(feed.open_replies(batch)) as opened:
+            tables = {
+                "positions": feed.position_records(opened),
+                "transactions": feed.transaction_records(opened),
+                "rejects": feed.rejected_replies(opened),
+                RECEIPTS: opened.select("response_id", "endpoint", "request_date", "reason"),
+            }
+            _append(output, tables, batch_id)
 
     def read() -> DataFrame:
         records = [
@@ -63,11 +63,13 @@ def land_files(files: DataFrame, output_dir: str | None, every: str | None = Non
     output = JobOutput(files.sparkSession, output_dir, "file_landing")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        decoded = stage(deliveries.decode_files(batch))
-        tables = {kind.kind: deliveries.typed_rows(decoded, kind) for kind in deliveries.LAYOUTS}
-        tables["quarantine"] = deliveries.rejected_files(decoded)
-        tables[RECEIPTS] = deliveries.receipts(decoded)
-        _append(output, tables, batch_id)
+        with cached(deliveries.decode_files(batch)) as decoded:
+            tables = {
+                layout.kind: deliveries.typed_rows(decoded, layout) for layout in deliveries.LAYOUTS
+            }
+            tables["quarantine"] = deliveries.rejected_files(decoded)
+            tables[RECEIPTS] = deliveries.receipts(decoded)
+            _append(output, tables, batch_id)
 
     def read() -> DataFrame:
         rows = [

@@ -14,9 +14,9 @@ from tranchebook.config import Portfolios
 from tranchebook.functions.dates import utc_date, utc_hour
 from tranchebook.functions.numbers import total
 from tranchebook.operators.joins import lookup
-from tranchebook.plans.extracts import current_versions
+from tranchebook.plans.extracts import current_versions, uncancelled
 from tranchebook.plans.ledger import BUY, SELL, classify, face_change, face_measures
-from tranchebook.scratch import checkpoint
+from tranchebook.scratch import cached
 from tranchebook.sinks.output import JobOutput
 from tranchebook.sinks.versioned import IS_DELETED, VersionedTable
 from tranchebook.streaming.runtime import LiveTable, start_stream
@@ -61,7 +61,7 @@ def keep_net_face(
     def net_faces(current: DataFrame) -> DataFrame:
         change = face_change(F.col("transaction_type"), F.col("quantity"))
         return (
-            current.where(~F.col("is_canceled").eqNullSafe(True))
+            uncancelled(current)
             .dropna(subset=group)
             .groupBy(group)
             .agg(F.count("*").alias("live_transactions"), total(change).alias("net_face"))
@@ -164,13 +164,13 @@ def _keep_sums(
         earlier = item_table.read(before=batch_id)
         superseded = summarise(lookup(earlier, changed.select(*item_key), item_key, "left_semi"))
         taken_out = superseded.withColumns({f.name: -F.col(f.name) for f in measures})
-        differences = checkpoint(summarise(changed).unionByName(taken_out))
-        stored = lookup(sum_table.read(before=batch_id), differences, group, "left_semi")
-        sums = (
-            stored.unionByName(differences)
-            .groupBy(*group)
-            .agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures])
-        )
-        sum_table.upsert(sums.withColumn(IS_DELETED, F.col(measures[0].name) == 0), batch_id)
+        with cached(summarise(changed).unionByName(taken_out)) as differences:
+            stored = lookup(sum_table.read(before=batch_id), differences, group, "left_semi")
+            sums = (
+                stored.unionByName(differences)
+                .groupBy(*group)
+                .agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures])
+            )
+            sum_table.upsert(sums.withColumn(IS_DELETED, F.col(measures[0].name) == 0), batch_id)
 
     return start_stream(items, output, store, sum_table.read, every)
