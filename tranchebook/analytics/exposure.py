@@ -43,6 +43,7 @@ _AMOUNTS = (*HOLDING_MEASURES, "original_cost")
 def by_tranche(positions: DataFrame) -> DataFrame:
     """Count, face, value, cost and share of each tranche in each portfolio view."""
     cells = _grid(positions, ["tranche_rating"], _AMOUNTS, subtotals=[])
+    # The window holds one row per tranche.
     view_value = F.sum("market_value").over(Window.partitionBy("portfolio_view"))
     return cells.withColumn("value_share", ratio(F.col("market_value"), view_value))
 

@@ -17,8 +17,10 @@ from tranchebook.jobs.reports import (
     ISSUE_DATE_REJECTS,
     REPORT,
     StopOn,
+    Stored,
     dated,
     issue_date_rejects,
+    write_details,
 )
 from tranchebook.plans.book import Book
 from tranchebook.plans.report import REPORT_SCHEMA, stacked_report
@@ -49,12 +51,8 @@ def backfill_reports(
         _publish_dates(inputs, missing[first : first + dates_per_pass], output, profile, stop_on)
 
     folders = schemas.columns(date_stamp=schemas.TEXT, view=schemas.TEXT)
-    return (
-        output.read(REPORT, T.StructType([*folders, *REPORT_SCHEMA]))
-        .where(F.col(DATE_STAMP).isin([date_stamp(day) for day in dates]))
-        .where(F.col("view") == ALL_PORTFOLIOS)
-        .select(F.to_date(DATE_STAMP, DATE_STAMP_FORMAT).alias("file_date"), *REPORT_SCHEMA.names)
-    )
+    published = output.read(REPORT, T.StructType([*folders, *REPORT_SCHEMA]))
+    return _of_dates(published.where(F.col("view") == ALL_PORTFOLIOS).drop("view"), dates)
 
 
 def _publish_dates(
@@ -81,18 +79,19 @@ def _publish_dates(
         stop_if_any(bad_dates, "unreadable dates")
     stop_on.check(book)
 
-    tables = book.detail_tables | {
-        QUARANTINE: deliveries.rejected_files(decoded),
-        DATE_REJECTS: bad_dates,
-        ISSUE_DATE_REJECTS: issue_date_rejects(book),
-    }
-    stamps = [date_stamp(day) for day in dates]
-    writes = [
-        partial(output.replace_values, name, _stamped(rows), DATE_STAMP, stamps)
-        for name, rows in tables.items()
-    ]
-    number_reports = partial(stacked_report, book, editions={"file_date": dates})
-    reports, *_ = run_together(inputs.spark, number_reports, *writes)
+    def write(table: str, rows: DataFrame) -> Stored:
+        stamped = _stamped(rows)
+        output.replace_values(table, stamped, DATE_STAMP, [date_stamp(day) for day in dates])
+        return Stored(output.path(table), _of_dates(output.read(table, stamped.schema), dates))
+
+    reports, *_ = run_together(
+        inputs.spark,
+        partial(stacked_report, book, editions={"file_date": dates}),
+        partial(write_details, book, write),
+        partial(write, QUARANTINE, deliveries.rejected_files(decoded)),
+        partial(write, DATE_REJECTS, bad_dates),
+        partial(write, ISSUE_DATE_REJECTS, issue_date_rejects(book)),
+    )
     viewed = _stamped(reports).withColumn("view", F.lit(ALL_PORTFOLIOS))
     output.replace_partitions(REPORT, viewed, [DATE_STAMP, "view"])
     for day in dates:
@@ -100,5 +99,13 @@ def _publish_dates(
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
+    """``rows`` with the stamp that names their folder in place of ``file_date``."""
     stamp = F.date_format("file_date", DATE_STAMP_FORMAT)
     return rows.withColumn(DATE_STAMP, stamp).drop("file_date")
+
+
+def _of_dates(stored: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The stored rows of ``dates``, with their ``file_date`` back in place of the stamp."""
+    chosen = stored.where(F.col(DATE_STAMP).isin([date_stamp(day) for day in dates]))
+    file_date = F.to_date(DATE_STAMP, DATE_STAMP_FORMAT).alias("file_date")
+    return chosen.select(file_date, "*").drop(DATE_STAMP)

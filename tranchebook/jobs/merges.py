@@ -102,6 +102,7 @@ class PositionHistory:
         """Replace each slice that ``records`` has rows for, and return each one's ``outcome``."""
         records = checkpoint(records)
         arrived = records.select(*self.SLICE).distinct()
+        # At most one per calendar day. As literals, they limit which folders are read.
         dates = [row.as_of_date for row in records.select("as_of_date").distinct().collect()]
         stored = self.read().where(F.col("as_of_date").isin(dates)).select(*self.SLICE).distinct()
         outcomes = checkpoint(

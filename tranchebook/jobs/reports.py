@@ -5,7 +5,7 @@ A report's folder holds tables that are partitioned by ``date_stamp=<yyyyMMdd>``
 view, and sorted by section and line, so that a reader of one section skips the others' files.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -19,6 +19,7 @@ from tranchebook.functions.dates import date_stamp
 from tranchebook.functions.numbers import total
 from tranchebook.plans.book import Book
 from tranchebook.plans.holdings import invalid_issue_dates
+from tranchebook.plans.positions import enrich_positions
 from tranchebook.plans.report import (
     check_view,
     holdings_by_tranche,
@@ -216,10 +217,23 @@ def export_report(
     return reduce(DataFrame.unionByName, run_together(book.spark, *exports))
 
 
+def write_details(book: Book, write: Callable[[str, DataFrame], Stored]) -> dict[str, Stored]:
+    """Pass the three detail tables to ``write``. Positions are built from the stored master."""
+
+    def master_and_positions() -> dict[str, Stored]:
+        master = write("master", book.master)
+        positions = enrich_positions(book.lots, master.rows, book.profile, book.by)
+        return {"master": master, "positions": write("positions", positions)}
+
+    stored, ledger = run_together(
+        book.spark, master_and_positions, partial(write, "ledger", book.ledger)
+    )
+    return stored | {"ledger": ledger}
+
+
 def _store_details(book: Book, report_date: date, output: JobOutput) -> dict[str, Stored]:
-    def store(table: str, rows: DataFrame) -> tuple[str, Stored]:
+    def write(table: str, rows: DataFrame) -> Stored:
         name = dated(table, report_date)
-        return table, Stored(output.path(name), output.replace(name, rows))
+        return Stored(output.path(name), output.replace(name, rows))
 
-    writes = [partial(store, table, rows) for table, rows in book.detail_tables.items()]
-    return dict(run_together(book.spark, *writes))
+    return write_details(book, write)

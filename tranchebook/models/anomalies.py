@@ -1,6 +1,7 @@
 """Ranking trades by how far they stray from what is usual for their security and portfolio."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from tranchebook.functions.numbers import finite
 from tranchebook.operators.joins import lookup
 from tranchebook.operators.ordered import number_lines
 from tranchebook.plans.ledger import trades
+from tranchebook.scratch import checkpoint
+from tranchebook.session import run_together
 
 # A security needs this many trades before its own history is trusted over its portfolio's.
 _MIN_HISTORY = 8
@@ -46,12 +49,16 @@ def score_trades(classified: DataFrame, attributes: DataFrame, threshold: float
     """
     measured = _measure(trades(classified))
     quotes = _log_quotes(attributes)
-    # Across securities, prices compare only relative to their quotes. There is one row for each
-    # configured portfolio code, so this is safe to broadcast.
     relative = lookup(measured, quotes, ["cusip"]).withColumns(_relative_measures())
-    general = F.broadcast(_usual(relative, "portfolio_code", "general"))
+    general = _usual(relative, "portfolio_code", "general")
     own = _usual(measured.dropna(subset="cusip"), "cusip", "own").join(quotes, "cusip", "left")
-    compared = lookup(measured, own, ["cusip"]).join(general, "portfolio_code")
+    # Estimated quartiles can differ slightly when computed again. They are checkpointed so that a
+    # retried task cannot score, and so sort, a trade differently from the first attempt.
+    own, general = run_together(
+        classified.sparkSession, partial(checkpoint, own), partial(checkpoint, general)
+    )
+    # There is one general row for each configured portfolio code, so it is safe to broadcast.
+    compared = lookup(measured, own, ["cusip"]).join(F.broadcast(general), "portfolio_code")
     scores = {f"{aspect.name}_score": _score(aspect) for aspect in _ASPECTS}
     settles_early = F.when(F.col("settle_lag_days") < 0, threshold)
     scores["lag_score"] = F.greatest(scores["lag_score"], settles_early)

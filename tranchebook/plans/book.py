@@ -86,8 +86,3 @@ class Book:
     def ledger(self) -> DataFrame:
         """The transactions as they are stored beside a report."""
         return format_ledger(self.transactions, self.by)
-
-    @property
-    def detail_tables(self) -> dict[str, DataFrame]:
-        """The three tables that back a report, by name."""
-        return {"master": self.master, "positions": self.positions, "ledger": self.ledger}

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tranchebook.sinks import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,13 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tranchebook-")
-        context.setCheckpointDir(folder)
+    current = context.getCheckpointDir()
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        if not (current and current.startswith(f"{filesystem.full_path(spark, configured)}/")):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tranchebook-"))
     return context.getCheckpointDir()
 
 

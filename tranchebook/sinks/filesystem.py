@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute location with its scheme."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _resolve(spark, path)
