@@ -308,10 +308,10 @@ def test_backfill_keeps_dates_apart_and_resumes(spark, tmp_path, output_dir, mon
     expected[date(2024, 11, 29)] = stated("strategy_report", write_tables(tmp_path / "nothing"))
     given = Inputs(spark, write_tables(tmp_path / "delivered", inbound_files=files))
 
+    passes = iter([stacked_report, _fail])
+
     def stop_at_second_pass(book, editions):
-        if date(2024, 12, 31) in editions["file_date"]:
-            raise InterruptedError
-        return stacked_report(book, editions=editions)
+        return next(passes)(book, editions=editions)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(backfill, "stacked_report", stop_at_second_pass)

@@ -57,14 +57,15 @@ def test_ranks_equal_a_window(skewed):
 def test_running_totals_equal_a_window_to_the_last_digit(skewed):
     amount = F.col("amount").cast("decimal(36,10)")
     expected = F.sum(F.coalesce(amount, F.lit(0))).over(Window.partitionBy("key").orderBy("id"))
-    running = ordered.running_totals(skewed, ["key"], ["id"], so_far=amount)
+    running = ordered.accumulate(skewed, ["key"], ["id"], so_far=ordered.Running(F.sum, amount))
     assert tuples(running) == tuples(skewed.withColumn("so_far", expected))
 
 
-def test_running_max_reaches_across_slices_without_values(skewed):
+@pytest.mark.parametrize("fold", [F.min, F.max])
+def test_running_extremes_reach_across_slices_without_values(skewed, fold):
     rare = F.when(F.col("id").isin(30, 31, 5_994), F.col("id"))
-    expected = F.max(rare).over(Window.partitionBy("key").orderBy("id"))
-    running = ordered.running_max(skewed, ["key"], ["id"], so_far=rare)
+    expected = fold(rare).over(Window.partitionBy("key").orderBy("id"))
+    running = ordered.accumulate(skewed, ["key"], ["id"], so_far=ordered.Running(fold, rare))
     assert tuples(running) == tuples(skewed.withColumn("so_far", expected))
 
 

@@ -1,4 +1,4 @@
--- Each portfolio's yield, found by halving an interval over every single payment of every lot.
+-- Each portfolio's yield, found by halving the range -1 to 999, over every payment of every lot.
 -- uses: open_lots
 -- set: scope = true
 WITH RECURSIVE lots AS (

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from tranchebook.analytics.snapshots import snapshot_prices
 from tranchebook.functions.numbers import TOTAL, is_finite, nans_to_null, or_zero, total
 from tranchebook.operators.joins import last_known_before
-from tranchebook.operators.ordered import running_max, running_totals
+from tranchebook.operators.ordered import Running, accumulate
 from tranchebook.plans.ledger import BUY, SELL, trades
 from tranchebook.scratch import checkpoint
 
@@ -70,13 +70,13 @@ def fifo_gains(classified: DataFrame) -> DataFrame:
     dealt = _real_trades(classified).select(
         *holding, "type", "trade_date", "source_order", face, price.try_cast(_PRICE).alias("price")
     )
-    stretches = running_totals(
+    stretches = accumulate(
         dealt,
         [*holding, "type"],
         ["trade_date", "source_order"],
-        end=face,
-        cost=face * price,
-        unpriced=F.when(price.isNull(), face),
+        end=Running(F.sum, face),
+        cost=Running(F.sum, face * price),
+        unpriced=Running(F.sum, F.when(price.isNull(), face)),
     )
 
     # A purchase is marked where it starts; a sale is marked at both ends, with opposite signs.
@@ -89,7 +89,9 @@ def fifo_gains(classified: DataFrame) -> DataFrame:
         F.when(F.col("sign") == 1, F.col("end")).otherwise(start).alias("mark"),
         F.when(is_purchase, F.struct("end", "cost", "unpriced", "price")).alias("own"),
     )
-    located = running_max(marks, holding, ["mark", ~is_purchase], purchase=F.col("own"))
+    # Later purchases end further along, so the highest one so far is the one that a mark lies in.
+    in_purchase = Running(F.max, F.col("own"))
+    located = accumulate(marks, holding, ["mark", ~is_purchase], purchase=in_purchase)
 
     sales = (
         located.where(~is_purchase)

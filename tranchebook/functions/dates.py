@@ -1,6 +1,7 @@
 """Parsing and printing dates. Nothing here depends on the session's time zone."""
 
 import re
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ _SECONDS_PER_DAY = 86_400
 _PHANTOM_LEAP_DAY = 60
 
 
+def date_literals(days: Iterable[date]) -> list[Column]:
+    """Dates as constants. ``lit`` alone fails on placeholder dates such as 0001-01-01."""
+    return [F.lit(day.isoformat()).cast("date") for day in days]
+
+
 def display_date(day: Column | str) -> Column:
     """A date as the report prints it."""
     return F.date_format(day, _DISPLAY_FORMAT)

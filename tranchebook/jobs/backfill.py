@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tranchebook.config import ALL_PORTFOLIOS, STRATEGY, ReportProfile
 from tranchebook.errors import stop_if_any
-from tranchebook.functions.dates import DATE_STAMP_FORMAT, date_stamp
+from tranchebook.functions.dates import DATE_STAMP_FORMAT, date_literals, date_stamp
 from tranchebook.jobs.intake import DATE_REJECTS, QUARANTINE, file_dates
 from tranchebook.jobs.reports import (
     DATE_STAMP,
@@ -62,7 +62,7 @@ def _publish_dates(
     profile: ReportProfile,
     stop_on: StopOn,
 ) -> None:
-    files = inputs["inbound_files"].where(F.col("file_date").isin(list(dates)))
+    files = inputs["inbound_files"].where(F.col("file_date").isin(date_literals(dates)))
     decoded = stage(deliveries.decode_files(files))
     delivered = {
         table: deliveries.table_rows(decoded, layout).drop("file_name", "row_no")
@@ -86,7 +86,7 @@ def _publish_dates(
 
     reports, *_ = run_together(
         inputs.spark,
-        partial(stacked_report, book, editions={"file_date": dates}),
+        partial(stacked_report, book, editions={"file_date": date_literals(dates)}),
         partial(write_details, book, write),
         partial(write, QUARANTINE, deliveries.rejected_files(decoded)),
         partial(write, DATE_REJECTS, bad_dates),

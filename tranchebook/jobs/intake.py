@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.errors import stop_if_any
+from tranchebook.functions.dates import date_literals
 from tranchebook.scratch import stage
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput
@@ -45,7 +46,7 @@ def take_in(
     rows = deliveries.table_rows(decoded, layout)
     tables = {"rows": rows, DATE_REJECTS: bad_dates, QUARANTINE: deliveries.rejected_files(decoded)}
     _replace_dates(output, tables, dates)
-    return output.read("rows", rows.schema).where(F.col("file_date").isin(dates))
+    return output.read("rows", rows.schema).where(F.col("file_date").isin(date_literals(dates)))
 
 
 def quarantine_files(files: DataFrame, output_dir: str | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tranchebook.functions.dates import date_literals
 from tranchebook.functions.numbers import nans_to_null
 from tranchebook.operators.joins import latest_rows, lookup
 from tranchebook.plans.extracts import as_attributes, current_versions
@@ -104,7 +105,8 @@ class PositionHistory:
         arrived = records.select(*self.SLICE).distinct()
         # At most one per calendar day. As literals, they limit which folders are read.
         dates = [row.as_of_date for row in records.select("as_of_date").distinct().collect()]
-        stored = self.read().where(F.col("as_of_date").isin(dates)).select(*self.SLICE).distinct()
+        of_dates = self.read().where(F.col("as_of_date").isin(date_literals(dates)))
+        stored = of_dates.select(*self.SLICE).distinct()
         outcomes = checkpoint(
             lookup(arrived, stored.withColumn("outcome", F.lit("replaced")), self.SLICE)
         )

@@ -7,6 +7,7 @@ after a lost executor, then sees the same ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,25 @@ SLICE = "_slice"
 Order = Sequence[Column | str]
 
 
+@dataclass(frozen=True)
+class Running:
+    """A running ``F.sum``, ``F.min`` or ``F.max`` of ``value``. A sum of no values is 0."""
+
+    fold: Callable[[Column | str], Column]
+    value: Column
+
+    def resume(self, carry: Column, so_far: WindowSpec, result_type: DataType) -> Column:
+        """The aggregate over the window ``so_far``, continued from that of the rows before it."""
+        local = self.fold(self.value).over(so_far)
+        if self.fold is not F.sum:
+            return {F.min: F.least, F.max: F.greatest}[self.fold](carry, local)
+        if isinstance(result_type, DecimalType):
+            # At full precision, Spark would drop the last digit when adding.
+            result_type = DecimalType(result_type.precision - 1, result_type.scale)
+        zero = F.lit(0).cast(result_type)
+        return F.coalesce(carry.cast(result_type), zero) + F.coalesce(local.cast(result_type), zero)
+
+
 def ascending(*names: str) -> list[Column]:
     """The sort order of report lines: ascending, text by code point, nulls last."""
     return [F.asc_nulls_last(name) for name in names]
@@ -36,6 +56,9 @@ def number_lines(
     One offset is broadcast per slice and per section, so the sections must come from a list of
     known length. Use :func:`rank_rows` for groups whose number grows with the data.
     """
+    if not sections:
+        one_section = rows.withColumn("_section", F.lit(1))
+        return number_lines(one_section, ["_section"], order, name).drop("_section")
     placed = checkpoint(
         rows.repartitionByRange(*sections, *order)
         .sortWithinPartitions(*sections, *order)
@@ -57,37 +80,27 @@ def number_lines(
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's rank in its group: 1 plus the number of rows that sort strictly before it.
 
-    Like the two operators below, this reads ``rows`` more than once.
+    ``rows`` is read more than once.
     """
-    carried = _cut_large_groups(rows, keys, order, F.sum, {name: F.lit(1)})
+    carried = _cut_large_groups(rows, keys, order, {name: Running(F.sum, F.lit(1))})
     rows_before = F.coalesce(F.col("_carry")[name], F.lit(0))
     rank = rows_before + F.rank().over(within_slice(keys, order))
     return carried.withColumn(name, rank).drop(SLICE, "_carry")
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
-) -> DataFrame:
-    """Add, under each keyword, the sum of its amount over the group up to and with the row."""
-    carried = _cut_large_groups(rows, keys, order, F.sum, amounts)
-    so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    types = carried.schema["_carry"].dataType
-    sums = {
-        name: _add(F.col("_carry")[name], F.sum(amount).over(so_far), types[name].dataType)
-        for name, amount in amounts.items()
-    }
-    return carried.withColumns(sums).drop(SLICE, "_carry")
-
+def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+    """Add each of ``columns``, aggregated over the row's group up to and with the row.
 
-def running_max(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
-    """Add, under each keyword, the highest value in the group up to and with the row."""
-    carried = _cut_large_groups(rows, keys, order, F.max, values)
+    ``rows`` is read more than once.
+    """
+    carried = _cut_large_groups(rows, keys, order, columns)
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    highest = {
-        name: F.greatest(F.col("_carry")[name], F.max(value).over(so_far))
-        for name, value in values.items()
+    types = carried.schema["_carry"].dataType
+    values = {
+        name: running.resume(F.col("_carry")[name], so_far, types[name].dataType)
+        for name, running in columns.items()
     }
-    return carried.withColumns(highest).drop(SLICE, "_carry")
+    return carried.withColumns(values).drop(SLICE, "_carry")
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -102,19 +115,15 @@ def within_slice(keys: Sequence[str], order: Order) -> WindowSpec:
 
 
 def _cut_large_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    fold: Callable[[Column | str], Column],
-    values: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
 ) -> DataFrame:
-    """Add each row's slice, and as ``_carry`` the values folded over its group's earlier slices.
+    """Add each row's slice, and as ``_carry`` the ``columns`` over its group's earlier slices.
 
     A group of ordinary size is a single slice without a carry, and skips the range shuffle and
     the checkpoint. Of the others, only the first in each slice can have begun earlier, so at most
     one carry per slice is broadcast, however many groups there are.
     """
-    folded = [fold(value).alias(name) for name, value in values.items()]
+    folded = [running.fold(running.value).alias(name) for name, running in columns.items()]
     uncut = rows.withColumns(
         {SLICE: F.lit(0), "_carry": F.lit(None).cast(rows.select(folded).schema)}
     )
@@ -125,7 +134,7 @@ def _cut_large_groups(
 
     cut = sliced(lookup(rows, large, keys, "left_semi"), keys, order)
     earlier = _earlier_slices(keys)
-    carry = F.struct(*[fold(name).over(earlier).alias(name) for name in values])
+    carry = F.struct(*[columns[name].fold(name).over(earlier).alias(name) for name in columns])
     carries = (
         cut.groupBy(*keys, SLICE)
         .agg(*folded)
@@ -140,11 +149,3 @@ def _cut_large_groups(
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     """The window over a group's earlier slice summaries, of which each slice has one."""
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _add(carry: Column, local: Column, sum_type: DataType) -> Column:
-    """Add two sums, nulls as 0. At full precision, Spark would drop a decimal's last digit."""
-    if isinstance(sum_type, DecimalType):
-        sum_type = DecimalType(sum_type.precision - 1, sum_type.scale)
-    zero = F.lit(0).cast(sum_type)
-    return F.coalesce(carry.cast(sum_type), zero) + F.coalesce(local.cast(sum_type), zero)

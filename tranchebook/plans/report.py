@@ -200,7 +200,7 @@ def _in_every_edition(lines: DataFrame, editions: Editions) -> DataFrame:
         if column in lines.columns:
             lines = lines.where(F.col(column).isin(list(values)))
         else:
-            lines = lines.withColumn(column, F.explode(F.lit(list(values))))
+            lines = lines.withColumn(column, F.explode(F.array(*map(F.lit, values))))
     return lines
 
 

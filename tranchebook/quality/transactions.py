@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tranchebook.functions.numbers import nans_to_null
 from tranchebook.functions.text import names_where
 from tranchebook.operators.joins import lookup
-from tranchebook.operators.ordered import rank_rows
+from tranchebook.operators.ordered import Running, accumulate
 from tranchebook.plans.ledger import BUY, SELL
 from tranchebook.scratch import stage
 from tranchebook.sources import schemas
@@ -42,14 +42,13 @@ def duplicates(transactions: DataFrame) -> DataFrame:
         "fingerprint", F.xxhash64(*booking)
     )
     suspects = stage(hashed.groupBy("fingerprint").count().where(F.col("count") > 1))
-    rows = stage(lookup(hashed, suspects, ["fingerprint"], "left_semi"))
-    repeated = (
-        rows.groupBy(booking)
-        .agg(F.min("source_order").alias("first_source_order"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    numbered = accumulate(
+        stage(lookup(hashed, suspects, ["fingerprint"], "left_semi")),
+        ["fingerprint", *booking],
+        ["source_order"],
+        first_source_order=Running(F.min, F.col("source_order")),
+        copy_no=Running(F.sum, F.lit(1)),
     )
-    origin = ["source_order", "first_source_order"]
     shown = ["portfolio_code", "cusip", "tran_type", "quantity"]
-    copies = lookup(rows, repeated, booking, "inner").select(*origin, *shown)
-    numbered = rank_rows(copies, ["first_source_order"], ["source_order"], "copy_no")
-    return numbered.where(F.col("copy_no") > 1).select(*origin, "copy_no", *shown)
+    copies = numbered.where(F.col("copy_no") > 1)
+    return copies.select("source_order", "first_source_order", "copy_no", *shown)

@@ -19,7 +19,7 @@ from tranchebook.errors import stop_if_any
 from tranchebook.functions.dates import parse_text_date, serial_date
 from tranchebook.functions.numbers import parse_number
 from tranchebook.operators.joins import lookup
-from tranchebook.operators.ordered import running_totals
+from tranchebook.operators.ordered import Running, accumulate
 from tranchebook.scratch import stage
 from tranchebook.sources import decoding, schemas
 from tranchebook.sources.tables import spread_over_cores
@@ -240,8 +240,8 @@ def table_rows(decoded: DataFrame, layout: FileLayout) -> DataFrame:
     if not layout.ordered:
         return typed_rows(decoded, layout)
     counts = receipts(decoded).where(F.col("file_kind") == layout.kind)
-    ends = running_totals(counts, ["file_date"], ["file_name"], through=F.col("row_count"))
-    starts = ends.select(
+    rows_so_far = Running(F.sum, F.col("row_count"))
+    starts = accumulate(counts, ["file_date"], ["file_name"], through=rows_so_far).select(
         "file_date", "file_name", (F.col("through") - F.col("row_count")).alias("rows_before")
     )
     numbered = lookup(decoded, starts, ["file_date", "file_name"]).withColumn(
