@@ -15,7 +15,7 @@ from tests.workbooks import as_files_hold, csv_file, delivery, grid, workbook
 from tranchebook import __main__ as command_line
 from tranchebook.config import ACCOUNTS, LEGACY, STRATEGY, Portfolios
 from tranchebook.errors import DataQualityError
-from tranchebook.jobs import backfill, extracts, queries, reports, runner
+from tranchebook.jobs import backfill, exports, extracts, queries, reports, runner
 from tranchebook.jobs.reports import StopOn
 from tranchebook.plans.book import Book
 from tranchebook.plans.extracts import requested_attributes
@@ -255,7 +255,7 @@ def test_a_section_is_exported_in_line_order_under_its_labels(spark, data_dir, o
 
 def test_the_manager_section_goes_under_the_profile_heading(spark, data_dir, output_dir):
     book = Book.open(spark, data_dir, LEGACY)
-    lines = reports.export_section(book, "managers", ["CLO/ABS Debt"], REPORT_DATE, output_dir)
+    lines = exports.export_section(book, "managers", ["CLO/ABS Debt"], REPORT_DATE, output_dir)
     assert tuples(lines) == tuples(stated("manager_list", data_dir).select(["line_no", "manager"]))
 
 

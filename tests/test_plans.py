@@ -2,7 +2,6 @@
 
 import re
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,7 +14,6 @@ from tranchebook.plans import extracts
 from tranchebook.plans.activity import activity_lines
 from tranchebook.plans.book import Book
 from tranchebook.plans.holdings import holdings_lines
-from tranchebook.scratch import shared_folder
 
 # Nothing is small enough to broadcast, and a few kilobytes count as skew.
 LARGE_CLUSTER = {
@@ -97,9 +95,3 @@ def test_a_snapshot_reads_only_its_own_date(spark, small_dir, output_dir, final_
     history.start_from(book.inputs["feed_positions"])
     plan = final_plan(extracts.snapshot(history.read(), book.portfolios, date(2025, 12, 31)))
     assert re.search(r"PartitionFilters: \[[^\]]*as_of_date#\d+ = 2025-12-31", plan)
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -12,6 +12,7 @@ from tests.builders import SCALE, add_file, instant, rows_of, write_tables
 from tests.catalogue import QUERIES
 from tests.comparing import assert_same_rows, stated, tuples
 from tests.workbooks import MONTH_END, delivery, grid, workbook
+from tranchebook.errors import MissingColumnError
 from tranchebook.sources.deliveries import HOLDINGS_FILES
 from tranchebook.sources.tables import stream_table
 from tranchebook.streaming import downgrades, landing, queries, runtime, transactions
@@ -100,6 +101,15 @@ def test_a_moved_or_cancelled_transaction_leaves_no_trace(spark, tmp_path, outpu
         live.query.stop()
 
 
+def test_a_stream_waits_for_its_first_file_but_refuses_a_missing_column(spark, tmp_path):
+    table = tmp_path / "feed_transactions.parquet"
+    table.mkdir()
+    assert tuples(queries.stream_net_face(spark, str(tmp_path))) == []
+    spark.range(1).toDF("record_no").write.mode("append").parquet(str(table))
+    with pytest.raises(MissingColumnError, match="txn_num"):
+        queries.stream_net_face(spark, str(tmp_path))
+
+
 def test_a_late_snapshot_moves_an_alert(spark, tmp_path, output_dir):
     january, february, march = [date(2025, month, 28) for month in (1, 2, 3)]
     first, last, late = rows_of(

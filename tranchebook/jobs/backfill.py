@@ -13,12 +13,9 @@ from tranchebook.errors import stop_if_any
 from tranchebook.functions.dates import DATE_STAMP_FORMAT, date_literals, date_stamp
 from tranchebook.jobs.intake import DATE_REJECTS, QUARANTINE, file_dates
 from tranchebook.jobs.reports import (
-    DATE_STAMP,
     ISSUE_DATE_REJECTS,
     REPORT,
     StopOn,
-    Stored,
-    dated,
     issue_date_rejects,
     write_details,
 )
@@ -26,7 +23,7 @@ from tranchebook.plans.book import Book
 from tranchebook.plans.report import REPORT_SCHEMA, stacked_report
 from tranchebook.scratch import stage
 from tranchebook.session import run_together
-from tranchebook.sinks.output import JobOutput
+from tranchebook.sinks.output import DATE_STAMP, JobOutput, Stored, dated
 from tranchebook.sources import deliveries, schemas
 from tranchebook.sources.tables import Inputs
 

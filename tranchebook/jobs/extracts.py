@@ -6,11 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tranchebook.config import Portfolios
-from tranchebook.jobs.reports import Stored, dated
 from tranchebook.plans.extracts import lookback_transactions, requested_attributes
 from tranchebook.scratch import checkpoint
 from tranchebook.session import run_together
-from tranchebook.sinks.output import JobOutput
+from tranchebook.sinks.output import JobOutput, Stored, dated
 from tranchebook.sources import feed
 from tranchebook.sources.tables import Inputs
 

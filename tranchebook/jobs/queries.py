@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tranchebook.config import ACCOUNTS, ALL_PORTFOLIOS, DEFAULT_REPORT_DATE, LEGACY
 from tranchebook.functions.numbers import total, totals
 from tranchebook.functions.ratings import AGENCIES
-from tranchebook.jobs import backfill, extracts, intake, merges, reports, runner
+from tranchebook.jobs import backfill, exports, extracts, intake, merges, reports, runner
 from tranchebook.jobs.reports import REPORT, StopOn
 from tranchebook.operators.joins import lookup
 from tranchebook.plans.book import Book
@@ -128,7 +128,7 @@ def template_section_export(
 ) -> DataFrame:
     """Export a section of the strategy report as CSV in a template's columns."""
     book = Book.open(spark, data_dir)
-    return reports.export_section(book, section, labels, report_date, output_dir)
+    return exports.export_section(book, section, labels, report_date, output_dir)
 
 
 def report_csv_export(
@@ -138,7 +138,7 @@ def report_csv_export(
     report_date: date = DEFAULT_REPORT_DATE,
 ) -> DataFrame:
     """Export all twelve sections of the strategy report as labelled CSV, and count their rows."""
-    return reports.export_report(Book.open(spark, data_dir), report_date, output_dir)
+    return exports.export_report(Book.open(spark, data_dir), report_date, output_dir)
 
 
 def replace_detail_tables(
@@ -217,35 +217,47 @@ def transaction_extract(
 
 
 def read_holdings_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on: StopOn = StopOn()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_on_bad_dates: bool = False,
 ) -> DataFrame:
     """Store the delivered holdings workbooks as one typed table."""
     files = read_table(spark, data_dir, "inbound_files")
-    return intake.take_in(files, HOLDINGS_FILES, "xlsx", output_dir, stop_on.bad_dates)
+    return intake.take_in(files, HOLDINGS_FILES, "xlsx", output_dir, stop_on_bad_dates)
 
 
 def read_transaction_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on: StopOn = StopOn()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_on_bad_dates: bool = False,
 ) -> DataFrame:
     """Store the delivered transaction workbooks as one typed table that keeps their row order."""
     files = read_table(spark, data_dir, "inbound_files")
-    return intake.take_in(files, TRANSACTION_FILES, "xlsx", output_dir, stop_on.bad_dates)
+    return intake.take_in(files, TRANSACTION_FILES, "xlsx", output_dir, stop_on_bad_dates)
 
 
 def read_attribute_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on: StopOn = StopOn()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_on_bad_dates: bool = False,
 ) -> DataFrame:
     """Store the delivered attribute workbooks as one typed table."""
     files = read_table(spark, data_dir, "inbound_files")
-    return intake.take_in(files, ATTRIBUTE_FILES, "xlsx", output_dir, stop_on.bad_dates)
+    return intake.take_in(files, ATTRIBUTE_FILES, "xlsx", output_dir, stop_on_bad_dates)
 
 
 def read_attribute_csvs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on: StopOn = StopOn()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_on_bad_dates: bool = False,
 ) -> DataFrame:
     """Store the delivered attribute CSV files as one typed table."""
     files = read_table(spark, data_dir, "inbound_files")
-    rows = intake.take_in(files, ATTRIBUTE_FILES, "csv", output_dir, stop_on.bad_dates)
+    rows = intake.take_in(files, ATTRIBUTE_FILES, "csv", output_dir, stop_on_bad_dates)
     return rows.drop("row_no")
 
 

@@ -5,17 +5,16 @@ A report's folder holds tables that are partitioned by ``date_stamp=<yyyyMMdd>``
 view, and sorted by section and line, so that a reader of one section skips the others' files.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.config import ALL_PORTFOLIOS
 from tranchebook.errors import stop_if_any
-from tranchebook.functions.dates import date_stamp
 from tranchebook.functions.numbers import total
 from tranchebook.plans.book import Book
 from tranchebook.plans.holdings import invalid_issue_dates
@@ -24,29 +23,17 @@ from tranchebook.plans.report import (
     check_view,
     holdings_by_tranche,
     report_in_every_view,
-    section_report,
     stacked_report,
 )
 from tranchebook.plans.sections import report_sections
-from tranchebook.plans.template import Template
 from tranchebook.quality.attributes import conflicts
-from tranchebook.scratch import stage
 from tranchebook.session import run_together
-from tranchebook.sinks.output import JobOutput, partition
+from tranchebook.sinks.output import JobOutput, Stored, dated
 
-DATE_STAMP = "date_stamp"
 REPORT = "report"
 ISSUE_DATE_REJECTS = "issue_date_rejects"
 
 
-@dataclass(frozen=True)
-class Stored:
-    """An output of a job: where it lies, and its rows as read from there."""
-
-    path: str
-    rows: DataFrame
-
-
 @dataclass(frozen=True)
 class StopOn:
     """Faults that stop a run before it replaces anything. By default it goes on."""
@@ -62,12 +49,6 @@ class StopOn:
             stop_if_any(conflicts(book.inputs["bond_attributes"], book.by), "attribute conflicts")
 
 
-def dated(table: str, report_date: date, view: str | None = None) -> str:
-    """The name of a table's partition for one report date, and for one view if given."""
-    name = f"{table}/{partition(DATE_STAMP, date_stamp(report_date))}"
-    return name if view is None else f"{name}/{partition('view', view)}"
-
-
 def issue_date_rejects(book: Book) -> DataFrame:
     """The issue dates that the book's report leaves blank because they are no dates."""
     return invalid_issue_dates(book.lots, book.rated, book.by)
@@ -168,55 +149,6 @@ def section_sizes(book: Book, reports: DataFrame) -> DataFrame:
     )
 
 
-def export_section(
-    book: Book,
-    section: str,
-    labels: Sequence[str],
-    report_date: date,
-    output_dir: str | None,
-    view: str = ALL_PORTFOLIOS,
-) -> DataFrame:
-    """Write one section as CSV under a template's ``labels``, and return its laid-out lines."""
-    template = Template(book.profile, section, labels)
-    lines = template.lay_out(section_report(book, section, view))
-    output = JobOutput(book.spark, output_dir, book.profile.name)
-    output.replace_csv(dated(f"{section}_export", report_date, view), template.labelled(lines))
-    return lines
-
-
-def export_report(
-    book: Book,
-    report_date: date,
-    output_dir: str | None,
-    view: str = ALL_PORTFOLIOS,
-    labels: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """Write all twelve sections as CSV, and list each with its title and the records found in it.
-
-    ``labels`` holds the templates by section name; a section without one shows all its columns.
-    """
-    sections = report_sections(book.profile)
-    chosen = dict.fromkeys(section.name for section in sections) | dict(labels or {})
-    templates = [Template(book.profile, name, shown) for name, shown in chosen.items()]
-    output = JobOutput(book.spark, output_dir, book.profile.name)
-    report = stage(stacked_report(book, view))
-
-    def export(template: Template) -> DataFrame:
-        section = template.section
-        name = dated(f"{section.name}_export", report_date, view)
-        lines = report.where(F.col("section_no") == section.number)
-        output.replace_csv(name, template.labelled(template.lay_out(lines)))
-        return output.read_csv(name, template.labels).select(
-            F.lit(section.number).alias("section_no"),
-            F.lit(section.name).alias("section"),
-            F.lit(section.title).cast("string").alias("title"),
-            F.count("*").alias("row_count"),
-        )
-
-    exports = [partial(export, template) for template in templates]
-    return reduce(DataFrame.unionByName, run_together(book.spark, *exports))
-
-
 def write_details(book: Book, write: Callable[[str, DataFrame], Stored]) -> dict[str, Stored]:
     """Pass the three detail tables to ``write``. Positions are built from the stored master."""
 

@@ -26,6 +26,10 @@ _FOREST = {
     "seed": features.SEED,
 }
 
+# On this grid, the few labels of a small node add up exactly, so the order in which tasks report
+# cannot decide between two equally good splits.
+_LABEL_STEP = 2**-20
+
 
 @dataclass(frozen=True)
 class Learned:
@@ -61,7 +65,7 @@ def learn_margins(rated: DataFrame) -> Learned:
     margin = F.col("implied_dm")
     split = F.when(is_finite(margin), features.held_out_split()).otherwise("missing")
     securities = _prepare(rated, split, tranche_step=tranche_step(F.col("tranche_rating")))
-    labelled = securities.withColumn("label", F.asinh(margin))
+    labelled = securities.withColumn("label", F.rint(F.asinh(margin) / _LABEL_STEP) * _LABEL_STEP)
     model, scored = _fit(RandomForestRegressor(**_FOREST), labelled)
     predicted = F.sinh("prediction").alias("predicted_dm")
     predictions = scored.select("cusip", margin, "split", predicted)

@@ -46,15 +46,19 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current just before version ``before``."""
         full, updates = self._versions_in_force(before)
-        if full is None:
-            base = no_rows(self._output.spark, self._schema)
-        else:
+        if full is not None:
             base = self._output.read(self._folder(full, _FULL), self._schema)
+        elif updates:
+            # A stream's first batch is often its largest, and as the base it needs no shuffle.
+            base = self._undeleted(self._changes(updates.pop()))
+        else:
+            return no_rows(self._output.spark, self._schema)
         if not updates:
             return base
-        changes = self._latest_changes(updates)
+        log = reduce(DataFrame.unionByName, map(self._changes, updates))
+        changes = latest_rows(log, self._key, ["_version"])
         untouched = lookup(base, changes.select(self._key), self._key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(IS_DELETED)).select(self._schema.names))
+        return untouched.unionByName(self._undeleted(changes))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -76,16 +80,13 @@ class VersionedTable:
             self.replace(self.read(), version)
         return stored
 
-    def _latest_changes(self, updates: Sequence[int]) -> DataFrame:
+    def _changes(self, version: int) -> DataFrame:
         flagged = T.StructType([*self._schema, T.StructField(IS_DELETED, T.BooleanType())])
-        parts = [
-            self._output.read(self._folder(version, _CHANGES), flagged).withColumn(
-                "_version", F.lit(version)
-            )
-            for version in updates
-        ]
-        log = reduce(DataFrame.unionByName, parts)
-        return latest_rows(log, self._key, ["_version"]) if len(parts) > 1 else log
+        stored = self._output.read(self._folder(version, _CHANGES), flagged)
+        return stored.withColumn("_version", F.lit(version))
+
+    def _undeleted(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(IS_DELETED)).select(self._schema.names)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self._name}/{version:010d}.{kind}"
@@ -100,7 +101,7 @@ class VersionedTable:
         return max(updates, default=-1 if full is None else full) + 1
 
     def _versions_in_force(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The latest complete full version, if there is one, and the complete updates after it."""
+        """The latest complete full version, if any, and complete later updates, newest first."""
         folders = filesystem.list_names(self._output.spark, self._output.path(self._name))
         updates = []
         for folder in reversed(folders):

@@ -2,6 +2,7 @@
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tranchebook.config import Portfolios
@@ -21,7 +22,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """Follow ``<folder>/<name>.parquet`` as a stream of its files, under the declared schema."""
+    """Follow ``<folder>/<name>.parquet`` as a stream of its files, under the declared schema.
+
+    If files have already arrived, their columns are checked first.
+    """
+    try:
+        read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
