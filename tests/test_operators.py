@@ -50,7 +50,7 @@ def test_line_numbers_equal_a_window_and_come_out_sorted(skewed):
 
 def test_ranks_equal_a_window(skewed):
     expected = F.rank().over(Window.partitionBy("key").orderBy("tied"))
-    ranked = ordered.rank_rows(skewed, ["key"], ["tied"], "rank")
+    ranked = ordered.accumulate(skewed, ["key"], ["tied"], rank=ordered.Rank())
     assert tuples(ranked) == tuples(skewed.withColumn("rank", expected))
 
 

@@ -12,7 +12,7 @@ from tranchebook.config import Portfolios
 from tranchebook.functions.numbers import is_finite, ratio, total, totals
 from tranchebook.functions.ratings import TRANCHES
 from tranchebook.operators.joins import with_group_total
-from tranchebook.operators.ordered import rank_rows
+from tranchebook.operators.ordered import Rank, accumulate
 from tranchebook.operators.portfolios import SUBTOTAL, with_subtotals
 from tranchebook.plans.holdings import HOLDING_MEASURES
 from tranchebook.plans.master import UNKNOWN_MANAGER
@@ -68,7 +68,7 @@ def by_manager(positions: DataFrame, managers: DataFrame, portfolios: Portfolios
         .groupBy("portfolio_view", "manager")
         .agg(F.count_distinct("cusip").alias("securities"), *totals(*HOLDING_MEASURES))
     )
-    return rank_rows(exposure, ["portfolio_view"], [F.desc("market_value")], "value_rank")
+    return accumulate(exposure, ["portfolio_view"], [F.desc("market_value")], value_rank=Rank())
 
 
 def manager_by_tranche(positions: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.types import DecimalType
 from tranchebook.analytics.snapshots import snapshot_prices
 from tranchebook.functions.numbers import TOTAL, is_finite, nans_to_null, or_zero, total
 from tranchebook.operators.joins import last_known_before
-from tranchebook.operators.ordered import Running, accumulate
+from tranchebook.operators.ordered import Accumulate, Running, by_group_size
 from tranchebook.plans.ledger import BUY, SELL, trades
-from tranchebook.scratch import checkpoint
+
+_HOLDING = ("portfolio_code", "cusip")
 
 # Sized so that face times price, and sums of that, keep every digit within Spark's 38.
 _PRICE = DecimalType(15, 6)
@@ -65,25 +66,34 @@ def fifo_gains(classified: DataFrame) -> DataFrame:
 
     A price of a billion or more cannot be real. A sale that involves one has a null gain.
     """
-    holding = ["portfolio_code", "cusip"]
-    face, price = F.col("quantity"), F.col("price")
+    price = F.col("price").try_cast(_PRICE).alias("price")
     dealt = _real_trades(classified).select(
-        *holding, "type", "trade_date", "source_order", face, price.try_cast(_PRICE).alias("price")
+        *_HOLDING, "type", "trade_date", "source_order", "quantity", price
     )
+    return by_group_size(dealt, _HOLDING, lambda part, add: _gains(_locate_sales(part, add)))
+
+
+def _real_trades(classified: DataFrame) -> DataFrame:
+    """Purchases and sales that are complete and no reversals."""
+    complete = trades(classified).dropna(subset=["cusip", "trade_date"])
+    return complete.where((F.col("quantity") > 0) & is_finite(F.col("price")))
+
+
+def _locate_sales(dealt: DataFrame, accumulate: Accumulate) -> DataFrame:
+    """Two rows per sale: the ``mark`` of its start or end, and the ``purchase`` that holds it."""
+    face, price = F.col("quantity"), F.col("price")
     stretches = accumulate(
         dealt,
-        [*holding, "type"],
+        [*_HOLDING, "type"],
         ["trade_date", "source_order"],
         end=Running(F.sum, face),
         cost=Running(F.sum, face * price),
         unpriced=Running(F.sum, F.when(price.isNull(), face)),
     )
-
     # A purchase is marked where it starts; a sale is marked at both ends, with opposite signs.
     is_purchase, start = F.col("type") == BUY, F.col("end") - face
     signs = F.when(is_purchase, F.lit([0])).otherwise(F.lit([-1, 1]))
-    signed = checkpoint(stretches).withColumn("sign", F.explode(signs))
-    marks = signed.select(
+    marks = stretches.withColumn("sign", F.explode(signs)).select(
         *dealt.columns,
         "sign",
         F.when(F.col("sign") == 1, F.col("end")).otherwise(start).alias("mark"),
@@ -91,33 +101,29 @@ def fifo_gains(classified: DataFrame) -> DataFrame:
     )
     # Later purchases end further along, so the highest one so far is the one that a mark lies in.
     in_purchase = Running(F.max, F.col("own"))
-    located = accumulate(marks, holding, ["mark", ~is_purchase], purchase=in_purchase)
+    located = accumulate(marks, _HOLDING, ["mark", ~is_purchase], purchase=in_purchase)
+    return located.where(~is_purchase)
+
 
-    sales = (
-        located.where(~is_purchase)
-        .groupBy("source_order", *holding, "trade_date", "quantity", "price")
-        .agg(*[_signed_sum(amount).alias(name) for name, amount in _bought_up_to_mark().items()])
+def _gains(located: DataFrame) -> DataFrame:
+    """Each sale's matched face and gain, from the difference between its two marks."""
+    sales = located.groupBy("source_order", *_HOLDING, "trade_date", "quantity", "price").agg(
+        *[_signed_sum(amount).alias(name) for name, amount in _bought_up_to_mark().items()]
     )
     matched = or_zero("matched")
-    proceeds = (matched.cast(_FACE) * price).cast(_COST)
+    proceeds = (matched.cast(_FACE) * F.col("price")).cast(_COST)
     gain = F.round(proceeds - F.col("cost").cast(_COST), 2) * F.lit(Decimal("0.01"))
     known_gain = F.when(matched == 0, 0).when(F.col("unpriced") == 0, gain)
     return sales.select(
         "source_order",
-        *holding,
+        *_HOLDING,
         "trade_date",
         matched.alias("matched_face"),
-        (face - matched).cast(TOTAL).alias("unmatched_face"),
+        (F.col("quantity") - matched).cast(TOTAL).alias("unmatched_face"),
         known_gain.cast(TOTAL).alias("realized_gain"),
     )
 
 
-def _real_trades(classified: DataFrame) -> DataFrame:
-    """Purchases and sales that are complete and no reversals."""
-    complete = trades(classified).dropna(subset=["cusip", "trade_date"])
-    return complete.where((F.col("quantity") > 0) & is_finite(F.col("price")))
-
-
 def _bought_up_to_mark() -> dict[str, Column]:
     """Face, cost and unpriced face up to ``mark``: the totals of its purchase, less the rest."""
     purchase = F.col("purchase")

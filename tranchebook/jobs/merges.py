@@ -87,6 +87,7 @@ class PositionHistory:
 
     SLICE = ("as_of_date", "portfolio")
     _TABLE = "snapshots"
+    _FOLDERS = ("as_of_date", "slice")
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self._output = JobOutput(spark, output_dir, "position_history")
@@ -97,7 +98,7 @@ class PositionHistory:
 
     def start_from(self, positions: DataFrame) -> None:
         """Make ``positions`` the whole history."""
-        self._output.replace(self._TABLE, self._in_folders(positions), ["as_of_date", "slice"])
+        self._output.replace(self._TABLE, self._in_folders(positions), self._FOLDERS)
 
     def merge(self, records: DataFrame) -> DataFrame:
         """Replace each slice that ``records`` has rows for, and return each one's ``outcome``."""
@@ -110,22 +111,19 @@ class PositionHistory:
         outcomes = checkpoint(
             lookup(arrived, stored.withColumn("outcome", F.lit("replaced")), self.SLICE)
         )
-        self._output.replace_partitions(
-            self._TABLE, self._in_folders(records), ["as_of_date", "slice"]
-        )
+        self._output.replace_partitions(self._TABLE, self._in_folders(records), self._FOLDERS)
         return outcomes.fillna({"outcome": "added"})
 
     def _in_folders(self, positions: DataFrame) -> DataFrame:
         """Name each row's folder, and arrange rows so that a slice makes few files.
 
         The folder is a digest of the portfolio code, because as folder names a null and an empty
-        code are the same, and so are upper and lower case on some file systems. Ranges, unlike a
-        hash, still spread a very large slice over many tasks.
+        code are the same, and so are upper and lower case on some file systems. A rebalance, unlike
+        a repartition, still spreads a very large slice over many tasks.
         """
         rows = positions.select(schemas.FEED_POSITIONS.names)
         named = rows.withColumn("slice", F.concat_ws("-", F.lit("code"), F.md5("portfolio")))
-        tasks = int(self._output.spark.conf.get("spark.sql.shuffle.partitions"))
-        return named.repartitionByRange(tasks, "as_of_date", "slice", F.xxhash64(*rows.columns))
+        return named.hint("rebalance", *self._FOLDERS)
 
 
 class AttributeStore:

@@ -6,7 +6,7 @@ Spark places the cuts by sampling, so the slices are checkpointed: every later s
 after a lost executor, then sees the same ones.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +23,9 @@ SLICE = "_slice"
 
 Order = Sequence[Column | str]
 
+# A function that is called like `accumulate`.
+Accumulate = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -31,16 +34,31 @@ class Running:
     fold: Callable[[Column | str], Column]
     value: Column
 
-    def resume(self, carry: Column, so_far: WindowSpec, result_type: DataType) -> Column:
-        """The aggregate over the window ``so_far``, continued from that of the rows before it."""
-        local = self.fold(self.value).over(so_far)
+    def over(self, window: WindowSpec) -> Column:
+        """The aggregate over the window's rows up to and with the current one."""
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        folded = self.fold(self.value).over(so_far)
+        return F.coalesce(folded, F.lit(0)) if self.fold is F.sum else folded
+
+    def resumed(self, carry: Column, window: WindowSpec, result_type: DataType) -> Column:
+        """Like :meth:`over`, continued from ``carry``: the fold of the rows before the window."""
         if self.fold is not F.sum:
-            return {F.min: F.least, F.max: F.greatest}[self.fold](carry, local)
+            return {F.min: F.least, F.max: F.greatest}[self.fold](carry, self.over(window))
         if isinstance(result_type, DecimalType):
             # At full precision, Spark would drop the last digit when adding.
             result_type = DecimalType(result_type.precision - 1, result_type.scale)
-        zero = F.lit(0).cast(result_type)
-        return F.coalesce(carry.cast(result_type), zero) + F.coalesce(local.cast(result_type), zero)
+        return F.coalesce(carry, F.lit(0)).cast(result_type) + self.over(window).cast(result_type)
+
+
+class Rank(Running):
+    """1 plus the number of rows that sort strictly before a row."""
+
+    def __init__(self) -> None:
+        super().__init__(F.sum, F.lit(1))
+
+    def over(self, window: WindowSpec) -> Column:
+        """The rank within the window."""
+        return F.rank().over(window).cast("long")
 
 
 def ascending(*names: str) -> list[Column]:
@@ -54,7 +72,7 @@ def number_lines(
     """Number the rows of each section from 1 and return them sorted, in a single shuffle.
 
     One offset is broadcast per slice and per section, so the sections must come from a list of
-    known length. Use :func:`rank_rows` for groups whose number grows with the data.
+    known length. Use :func:`accumulate` for groups whose number grows with the data.
     """
     if not sections:
         one_section = rows.withColumn("_section", F.lit(1))
@@ -77,30 +95,30 @@ def number_lines(
     )
 
 
-def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add each row's rank in its group: 1 plus the number of rows that sort strictly before it.
+def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+    """Add each of ``columns``, aggregated over the row's group up to and with the row.
 
     ``rows`` is read more than once.
     """
-    carried = _cut_large_groups(rows, keys, order, {name: Running(F.sum, F.lit(1))})
-    rows_before = F.coalesce(F.col("_carry")[name], F.lit(0))
-    rank = rows_before + F.rank().over(within_slice(keys, order))
-    return carried.withColumn(name, rank).drop(SLICE, "_carry")
+    return by_group_size(rows, keys, lambda part, add: add(part, keys, order, **columns))
 
 
-def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
-    """Add each of ``columns``, aggregated over the row's group up to and with the row.
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Accumulate], DataFrame]
+) -> DataFrame:
+    """Run ``job``, which works group by group, with the way of accumulating that suits each group.
 
-    ``rows`` is read more than once.
+    Groups of ordinary size are shuffled once and use plain windows, however many passes the job
+    makes. Only the large ones pay for being sliced. ``rows`` is read more than once.
     """
-    carried = _cut_large_groups(rows, keys, order, columns)
-    so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    types = carried.schema["_carry"].dataType
-    values = {
-        name: running.resume(F.col("_carry")[name], so_far, types[name].dataType)
-        for name, running in columns.items()
-    }
-    return carried.withColumns(values).drop(SLICE, "_carry")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = stage(sizes.where(F.col("_rows") > MAX_UNCUT_ROWS))
+    if large.isEmpty():
+        return job(rows.repartition(*keys), _accumulate_in_windows)
+    ordinary = lookup(rows, large, keys, "left_anti").repartition(*keys)
+    return job(ordinary, _accumulate_in_windows).unionByName(
+        job(lookup(rows, large, keys, "left_semi"), _accumulate_in_slices)
+    )
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -114,36 +132,39 @@ def within_slice(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
-def _cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
+def _accumulate_in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running
 ) -> DataFrame:
-    """Add each row's slice, and as ``_carry`` the ``columns`` over its group's earlier slices.
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: running.over(group) for name, running in columns.items()})
 
-    A group of ordinary size is a single slice without a carry, and skips the range shuffle and
-    the checkpoint. Of the others, only the first in each slice can have begun earlier, so at most
-    one carry per slice is broadcast, however many groups there are.
-    """
-    folded = [running.fold(running.value).alias(name) for name, running in columns.items()]
-    uncut = rows.withColumns(
-        {SLICE: F.lit(0), "_carry": F.lit(None).cast(rows.select(folded).schema)}
-    )
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = stage(sizes.where(F.col("_rows") > MAX_UNCUT_ROWS))
-    if large.isEmpty():
-        return uncut
 
-    cut = sliced(lookup(rows, large, keys, "left_semi"), keys, order)
+def _accumulate_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running
+) -> DataFrame:
+    """Accumulate within each slice, starting from a carry over the group's earlier slices.
+
+    Only the first group of a slice can have begun earlier, so at most one carry per slice is
+    broadcast, however many groups there are.
+    """
+    cut = sliced(rows, keys, order)
     earlier = _earlier_slices(keys)
     carry = F.struct(*[columns[name].fold(name).over(earlier).alias(name) for name in columns])
     carries = (
         cut.groupBy(*keys, SLICE)
-        .agg(*folded)
+        .agg(*[running.fold(running.value).alias(name) for name, running in columns.items()])
         .select(*keys, SLICE, carry.alias("_carry"), F.count("*").over(earlier).alias("_earlier"))
         .where(F.col("_earlier") > 0)
         .drop("_earlier")
     )
+    types = carries.schema["_carry"].dataType
+    window = within_slice(keys, order)
+    values = {
+        name: running.resumed(F.col("_carry")[name], window, types[name].dataType)
+        for name, running in columns.items()
+    }
     carried = lookup(cut, F.broadcast(carries), [*keys, SLICE])
-    return lookup(uncut, large, keys, "left_anti").unionByName(carried)
+    return carried.withColumns(values).drop(SLICE, "_carry")
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
