@@ -8,6 +8,7 @@ import json
 import math
 import random
 from datetime import date
+from typing import AnyStr
 
 from tests.builders import REPORT_DATE, instant, reply
 
@@ -30,6 +31,14 @@ _TIMES = [None, instant(5, 9), instant(5, 9, 59, 59), instant(5, 10), instant(30
 _FLAGS = [None, True, False, False]
 
 
+def damaged(draw: random.Random, text: AnyStr, alphabet: AnyStr) -> AnyStr:
+    """``text`` with up to three characters of ``alphabet`` put in, or short stretches taken out."""
+    for _ in range(draw.randint(1, 3)):
+        place, pick = draw.randint(0, len(text)), draw.randint(0, len(alphabet))
+        text = text[:place] + alphabet[pick : pick + 1] + text[place + draw.choice([0, 1, 1, 4]) :]
+    return text
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table but the delivered files."""
     draw = random.Random(seed)

@@ -1,5 +1,8 @@
 """Reading delivered files. All files, the damaged ones included, are made up for the tests."""
 
+import io
+import random
+import zipfile
 from datetime import date
 from decimal import Decimal
 from functools import reduce
@@ -8,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, damaged
 from tests.builders import arrow_table, frame
 from tests.comparing import assert_same_rows, tuples
 from tests.workbooks import MONTH_END, Raw, as_files_hold, csv_file, delivery, grid, workbook
@@ -140,6 +143,24 @@ def test_unusable_files_give_a_reason_and_no_rows(spark):
     assert tuples(deliveries.typed_rows(decoded, NOTES).select("file_name")) == [("sound.xlsx",)]
 
 
+def test_no_random_damage_stops_the_other_files(spark):
+    draw = random.Random(1)
+    sheets = {"Notes": [HEADER, ["a", 1, MONTH_END]]}
+    sound = workbook(sheets)
+    with zipfile.ZipFile(io.BytesIO(sound)) as archive:
+        members = {name: archive.read(name).decode() for name in archive.namelist()}
+    contents = [damaged(draw, sound, bytes(range(256))) for _ in range(3_000)]
+    for name in draw.choices(list(members), k=3_000):
+        contents.append(workbook(sheets, parts={name: damaged(draw, members[name], '<>/"9-A ')}))
+    endless = members["xl/0.xml"].replace('r="2"', f'r="{10**30}"')
+    contents.append(workbook(sheets, parts={"xl/0.xml": endless}))
+
+    files = [delivery(f"{n}.xlsx", "notes", content) for n, content in enumerate(contents)]
+    decoded = _decoded(spark, *files)
+    counted = deliveries.receipts(decoded).select(F.count("*"), F.sum("row_count"))
+    assert tuples(counted) == [(len(files), len(tuples(deliveries.typed_rows(decoded, NOTES))))]
+
+
 def test_bad_dates_are_listed_or_stop_the_intake_and_a_fix_clears_them(spark, output_dir):
     def take_in(due: str, file_date: date, **options):
         content = csv_file([HEADER, ["a", 1, due], ["b", 1, "N/A"]])

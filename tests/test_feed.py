@@ -1,8 +1,11 @@
 """Unwrapping feed replies. All bodies, the broken ones included, are made up for the tests."""
 
+import json
+import random
 from datetime import date
 from decimal import Decimal
 
+from tests.awkward import damaged
 from tests.builders import REPORT_DATE, frame, instant, reply
 from tests.comparing import tuples
 from tranchebook.sources import feed
@@ -54,6 +57,33 @@ def test_reasons_for_rejecting_a_body(spark):
     assert dict(zip(REASONS, reasons, strict=True)) == REASONS
 
 
+def test_randomly_damaged_bodies_are_judged_like_a_strict_parser(spark):
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def strictly(body: str) -> tuple[str | None, list]:
+        try:
+            value = json.loads(body, parse_int=str, parse_float=str, parse_constant=refuse)
+        except ValueError:
+            return "bad_json", []
+        listed = value.get("positions") if isinstance(value, dict) else None
+        return (None, listed) if isinstance(listed, list) else ("missing_key", [])
+
+    sound = '{"page":10,"positions":[{"sp":"A\\"1\\\\","n":[true]}, null,{"sp":-1.50e+2}]}'
+    draw = random.Random(1)
+    bodies = [damaged(draw, sound, '{}[]":,\\ \t\x0c0-1.e=u') for _ in range(20_000)]
+    verdicts = [strictly(body) for body in bodies]
+    opened = _opened(spark, *map(reply, range(len(bodies)), bodies))
+    reasons = [reason for _, reason in tuples(opened.select("response_id", "reason"))]
+    assert dict(zip(bodies, reasons)) == dict(zip(bodies, [reason for reason, _ in verdicts]))
+    assert tuples(feed.position_records(opened).select("response_id", "record_pos", "sp")) == [
+        (number, place, record["sp"] if isinstance(record.get("sp"), str) else None)
+        for number, (_, listed) in enumerate(verdicts)
+        for place, record in enumerate(listed, start=1)
+        if isinstance(record, dict)
+    ]
+
+
 def test_a_failed_request_gives_no_records_whatever_its_body(spark):
     body = '{"positions": [{}]}'
     statuses = enumerate([None, 400, 399])

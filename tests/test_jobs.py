@@ -158,9 +158,10 @@ def test_bad_arguments_are_refused_before_writing(spark, data_dir, output_dir, n
 
 def test_the_command_line_runs_jobs_from_files(spark, tmp_path, output_dir, monkeypatch, capsys):
     lot = {"portfolio_code": "PF0", "cusip": "012345678", "current_face": 100, "market_value": 99}
+    lots = [lot, lot, lot | {"portfolio_code": "PF2"}]
     attribute = {"attribute_cusip": "012345678", "sp_rating": "N/A", "moody_rating": "Aa2"}
     files = {
-        "holdings.xlsx": workbook({"Holdings": grid(HOLDINGS_FILES, [lot, lot])}),
+        "holdings.xlsx": workbook({"Lots": grid(HOLDINGS_FILES, lots)}),
         "transactions.xlsx": workbook({"Transactions": grid(TRANSACTION_FILES, [lot])}),
         "attributes.csv": csv_file(grid(ATTRIBUTE_FILES, [attribute])),
         "requests.csv": csv_file([["Cusips", "Desk no."], ["012345678", "7"]]),
@@ -168,6 +169,7 @@ def test_the_command_line_runs_jobs_from_files(spark, tmp_path, output_dir, monk
     }
     arguments = ["strategy_report", "attribute_extract", "-d", "2026/01/30", "-o", output_dir]
     arguments += ["-i", write_tables(tmp_path / "configuration")]
+    arguments += ["--holdings-sheet", "Lots", "--view", "IG", "--csv"]
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
         arguments += [f"--{Path(name).stem}", str(tmp_path / name)]
@@ -178,6 +180,10 @@ def test_the_command_line_runs_jobs_from_files(spark, tmp_path, output_dir, monk
     paths = {entry["output_name"]: entry["output_path"] for entry in printed}
     held = spark.read.parquet(paths["report"]).where("cusip IS NOT NULL")
     assert tuples(held.select("title", "current_face")) == [("CLO/ABS Debt - AA", 200)]
+    assert [record[-2:] for record in _csv_records(paths["holdings_aa"])] == [
+        ["Current Face", "Market Value"],
+        ["200.0000", "198.0000"],
+    ]
     assert [record[:4] for record in _csv_records(paths["extract"])] == [
         ["cusip", "Desk no.", "security_id", "wal"],
         ["012345678", "7", "012345678", "2.5"],

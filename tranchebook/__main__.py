@@ -3,13 +3,14 @@
 import argparse
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tranchebook.errors import DataQualityError, MissingColumnError
+from tranchebook.config import ALL_PORTFOLIOS
 from tranchebook.functions.dates import parse_report_date
 from tranchebook.jobs.reports import StopOn
-from tranchebook.jobs.runner import JOBS, run_jobs
+from tranchebook.jobs.runner import JOBS, ReportOptions, run_jobs
 from tranchebook.session import build_session
 from tranchebook.sources import feed
 from tranchebook.sources.csv_files import REQUEST_FILES, scan_csv
@@ -27,10 +28,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     stop_on = StopOn(bad_dates=args.stop_on_bad_dates, conflicts=args.stop_on_conflicts)
+    options = ReportOptions(args.view, stop_on, args.csv)
     try:
         tables = _tables_from_files(spark, args)
-        manifest = run_jobs(spark, args.jobs, args.input, args.output, args.date, stop_on, **tables)
-    except (DataQualityError, MissingColumnError, FileExistsError) as error:
+        manifest = run_jobs(spark, args.jobs, args.input, args.output, args.date, options, **tables)
+    except (ValueError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: stopped: {error}\n")
     for entry in manifest.collect():
         print(json.dumps(entry.asDict()))
@@ -42,26 +44,30 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("-d", "--date", help="report date as yyyy/MM/dd (default: today)")
     parser.add_argument("-i", "--input", required=True, help="folder of the input tables")
     parser.add_argument("-o", "--output", required=True, help="folder to publish into")
+    parser.add_argument("--view", default=ALL_PORTFOLIOS, help="total only this portfolio name")
+    parser.add_argument("--csv", action="store_true", help="also export each section as CSV")
 
     checks = parser.add_argument_group("faults that stop a report")
     checks.add_argument("--stop-on-bad-dates", action="store_true", help="a date is unreadable")
     checks.add_argument("--stop-on-conflicts", action="store_true", help="attribute rows conflict")
 
     files = parser.add_argument_group("files, or folders of files, in place of input tables")
-    files.add_argument("--holdings", metavar="PATH", help="holdings workbooks")
-    files.add_argument("--transactions", metavar="PATH", help="transaction workbooks")
-    files.add_argument("--attributes", metavar="PATH", help="attribute workbooks or CSV files")
+    for layout in LAYOUT_OF_TABLE.values():
+        files.add_argument(f"--{layout.kind}", metavar="PATH", help=" or ".join(layout.formats))
+        files.add_argument(
+            f"--{layout.kind}-sheet", metavar="NAME", default=layout.sheet, help="(%(default)s)"
+        )
     files.add_argument("--requests", metavar="PATH", help="request lists as CSV")
     files.add_argument("--replies", metavar="PATH", help="saved JSON replies of the positions feed")
     return parser
 
 
 def _tables_from_files(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
-    tables = {
-        table: scan_files(spark, path, layout, args.stop_on_bad_dates)
-        for table, layout in LAYOUT_OF_TABLE.items()
-        if (path := getattr(args, layout.kind))
-    }
+    tables = {}
+    for table, layout in LAYOUT_OF_TABLE.items():
+        if path := getattr(args, layout.kind):
+            on_sheet = replace(layout, sheet=getattr(args, f"{layout.kind}_sheet"))
+            tables[table] = scan_files(spark, path, on_sheet, args.stop_on_bad_dates)
     if args.requests:
         tables["security_requests"] = scan_csv(spark, args.requests, REQUEST_FILES)
     if args.replies:

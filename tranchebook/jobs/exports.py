@@ -2,19 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tranchebook.config import ALL_PORTFOLIOS
+from tranchebook.config import ALL_PORTFOLIOS, ReportProfile
 from tranchebook.plans.book import Book
-from tranchebook.plans.report import section_report, stacked_report
-from tranchebook.plans.sections import report_sections
+from tranchebook.plans.report import section_report
+from tranchebook.plans.sections import Section, report_sections
 from tranchebook.plans.template import Template
-from tranchebook.scratch import stage
 from tranchebook.session import run_together
-from tranchebook.sinks.output import JobOutput, dated
+from tranchebook.sinks.output import JobOutput, Stored, dated
 
 
 def export_section(
@@ -28,39 +27,36 @@ def export_section(
     """Write one section as CSV under a template's ``labels``, and return its laid-out lines."""
     template = Template(book.profile, section, labels)
     lines = template.lay_out(section_report(book, section, view))
-    output = JobOutput(book.spark, output_dir, book.profile.name)
-    output.replace_csv(dated(f"{section}_export", report_date, view), template.labelled(lines))
+    _write(lines, template, JobOutput(book.spark, output_dir, book.profile.name), report_date, view)
     return lines
 
 
 def export_report(
-    book: Book,
+    report: DataFrame,
+    profile: ReportProfile,
     report_date: date,
     output_dir: str | None,
     view: str = ALL_PORTFOLIOS,
     labels: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """Write all twelve sections as CSV, and list each with its title and the records found in it.
+) -> dict[Section, Stored]:
+    """Write each of the twelve sections of a stored ``report`` as CSV.
 
     ``labels`` holds the templates by section name; a section without one shows all its columns.
     """
-    sections = report_sections(book.profile)
-    chosen = dict.fromkeys(section.name for section in sections) | dict(labels or {})
-    templates = [Template(book.profile, name, shown) for name, shown in chosen.items()]
-    output = JobOutput(book.spark, output_dir, book.profile.name)
-    report = stage(stacked_report(book, view))
+    names = [section.name for section in report_sections(profile)]
+    chosen = dict.fromkeys(names) | dict(labels or {})
+    templates = [Template(profile, name, shown) for name, shown in chosen.items()]
+    output = JobOutput(report.sparkSession, output_dir, profile.name)
+
+    def export(template: Template) -> tuple[Section, Stored]:
+        lines = template.lay_out(report.where(F.col("section_no") == template.section.number))
+        return template.section, _write(lines, template, output, report_date, view)
+
+    return dict(run_together(output.spark, *[partial(export, template) for template in templates]))
 
-    def export(template: Template) -> DataFrame:
-        section = template.section
-        name = dated(f"{section.name}_export", report_date, view)
-        lines = report.where(F.col("section_no") == section.number)
-        output.replace_csv(name, template.labelled(template.lay_out(lines)))
-        return output.read_csv(name, template.labels).select(
-            F.lit(section.number).alias("section_no"),
-            F.lit(section.name).alias("section"),
-            F.lit(section.title).cast("string").alias("title"),
-            F.count("*").alias("row_count"),
-        )
 
-    exports = [partial(export, template) for template in templates]
-    return reduce(DataFrame.unionByName, run_together(book.spark, *exports))
+def _write(
+    lines: DataFrame, template: Template, output: JobOutput, report_date: date, view: str
+) -> Stored:
+    name = dated(f"{template.section.name}_export", report_date, view)
+    return output.replace_csv(name, template.labelled(lines))

@@ -34,9 +34,7 @@ def extract_attributes(
         partial(checkpoint, rows),
         partial(_store_rejects, opened, report_date, output),
     )
-    name = dated(EXTRACT, report_date)
-    output.replace_csv(name, rows)
-    return rows, Stored(output.path(name), output.read_csv(name, rows.columns))
+    return rows, output.replace_csv(dated(EXTRACT, report_date), rows)
 
 
 def extract_transactions(

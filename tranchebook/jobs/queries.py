@@ -17,7 +17,8 @@ from tranchebook.jobs import backfill, exports, extracts, intake, merges, report
 from tranchebook.jobs.reports import REPORT, StopOn
 from tranchebook.operators.joins import lookup
 from tranchebook.plans.book import Book
-from tranchebook.scratch import scratch_folder
+from tranchebook.plans.report import stacked_report
+from tranchebook.scratch import scratch_folder, stage
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput
 from tranchebook.sources import feed
@@ -138,7 +139,19 @@ def report_csv_export(
     report_date: date = DEFAULT_REPORT_DATE,
 ) -> DataFrame:
     """Export all twelve sections of the strategy report as labelled CSV, and count their rows."""
-    return exports.export_report(Book.open(spark, data_dir), report_date, output_dir)
+    book = Book.open(spark, data_dir)
+    report = stage(stacked_report(book))
+    exported = exports.export_report(report, book.profile, report_date, output_dir)
+    sizes = [
+        stored.rows.select(
+            F.lit(section.number).alias("section_no"),
+            F.lit(section.name).alias("section"),
+            F.lit(section.title).cast("string").alias("title"),
+            F.count("*").alias("row_count"),
+        )
+        for section, stored in exported.items()
+    ]
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def replace_detail_tables(

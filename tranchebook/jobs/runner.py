@@ -1,31 +1,48 @@
 """Running the month-end jobs by name."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchebook.config import ACCOUNTS, LEGACY, STRATEGY, ReportProfile
+from tranchebook.config import ACCOUNTS, ALL_PORTFOLIOS, LEGACY, STRATEGY, ReportProfile
 from tranchebook.functions.dates import date_stamp, parse_report_date
+from tranchebook.jobs.exports import export_report
 from tranchebook.jobs.extracts import ATTRIBUTE_EXTRACT, EXTRACT, extract_attributes
-from tranchebook.jobs.reports import StopOn, Stored, publish_report
+from tranchebook.jobs.reports import REPORT, StopOn, publish_report
 from tranchebook.plans.book import Book
 from tranchebook.session import run_together
+from tranchebook.sinks.output import Stored
 from tranchebook.sources.tables import Inputs
 
-Job = Callable[[Inputs, date, str, StopOn], dict[str, Stored]]
+
+@dataclass(frozen=True)
+class ReportOptions:
+    """The view to report, the faults to stop on, and whether to export the sections as CSV too."""
+
+    view: str = ALL_PORTFOLIOS
+    stop_on: StopOn = StopOn()
+    csv: bool = False
+
+
+Job = Callable[[Inputs, date, str, ReportOptions], dict[str, Stored]]
 
 
 def _report(
-    profile: ReportProfile, inputs: Inputs, report_date: date, output_dir: str, stop_on: StopOn
+    profile: ReportProfile, inputs: Inputs, day: date, output_dir: str, options: ReportOptions
 ) -> dict[str, Stored]:
-    return publish_report(Book(inputs, profile), report_date, output_dir, stop_on=stop_on)
+    stored = publish_report(Book(inputs, profile), day, output_dir, options.view, options.stop_on)
+    if options.csv:
+        exported = export_report(stored[REPORT].rows, profile, day, output_dir, options.view)
+        stored |= {section.name: export for section, export in exported.items()}
+    return stored
 
 
-def _extract(inputs: Inputs, report_date: date, output_dir: str, _: StopOn) -> dict[str, Stored]:
-    return {EXTRACT: extract_attributes(inputs, report_date, output_dir)[1]}
+def _extract(inputs: Inputs, day: date, output_dir: str, _: ReportOptions) -> dict[str, Stored]:
+    return {EXTRACT: extract_attributes(inputs, day, output_dir)[1]}
 
 
 JOBS: dict[str, Job] = {
@@ -40,7 +57,7 @@ def run_jobs(
     input_dir: str,
     output_dir: str,
     date_text: str | None = None,
-    stop_on: StopOn = StopOn(),
+    options: ReportOptions = ReportOptions(),
     **tables: DataFrame,
 ) -> DataFrame:
     """Run the named jobs for a ``yyyy/MM/dd`` date, by default today, and return a manifest.
@@ -53,7 +70,7 @@ def run_jobs(
         raise ValueError(f"Cannot run {list(names)}; choose from {', '.join(JOBS)}")
     report_date = parse_report_date(date_text)
     inputs = Inputs(spark, input_dir, **tables)
-    runs = {name: partial(JOBS[name], inputs, report_date, output_dir, stop_on) for name in names}
+    runs = {name: partial(JOBS[name], inputs, report_date, output_dir, options) for name in names}
     entries = [
         stored.rows.select(
             F.lit(job_name).alias("job_name"),

@@ -92,21 +92,22 @@ class JobOutput:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
-    def read_csv(self, name: str, columns: Sequence[str]) -> DataFrame:
-        """A stored CSV export, with every column as text."""
-        schema = StructType([StructField(column, StringType()) for column in columns])
-        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True)
-        return reader.csv(self.path(name))
-
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full, even with no rows, and return what is now stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.writable_path(name))
         return self.read(name, rows.schema)
 
-    def replace_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace a CSV export. Every file has the header, and file names follow the row order."""
-        rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(self.writable_path(name))
+    def replace_csv(self, name: str, rows: DataFrame) -> Stored:
+        """Replace a CSV export, and return it with every column as text.
+
+        Every file has the header, and the file names follow the order of the rows.
+        """
+        path = self.writable_path(name)
+        rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+        as_text = StructType([StructField(column, StringType()) for column in rows.columns])
+        reader = self.spark.read.schema(as_text).options(**_CSV_DIALECT, multiLine=True)
+        return Stored(path, reader.csv(path))
 
     def replace_partitions(self, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others alone."""

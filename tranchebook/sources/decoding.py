@@ -21,6 +21,7 @@ from xml.parsers import expat
 import pyarrow as pa
 
 _ROWS_PER_BATCH = 10_000
+_MAX_ROW_NUMBER = 2**32 - 1
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 # What damaged archives, XML and text raise while they are read.
@@ -190,7 +191,9 @@ def _sheet_rows(
     """The rows that have cells. A row or cell without an address follows the one before it."""
     number = 0
     for element in elements:
-        number = int(element.get("r", number + 1))
+        previous, number = number, int(element.get("r", number + 1))
+        if not previous < number <= _MAX_ROW_NUMBER:
+            raise Rejected("unreadable")
         namespace = element.tag.removesuffix("row")
         row, place = Row(number, {}, set(), uses_1904), -1
         for cell in element.findall(namespace + "c"):
