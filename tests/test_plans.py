@@ -78,6 +78,16 @@ def test_scope_and_columns_reach_the_scan(spark, small_dir, final_plan):
     assert "security_description" not in plan and "Join" not in plan
 
 
+def test_the_reconciliation_reads_only_the_columns_it_compares(spark, small_dir, final_plan):
+    plan = final_plan(QUERIES["feed_file_reconciliation"](spark, small_dir))
+    assert "GreaterThanOrEqual(trade_date,2025-11-30)" in plan and "security_desc" not in plan
+
+
+@pytest.mark.parametrize("name", ["top_issuer_concentration", "approx_busiest_securities"])
+def test_leaders_are_picked_before_the_shuffle(spark, small_dir, final_plan, name):
+    assert re.search(r"WindowGroupLimit [^\n]*Partial", final_plan(QUERIES[name](spark, small_dir)))
+
+
 def test_the_ledger_takes_no_shuffle(spark, small_dir, final_plan):
     assert "Exchange" not in final_plan(QUERIES["transaction_ledger"](spark, small_dir))
 

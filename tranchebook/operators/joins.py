@@ -34,7 +34,7 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """The last row of each key by the ``order`` columns, in which null comes first.
 
     This is an aggregate and not a window, so each task forwards only one row per key, and it
-    works on streams too.
+    works on streams too. Spark cannot prune columns through it, so select them beforehand.
     """
     values = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*values), F.struct(*order))

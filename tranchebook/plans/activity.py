@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tranchebook.config import ALL_PORTFOLIOS
@@ -78,22 +78,27 @@ def proceeds_by_view(classified: DataFrame) -> DataFrame:
 def _lines(sided: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per line, with its settle dates in the order in which they were first booked.
 
-    Bookings are reduced to one row per line and settle date before they are gathered, so a list
-    is never longer than the calendar, however many bookings a line has.
+    Bookings are first reduced to one row per line and settle date, so the window that gathers them
+    is never longer than the calendar, however many bookings a line has. A second aggregation would
+    sort them twice, and the window sorts them once.
     """
     is_trade = F.col("side") != PAYDOWN
-    keys = [*by, "side", *_LINE_KEYS, *_TRADE_KEYS]
+    keys = [*_LINE_KEYS, *_TRADE_KEYS, "side", *by]
     complete = sided.where(F.col("security_description").isNotNull())
     for name in _TRADE_KEYS:
         complete = complete.where(~is_trade | F.col(name).isNotNull())
-    in_booking_order = F.sort_array(F.collect_list(F.struct("first_booked", "settle_date")))
+    # Leading with a hash lets the sort tell most lines apart without comparing their texts.
+    as_booked = Window.partitionBy("line_hash", *keys).orderBy("first_booked")
+    whole_line = as_booked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dates = F.array_join(F.collect_list("settle_date").over(whole_line), LIST_SEPARATOR)
     return (
         complete.withColumns({name: F.when(is_trade, F.col(name)) for name in _TRADE_KEYS})
         .groupBy(*keys, "settle_date")
         .agg(F.min("source_order").alias("first_booked"))
-        .withColumn("settle_date", display_date("settle_date"))
-        .groupBy(*keys)
-        .agg(F.array_join(in_booking_order["settle_date"], LIST_SEPARATOR).alias("settle_dates"))
+        .withColumns({"settle_date": display_date("settle_date"), "line_hash": F.xxhash64(*keys)})
+        .select(*keys, dates.alias("settle_dates"), F.row_number().over(as_booked).alias("date_no"))
+        .where(F.col("date_no") == 1)
+        .drop("date_no")
     )
 
 

@@ -34,6 +34,9 @@ BOOKING_NAMES = {
     "trade_price": "price",
 }
 
+# The columns that decide which version of a feed transaction is current, and whether it counts.
+VERSION_COLUMNS = ("txn_num", "last_update_date_time", "record_no", "is_canceled")
+
 _EXTRACT_COLUMNS = (
     "security_id",
     "wal",

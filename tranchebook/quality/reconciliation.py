@@ -11,7 +11,13 @@ from tranchebook.functions.numbers import TOTAL, total, totals
 from tranchebook.operators.joins import lookup
 from tranchebook.operators.portfolios import in_portfolios
 from tranchebook.plans.book import Book
-from tranchebook.plans.extracts import BOOKING_NAMES, current_versions, in_lookback, uncancelled
+from tranchebook.plans.extracts import (
+    BOOKING_NAMES,
+    VERSION_COLUMNS,
+    current_versions,
+    in_lookback,
+    uncancelled,
+)
 from tranchebook.plans.holdings import HOLDING_MEASURES, holdings_lines
 from tranchebook.plans.ledger import face_change
 from tranchebook.scratch import checkpoint
@@ -94,8 +100,9 @@ def feed_against_file(
     The two share no key, so they are compared as totals per portfolio, security, type and day.
     """
     keys = ["portfolio_code", "cusip", "tran_type", "trade_date"]
-    live = uncancelled(current_versions(feed_transactions))
-    from_feed = live.withColumnsRenamed(BOOKING_NAMES).withColumn("in_file", F.lit(False))
+    deliveries = feed_transactions.withColumnsRenamed(BOOKING_NAMES)
+    live = uncancelled(current_versions(deliveries.select(*VERSION_COLUMNS, *keys, "quantity")))
+    from_feed = live.withColumn("in_file", F.lit(False))
     from_file = transactions.withColumn("in_file", F.lit(True))
     both = from_file.select(*keys, "quantity", "in_file").unionByName(
         from_feed.select(*keys, "quantity", "in_file")

@@ -14,7 +14,7 @@ from tranchebook.config import Portfolios
 from tranchebook.functions.dates import utc_date, utc_hour
 from tranchebook.functions.numbers import total
 from tranchebook.operators.joins import lookup
-from tranchebook.plans.extracts import current_versions, uncancelled
+from tranchebook.plans.extracts import VERSION_COLUMNS, current_versions, uncancelled
 from tranchebook.plans.ledger import BUY, SELL, classify, face_change, face_measures
 from tranchebook.scratch import cached
 from tranchebook.sinks.output import JobOutput
@@ -55,8 +55,8 @@ def keep_net_face(
     An amended, moved or cancelled transaction is taken out of the group it used to count in.
     """
     group = ["profit_center_code", "security_id"]
-    needed = ["txn_num", "last_update_date_time", "record_no", "is_canceled", "transaction_type"]
-    versions = current_versions(deliveries.select(*needed, *group, "quantity"))
+    needed = [*VERSION_COLUMNS, *group, "transaction_type", "quantity"]
+    versions = current_versions(deliveries.select(needed))
 
     def net_faces(current: DataFrame) -> DataFrame:
         change = face_change(F.col("transaction_type"), F.col("quantity"))
