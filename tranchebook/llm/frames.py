@@ -30,30 +30,40 @@ def unpack_row(rows: DataFrame, added: Mapping[str, Column] | None = None) -> Da
     )
 
 
-def id_filter(ids: DataFrame) -> DataFrame:
-    """The ``doc_id`` of a stored table, ready for a semi or anti join.
+class IdFilter:
+    """The ``doc_id``s of a stored table, as a filter on other tables.
 
     Few ids are broadcast, which spares the texts a shuffle. More are joined by a shuffle.
     """
-    ids = ids.select("doc_id")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+    def __init__(self, stored: DataFrame):
+        ids = stored.select("doc_id")
+        self.size = ids.count()
+        self._ids = F.broadcast(ids) if self.size <= MAX_BROADCAST_IDS else ids
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the ids."""
+        return rows.join(self._ids, "doc_id", "left_semi").select(rows["*"])
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the ids."""
+        return rows.join(self._ids, "doc_id", "left_anti").select(rows["*"])
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, one whose text sorts last. Rows without an id all stay."""
     counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
-    repeated = stage(counts.where(F.col("count") > 1))
-    if repeated.isEmpty():
+    repeated = IdFilter(stage(counts.where(F.col("count") > 1)))
+    if not repeated.size:
         return docs
-    repeated = id_filter(repeated)
     order = F.struct("text", F.xxhash64(F.to_json(F.struct("*"))))
     chosen = (
-        docs.join(repeated, "doc_id", "left_semi")
+        repeated.keep(docs)
         .select("doc_id", whole_row(), order.alias("order"))
         .groupBy("doc_id")
         .agg(F.max_by(ROW, "order").alias(ROW))
     )
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(unpack_row(chosen))
+    return repeated.drop(docs).unionByName(unpack_row(chosen))
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:

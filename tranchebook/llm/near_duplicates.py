@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tranchebook.llm import minhash
 from tranchebook.llm.columns import text_or_empty
-from tranchebook.llm.frames import id_filter, one_row_per_id
+from tranchebook.llm.frames import IdFilter, one_row_per_id
 from tranchebook.llm.minhash import Similarity
 from tranchebook.operators.components import connected_components
 from tranchebook.operators.joins import lookup
@@ -54,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The documents that :func:`near_duplicate_components` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     _, duplicates = _search(docs, similarity)
-    return docs.join(id_filter(duplicates), "doc_id", "left_anti")
+    return IdFilter(duplicates).drop(docs)
 
 
 def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -65,14 +65,13 @@ def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     sketches = stage(texts.mapInArrow(sketch, minhash.SKETCH_SCHEMA))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = stage(_equal_sets(linkable))
-    originals = linkable.join(id_filter(copies), "doc_id", "left_anti")
-    members = stage(_shared_buckets(originals, similarity))
+    members = stage(_shared_buckets(IdFilter(copies).drop(linkable), similarity))
 
-    contested = id_filter(stage(members.select("doc_id").distinct()))
+    contested = IdFilter(stage(members.select("doc_id").distinct()))
     links_within = partial(
         _confirmed_links,
-        signatures=sketches.select("doc_id", "signature").join(contested, "doc_id", "left_semi"),
-        texts=stage(texts.join(contested, "doc_id", "left_semi")),
+        signatures=contested.keep(sketches.select("doc_id", "signature")),
+        texts=stage(contested.keep(texts)),
         similarity=similarity,
     )
     roots = connected_components(links_within(stage(_around_firsts(members))))
