@@ -18,7 +18,8 @@ def text(value: str | None) -> dict:
 
 def formatted(spark, turns: list[tuple], **options) -> list[dict]:
     extras = {name: F.lit("extra") for name in ("text", "segment", "part", "turn_no", "start")}
-    rows = chat.format_conversations(spark.createDataFrame(turns, TURNS).withColumns(extras), **options)
+    given = spark.createDataFrame(turns, TURNS).withColumns(extras)
+    rows = chat.format_conversations(given, **options)
     read_back = {
         "turns": chat.parse_turns(F.col("text")),
         "trained": chat.trained_texts(F.col("text"), F.col("loss_spans")),

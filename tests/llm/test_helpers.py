@@ -29,7 +29,8 @@ def test_substrings_count_code_points_across_chunks(spark):
     text = "aé😀\n" * 1024
     spans = [(0, 0), (0, 4096), (1023, 1025), (1024, 2048), (2047, 4000), (4096, 4096)]
     row = spark.createDataFrame([(text, spans)], "t string, s array<struct<start:int,end:int>>")
-    assert row.select(substrings(F.col("t"), F.col("s"))).first()[0] == [text[a:b] for a, b in spans]
+    (found,) = row.select(substrings(F.col("t"), F.col("s"))).first()
+    assert found == [text[start:end] for start, end in spans]
 
 
 def test_the_kth_largest_is_exact_among_ties_and_outliers(spark):

@@ -34,7 +34,8 @@ def test_even_a_small_corpus_keeps_its_good_documents(spark, small_dir):
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = documents(spark, numbered(["red", "blue"] * 10_000))
-    labels = spark.createDataFrame([(n, 1) for n in range(8_000) if n % 2 == 0 or n % 8 == 1], LABELS)
+    mostly_red = [(n, 1) for n in range(8_000) if n % 2 == 0 or n % 8 == 1]
+    labels = spark.createDataFrame(mostly_red, LABELS)
     rows = by_id(resample(docs, labels, Resampling(sample_size=600, passage_tokens=1)))
     odds = math.exp(rows[0]["log_weight"] - rows[1]["log_weight"])
     drawn = [doc_id % 2 == 0 for doc_id, row in rows.items() if row["kept"]]
@@ -48,7 +49,8 @@ def test_junk_and_blank_rows_go_and_the_others_stay_whole(spark):
     good = [prose(n) for n in range(200)] + [prose(0, 200_000)]
     junk = [prose(n).replace(" ", "$$ ") for n in range(20)] + [f"{n} " * 50 for n in range(20)]
     rows = numbered(good + junk + ODD_TEXTS[:3]) + numbered(good[:2]) + [{"text": prose(999)}]
-    labels = [(n, int(n < 201)) for n in range(1, 241, 2)] + [(None, 1), (2, None), (201, 1), (4, 7)]
+    labels = [(n, int(n < 201)) for n in range(1, 241, 2)]
+    labels += [(None, 1), (2, None), (201, 1), (4, 7)]
     docs = documents(spark, rows)
     kept = keep_resampled(docs, spark.createDataFrame(labels, LABELS), Resampling(max_labels=100))
     assert kept.columns == docs.columns

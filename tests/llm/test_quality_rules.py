@@ -25,7 +25,8 @@ def plain_signals(text: str | None) -> list[int]:
     words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    covered = {at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    covered = {start + step for start in starts for step in range(5)}
     symbols = sum(byte in b"#*$%&|<>" for byte in data)
     letters = len(b"".join(words).decode())
     return [len(words), letters, symbols, len(lines) - len(set(lines)), len(covered)]

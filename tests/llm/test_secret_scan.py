@@ -35,7 +35,8 @@ def plain_spans(text: str | None) -> list[str]:
 
 def test_findings_equal_those_of_plain_patterns(spark, small_dir, tmp_path):
     draw = random.Random(1)
-    bits = ["token", "API_KEY", "Passwd", "=", "=", ": ", '"', " ", "\n", "😀é", "AKIA", KEY, HEX[:17]]
+    bits = ["token", "API_KEY", "Passwd", "=", "=", ": ", '"', " ", "\n", "😀é"]
+    bits += ["AKIA", KEY, HEX[:17]]
     texts = ["".join(draw.choices(bits, k=30)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=token: abcdefghij", "ſecret=abcdefghij", f"{HEX} é " * 20_000]
     texts += [row["text"] for row in supplied(small_dir)]

@@ -32,7 +32,7 @@ def tricky_texts(library) -> list[str]:
     """Pieces glued together, runs of one character, and letters that the vocabulary lacks."""
     draw = random.Random(5)
     pieces = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
-    texts = ["".join(draw.choices(pieces[:limit], k=30)) for limit in (500, None) for _ in range(300)]
+    texts = ["".join(draw.choices(pieces[:n], k=30)) for n in (500, None) for _ in range(300)]
     texts += [letter * count + "a" for letter in " -=a." for count in range(70)]
     return [*texts, "𓀀𓀁 a𓀀b", "<s> </s> <unk> <0x41>", *filter(None, ODD_TEXTS)]
 

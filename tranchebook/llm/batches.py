@@ -19,7 +19,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def bounded_slices(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices of items whose sizes add up to at most ``limit``, or of one larger item."""
+    """Consecutive slices of items whose sizes add up to at most ``limit``, or of a single item."""
     offsets = offsets_of(sizes)
     start = 0
     while start < len(sizes):

@@ -40,10 +40,10 @@ class Resampling:
     """How the models are counted and how many documents are drawn.
 
     Log weights are scaled to a passage of ``passage_tokens``, so that length alone decides nothing.
-    At most ``max_labels`` labels, chosen by hash, are used and broadcast; the raw model counts every
-    document. One in ``held_out_every`` good ones is held out of the target. Without a
-    ``sample_size``, as many documents are drawn as weigh more than the cut that best separates those
-    from the bad ones, or all if either kind is missing.
+    At most ``max_labels`` labels, chosen by hash, are used and broadcast; the raw model counts
+    every document. One in ``held_out_every`` good ones is held out of the target. Without a
+    ``sample_size``, as many documents are drawn as weigh more than the cut that best separates
+    those from the bad ones, or all if either kind is missing.
     """
 
     sample_size: int | None = None

@@ -25,7 +25,7 @@ from tranchebook.llm.columns import text_or_empty
 
 @dataclass(frozen=True)
 class Notice:
-    """Words that signal a licence, and how many letters may be added, dropped or changed in them."""
+    """Words that signal a licence, and how many letters may be added, dropped or changed."""
 
     label: str
     phrase: str

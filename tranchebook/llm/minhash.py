@@ -1,8 +1,9 @@
 """Shingle sets, MinHash signatures, and the two tests that a candidate pair has to pass.
 
 The first test follows Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast
-Similarity Search" (2012): signatures are compared one batch of hashes at a time, and a pair is given
-up once the posterior leaves it too little chance of being similar. The second counts on full sets.
+Similarity Search" (2012): signatures are compared one batch of hashes at a time, and a pair is
+given up once the posterior leaves it too little chance of being similar. The second counts on full
+sets.
 """
 
 import math

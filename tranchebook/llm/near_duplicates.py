@@ -7,9 +7,9 @@
 4. Where a bucket still holds several components, all members outside its largest one are tested
    against the rest, so that no link is lost.
 
-Both rounds cut their groups into tiles of bounded size. Pairs exist only inside a tile's task, which
-passes on fewer links than it has members. The work is quadratic only between different components
-that keep meeting in the same buckets, and is then spread over many tiles.
+Both rounds cut their groups into tiles of bounded size. Pairs exist only inside a tile's task,
+which passes on fewer links than it has members. The work is quadratic only between different
+components that keep meeting in the same buckets, and is then spread over many tiles.
 """
 
 from functools import partial
@@ -37,9 +37,9 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 
     The component is named by the smallest id that links lead to, and that document is kept.
 
-    A null or blank text has no shingles and links to nothing. Rows that repeat an integer ``doc_id``
-    are one document, with the text that sorts last. A row without an id is kept, in no component.
-    Other columns are ignored.
+    A null or blank text has no shingles and links to nothing. Rows that repeat an integer
+    ``doc_id`` are one document, with the text that sorts last. A row without an id is kept, in no
+    component. Other columns are ignored.
     """
     sketches, duplicates = _search(one_row_per_id(docs.select("doc_id", "text")), similarity)
     return sketches.join(duplicates, "doc_id", "left").select(

@@ -36,7 +36,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     every match, and ``verdict:start:end`` for the secret within it. ``base_sha256`` is a digest of
     the generic detectors' matches alone, which do not depend on the rest of the corpus.
     """
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    docs = read_corpus_table(spark, data_dir, "documents")
     kinds = [detector.kind for detector in GENERIC_DETECTORS]
 
     def count(field: str, value: str) -> Column:
@@ -55,11 +55,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     every = F.col("secrets")
     generic = F.filter(every, lambda secret: secret["kind"].isin(kinds))
+    matches, verdicts = spans(every, "kind", "start"), spans(every, "verdict", "secret_start")
     return scan_secrets(docs, owner="source", repository="lang").select(
         "doc_id",
         *[count("kind", kind) for kind in kinds],
         F.sha2(listed(spans(generic, "kind", "start")), 256).alias("base_sha256"),
-        listed(spans(every, "kind", "start"), spans(every, "verdict", "secret_start")).alias("spans"),
+        listed(matches, verdicts).alias("spans"),
         *[count("verdict", verdict) for verdict in (LIVE, EXAMPLE)],
     )
 
@@ -96,7 +97,7 @@ def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(":", *[match[field] for field in ("label", "start", "end", "edits")])
 
     every = F.col("notices")
-    base = F.filter(every, lambda match: (match["edits"] == 0) & match["phrase"].isin(*BASE_PHRASES))
+    base = F.filter(every, lambda one: (one["edits"] == 0) & one["phrase"].isin(*BASE_PHRASES))
     return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",

@@ -42,7 +42,7 @@ class PieceModel:
         ):
             raise ValueError(f"{path} is not a plain unigram or byte-pair model")
 
-        pieces = {p.piece: number for number, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
+        pieces = {p.piece: at for at, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         scores = [piece.score for piece in model.pieces]
         self._lattice = Lattice(pieces, scores, trainer.model_type == trainer.BPE)
 

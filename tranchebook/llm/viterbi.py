@@ -1,7 +1,7 @@
 """Splitting many words of one length into vocabulary pieces at once, by the Viterbi algorithm.
 
-A unigram model wants the split with the highest sum of scores. A byte-pair model wants the result of
-greedy merging, and that is a path through the same lattice: the only one on which every two
+A unigram model wants the split with the highest sum of scores. A byte-pair model wants the result
+of greedy merging, and that is a path through the same lattice: the only one on which every two
 neighbours stay apart when they are merged by themselves. So its other paths score minus infinity.
 """
 
