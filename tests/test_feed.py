@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from datetime import date
 from decimal import Decimal
 
@@ -33,6 +34,8 @@ REASONS = {
     '{"positions": [1,]}': "bad_json",
     '{"positions": [], 12: 3}': "bad_json",
     '{"positions": ["raw\ttab"]}': "bad_json",
+    '"never closed': "bad_json",
+    '{"positions": []}"': "bad_json",
     "null": "missing_key",
     "3": "missing_key",
     '"{\\"positions\\": []}"': "missing_key",
@@ -167,3 +170,12 @@ def test_replies_that_were_saved_as_files(spark, tmp_path):
     opened = feed.open_replies(feed.landed_replies(spark, str(tmp_path), "positions", REPORT_DATE))
     assert tuples(feed.position_records(opened).select("security_id")) == [("037833100",)]
     assert tuples(feed.rejected_replies(opened).select("reason")) == [("bad_json",)]
+
+
+def test_a_long_broken_body_is_rejected_in_linear_time(spark):
+    encoded_twice = json.dumps(json.dumps({"positions": [{"sp": "AAA"}] * 60_000}))
+    bodies = [encoded_twice[:-3], "{" + "1" * 1_000_000 + ": 2}"]
+    replies = frame(spark, "feed_responses", [reply(n, body) for n, body in enumerate(bodies)])
+    began = time.monotonic()
+    assert tuples(feed.open_replies(replies).select("reason")) == [("bad_json",)] * 2
+    assert time.monotonic() - began < 60

@@ -29,7 +29,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MARK = "="
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+_JSON_NUMBER = r"(-?(?<![0-9])(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+# A string that never closes takes the rest of the text, or each quote in it would scan to the end
+# again. Its own quote is kept inside the marked string, which leaves the JSON broken.
+_UNCLOSED_STRING = r'(")(?s:.*+)'
+_JSON_TOKEN = f"{_JSON_STRING}|{_JSON_NUMBER}|{_UNCLOSED_STRING}"
 
 
 def landed_replies(spark: SparkSession, path: str, endpoint: str, request_date: date) -> DataFrame:
@@ -61,7 +65,7 @@ def open_replies(replies: DataFrame) -> DataFrame:
     ``payload``. The functions below take this result.
     """
     succeeded = F.coalesce(F.col("http_status") < _FIRST_ERROR_STATUS, F.lit(False))
-    marked = F.regexp_replace("payload", f"{_JSON_STRING}|{_JSON_NUMBER}", f'"{_MARK}$1$2"')
+    marked = F.regexp_replace("payload", _JSON_TOKEN, f'"{_MARK}$1$2$3"')
     envelope = _sole_value(F.col("_marked"), "map<string,string>")
     listing = _last_value(envelope, F.concat(F.lit(_MARK), "endpoint"))
     is_list = F.col("_listing").startswith("[")
