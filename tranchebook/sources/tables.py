@@ -37,12 +37,12 @@ def stream_table(
 
 
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Share out a scan that is too small to occupy every core, ahead of costly decoding.
+    """Deal rows out evenly ahead of costly decoding, to one task per core or per input split.
 
-    A scan with more splits than there are cores is left alone, so large inputs are not shuffled.
+    A filter may have left all its rows, such as one date's, in a single split of a large table.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), key)
 
 
 class Inputs:
