@@ -217,3 +217,21 @@ def test_batch_and_stream_intake_agree_on_the_supplied_files(spark, medium_dir):
     assert tuples(streamed.select(*key, "row_count", "securities")) == tuples(counted)
     rejected = queries.input_file_rejects(spark, medium_dir).groupBy(key).count()
     assert tuples(streamed.where("rejected > 0").select(*key, "rejected")) == tuples(rejected)
+
+
+def test_escaped_characters_are_decoded_in_strings_and_formulas(spark):
+    formula = Raw('t="str"><f>A1</f><v>c_x000D__x2013_</v>')
+    cells = ["a_x2013__x005F_x0041_", "b_xD83D__xDE00__xD83D_", formula]
+    content = workbook({"Notes": [HEADER, *[[cell] for cell in cells]]})
+    labels = [label for _, label, *_ in _notes(spark, "escapes.xlsx", content)]
+    assert labels == ["a–_x0041_", "b😀\N{REPLACEMENT CHARACTER}", "c\r–"]
+
+
+def test_a_negative_string_index_makes_a_workbook_unreadable(spark):
+    content = workbook({"Notes": [HEADER, [Raw('t="s"><v>-1</v>')]]})
+    rejects = deliveries.rejected_files(_decoded(spark, delivery("odd.xlsx", "notes", content)))
+    assert tuples(rejects.select("reason")) == [("unreadable",)]
+
+
+def test_a_lone_carriage_return_ends_no_record(spark):
+    assert _notes(spark, "odd.csv", b"Label,Amount,Due\r\na\rb,1\n") == [(2, "a\rb", 1, None)]

@@ -52,7 +52,7 @@ def take_in(
 def quarantine_files(files: DataFrame, output_dir: str | None) -> DataFrame:
     """Validate files of every kind without storing their rows; store and return the unusable."""
     output = JobOutput(files.sparkSession, output_dir, "file_validation")
-    rejects = stage(deliveries.rejected_files(deliveries.decode_files(files)))
+    rejects = stage(deliveries.rejected_files(deliveries.decode_files(files, receipts_only=True)))
     _replace_dates(output, {QUARANTINE: rejects}, file_dates(files))
     return rejects
 

@@ -22,7 +22,12 @@ import pyarrow as pa
 
 _ROWS_PER_BATCH = 10_000
 _MAX_ROW_NUMBER = 2**32 - 1
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+# The CSV parser would end a record at a lone carriage return, so it is given a stand-in that no
+# valid text contains.
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+_RETURN_STAND_IN = "\ud800"
 
 # What damaged archives, XML and text raise while they are read.
 _DAMAGE = (
@@ -65,14 +70,18 @@ class Rejected(Exception):
 
 
 def decode_batches(
-    batches: Iterable[pa.RecordBatch], wanted: Mapping[tuple[str, str], Wanted], schema: pa.Schema
+    batches: Iterable[pa.RecordBatch],
+    wanted: Mapping[tuple[str, str], Wanted],
+    schema: pa.Schema,
+    receipts_only: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of files into batches of their data rows, and one receipt row per file."""
     pending = []
     for batch in batches:
         for index in range(batch.num_rows):
             (file,) = batch.slice(index, 1).to_pylist()
-            for record in _decode_file(file, wanted.get((file["file_kind"], file["file_format"]))):
+            records = _decode_file(file, wanted.get((file["file_kind"], file["file_format"])))
+            for record in islice(records, 1 if receipts_only else None):
                 pending.append(record)
                 if len(pending) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, schema)
@@ -82,7 +91,7 @@ def decode_batches(
 
 
 def _decode_file(file: dict, wanted: Wanted | None) -> Iterator[dict]:
-    """A file's receipt and rows.
+    """A file's receipt, and then its rows.
 
     The file is read to its end first, so that a damaged one gives no rows. A long one is then read
     a second time instead of being held in memory.
@@ -134,9 +143,11 @@ def _read_csv(content: bytes) -> Iterator[Row]:
     if content in (b"", codecs.BOM_UTF8):
         raise Rejected("unreadable")
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    for number, fields in enumerate(filter(None, csv.reader(lines)), start=1):
-        yield Row(number, dict(enumerate(fields)), set())
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    records = csv.reader(_LONE_RETURN.sub(_RETURN_STAND_IN, line) for line in lines)
+    for number, fields in enumerate(filter(None, records), start=1):
+        texts = [field.replace(_RETURN_STAND_IN, "\r") for field in fields]
+        yield Row(number, dict(enumerate(texts)), set())
 
 
 def _read_workbook(content: bytes, sheet_name: str) -> Iterator[Row]:
@@ -225,7 +236,11 @@ def _cell_text(
     if not stored or kind in ("e", "b"):
         return None
     if kind == "s":
+        if int(stored) < 0:
+            raise Rejected("unreadable")
         return strings[int(stored)]
+    if kind == "str":
+        return _unescaped(stored)
     return stored.partition("T")[0] if kind == "d" else stored
 
 
@@ -233,5 +248,12 @@ def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string item, whose formatted runs are joined and phonetic hints skipped."""
     namespace = item.tag[: item.tag.index("}") + 1]
     runs = [item, *item.findall(namespace + "r")]
-    text = "".join([run.findtext(namespace + "t", "") for run in runs])
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return _unescaped("".join([run.findtext(namespace + "t", "") for run in runs]))
+
+
+def _unescaped(text: str) -> str:
+    """``text`` with each ``_xHHHH_`` read as a UTF-16 code unit. Half a pair becomes U+FFFD."""
+    if "_x" not in text:
+        return text
+    units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -197,7 +197,9 @@ def delivered_files(
     )
 
 
-def decode_files(files: DataFrame, layouts: Sequence[FileLayout] = LAYOUTS) -> DataFrame:
+def decode_files(
+    files: DataFrame, layouts: Sequence[FileLayout] = LAYOUTS, receipts_only: bool = False
+) -> DataFrame:
     """One row per data row of every usable file, and one receipt per file, usable or not.
 
     The other functions of this module take this result. Decoding is the costly step, so stage it
@@ -208,7 +210,10 @@ def decode_files(files: DataFrame, layouts: Sequence[FileLayout] = LAYOUTS) -> D
         for layout in layouts
         for form in layout.formats
     }
-    decode = partial(decoding.decode_batches, wanted=wanted, schema=to_arrow_schema(_DECODED))
+    schema = to_arrow_schema(_DECODED)
+    decode = partial(
+        decoding.decode_batches, wanted=wanted, schema=schema, receipts_only=receipts_only
+    )
     spread = spread_over_cores(files.select(schemas.INBOUND_FILES.names), "file_name")
     return spread.mapInArrow(decode, _DECODED)
 
