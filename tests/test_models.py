@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import frame, inputs
+from tests.builders import frame, inputs, rows_of
 from tests.comparing import assert_same_rows, tuples
 from tranchebook.models import anomalies, peers, queries, securities
 from tranchebook.plans.book import Book
@@ -119,3 +119,37 @@ def test_planted_mistakes_rank_first(spark):
     assert tuples(flagged.select("source_order", "main_reason")) == reasons
     assert max(tuples(flagged.select("review_rank"))) == (len(planted),)
     assert tuples(scored.select("review_rank")) == [(rank + 1,) for rank in range(len(rows))]
+
+
+@pytest.mark.parametrize("ordinary_trades", [0, 2, 7])
+def test_a_hundredfold_price_is_flagged_however_short_the_history(spark, ordinary_trades):
+    trade = {"portfolio_code": "PF0", "cusip": "X", "tran_type": "BUY", "quantity": 100}
+    prices = [10_000.0, *[100 + number / 10 for number in range(ordinary_trades)]]
+    rows = [trade | {"source_order": n, "price": price} for n, price in enumerate(prices)]
+    quotes = [{"attribute_cusip": "X", "market_price": 100.0}]
+    book = Book(inputs(spark, bond_transactions=rows, bond_attributes=quotes))
+    scored = anomalies.score_trades(book.transactions, book.inputs["bond_attributes"])
+    assert tuples(scored.where("needs_review").select("source_order")) == [(0,)]
+
+
+def test_each_of_two_hundred_collateral_types_affects_its_predictions(spark):
+    noise = np.random.default_rng(0).random
+    rows = rows_of(
+        "attribute_cusip collateral_type implied_dm wal par_sub market_price",
+        *[
+            (f"{kind}-{n}", f"T{kind}", 100.0 + kind, str(noise()), noise(), noise())
+            for kind in range(200)
+            for n in range(10)
+        ],
+    )
+    learned = securities.learn_margins(Book(inputs(spark, bond_attributes=rows)).rated)
+    test = learned.predictions.where("split = 'test'").toPandas()
+    assert test.predicted_dm.corr(test.implied_dm) > 0.99
+
+
+def test_a_life_too_long_for_a_double_makes_no_candidate(spark):
+    alike = {"collateral_type": "CLO", "implied_dm": 1.0, "par_sub": 1.0, "market_price": 1.0}
+    rows = [alike | {"attribute_cusip": wal, "wal": wal} for wal in ("1", "2", "1e999", "-1e999")]
+    rated = Book(inputs(spark, bond_attributes=rows)).rated
+    assert tuples(peers.comparables(rated)) == [("1", 1, "2", 1.0), ("2", 1, "1", 1.0)]
+    assert tuples(peers.peer_clusters(rated).select("cusip")) == [("1",), ("2",)]

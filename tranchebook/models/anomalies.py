@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tranchebook.functions.numbers import finite
@@ -13,10 +13,10 @@ from tranchebook.plans.ledger import trades
 from tranchebook.scratch import checkpoint
 from tranchebook.session import run_together
 
-# A security needs this many trades before its own history is trusted over its portfolio's.
-_MIN_HISTORY = 8
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
+# In what is usual for a group, the next wider group counts like this many trades of its own.
+_PRIOR_TRADES = 8
+# How far the quartiles of a normal distribution lie from its median, in standard deviations.
+_NORMAL_QUARTILE = 0.6745
 _QUARTILE_ACCURACY = 1_000
 # Prices of zero or less are taken as this, so that they have a logarithm and stand out.
 _LOWEST_PRICE = 1e-4
@@ -36,29 +36,38 @@ class _Aspect:
 
 
 # Price and size are natural logarithms, so 0.02 is about 2 percent. The lag is in days.
-_ASPECTS = (_Aspect("price", 0.02, 0.1), _Aspect("size", 0.75, 0.75), _Aspect("lag", 7.0, 7.0))
+_PRICE = _Aspect("price", 0.02, 0.1)
+_ASPECTS = (_PRICE, _Aspect("size", 0.75, 0.75), _Aspect("lag", 7.0, 7.0))
 
 
 def score_trades(classified: DataFrame, attributes: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Every purchase and sale with its scores, ranked from the most unusual.
 
     Price, size and settlement lag each get a robust z-score: the distance from the usual value, in
-    units of the usual spread. Both come from quartiles, which a few faulty trades cannot move.
+    units of the usual spread. Both come from quartiles, which a few faulty trades cannot move, and
+    blend the security's, the portfolio's and the firm's by how many trades each has. Prices are
+    taken relative to the security's quote, or to par, so even a first trade is scored.
+
     ``score`` is the largest of the three and ``main_reason`` names it. ``needs_review`` is true
     from ``threshold`` on, which a trade that settles before it was made always reaches.
     """
     measured = _measure(trades(classified))
     quotes = _log_quotes(attributes)
-    relative = lookup(measured, quotes, ["cusip"]).withColumns(_relative_measures())
-    general = _usual(relative, "portfolio_code", "general")
-    own = _usual(measured.dropna(subset="cusip"), "cusip", "own").join(quotes, "cusip", "left")
+    relative = lookup(measured, quotes, ["cusip"]).withColumn(
+        "price_measure", F.col("price_measure") - _origin(_PRICE)
+    )
+    general = relative.rollup("portfolio_code").agg(_usual().alias("general"))
+    own = measured.dropna(subset="cusip").groupBy("cusip").agg(_usual().alias("own"))
+    own = own.join(quotes, "cusip", "left")
     # Estimated quartiles can differ slightly when computed again. They are checkpointed so that a
     # retried task cannot score, and so sort, a trade differently from the first attempt.
     own, general = run_together(
         classified.sparkSession, partial(checkpoint, own), partial(checkpoint, general)
     )
-    # There is one general row for each configured portfolio code, so it is safe to broadcast.
-    compared = lookup(measured, own, ["cusip"]).join(F.broadcast(general), "portfolio_code")
+    # There is one general row per configured portfolio code, and one without a code for the firm.
+    firm = F.max(F.when(F.col("portfolio_code").isNull(), F.col("general")))
+    general = F.broadcast(general.withColumn("firm", firm.over(Window.partitionBy(F.lit(0)))))
+    compared = lookup(measured, own, ["cusip"]).join(general, "portfolio_code")
     scores = {f"{aspect.name}_score": _score(aspect) for aspect in _ASPECTS}
     settles_early = F.when(F.col("settle_lag_days") < 0, threshold)
     scores["lag_score"] = F.greatest(scores["lag_score"], settles_early)
@@ -109,34 +118,46 @@ def _log_quotes(attributes: DataFrame) -> DataFrame:
     )
 
 
-def _relative_measures() -> dict[str, Column]:
-    """The measures as they compare across securities: price relative to its quote, or to par."""
-    measures = {f"{aspect.name}_measure": F.col(f"{aspect.name}_measure") for aspect in _ASPECTS}
-    measures["price_measure"] -= F.coalesce("log_quote", F.ln(F.lit(_PAR)))
-    return measures
+def _origin(aspect: _Aspect) -> Column:
+    """What a measure is taken relative to, so that it compares across securities."""
+    return F.coalesce("log_quote", F.ln(F.lit(_PAR))) if aspect is _PRICE else F.lit(0.0)
 
 
-def _usual(measured: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Each aspect's quartiles per key, as ``<prefix>_<name>``; null with too few trades."""
-    quartiles = []
+def _usual() -> Column:
+    """Aggregate: per aspect, the ``trades`` that have it, their ``centre`` and their ``spread``.
+
+    The spread comes from the nearer quartile, since among a few trades the other may be the fault.
+    """
+    summaries = []
     for aspect in _ASPECTS:
         measure = f"{aspect.name}_measure"
-        learned = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        trusted = F.when(F.count(measure) >= _MIN_HISTORY, learned)
-        quartiles.append(trusted.alias(f"{prefix}_{aspect.name}"))
-    return measured.groupBy(key).agg(*quartiles)
+        quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+        nearer = F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1])
+        summary = F.struct(
+            F.count(measure).alias("trades"),
+            quartiles[1].alias("centre"),
+            (nearer / _NORMAL_QUARTILE).alias("spread"),
+        )
+        summaries.append(summary.alias(aspect.name))
+    return F.struct(*summaries)
 
 
 def _score(aspect: _Aspect) -> Column:
-    """An aspect's score against the security's own history, or else against the portfolio's."""
-    measure = f"{aspect.name}_measure"
-    own, general = F.col(f"own_{aspect.name}"), F.col(f"general_{aspect.name}")
-    return F.coalesce(
-        _z_score(F.col(measure), own, aspect.own_spread),
-        _z_score(_relative_measures()[measure], general, aspect.general_spread),
-    )
-
-
-def _z_score(value: Column, quartiles: Column, least_spread: float) -> Column:
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(least_spread))
-    return F.abs(value - quartiles[1]) / spread
+    """An aspect's z-score. Each group takes its share of the weight that narrower ones leave."""
+    origin, left = _origin(aspect), F.lit(1.0)
+    centre = spread = F.lit(0.0)
+    for group, least_spread, shift in (
+        ("own", aspect.own_spread, origin),
+        ("general", aspect.general_spread, 0.0),
+        ("firm", aspect.general_spread, 0.0),
+    ):
+        usual = F.col(group)[aspect.name]
+        count = F.coalesce(usual["trades"], F.lit(0))
+        # Only a price has something to fall back on beyond the firm's trades: its origin.
+        is_last = group == "firm" and aspect is not _PRICE
+        share = left if is_last else left * count / (count + _PRIOR_TRADES)
+        centre += share * F.coalesce(usual["centre"] - shift, F.lit(0.0))
+        spread += share * F.greatest(usual["spread"], F.lit(least_spread))
+        left -= share
+    distance = F.abs(F.col(f"{aspect.name}_measure") - origin - centre)
+    return distance / (spread + left * aspect.general_spread)

@@ -1,23 +1,22 @@
 """Preparing securities for MLlib, so that the same input always gives the same model."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tranchebook.functions.mappings import mapped
 from tranchebook.functions.numbers import finite, parse_number
+from tranchebook.operators.joins import lookup
 from tranchebook.scratch import checkpoint, stage
 
 SEED = 1
 TRAIN = "train"
 TEST = "test"
 
-# The most frequent values of a category are told apart; the rest share one further value.
-MAX_CATEGORIES = 31
-
+# The overall mean counts like this many rows in the mean of each category.
+_PRIOR_ROWS = 5
 _ROWS_PER_PARTITION = 100_000
 _MIN_PARTITIONS = 4
 # Below every real value, so that a tree can split missing values off.
@@ -50,29 +49,23 @@ def structure_features() -> dict[str, Column]:
     }
 
 
-def with_features(
-    securities: DataFrame, numbers: dict[str, Column], categories: Sequence[str]
-) -> DataFrame:
-    """Add a ``features`` vector for tree models. Categories are learned from ``train`` rows."""
+def with_category_mean(securities: DataFrame, category: str, name: str) -> DataFrame:
+    """Add the mean ``label`` of the ``train`` rows with the same ``category``, null included.
+
+    Each mean is drawn towards the overall one, which a value unseen in training gets. That gives a
+    model one number for a category with any number of values. ``securities`` is read three times.
+    """
     train = securities.where(F.col("split") == TRAIN)
-    inputs = [
-        F.coalesce(finite(value), F.lit(_MISSING)).alias(f"_{name}")
-        for name, value in numbers.items()
-    ]
-    inputs += [indexed(name, _most_frequent(train, name), f"_{name}") for name in categories]
-    names = [f"_{name}" for name in (*numbers, *categories)]
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    return assembler.transform(securities.select("*", *inputs)).drop(*names)
-
-
-def indexed(column: str, values: Sequence[str], name: str) -> Column:
-    """A column's place in ``values``, from 1, or 0 for anything else; marked as a category."""
-    places = {value: place for place, value in enumerate(values, start=1)}
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-    return F.coalesce(mapped(column, places, "double"), F.lit(0.0)).alias(name, metadata=nominal)
-
-
-def _most_frequent(rows: DataFrame, column: str) -> list[str]:
-    """The commonest values that repeat. Trees refuse more categories than they have rows."""
-    counts = rows.dropna(subset=column).groupBy(column).count().where(F.col("count") > 1)
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).take(MAX_CATEGORIES)]
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    smoothed = (F.sum("label") + _PRIOR_ROWS * overall) / (F.count("*") + _PRIOR_ROWS)
+    means = train.groupBy(category).agg(smoothed.alias(name))
+    return lookup(securities, means, [category]).fillna({name: overall})
+
+
+def with_features(securities: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+    """Add a ``features`` vector for tree models."""
+    inputs = {
+        f"_{name}": F.coalesce(finite(value), F.lit(_MISSING)) for name, value in numbers.items()
+    }
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    return assembler.transform(securities.withColumns(inputs)).drop(*inputs)

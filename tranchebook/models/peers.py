@@ -28,7 +28,9 @@ def peer_clusters(attributes: DataFrame, clusters: int = 8) -> DataFrame:
 
     assembler = VectorAssembler(inputCols=list(_CLUSTER_AXES), outputCol="features")
     points = assembler.transform(_standardised(securities))
-    model = KMeans(k=clusters, seed=SEED, predictionCol="cluster_id").fit(points)
+    # K-means fails if it is asked for more clusters than there are different points.
+    possible = max(points.select(*_CLUSTER_AXES).distinct().limit(clusters).count(), 2)
+    model = KMeans(k=possible, seed=SEED, predictionCol="cluster_id").fit(points)
 
     # The model's own centres lag one step behind its last assignment, so the means are taken anew.
     members = checkpoint(model.transform(points).drop("features"))

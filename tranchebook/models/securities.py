@@ -13,6 +13,7 @@ from tranchebook.functions.ratings import NOT_RATED, RATED_TRANCHES, tranche_at,
 from tranchebook.models import features
 from tranchebook.models.features import TEST, TRAIN
 from tranchebook.plans.master import unambiguous
+from tranchebook.scratch import stage
 
 # Every tree sees every training row, and trees differ only in the features that they may split on.
 # A tree that drew no rows from a small training set would predict 0.
@@ -47,9 +48,9 @@ def learn_tranches(rated: DataFrame) -> Learned:
     """Learn tranches from market data alone, and suggest one also for unrated securities."""
     tranche = F.col("tranche_rating")
     split = F.when(tranche == NOT_RATED, "unrated").otherwise(features.held_out_split())
-    securities = _prepare(rated, split, implied_dm=F.col("implied_dm"))
-    labelled = securities.select("*", features.indexed("tranche_rating", RATED_TRANCHES, "label"))
-    model, scored = _fit(RandomForestClassifier(**_FOREST), labelled)
+    labelled = _prepare(rated, split, tranche_step(tranche), implied_dm=F.col("implied_dm"))
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(RATED_TRANCHES) + 1}}
+    model, scored = _fit(RandomForestClassifier(**_FOREST), labelled.withMetadata("label", classes))
     predicted = tranche_at(F.col("prediction").cast("int")).alias("predicted_tranche")
     predictions = scored.select("cusip", tranche, "split", predicted)
     accuracy = F.avg((F.col("predicted_tranche") == tranche).cast("double"))
@@ -64,8 +65,8 @@ def learn_margins(rated: DataFrame) -> Learned:
     """
     margin = F.col("implied_dm")
     split = F.when(is_finite(margin), features.held_out_split()).otherwise("missing")
-    securities = _prepare(rated, split, tranche_step=tranche_step(F.col("tranche_rating")))
-    labelled = securities.withColumn("label", F.rint(F.asinh(margin) / _LABEL_STEP) * _LABEL_STEP)
+    label = F.rint(F.asinh(margin) / _LABEL_STEP) * _LABEL_STEP
+    labelled = _prepare(rated, split, label, tranche_step=tranche_step(F.col("tranche_rating")))
     model, scored = _fit(RandomForestRegressor(**_FOREST), labelled)
     predicted = F.sinh("prediction").alias("predicted_dm")
     predictions = scored.select("cusip", margin, "split", predicted)
@@ -73,11 +74,13 @@ def learn_margins(rated: DataFrame) -> Learned:
     return Learned(model, predictions, _on_test_rows(predictions, mean_absolute_error=error))
 
 
-def _prepare(rated: DataFrame, split: Column, **extra_features: Column) -> DataFrame:
-    """The securities without conflicting attributes, with their ``split`` and ``features``."""
-    securities = features.in_stable_order(unambiguous(rated)).withColumn("split", split)
+def _prepare(rated: DataFrame, split: Column, label: Column, **extra_features: Column) -> DataFrame:
+    """The securities without conflicting attributes, with ``split``, ``label`` and ``features``."""
+    labelled = unambiguous(rated).withColumns({"split": split, "label": label.cast("double")})
+    encoded = features.with_category_mean(stage(labelled), "collateral_type", "collateral_mean")
     numbers = features.structure_features() | extra_features
-    return features.with_features(securities, numbers, ["collateral_type"])
+    numbers["collateral_mean"] = F.col("collateral_mean")
+    return features.with_features(features.in_stable_order(encoded), numbers)
 
 
 def _fit(estimator: Estimator, labelled: DataFrame) -> tuple[Model | None, DataFrame]:
