@@ -74,6 +74,40 @@ def test_first_in_first_out(spark):
     ]
 
 
+def test_gains_are_exact_for_any_price_unless_they_cannot_fit(spark):
+    cases = {
+        "billion": ([(100, 100.0)], (100, 1e9), Decimal("999999900")),
+        "cancelling": ([(1, 1e300), (1, -1e300)], (2, 50.0), 1),
+        "equal": ([(3, 1.5e308)], (2, 1.5e308), 0),
+        "neighbours": ([(100, 999_999_999.999999)], (100, 1_000_000_000.0001), Decimal("0.0001")),
+        "rounded half": ([(0.0001, 1_000_000_050.0)], (0.0001, 0.0), Decimal("-1000.0001")),
+        "just fits": ([(1_000_000, 0.000001)], (1_000_000, 1e22), Decimal("9" * 26 + ".99")),
+        "too large": ([(1_000_000, 0.0)], (1_000_000, 1e22), None),
+        "unmatched": ([], (1, 1e300), 0),
+    }
+    trades = [
+        (cusip, side, *trade)
+        for cusip, (purchases, sale, _) in cases.items()
+        for side, trade in [*[("BUY", purchase) for purchase in purchases], ("SELL", sale)]
+    ]
+    bookings = rows_of(
+        "source_order cusip tran_type quantity price",
+        *[(number, *trade) for number, trade in enumerate(trades)],
+        portfolio_code="PF0",
+        trade_date=REPORT_DATE,
+    )
+    gains = trading.fifo_gains(Book(inputs(spark, bond_transactions=bookings)).transactions)
+    expected = {cusip: gain for cusip, (*_, gain) in cases.items()}
+    assert dict(tuples(gains.select("cusip", "realized_gain"))) == expected
+
+
+def test_a_coupon_too_large_for_a_double_is_no_number(spark):
+    lot = {"portfolio_code": "PF0", "current_face": 1, "market_value": 1, "maturity_date": date.max}
+    held = [lot | {"coupon_rate": coupon} for coupon in ("5", "1e999")]
+    yields = lots.cashflow_yields(Book(inputs(spark, bond_holdings=held)).lots, REPORT_DATE)
+    assert tuples(yields.select("lots", "cashflow_yield")) == [(1, pytest.approx(0.05))]
+
+
 @pytest.mark.parametrize(
     ("coupon", "value", "maturity", "expected"),
     [

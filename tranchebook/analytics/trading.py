@@ -8,16 +8,20 @@ from pyspark.sql.types import DecimalType
 
 from tranchebook.analytics.snapshots import snapshot_prices
 from tranchebook.functions.numbers import TOTAL, is_finite, nans_to_null, or_zero, total
-from tranchebook.operators.joins import last_known_before
+from tranchebook.operators.joins import last_known_before, lookup
 from tranchebook.operators.ordered import Accumulate, Running, by_group_size
 from tranchebook.plans.ledger import BUY, SELL, trades
+from tranchebook.scratch import stage
 
 _HOLDING = ("portfolio_code", "cusip")
 
 # Sized so that face times price, and sums of that, keep every digit within Spark's 38.
 _PRICE = DecimalType(15, 6)
 _FACE = DecimalType(20, 4)
-_COST = DecimalType(35, 10)
+_COST = DecimalType(36, 10)
+_WHOLE = DecimalType(31, 0)
+
+_SALE = ("source_order", *_HOLDING, "trade_date", "quantity")
 
 
 def against_last_snapshot(transactions: DataFrame, feed_positions: DataFrame) -> DataFrame:
@@ -64,13 +68,13 @@ def fifo_gains(classified: DataFrame) -> DataFrame:
     end less that up to its start. So no sale is ever paired with the purchases it spans, and a
     holding of any size takes just two ordered passes.
 
-    A price of a billion or more cannot be real. A sale that involves one has a null gain.
+    The result is exact for any price, and null only if the gain itself is too large. A price with
+    more digits than fit is split into limbs, and its holding is worked through once per limb.
     """
-    price = F.col("price").try_cast(_PRICE).alias("price")
-    dealt = _real_trades(classified).select(
-        *_HOLDING, "type", "trade_date", "source_order", "quantity", price
+    dealt = _real_trades(classified).select(*_SALE, "type", "price")
+    return by_group_size(
+        _in_limbs(dealt), _HOLDING, lambda part, add: _gains(_locate_sales(part, add))
     )
-    return by_group_size(dealt, _HOLDING, lambda part, add: _gains(_locate_sales(part, add)))
 
 
 def _real_trades(classified: DataFrame) -> DataFrame:
@@ -79,16 +83,38 @@ def _real_trades(classified: DataFrame) -> DataFrame:
     return complete.where((F.col("quantity") > 0) & is_finite(F.col("price")))
 
 
+def _in_limbs(dealt: DataFrame) -> DataFrame:
+    """Repeat each trade per ``limb`` of its holding's longest price, with that limb as ``price``.
+
+    Limb 0 is a price's last fifteen digits, six of them decimals, and limb 1 the fifteen before.
+    """
+    price, limb, width = F.col("price"), F.col("limb"), _PRICE.precision
+    short = price.try_cast(_PRICE)
+    digits = F.reverse(F.replace(F.format_string("%.6f", F.abs(price)), F.lit(".")))
+    last_limb = F.max(F.floor((F.length(digits) - 1) / width)).cast("int").alias("last_limb")
+    longest = stage(dealt.where(short.isNull()).groupBy(*_HOLDING).agg(last_limb))
+    if longest.isEmpty():
+        return dealt.withColumns({"limb": F.lit(0), "price": short})
+    units = F.reverse(F.substring(digits, limb * width + 1, width)).try_cast(DecimalType(width, 0))
+    part = F.when(price < 0, -units).otherwise(units) * F.lit(Decimal(10) ** -_PRICE.scale)
+    value = F.when(short.isNull(), part.cast(_PRICE)).when(limb == 0, short)
+    return (
+        lookup(dealt, longest, _HOLDING)
+        .withColumn("limb", F.explode(F.sequence(F.lit(0), F.coalesce("last_limb", F.lit(0)))))
+        .withColumn("price", F.coalesce(value, F.lit(0).cast(_PRICE)))
+        .drop("last_limb")
+    )
+
+
 def _locate_sales(dealt: DataFrame, accumulate: Accumulate) -> DataFrame:
     """Two rows per sale: the ``mark`` of its start or end, and the ``purchase`` that holds it."""
     face, price = F.col("quantity"), F.col("price")
     stretches = accumulate(
         dealt,
-        [*_HOLDING, "type"],
+        [*_HOLDING, "limb", "type"],
         ["trade_date", "source_order"],
         end=Running(F.sum, face),
         cost=Running(F.sum, face * price),
-        unpriced=Running(F.sum, F.when(price.isNull(), face)),
     )
     # A purchase is marked where it starts; a sale is marked at both ends, with opposite signs.
     is_purchase, start = F.col("type") == BUY, F.col("end") - face
@@ -97,43 +123,72 @@ def _locate_sales(dealt: DataFrame, accumulate: Accumulate) -> DataFrame:
         *dealt.columns,
         "sign",
         F.when(F.col("sign") == 1, F.col("end")).otherwise(start).alias("mark"),
-        F.when(is_purchase, F.struct("end", "cost", "unpriced", "price")).alias("own"),
+        F.when(is_purchase, F.struct("end", "cost", "price")).alias("own"),
     )
     # Later purchases end further along, so the highest one so far is the one that a mark lies in.
     in_purchase = Running(F.max, F.col("own"))
-    located = accumulate(marks, _HOLDING, ["mark", ~is_purchase], purchase=in_purchase)
+    located = accumulate(marks, [*_HOLDING, "limb"], ["mark", ~is_purchase], purchase=in_purchase)
     return located.where(~is_purchase)
 
 
 def _gains(located: DataFrame) -> DataFrame:
     """Each sale's matched face and gain, from the difference between its two marks."""
-    sales = located.groupBy("source_order", *_HOLDING, "trade_date", "quantity", "price").agg(
+    by_limb = located.groupBy(*_SALE, "limb", "price").agg(
         *[_signed_sum(amount).alias(name) for name, amount in _bought_up_to_mark().items()]
     )
     matched = or_zero("matched")
-    proceeds = (matched.cast(_FACE) * F.col("price")).cast(_COST)
-    gain = F.round(proceeds - F.col("cost").cast(_COST), 2) * F.lit(Decimal("0.01"))
-    known_gain = F.when(matched == 0, 0).when(F.col("unpriced") == 0, gain)
-    return sales.select(
+    margin = matched.cast(_FACE) * F.col("price") - F.coalesce("cost", F.lit(0)).cast(_COST)
+    highest_first = F.sort_array(F.collect_list(F.struct("limb", margin.alias("margin"))), False)
+    sales = by_limb.groupBy(*_SALE, "matched").agg(highest_first["margin"].alias("margins"))
+    return sales.withColumn("total", _added_up(F.col("margins"))).select(
         "source_order",
         *_HOLDING,
         "trade_date",
         matched.alias("matched_face"),
         (F.col("quantity") - matched).cast(TOTAL).alias("unmatched_face"),
-        known_gain.cast(TOTAL).alias("realized_gain"),
+        _in_money(F.col("total")).alias("realized_gain"),
     )
 
 
 def _bought_up_to_mark() -> dict[str, Column]:
-    """Face, cost and unpriced face up to ``mark``: the totals of its purchase, less the rest."""
+    """Face and cost up to ``mark``: the totals of its purchase, less the rest of that purchase."""
     purchase = F.col("purchase")
     rest = F.greatest(purchase["end"] - F.col("mark"), F.lit(0)).cast(_FACE)
     return {
         "matched": purchase["end"] - rest,
-        "cost": purchase["cost"].cast(_COST) - F.coalesce(rest * purchase["price"], F.lit(0)),
-        "unpriced": purchase["unpriced"] - F.when(purchase["price"].isNull(), rest).otherwise(0),
+        "cost": purchase["cost"].cast(_COST) - rest * purchase["price"],
     }
 
 
 def _signed_sum(amount: Column) -> Column:
     return F.sum(F.when(F.col("sign") > 0, amount).otherwise(-amount))
+
+
+def _added_up(margins: Column) -> Column:
+    """The limbs' margins as one number: its ``whole`` part, null if too large, and ``fraction``.
+
+    Whatever overflows on the way is too large for the lower limbs to cancel.
+    """
+
+    def parts(carry: Column, margin: Column) -> Column:
+        whole = F.floor(margin)
+        fraction = (margin % 1 + 1) % 1
+        return F.struct(
+            (carry + whole).try_cast(_WHOLE).alias("whole"),
+            fraction.cast(DecimalType(_COST.scale, _COST.scale)).alias("fraction"),
+        )
+
+    def shifted(total: Column) -> Column:
+        base = F.lit(Decimal(10**_PRICE.precision))
+        whole, fraction = [F.try_multiply(total[part], base) for part in ("whole", "fraction")]
+        return F.try_add(whole, fraction.cast(_WHOLE)).try_cast(_WHOLE)
+
+    lower = F.slice(margins, 2, F.size(margins))
+    return F.aggregate(lower, parts(F.lit(0), margins[0]), lambda up, own: parts(shifted(up), own))
+
+
+def _in_money(total: Column) -> Column:
+    """A hundredth of a result of :func:`_added_up`, with halves rounded away from zero."""
+    whole, fraction = total["whole"], total["fraction"]
+    cents = F.when(whole >= 0, F.round(fraction, 2)).otherwise(1 - F.round(1 - fraction, 2))
+    return ((whole + cents) * F.lit(Decimal("0.01"))).try_cast(TOTAL)
