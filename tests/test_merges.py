@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, tuples
 from tranchebook.functions.numbers import nans_to_null
 from tranchebook.jobs import merges
 from tranchebook.sinks.output import JobOutput
-from tranchebook.sinks.versioned import IS_DELETED, VersionedTable
+from tranchebook.sinks.versioned import IS_DELETED, VersionedTable, range_parts
 from tranchebook.sources import feed, schemas
 from tranchebook.sources.tables import Inputs
 
@@ -55,6 +55,24 @@ def test_a_version_that_was_not_written_to_the_end_is_invisible(spark, table, ou
     assert tuples(table.read()) == [(1, "old"), (2, "new")]
 
 
+def test_one_changed_row_reads_and_rewrites_one_part_of_a_large_table(spark, output_dir):
+    history = _notes(spark, 0, 29_999, "old")
+    output, by_range = JobOutput(spark, output_dir, "job"), range_parts(F.col("id"), 1_000)
+    table = VersionedTable(output, "notes", history.schema, ["id"], compact_after=2, part=by_range)
+    table.replace(history)
+    parts = table.parts_of(table.upsert(_notes(spark, 7_500, 7_500, "new")))
+    touched = table.read(parts=parts)
+    assert {Path(file).parent.name for file in touched.inputFiles()} == {"part=7"}
+    assert tuples(touched.groupBy("note").count()) == [("new", 1), ("old", 999)]
+
+    table.upsert(_notes(spark, 9_000, 9_999, "gone").withColumn(IS_DELETED, F.lit(True)))
+    for _ in range(2):
+        table.upsert(_notes(spark, 0, 0, "new"))
+    rewritten = [folder.name for folder in Path(output_dir).glob("job/notes/*[24].full/part=*")]
+    assert sorted(rewritten) == ["part=0", "part=7"]
+    assert tuples(table.read().groupBy("note").count()) == [("new", 2), ("old", 28_998)]
+
+
 @pytest.mark.parametrize(
     ("store_type", "start", "unwrap"),
     [

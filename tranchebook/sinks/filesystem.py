@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, on any storage that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,20 @@ def touch(spark: SparkSession, path: str) -> None:
         filesystem.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, and its parent folders."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -98,13 +98,20 @@ class JobOutput:
         writer.partitionBy(*partition_by).parquet(self.writable_path(name))
         return self.read(name, rows.schema)
 
-    def replace_csv(self, name: str, rows: DataFrame) -> Stored:
+    def replace_unmarked(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace a table in full, and leave it incomplete until :meth:`mark_complete`."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(self.writable_path(name))
+
+    def replace_csv(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> Stored:
         """Replace a CSV export, and return it with every column as text.
 
         Every file has the header, and the file names follow the order of the rows.
         """
         path = self.writable_path(name)
-        rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+        writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file or 0)
+        writer.options(**_CSV_DIALECT).csv(path)
         as_text = StructType([StructField(column, StringType()) for column in rows.columns])
         reader = self.spark.read.schema(as_text).options(**_CSV_DIALECT, multiLine=True)
         return Stored(path, reader.csv(path))

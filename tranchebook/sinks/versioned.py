@@ -1,32 +1,47 @@
 """A Parquet table that is updated all at once or not at all."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tranchebook.operators.joins import latest_rows, lookup
 from tranchebook.sinks import filesystem
-from tranchebook.sinks.output import JobOutput, no_rows
+from tranchebook.sinks.output import JobOutput, no_rows, partition
 
 IS_DELETED = "is_deleted"
 
 _FULL = "full"
 _CHANGES = "changes"
+_PART = "part"
+# In a full version: the earlier versions that still hold the parts which it did not rewrite.
+_CARRIED_OVER = "_carried_over.json"
+
+
+def hash_parts(*columns: str, count: int = 16) -> Column:
+    """Parts for keys that are updated at random."""
+    return F.pmod(F.xxhash64(*columns), count)
+
+
+def range_parts(number: Column, width: int, count: int = 256) -> Column:
+    """Parts for keys of which mostly the latest are updated. After ``count`` ranges they repeat."""
+    return F.pmod(F.floor(number / width), count)
 
 
 class VersionedTable:
     """Numbered folders, of which readers see only those that were written to the end.
 
     A version holds either the full table or only the rows that changed, so an update writes in
-    proportion to its own size. After ``compact_after`` updates the full table is written out
-    again, which bounds how many folders a reader combines. Writing a version number again replaces
-    that version, which makes a replayed stream batch harmless. There must be one writer at a time.
+    proportion to its own size. After ``compact_after`` updates they are merged into a full version,
+    which bounds how many folders a reader combines. Writing a version number again replaces that
+    version, which makes a replayed stream batch harmless. There must be one writer at a time.
 
-    Versions before the latest full one are no longer read. They are left to the storage's
-    retention policy.
+    ``part`` divides the rows by their key, as :func:`hash_parts` and :func:`range_parts` do. A
+    reader can then ask for some parts only, and a merge rewrites only those that have changed.
+    Folders that the latest full version does not build on are left to a retention policy.
     """
 
     def __init__(
@@ -36,30 +51,37 @@ class VersionedTable:
         schema: T.StructType,
         key: Sequence[str] = (),
         compact_after: int = 20,
+        part: Column | None = None,
     ):
         self._output = output
         self._name = name
         self._schema = schema
+        self._flagged = T.StructType([*schema, T.StructField(IS_DELETED, T.BooleanType())])
         self._key = list(key)
         self._compact_after = compact_after
+        self._part = part
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current just before version ``before``."""
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those just before version ``before``, of all or some parts."""
         full, updates = self._versions_in_force(before)
         if full is not None:
-            base = self._output.read(self._folder(full, _FULL), self._schema)
+            base = self._read(self._locations(self._folder(full, _FULL)), parts, self._schema)
         elif updates:
             # A stream's first batch is often its largest, and as the base it needs no shuffle.
-            base = self._undeleted(self._changes(updates.pop()))
+            base = self._undeleted(self._changes(updates.pop(), parts))
         else:
             return no_rows(self._output.spark, self._schema)
         if not updates:
             return base
-        log = reduce(DataFrame.unionByName, map(self._changes, updates))
-        changes = latest_rows(log, self._key, ["_version"])
+        logs = [self._changes(n, parts).withColumn("_version", F.lit(n)) for n in updates]
+        changes = latest_rows(reduce(DataFrame.unionByName, logs), self._key, ["_version"])
         untouched = lookup(base, changes.select(self._key), self._key, "left_anti")
         return untouched.unionByName(self._undeleted(changes))
 
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which the keys of ``rows`` belong."""
+        return {row[0] for row in rows.select(self._part_of_row()).distinct().collect()}
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         version = self._next_version() if version is None else version
@@ -73,28 +95,56 @@ class VersionedTable:
         version = self._next_version() if version is None else version
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
-        flagged = changes.select(*self._schema.names, IS_DELETED)
-        stored = self._write(self._folder(version, _CHANGES), flagged)
-        _, updates = self._versions_in_force()
+        self._write(self._folder(version, _CHANGES), changes.select(self._flagged.names))
+        full, updates = self._versions_in_force()
         if len(updates) >= self._compact_after:
-            self.replace(self.read(), version)
-        return stored
+            self._compact(full, updates)
+        return self._changes(version)
 
-    def _changes(self, version: int) -> DataFrame:
-        flagged = T.StructType([*self._schema, T.StructField(IS_DELETED, T.BooleanType())])
-        stored = self._output.read(self._folder(version, _CHANGES), flagged)
-        return stored.withColumn("_version", F.lit(version))
+    def _compact(self, full: int | None, updates: Sequence[int]) -> None:
+        changed = {part for n in updates for part in self._locations(self._folder(n, _CHANGES))}
+        earlier = {} if full is None else self._locations(self._folder(full, _FULL))
+        carried_over = [entry for entry in earlier.items() if entry[0] not in changed]
+        self._write(self._folder(max(updates), _FULL), self.read(parts=changed), carried_over)
+
+    def _changes(self, version: int, parts: Collection[int] | None = None) -> DataFrame:
+        return self._read(self._locations(self._folder(version, _CHANGES)), parts, self._flagged)
 
     def _undeleted(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col(IS_DELETED)).select(self._schema.names)
 
+    def _part_of_row(self) -> Column:
+        return F.lit(0) if self._part is None else F.coalesce(self._part, F.lit(0))
+
     def _folder(self, version: int, kind: str) -> str:
         return f"{self._name}/{version:010d}.{kind}"
 
-    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
-        stored = self._output.replace(folder, rows)
+    def _locations(self, folder: str) -> dict[int, str]:
+        """The version folder that holds each non-empty part of the version ``folder``."""
+        spark, path = self._output.spark, self._output.path(folder)
+        names = [name.partition("=") for name in filesystem.list_names(spark, path)]
+        own = {int(number): folder for column, _, number in names if column == _PART}
+        return dict(json.loads(filesystem.read_text(spark, f"{path}/{_CARRIED_OVER}"))) | own
+
+    def _read(
+        self, locations: dict[int, str], parts: Collection[int] | None, schema: T.StructType
+    ) -> DataFrame:
+        paths = [
+            self._output.path(f"{folder}/{partition(_PART, part)}")
+            for part, folder in locations.items()
+            if parts is None or part in parts
+        ]
+        spark = self._output.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+    def _write(self, folder: str, rows: DataFrame, carried_over: Sequence[tuple] = ()) -> None:
+        parted = rows.withColumn(_PART, self._part_of_row())
+        if self._part is not None:
+            parted = parted.hint("rebalance", _PART)
+        self._output.replace_unmarked(folder, parted, [_PART])
+        manifest = self._output.path(f"{folder}/{_CARRIED_OVER}")
+        filesystem.write_text(self._output.spark, manifest, json.dumps(carried_over))
         self._output.mark_complete(folder)
-        return stored
 
     def _next_version(self) -> int:
         full, updates = self._versions_in_force()

@@ -13,7 +13,7 @@ from tranchebook.functions.ratings import (
     tranche_step,
 )
 from tranchebook.sinks.output import JobOutput
-from tranchebook.sinks.versioned import IS_DELETED, VersionedTable
+from tranchebook.sinks.versioned import IS_DELETED, VersionedTable, hash_parts
 from tranchebook.streaming.runtime import LiveTable, start_stream
 
 _LOWEST_INVESTMENT_GRADE = "BBB"
@@ -60,13 +60,16 @@ def watch_downgrades(
     """
     tranches = worst_tranches(positions, scale)
     output = JobOutput(positions.sparkSession, output_dir, "downgrade_watch")
-    history = VersionedTable(output, "tranches", tranches.schema, _KEY)
-    alerts = VersionedTable(output, "alerts", downgrades(history.read(before=0)).schema, _KEY)
+    by_security = hash_parts("security_id")
+    history = VersionedTable(output, "tranches", tranches.schema, _KEY, part=by_security)
+    schema = downgrades(history.read(before=0)).schema
+    alerts = VersionedTable(output, "alerts", schema, _KEY, part=by_security)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         touched = history.upsert(batch, batch_id).select("security_id").distinct()
-        raised = downgrades(history.read().join(touched, "security_id", "left_semi"))
-        stored = alerts.read(before=batch_id).join(touched, "security_id", "left_semi")
+        parts = history.parts_of(touched)
+        raised = downgrades(history.read(parts=parts).join(touched, "security_id", "left_semi"))
+        stored = alerts.read(before=batch_id, parts=parts).join(touched, "security_id", "left_semi")
         changes = raised.join(stored.select(_KEY), _KEY, "full")
         alerts.upsert(changes.withColumn(IS_DELETED, F.col("to_tranche").isNull()), batch_id)
 

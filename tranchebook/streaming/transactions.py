@@ -18,11 +18,14 @@ from tranchebook.plans.extracts import VERSION_COLUMNS, current_versions, uncanc
 from tranchebook.plans.ledger import BUY, SELL, classify, face_change, face_measures
 from tranchebook.scratch import cached
 from tranchebook.sinks.output import JobOutput
-from tranchebook.sinks.versioned import IS_DELETED, VersionedTable
+from tranchebook.sinks.versioned import IS_DELETED, VersionedTable, hash_parts, range_parts
 from tranchebook.streaming.runtime import LiveTable, start_stream
 
 _MICROSECONDS_PER_SECOND = 1_000_000
 
+# The feed numbers its transactions as they are made, so a batch touches few ranges of numbers.
+_TRANSACTIONS_PER_RANGE = 1_000_000
+
 
 def keep_activity_totals(
     transactions: DataFrame,
@@ -152,22 +155,25 @@ def _keep_sums(
 
     Spark cannot chain two aggregations without a watermark, so the second is kept by difference:
     a group's new sums are its stored sums, plus the changed items, less what those items were
-    before. All of the summary's measures must add up, and the first must count the items.
+    before. All of the summary's measures must add up, and the first must count the items. A batch
+    reads only the parts of the stored items and sums that its own keys belong in.
     """
-    item_table = VersionedTable(output, "items", items.schema, item_key)
+    by_number = range_parts(F.col("txn_num"), _TRANSACTIONS_PER_RANGE)
+    item_table = VersionedTable(output, "items", items.schema, item_key, part=by_number)
     schema = summarise(item_table.read(before=0)).schema
-    sum_table = VersionedTable(output, "sums", schema, group)
+    sum_table = VersionedTable(output, "sums", schema, group, part=hash_parts(*group))
     measures = [field for field in schema if field.name not in group]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         changed = item_table.upsert(batch, batch_id)
-        earlier = item_table.read(before=batch_id)
+        earlier = item_table.read(before=batch_id, parts=item_table.parts_of(changed))
         superseded = summarise(lookup(earlier, changed.select(*item_key), item_key, "left_semi"))
         taken_out = superseded.withColumns({f.name: -F.col(f.name) for f in measures})
         with cached(summarise(changed).unionByName(taken_out)) as differences:
-            stored = lookup(sum_table.read(before=batch_id), differences, group, "left_semi")
+            stored = sum_table.read(before=batch_id, parts=sum_table.parts_of(differences))
             sums = (
-                stored.unionByName(differences)
+                lookup(stored, differences, group, "left_semi")
+                .unionByName(differences)
                 .groupBy(*group)
                 .agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures])
             )
