@@ -1,10 +1,17 @@
 """Joins and row selection that tolerate a very frequent key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tranchebook.scratch import stage
+
+# A key with more rows than this on the table side of a join is dealt out to several tasks.
+MAX_ROWS_PER_KEY = 20_000
+
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, with null matching null.
@@ -22,6 +29,51 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def plain_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spark's own join, which reuses the partitioning of sides that were just aggregated."""
+    return rows.join(table, keys, how)
+
+
+class CrowdedKeys:
+    """The values of ``keys`` that very many rows of a table have, counted once for several joins.
+
+    Adaptive execution cannot split the table side of a left join. For these keys, and no others,
+    that side is therefore salted, and the few rows that look them up are repeated for every salt.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        salts = F.ceil(F.count("*") / MAX_ROWS_PER_KEY).alias("_salts")
+        crowded = table.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
+        self._keys = list(keys)
+        self._crowded = None if crowded.isEmpty() else stage(crowded)
+
+    def join(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        plain: Join = lookup,
+    ) -> DataFrame:
+        """The result of the left or inner join ``plain``, whose ``keys`` include the counted ones.
+
+        In a left join, every row with a crowded key must have a match in ``table``.
+        """
+        if self._crowded is None:
+            return plain(rows, table, list(keys), how)
+
+        def part(side: DataFrame, kind: str) -> DataFrame:
+            return lookup(side, self._crowded, self._keys, kind)
+
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        own_salt = F.pmod(F.xxhash64(*table.columns), "_salts")
+        repeated = part(rows, "inner").withColumn("_salt", every_salt).drop("_salts")
+        salted = part(table, "inner").withColumn("_salt", own_salt).drop("_salts")
+        ordinary = plain(part(rows, "left_anti"), part(table, "left_anti"), list(keys), how)
+        spread = plain(repeated, salted, [*keys, "_salt"], "inner")
+        return ordinary.unionByName(spread.drop("_salt"))
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of ``amount`` over each row's group, with no window that holds a whole group.
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tranchebook.operators.joins import lookup
+from tranchebook.operators.joins import CrowdedKeys, lookup
 from tranchebook.operators.ordered import SLICE, sliced, within_slice
 from tranchebook.scratch import stage
 
@@ -107,15 +107,22 @@ def _within_reach(
         .withColumns({cell: F.floor(value / width) for cell, value in cells.items()})
         .select(*groups, "width", *cells, "neighbour", F.struct(*axes).alias("target"))
     )
-    # Spark's size estimates do not see how much an explode adds, so a broadcast is ruled out.
+    # An outlier searches so coarse a grid that one cell can hold its whole group.
+    cell = [*groups, "width", *cells]
     return (
-        probes.join(placed.hint("merge"), [*groups, "width", *cells])
+        CrowdedKeys(placed, cell)
+        .join(probes, placed, cell, "inner", _merge_join)
         .withColumn("distance", euclidean_distance(axes, F.col("target")))
         .where((F.col("distance") <= reach) | (width == math.inf))
         .select(*groups, *axes, "neighbour", "distance")
     )
 
 
+def _merge_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join that rules a broadcast out, since size estimates do not see what an explode adds."""
+    return rows.join(table.hint("merge"), keys, how)
+
+
 def _z_order(axes: Sequence[str], resolution: float) -> Column:
     """A point's place on the curve: the bits of its grid coordinates, interleaved."""
     steps = 2 ** min(_CURVE_BITS // len(axes), sys.float_info.mant_dig)
