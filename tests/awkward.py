@@ -7,7 +7,7 @@ One security holds about a third of all rows.
 import json
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 from typing import AnyStr
 
 from tests.builders import REPORT_DATE, instant, reply
@@ -119,7 +119,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "record_no",
             table(
                 300,
-                received_at=[instant(5, 10), instant(5, 10, 0, 1), instant(31)],
+                received_at=[instant(5, 10), instant(5, 10, 0, 1), instant(31) + timedelta(1)],
                 txn_num=[None, *range(100)] + [7] * 50,
                 last_update_date_time=_TIMES,
                 is_canceled=_FLAGS + [False] * 4,

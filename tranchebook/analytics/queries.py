@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tranchebook.analytics import activity, exposure, issuers, lots, ratings, trading
+from tranchebook.analytics import activity, changes, exposure, issuers, lots, ratings, trading
 from tranchebook.config import ACCOUNTS, DEFAULT_REPORT_DATE, FIRM_WIDE
 from tranchebook.plans.book import Book
 from tranchebook.plans.master import managers
@@ -154,3 +154,15 @@ def cross_portfolio_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The realized gain of every sale, matching face first in, first out."""
     return trading.fifo_gains(Book.open(spark, data_dir, FIRM_WIDE).transactions)
+
+
+def market_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's change in value between month ends, by entries, exits, face and price."""
+    book = Book.open(spark, data_dir, FIRM_WIDE)
+    return changes.value_bridge(book.inputs["feed_positions"], book.portfolios)
+
+
+def closed_month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity of closed months that late bookings, amendments and cancellations changed."""
+    book = Book.open(spark, data_dir, FIRM_WIDE)
+    return changes.restatements(book.inputs["feed_transactions"], book.portfolios)
