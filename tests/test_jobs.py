@@ -2,14 +2,16 @@
 
 import csv
 import json
+import math
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import REPORT_DATE, frame, inputs, reply, rows_of, write_tables
+from tests.builders import REPORT_DATE, add_file, frame, inputs, reply, rows_of, write_tables
 from tests.comparing import assert_same_rows, run_sql, stated, tuples
 from tests.workbooks import as_files_hold, csv_file, delivery, grid, workbook
 from tranchebook import __main__ as command_line
@@ -22,9 +24,15 @@ from tranchebook.plans.extracts import requested_attributes
 from tranchebook.plans.report import stacked_report
 from tranchebook.plans.template import Template
 from tranchebook.quality.queries import missing_attribute_requests, transaction_quarantine
-from tranchebook.sinks.output import JobOutput, partition
+from tranchebook.sinks.output import JobOutput, dated, partition
+from tranchebook.sinks.publishing import Publisher
 from tranchebook.sources.csv_files import REQUEST_FILES, scan_csv
-from tranchebook.sources.deliveries import ATTRIBUTE_FILES, HOLDINGS_FILES, TRANSACTION_FILES
+from tranchebook.sources.deliveries import (
+    ATTRIBUTE_FILES,
+    HOLDINGS_FILES,
+    TRANSACTION_FILES,
+    scan_files,
+)
 from tranchebook.sources.tables import Inputs
 from tranchebook.statements import statement
 
@@ -58,22 +66,35 @@ def _fail(*_, **__):
     raise InterruptedError
 
 
-def test_a_rerun_after_a_stop_leaves_one_complete_copy(spark, data_dir, output_dir, monkeypatch):
+def test_a_stopped_run_leaves_the_whole_earlier_report(spark, data_dir, output_dir, monkeypatch):
     book = Book.open(spark, data_dir, ACCOUNTS)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(reports, "stacked_report", _fail)
-        reports.publish_report(book, REPORT_DATE, output_dir)
-    root = Path(output_dir, "accounts_report")
-    assert not (root / "report").exists()
+    narrower = Book(book.inputs, ACCOUNTS, book.portfolios.without("PF6"))
+    published = partial(reports.read_published, spark, output_dir, "accounts_report", REPORT_DATE)
 
-    for _ in range(2):
-        stored = reports.publish_report(book, REPORT_DATE, output_dir)
-    assert stored["report"].path == f"{root}/report/date_stamp=20260130/view=All Portfolios"
-    published = spark.read.parquet(f"{root}/report").drop("date_stamp", "view")
-    assert_same_rows(published, stated("accounts_report", data_dir))
-    for table, name in DETAIL_STATEMENTS.items():
-        rows = spark.read.parquet(f"{root}/{table}").drop("date_stamp")
-        assert_same_rows(rows, stated(name, data_dir, **ACCOUNT_RULES))
+    def stop_after_the_details(stopped: Book) -> None:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(reports, "stacked_report", _fail)
+            reports.publish_report(stopped, REPORT_DATE, output_dir)
+
+    def assert_published(**rules: str) -> None:
+        for table, name in (DETAIL_STATEMENTS | {"report": "accounts_report"}).items():
+            assert_same_rows(published(table), stated(name, data_dir, **ACCOUNT_RULES | rules))
+
+    stop_after_the_details(book)
+    with pytest.raises(FileNotFoundError):
+        published("ledger")
+    stored = reports.publish_report(book, REPORT_DATE, output_dir)
+    assert stored["report"].path.endswith("/report/date_stamp=20260130/view=All Portfolios")
+    stop_after_the_details(narrower)
+    assert_published()
+    reports.publish_report(narrower, REPORT_DATE, output_dir)
+    assert_published(scope="profile = 'accounts' AND portfolio_code <> 'PF6'")
+
+
+def test_a_report_scans_each_input_once(spark, data_dir):
+    book = Book.open(spark, data_dir).staged()
+    tables = (book.master, book.positions, book.ledger, reports.issue_date_rejects(book))
+    assert not [file for rows in tables for file in rows.inputFiles() if data_dir in file]
 
 
 def test_faults_are_listed_or_stop_the_report_before_it_writes(spark, output_dir):
@@ -87,8 +108,10 @@ def test_faults_are_listed_or_stop_the_report_before_it_writes(spark, output_dir
             reports.publish_report(book, REPORT_DATE, output_dir, stop_on=stop_on)
     assert not Path(output_dir).exists()
     reports.publish_report(book, REPORT_DATE, output_dir)
-    rejects = spark.read.parquet(f"{output_dir}/strategy_report/issue_date_rejects")
-    assert tuples(rejects) == [("held", "TBA", 20260130)]
+    rejects = reports.read_published(
+        spark, output_dir, "strategy_report", REPORT_DATE, "issue_date_rejects"
+    )
+    assert tuples(rejects) == [("held", "TBA")]
 
 
 def test_an_empty_rerun_clears_its_date_only(spark, data_dir, output_dir):
@@ -96,8 +119,10 @@ def test_an_empty_rerun_clears_its_date_only(spark, data_dir, output_dir):
     for day in (date(2026, 1, 29), REPORT_DATE):
         reports.store_details(book, day, output_dir)
     reports.store_details(Book(book.inputs, portfolios=Portfolios({})), REPORT_DATE, output_dir)
-    ledgers = spark.read.parquet(f"{output_dir}/strategy_report/ledger")
-    assert tuples(ledgers.groupBy("date_stamp").count()) == [(20260129, book.ledger.count())]
+    publisher = Publisher(spark, output_dir, "strategy_report")
+    for day, rows in ((date(2026, 1, 29), book.ledger.count()), (REPORT_DATE, 0)):
+        run = publisher.current(dated(reports.DETAILS, day)).run
+        assert spark.read.parquet(run.path(dated("ledger", day))).count() == rows
 
 
 def test_a_corrected_scope_equals_a_first_run_with_it(spark, data_dir):
@@ -117,7 +142,7 @@ def test_a_corrected_scope_equals_a_first_run_with_it(spark, data_dir):
 
 def test_each_account_gets_the_report_of_its_own_codes(spark, data_dir, output_dir):
     sizes = queries.per_account_reports(spark, data_dir, output_dir)
-    root = f"{output_dir}/accounts_report/report_per_portfolio/date_stamp=20260130"
+    (root,) = Path(output_dir).glob("accounts_report/runs/*/report_per_portfolio/*=20260130")
     expected_sizes = []
     for name in Book.open(spark, data_dir, ACCOUNTS).portfolios.names:
         expected = stated("accounts_report", data_dir, scope=f"portfolio_name = '{name}'")
@@ -166,10 +191,11 @@ def test_the_command_line_runs_jobs_from_files(spark, tmp_path, output_dir, monk
         "attributes.csv": csv_file(grid(ATTRIBUTE_FILES, [attribute])),
         "requests.csv": csv_file([["Cusips", "Desk no."], ["012345678", "7"]]),
         "replies.json": b'{"positions": [{"securityId": "012345678", "wal": 2.5}]}',
+        "template.json": json.dumps(queries.BRIEF_TEMPLATE).encode(),
     }
     arguments = ["strategy_report", "attribute_extract", "-d", "2026/01/30", "-o", output_dir]
     arguments += ["-i", write_tables(tmp_path / "configuration")]
-    arguments += ["--holdings-sheet", "Lots", "--view", "IG", "--csv"]
+    arguments += ["--holdings-sheet", "Lots", "--view", "IG", "--measure", "proceeds"]
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
         arguments += [f"--{Path(name).stem}", str(tmp_path / name)]
@@ -322,13 +348,85 @@ def test_backfill_keeps_dates_apart_and_resumes(spark, tmp_path, output_dir, mon
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(backfill, "stacked_report", stop_at_second_pass)
         backfill.backfill_reports(given, output_dir, dates_per_pass=2)
-    finished = set(Path(output_dir).glob("*/*/date_stamp=20241031/**/*.parquet"))
+    finished = set(Path(output_dir).glob("*/runs/*/*/date_stamp=20241031/**/*.parquet"))
 
     published = backfill.backfill_reports(given, output_dir, dates_per_pass=2)
     for day, report in expected.items():
         assert_same_rows(published.where(F.col("file_date") == day).drop("file_date"), report)
-    assert finished and all(path.exists() for path in finished)
-    quarantine = spark.read.parquet(f"{output_dir}/strategy_report/quarantine")
+    assert finished == set(Path(output_dir).glob("*/runs/*/*/date_stamp=20241031/**/*.parquet"))
+    stored = partial(reports.read_published, spark, output_dir, "strategy_report_backfill")
+    quarantine = stored(date(2024, 11, 29), "quarantine")
     assert tuples(quarantine.select("file_name", "reason")) == [("damaged.xlsx", "unreadable")]
-    master = spark.read.parquet(f"{output_dir}/strategy_report/master/date_stamp=20241231")
+    master = stored(date(2024, 12, 31), "master")
     assert_same_rows(master, stated("security_master", str(tmp_path / "2024-12-31")))
+
+
+def test_backfill_follows_its_own_files_and_rebuilds_changed_dates(spark, tmp_path, output_dir):
+    def lots(name: str, cusip: str, day: date) -> dict:
+        rows = grid(HOLDINGS_FILES, [{"portfolio_code": "PF0", "cusip": cusip}])
+        return delivery(name, "holdings", workbook({"Holdings": rows}), day)
+
+    def held() -> list[tuple]:
+        lines = queries.report_backfill_from_files(spark, data_dir, output_dir)
+        return tuples(lines.select("file_date", "cusip").dropna())
+
+    first, second = date(2024, 10, 31), date(2024, 11, 29)
+    files = [lots("1.xlsx", "a", first), lots("2.xlsx", "b", second)]
+    direct = [{"portfolio_code": "PF0", "cusip": "direct"}]
+    data_dir = write_tables(tmp_path / "input", inbound_files=files, bond_holdings=direct)
+    queries.strategy_report(spark, data_dir, output_dir, second)
+    assert held() == [(first, "a"), (second, "b")]
+    add_file(data_dir, "inbound_files", [lots("late.xlsx", "c", second)])
+    assert held() == [(first, "a"), (second, "b"), (second, "c")]
+    built = Path(output_dir).glob("strategy_report_backfill/runs/*/report/date_stamp=*")
+    assert sorted(folder.name[-4:] for folder in built) == ["1031", "1129", "1129"]
+
+
+def test_a_template_lays_out_every_section_in_line_order(spark, data_dir, output_dir):
+    cells = queries.templated_report(spark, data_dir, output_dir, view="HY")
+    cusips = tuples(cells.where("label = 'Cusip'").select("section_no", "line_no", "text_value"))
+    (run,) = Path(output_dir).glob("templated_report/runs/*")
+    _, *contents = _csv_records(*run.glob("contents/*/*"))
+    assert contents[2] == ["3", "sales", "Sale Transactions"] and len(contents) == 12
+    for number, name, _ in contents[1:]:
+        header, *records = _csv_records(*run.glob(f"{name}_export/*/view=HY"))
+        expected = [cusip or "" for section, _, cusip in cusips if section == int(number)]
+        assert header == list(queries.BRIEF_TEMPLATE[name])
+        assert [record[header.index("Cusip")] for record in records] == expected
+
+    proceeds = stated("trade_proceeds", data_dir).to_pylist()
+    in_view = {r["proceeds"] for r in proceeds if (r["side"], r["portfolio_view"]) == ("BUY", "HY")}
+    shown = cells.where("section_no = 4 AND label = 'Market Value'").select("amount_value")
+    assert set() < {amount for (amount,) in tuples(shown)} - {0} <= in_view
+
+
+@pytest.mark.parametrize(
+    "change", [{"holdings_nr": None}, {"sales": ["Cusip", "Face Value"]}, {"swaps": ["Cusip"]}]
+)
+def test_an_incomplete_report_template_is_refused(spark, data_dir, output_dir, change):
+    changed = queries.BRIEF_TEMPLATE | change
+    template = {name: labels for name, labels in changed.items() if labels}
+    with pytest.raises(ValueError):
+        queries.templated_report(spark, data_dir, output_dir, template=template)
+    assert not Path(output_dir).exists()
+
+
+def test_a_delivered_extract_is_a_usable_attribute_file(spark, output_dir):
+    remarks = [' padded, "quoted" ', "two\r\nlines", "lone\rend", "back\\", "#😀", "N/A", ""]
+    record = {"securityId": "012345678", "wal": "1e999", "dm": 1e-7, "nextCallDate": "0999-01-02"}
+    given = inputs(
+        spark,
+        security_requests=[{"cusip": "012345678", "remark": remark} for remark in remarks],
+        feed_responses=[reply(1, json.dumps({"positions": [record]}))],
+    )
+    stored = extracts.deliver_attribute_file(given, REPORT_DATE, output_dir)
+    assert _csv_records(stored.path)[0][:5] == ["Cusips", "desk", "remark", "securityId", "WAL"]
+    assert tuples(stored.rows.select("remark")) == [(None,)] * 2 + sorted(zip(remarks[:5]))
+    values = stored.rows.select("wal", "implied_dm", "non_call_date").distinct()
+    assert tuples(values) == [(math.inf, 1e-7, date(999, 1, 2))]
+    taken_in = scan_files(spark, stored.path, ATTRIBUTE_FILES)
+    assert tuples(taken_in.select("attribute_cusip")) == [("012345678",)] * len(remarks)
+
+    nothing = given.replacing(security_requests=frame(spark, "security_requests", []))
+    assert extracts.deliver_attribute_file(nothing, REPORT_DATE, output_dir).path == stored.path
+    assert scan_files(spark, stored.path, ATTRIBUTE_FILES).isEmpty()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import REPORT_DATE, add_file, inputs, reply
 from tests.catalogue import QUERIES
 from tranchebook.jobs.merges import PositionHistory
 from tranchebook.operators.joins import lookup
@@ -14,6 +15,9 @@ from tranchebook.plans import extracts
 from tranchebook.plans.activity import activity_lines
 from tranchebook.plans.book import Book
 from tranchebook.plans.holdings import holdings_lines
+from tranchebook.plans.ledger import of_types
+from tranchebook.sources import feed
+from tranchebook.sources.tables import read_table
 
 # Nothing is small enough to broadcast, and a few kilobytes count as skew.
 LARGE_CLUSTER = {
@@ -53,8 +57,8 @@ def test_a_lookup_into_an_aggregate_can_be_split_and_a_plain_join_cannot(
     "result",
     [
         lambda book: book.positions,
-        lambda book: holdings_lines(book.lots, book.rated, book.profile),
-        lambda book: activity_lines(book.transactions, book.rated),
+        lambda book: holdings_lines(book.lots, book.rated, book.crowded, book.profile),
+        lambda book: activity_lines(book.transactions, book.rated, book.crowded),
     ],
     ids=["positions", "holdings", "activity"],
 )
@@ -105,3 +109,34 @@ def test_a_snapshot_reads_only_its_own_date(spark, small_dir, output_dir, final_
     history.start_from(book.inputs["feed_positions"])
     plan = final_plan(extracts.snapshot(history.read(), book.portfolios, date(2025, 12, 31)))
     assert re.search(r"PartitionFilters: \[[^\]]*as_of_date#\d+ = 2025-12-31", plan)
+
+
+def _rows_per_task(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_security_with_very_many_versions_is_dealt_out(spark, configure):
+    configure({**LARGE_CLUSTER, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    lots = [{"portfolio_code": "PF0", "cusip": cusip} for cusip in ("busy", "unknown")]
+    one = [{"attribute_cusip": "busy"}]
+    given = inputs(spark, bond_holdings=lots, bond_attributes=one, bond_transactions=[])
+    margins = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+    versions = given["bond_attributes"].withColumn("implied_dm", margins)
+    sizes = _rows_per_task(Book(given.replacing(bond_attributes=versions)).positions)
+    assert sum(sizes) == 100_001 and max(sizes) < 50_000
+
+
+@pytest.mark.parametrize("types", [("Paydown", "Call"), ("Paydown", "Call", "Other")])
+def test_the_paydown_types_reach_the_scan(spark, small_dir, final_plan, types):
+    plan = final_plan(of_types(Book.open(spark, small_dir).transactions, types))
+    assert re.search(r"PushedFilters: \[[^\n]*In\(tran_type, ", plan)
+
+
+def test_one_date_of_a_table_with_many_files_is_decoded_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    add_file(tmp_path, "feed_responses", [reply(number, "{}") for number in range(400)])
+    for number in range(3 * spark.sparkContext.defaultParallelism):
+        add_file(tmp_path, "feed_responses", [reply(-number, "{}", request_date=date(2025, 1, 1))])
+    replies = read_table(spark, str(tmp_path), "feed_responses")
+    opened = feed.open_replies(feed.replies_for(replies, feed.POSITIONS, REPORT_DATE))
+    assert max(_rows_per_task(opened)) < 200

@@ -7,7 +7,7 @@ from tests.builders import write_tables
 from tests.catalogue import QUERIES
 from tests.comparing import assert_same_rows, stated
 from tranchebook import statements
-from tranchebook.operators import ordered
+from tranchebook.operators import joins, ordered
 
 STATED = [name for name in QUERIES if statements.exists(name)]
 
@@ -17,6 +17,7 @@ FIXED_SIZES = {
     "per_account_reports": 3 * 12,
     "replace_detail_tables": 6,
     "report_csv_export": 12,
+    "report_from_feeds": 9,
     "run_jobs_by_name": 13,
 }
 
@@ -39,6 +40,7 @@ def test_on_supplied_tables(spark, small_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(ordered, "MAX_UNCUT_ROWS", 5)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 2)
     expected = stated(name, awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)

@@ -4,6 +4,7 @@ import argparse
 import json
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tranchebook.config import ALL_PORTFOLIOS
 from tranchebook.functions.dates import parse_report_date
 from tranchebook.jobs.reports import StopOn
 from tranchebook.jobs.runner import JOBS, ReportOptions, run_jobs
+from tranchebook.plans.activity import OPTIONAL_MEASURES
 from tranchebook.session import build_session
 from tranchebook.sources import feed
 from tranchebook.sources.csv_files import REQUEST_FILES, scan_csv
@@ -23,12 +25,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         parse_report_date(args.date)
-    except ValueError as error:
+        template = json.loads(args.template.read_bytes()) if args.template else None
+    except (ValueError, OSError) as error:
         parser.error(str(error))
 
     spark = build_session()
     stop_on = StopOn(bad_dates=args.stop_on_bad_dates, conflicts=args.stop_on_conflicts)
-    options = ReportOptions(args.view, stop_on, args.csv)
+    measures = tuple(OPTIONAL_MEASURES[name] for name in dict.fromkeys(args.measure))
+    options = ReportOptions(args.view, stop_on, args.csv, template, measures)
     try:
         tables = _tables_from_files(spark, args)
         manifest = run_jobs(spark, args.jobs, args.input, args.output, args.date, options, **tables)
@@ -46,6 +50,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("-o", "--output", required=True, help="folder to publish into")
     parser.add_argument("--view", default=ALL_PORTFOLIOS, help="total only this portfolio name")
     parser.add_argument("--csv", action="store_true", help="also export each section as CSV")
+    parser.add_argument(
+        "--template", type=Path, metavar="JSON", help="export under these labels per section"
+    )
+    parser.add_argument(
+        "--measure", action="append", default=[], choices=OPTIONAL_MEASURES, help="also show this"
+    )
 
     checks = parser.add_argument_group("faults that stop a report")
     checks.add_argument("--stop-on-bad-dates", action="store_true", help="a date is unreadable")

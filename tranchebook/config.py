@@ -1,9 +1,11 @@
 """Report configuration: which portfolios a report covers and which rules it follows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
+from pyspark.sql import Column
+
 ALL_PORTFOLIOS = "All Portfolios"
 
 # The month end that the ready-made queries report on unless they are given another.
@@ -41,6 +43,23 @@ class Portfolios:
         return Portfolios(kept)
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A further column that a report can show in some of its sections.
+
+    Attributes:
+        name: The column's name.
+        sections: Where it is shown: ``paydowns``, ``sales``, ``purchases`` or all ``holdings``.
+        aggregate: Its value over a section's transactions or lots, given which are in the view.
+        keys: The columns that a line shares with the rows that count for it.
+    """
+
+    name: str
+    sections: tuple[str, ...]
+    aggregate: Callable[[Column], Column]
+    keys: tuple[str, ...] = ("cusip",)
+
+
 @dataclass(frozen=True)
 class ReportProfile:
     """The settings in which the month-end reports differ.
@@ -57,6 +76,7 @@ class ReportProfile:
         sales_by_description: Whether sales are listed by description and padded when there are
             none, as holdings are. Otherwise they are listed like purchases.
         manager_heading: Column label of the manager section in exports.
+        extra_measures: Columns to show besides the usual ones.
     """
 
     name: str
@@ -74,6 +94,7 @@ class ReportProfile:
     paydown_types: tuple[str, ...] = ("Paydown", "Call", "Other")
     sales_by_description: bool = True
     manager_heading: str = "Manager Name"
+    extra_measures: tuple[Measure, ...] = ()
 
 
 STRATEGY = ReportProfile(name="strategy_report", portfolio_group="strategy")

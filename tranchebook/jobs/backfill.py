@@ -1,5 +1,7 @@
 """Rebuilding past month ends' reports straight from the files that were delivered for them."""
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
@@ -11,7 +13,7 @@ from pyspark.sql import types as T
 from tranchebook.config import ALL_PORTFOLIOS, STRATEGY, ReportProfile
 from tranchebook.errors import stop_if_any
 from tranchebook.functions.dates import DATE_STAMP_FORMAT, date_literals, date_stamp
-from tranchebook.jobs.intake import DATE_REJECTS, QUARANTINE, file_dates
+from tranchebook.jobs.intake import DATE_REJECTS, QUARANTINE
 from tranchebook.jobs.reports import (
     ISSUE_DATE_REJECTS,
     REPORT,
@@ -23,7 +25,8 @@ from tranchebook.plans.book import Book
 from tranchebook.plans.report import REPORT_SCHEMA, stacked_report
 from tranchebook.scratch import stage
 from tranchebook.session import run_together
-from tranchebook.sinks.output import DATE_STAMP, JobOutput, Stored, dated
+from tranchebook.sinks.output import DATE_STAMP, JobOutput, Stored, dated, no_rows
+from tranchebook.sinks.publishing import Publisher
 from tranchebook.sources import deliveries, schemas
 from tranchebook.sources.tables import Inputs
 
@@ -35,29 +38,52 @@ def backfill_reports(
     stop_on: StopOn = StopOn(),
     dates_per_pass: int = 60,
 ) -> DataFrame:
-    """Publish a report for each date in ``inbound_files`` that has none yet, and return them all.
+    """Publish a report for each date in ``inbound_files`` that needs one, and return them all.
 
-    The dates of one pass are built side by side by a single plan, and a date counts as published
-    only when all its tables are stored. A stopped run therefore repeats at most one pass.
+    The job is called ``<profile>_backfill``. A date needs a report if it has none, or if its files
+    or the configuration have changed since. The dates of one pass are built side by side by a
+    single plan, and published only when all their tables are stored, so a stop costs at most one
+    pass.
     """
-    output = JobOutput(inputs.spark, output_dir, profile.name)
-    files = inputs["inbound_files"]
-    dates = file_dates(files)
-    missing = [day for day in dates if not output.is_complete(dated(REPORT, day, ALL_PORTFOLIOS))]
-    for first in range(0, len(missing), dates_per_pass):
-        _publish_dates(inputs, missing[first : first + dates_per_pass], output, profile, stop_on)
-
-    folders = schemas.columns(date_stamp=schemas.TEXT, view=schemas.TEXT)
-    published = output.read(REPORT, T.StructType([*folders, *REPORT_SCHEMA]))
-    return _of_dates(published.where(F.col("view") == ALL_PORTFOLIOS).drop("view"), dates)
+    publisher = Publisher(inputs.spark, output_dir, f"{profile.name}_backfill")
+    digests = _source_digests(inputs, profile)
+    editions = {day: dated(REPORT, day, ALL_PORTFOLIOS) for day in sorted(digests)}
+    outdated = [
+        day
+        for day, edition in editions.items()
+        if (release := publisher.current(edition)) is None or release.source_digest != digests[day]
+    ]
+    for first in range(0, len(outdated), dates_per_pass):
+        run, dates = publisher.new_run(), outdated[first : first + dates_per_pass]
+        _store_dates(inputs, dates, run, profile, stop_on)
+        for day in dates:
+            publisher.publish(run, editions[day], digests[day])
+
+    dates_in = defaultdict(list)
+    for day, edition in editions.items():
+        dates_in[publisher.current(edition).run.path(REPORT)].append(day)
+    stamped = T.StructType([*schemas.columns(date_stamp=schemas.TEXT), *REPORT_SCHEMA])
+    reports = [
+        _of_dates(inputs.spark.read.schema(stamped).parquet(path).select(stamped.names), dates)
+        for path, dates in dates_in.items()
+    ]
+    return reduce(DataFrame.unionByName, reports, _of_dates(no_rows(inputs.spark, stamped), []))
+
+
+def _source_digests(inputs: Inputs, profile: ReportProfile) -> dict[date, str]:
+    """Per date, a digest of its files in any order and of the configuration. Nothing is decoded."""
+    book = Book(inputs, profile)
+    configuration = (book.portfolios, sorted(inputs.rating_scale.items()))
+    file_hash = F.xxhash64(*schemas.INBOUND_FILES.names).cast("decimal(20,0)")
+    sums = inputs["inbound_files"].groupBy("file_date").agg(F.sum(file_hash)).collect()
+    return {
+        day: hashlib.sha256(repr((files, configuration)).encode()).hexdigest()[:16]
+        for day, files in sums
+    }
 
 
-def _publish_dates(
-    inputs: Inputs,
-    dates: Sequence[date],
-    output: JobOutput,
-    profile: ReportProfile,
-    stop_on: StopOn,
+def _store_dates(
+    inputs: Inputs, dates: Sequence[date], run: JobOutput, profile: ReportProfile, stop_on: StopOn
 ) -> None:
     files = inputs["inbound_files"].where(F.col("file_date").isin(date_literals(dates)))
     decoded = stage(deliveries.decode_files(files))
@@ -77,9 +103,8 @@ def _publish_dates(
     stop_on.check(book)
 
     def write(table: str, rows: DataFrame) -> Stored:
-        stamped = _stamped(rows)
-        output.replace_values(table, stamped, DATE_STAMP, [date_stamp(day) for day in dates])
-        return Stored(output.path(table), _of_dates(output.read(table, stamped.schema), dates))
+        stored = run.replace(table, _stamped(rows), [DATE_STAMP])
+        return Stored(run.path(table), _of_dates(stored, dates))
 
     reports, *_ = run_together(
         inputs.spark,
@@ -90,9 +115,7 @@ def _publish_dates(
         partial(write, ISSUE_DATE_REJECTS, issue_date_rejects(book)),
     )
     viewed = _stamped(reports).withColumn("view", F.lit(ALL_PORTFOLIOS))
-    output.replace_partitions(REPORT, viewed, [DATE_STAMP, "view"])
-    for day in dates:
-        output.mark_complete(dated(REPORT, day, ALL_PORTFOLIOS))
+    run.replace(REPORT, viewed, [DATE_STAMP, "view"])
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

@@ -1,16 +1,15 @@
 """Exporting report sections as CSV, for people who read them in a spreadsheet."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchebook.config import ALL_PORTFOLIOS, ReportProfile
+from tranchebook.config import ALL_PORTFOLIOS
 from tranchebook.plans.book import Book
 from tranchebook.plans.report import section_report
-from tranchebook.plans.sections import Section, report_sections
 from tranchebook.plans.template import Template
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput, Stored, dated
@@ -33,28 +32,40 @@ def export_section(
 
 def export_report(
     report: DataFrame,
-    profile: ReportProfile,
+    templates: Sequence[Template],
+    output: JobOutput,
     report_date: date,
-    output_dir: str | None,
     view: str = ALL_PORTFOLIOS,
-    labels: Mapping[str, Sequence[str]] | None = None,
-) -> dict[Section, Stored]:
-    """Write each of the twelve sections of a stored ``report`` as CSV.
+) -> dict[str, Stored]:
+    """Write each template's section as CSV, and a ``contents`` file with the sections' titles.
 
-    ``labels`` holds the templates by section name; a section without one shows all its columns.
+    ``report`` must come straight from ``stacked_report``: its lines are not sorted again.
     """
-    names = [section.name for section in report_sections(profile)]
-    chosen = dict.fromkeys(names) | dict(labels or {})
-    templates = [Template(profile, name, shown) for name, shown in chosen.items()]
-    output = JobOutput(report.sparkSession, output_dir, profile.name)
+    if not templates:
+        return {}
 
-    def export(template: Template) -> tuple[Section, Stored]:
+    def export(template: Template) -> tuple[str, Stored]:
         lines = template.lay_out(report.where(F.col("section_no") == template.section.number))
-        return template.section, _write(lines, template, output, report_date, view)
+        return template.section.name, _write(lines, template, output, report_date, view)
 
+    contents = table_of_contents(output.spark, templates)
+    output.replace_csv(dated("contents", report_date, view), contents)
     return dict(run_together(output.spark, *[partial(export, template) for template in templates]))
 
 
+def table_of_contents(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """The number, name and title of each template's section."""
+    entries = [
+        F.struct(
+            F.lit(template.section.number).alias("section_no"),
+            F.lit(template.section.name).alias("section"),
+            F.lit(template.section.title).cast("string").alias("title"),
+        )
+        for template in templates
+    ]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*entries)))
+
+
 def _write(
     lines: DataFrame, template: Template, output: JobOutput, report_date: date, view: str
 ) -> Stored:

@@ -1,22 +1,46 @@
-"""Jobs that turn one day's feed replies into extracts."""
+"""Jobs that turn one day's feed replies into extracts, or into a whole report."""
 
+import math
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tranchebook.config import Portfolios
-from tranchebook.plans.extracts import lookback_transactions, requested_attributes
-from tranchebook.scratch import checkpoint
+from tranchebook.config import STRATEGY, Portfolios
+from tranchebook.plans.extracts import (
+    as_holdings,
+    as_transactions,
+    lookback_transactions,
+    requested_attributes,
+)
+from tranchebook.scratch import checkpoint, stage
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput, Stored, dated
-from tranchebook.sources import feed
+from tranchebook.sources import feed, schemas
+from tranchebook.sources.csv_files import REQUEST_HEADER
+from tranchebook.sources.deliveries import ATTRIBUTE_FILES, scan_files
 from tranchebook.sources.tables import Inputs
 
 ATTRIBUTE_EXTRACT = "attribute_extract"
+ATTRIBUTE_FILE = "attribute_file"
 EXTRACT = "extract"
 REJECTED_REPLIES = "rejected_replies"
 
+FEED_REPORT = replace(STRATEGY, name="feed_report")
+
+# The header of each column of a delivered extract. Other request columns keep their own names.
+_HEADERS = {
+    "cusip": REQUEST_HEADER,
+    "security_id": "securityId",
+    **dict(zip(ATTRIBUTE_FILES.schema.names, ATTRIBUTE_FILES.headers)),
+}
+
+# A delivered file is read by a single task.
+_ROWS_PER_FILE = 200_000
+
 
 def extract_attributes(
     inputs: Inputs, report_date: date, output_dir: str | None
@@ -26,17 +50,28 @@ def extract_attributes(
     Unusable replies are stored beside the extract and do not stop it.
     """
     output = JobOutput(inputs.spark, output_dir, ATTRIBUTE_EXTRACT)
-    replies = feed.replies_for(inputs["feed_responses"], feed.POSITIONS, report_date)
-    opened = checkpoint(feed.open_replies(replies))
-    rows = requested_attributes(inputs["security_requests"], feed.position_records(opened))
-    rows, _ = run_together(
-        inputs.spark,
-        partial(checkpoint, rows),
-        partial(_store_rejects, opened, report_date, output),
-    )
+    rows = checkpoint(_requested(inputs, report_date, output))
     return rows, output.replace_csv(dated(EXTRACT, report_date), rows)
 
 
+def deliver_attribute_file(inputs: Inputs, report_date: date, output_dir: str | None) -> Stored:
+    """Write the extract as an attribute file that a report can take in, and read it back as one.
+
+    The file has the usual headers, and an empty column for each attribute that the feed lacks.
+    """
+    output = JobOutput(inputs.spark, output_dir, ATTRIBUTE_FILE)
+    rows = _requested(inputs, report_date, output)
+    rows = rows.withColumn("attribute_cusip", F.col("security_id"))
+    lacking = [field for field in ATTRIBUTE_FILES.schema if field.name not in rows.columns]
+    rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    headers = tuple(_HEADERS.get(name, name) for name in rows.columns)
+    by_place = rows.toDF(*[f"field_{place}" for place in range(len(headers))])
+    written = by_place.select(*map(_as_written, by_place.schema)).toDF(*headers)
+    path = output.replace_csv(dated(EXTRACT, report_date), written, _ROWS_PER_FILE).path
+    layout = replace(ATTRIBUTE_FILES, schema=rows.schema, headers=headers)
+    return Stored(path, scan_files(inputs.spark, path, layout))
+
+
 def extract_transactions(
     replies: DataFrame, portfolios: Portfolios, report_date: date, output_dir: str | None
 ) -> DataFrame:
@@ -51,5 +86,40 @@ def extract_transactions(
     return lookback_transactions(feed.transaction_records(opened), portfolios, report_date)
 
 
+def inputs_from_feeds(inputs: Inputs, report_date: date) -> tuple[Inputs, DataFrame]:
+    """``inputs`` with holdings and transactions taken from the feeds, and the unusable replies."""
+    endpoint = F.col("endpoint")
+    is_snapshot = (endpoint == feed.POSITIONS) & (F.col("request_date") == report_date)
+    replies = inputs["feed_responses"].where(is_snapshot | (endpoint == feed.TRANSACTIONS))
+    opened = stage(feed.open_replies(replies))
+    history, landed = inputs["feed_transactions"], feed.transaction_records(opened)
+    from_feeds = inputs.replacing(
+        bond_holdings=as_holdings(feed.position_records(opened)),
+        bond_transactions=as_transactions(history, landed, report_date),
+    )
+    return from_feeds, feed.rejected_replies(opened)
+
+
+def _requested(inputs: Inputs, report_date: date, output: JobOutput) -> DataFrame:
+    """The rows of the attribute extract, after storing the replies that could not be used."""
+    replies = feed.replies_for(inputs["feed_responses"], feed.POSITIONS, report_date)
+    opened = checkpoint(feed.open_replies(replies))
+    rows, _ = run_together(
+        inputs.spark,
+        partial(requested_attributes, inputs["security_requests"], feed.position_records(opened)),
+        partial(_store_rejects, opened, report_date, output),
+    )
+    return rows
+
+
+def _as_written(field: T.StructField) -> Column:
+    """A column as CSV holds it. An infinite number is spelt in digits, so that it reads back."""
+    value = F.col(field.name)
+    if field.dataType != schemas.NUMBER:
+        return value
+    spelt = F.when(value == math.inf, "1e999").when(value == -math.inf, "-1e999")
+    return spelt.otherwise(value.cast("string"))
+
+
 def _store_rejects(opened: DataFrame, report_date: date, output: JobOutput) -> None:
     output.replace(dated(REJECTED_REPLIES, report_date), feed.rejected_replies(opened))

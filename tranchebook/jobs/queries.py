@@ -3,22 +3,32 @@
 Each stores its results below ``output_dir``, or in a new scratch folder if none is given.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchebook.config import ACCOUNTS, ALL_PORTFOLIOS, DEFAULT_REPORT_DATE, LEGACY
+from tranchebook.config import (
+    ACCOUNTS,
+    ALL_PORTFOLIOS,
+    DEFAULT_REPORT_DATE,
+    LEGACY,
+    STRATEGY,
+    Measure,
+)
 from tranchebook.functions.numbers import total, totals
-from tranchebook.functions.ratings import AGENCIES
+from tranchebook.functions.ratings import AGENCIES, TRANCHES
 from tranchebook.jobs import backfill, exports, extracts, intake, merges, reports, runner
 from tranchebook.jobs.reports import REPORT, StopOn
 from tranchebook.operators.joins import lookup
+from tranchebook.plans.activity import OPTIONAL_MEASURES
 from tranchebook.plans.book import Book
 from tranchebook.plans.report import stacked_report
-from tranchebook.scratch import scratch_folder, stage
+from tranchebook.plans.template import report_cells, report_templates
+from tranchebook.scratch import scratch_folder
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput
 from tranchebook.sources import feed
@@ -36,6 +46,30 @@ SALE_TEMPLATE = (
     "Broker",
 )
 
+_TRADE_LABELS = (
+    "Cusip",
+    "Trade Date",
+    "Sale Price",
+    "Purchase Price",
+    "Face Value",
+    "Market Value",
+)
+_HOLDING_LABELS = (
+    "Security Description",
+    "Cusip",
+    "NRSRO Rating",
+    "WAL",
+    "Current Face",
+    "Market Value",
+)
+BRIEF_TEMPLATE = {
+    "managers": ("Manager Name",),
+    "paydowns": ("Type", "Cusip", "Issuer", "Settle Date", "Coupon Rate", "Face Value"),
+    "sales": _TRADE_LABELS,
+    "purchases": _TRADE_LABELS,
+    **{f"holdings_{tranche.lower()}": _HOLDING_LABELS for tranche in TRANCHES},
+}
+
 
 def strategy_report(
     spark: SparkSession,
@@ -85,6 +119,35 @@ def selected_portfolio_report(
     return reports.publish_report(book, report_date, output_dir, view)[REPORT].rows
 
 
+def templated_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    report_date: date = DEFAULT_REPORT_DATE,
+    view: str = ALL_PORTFOLIOS,
+    template: Mapping[str, Sequence[str]] = BRIEF_TEMPLATE,
+    extra_measures: Sequence[Measure] = tuple(OPTIONAL_MEASURES.values()),
+) -> DataFrame:
+    """Publish the strategy report under a template and with extra measures; return its cells."""
+    profile = replace(STRATEGY, name="templated_report", extra_measures=tuple(extra_measures))
+    templates = report_templates(profile, template)
+    book = Book.open(spark, data_dir, profile)
+    stored = reports.publish_report(book, report_date, output_dir, view, templates=templates)
+    return report_cells(stored[REPORT].rows, templates)
+
+
+def report_from_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    report_date: date = DEFAULT_REPORT_DATE,
+) -> DataFrame:
+    """Publish the strategy report with the two feeds in place of holdings and transaction files."""
+    job = runner.JOBS[extracts.FEED_REPORT.name]
+    stored = job(Inputs(spark, data_dir), report_date, output_dir, runner.ReportOptions())
+    return stored[REPORT].rows
+
+
 def all_views_report(
     spark: SparkSession,
     data_dir: str,
@@ -140,18 +203,16 @@ def report_csv_export(
 ) -> DataFrame:
     """Export all twelve sections of the strategy report as labelled CSV, and count their rows."""
     book = Book.open(spark, data_dir)
-    report = stage(stacked_report(book))
-    exported = exports.export_report(report, book.profile, report_date, output_dir)
+    templates = report_templates(book.profile)
+    output = JobOutput(spark, output_dir, book.profile.name)
+    exported = exports.export_report(stacked_report(book), templates, output, report_date)
     sizes = [
-        stored.rows.select(
-            F.lit(section.number).alias("section_no"),
-            F.lit(section.name).alias("section"),
-            F.lit(section.title).cast("string").alias("title"),
-            F.count("*").alias("row_count"),
-        )
-        for section, stored in exported.items()
+        stored.rows.select(F.lit(name).alias("section"), F.count("*").alias("row_count"))
+        for name, stored in exported.items()
     ]
-    return reduce(DataFrame.unionByName, sizes)
+    contents = exports.table_of_contents(spark, templates)
+    counted = contents.join(reduce(DataFrame.unionByName, sizes), "section")
+    return counted.select(*contents.columns, "row_count")
 
 
 def replace_detail_tables(
@@ -200,7 +261,7 @@ def run_jobs_by_name(
     data_dir: str,
     output_dir: str | None = None,
     date_text: str | None = f"{DEFAULT_REPORT_DATE:%Y/%m/%d}",
-    names: Sequence[str] = tuple(runner.JOBS),
+    names: Sequence[str] = tuple(runner.MONTH_END_JOBS),
 ) -> DataFrame:
     """Run the three reports and the attribute extract, and return a manifest of their outputs."""
     return runner.run_jobs(spark, names, data_dir, output_dir or scratch_folder(spark), date_text)
@@ -217,6 +278,16 @@ def attribute_extract(
     return rows
 
 
+def attribute_file_from_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    report_date: date = DEFAULT_REPORT_DATE,
+) -> DataFrame:
+    """Deliver the attribute extract under the attribute file's own headers, and read it back."""
+    return extracts.deliver_attribute_file(Inputs(spark, data_dir), report_date, output_dir).rows
+
+
 def transaction_extract(
     spark: SparkSession,
     data_dir: str,

@@ -1,21 +1,23 @@
 """Publishing month-end reports.
 
-A report's folder holds tables that are partitioned by ``date_stamp=<yyyyMMdd>``: ``master``,
-``positions``, ``ledger``, ``issue_date_rejects`` and ``report``. The last is also partitioned by
-view, and sorted by section and line, so that a reader of one section skips the others' files.
+A run stores tables that are partitioned by ``date_stamp=<yyyyMMdd>``: ``master``, ``positions``,
+``ledger``, ``issue_date_rejects`` and ``report``. The last is also partitioned by view, and sorted
+by section and line, so that a reader of one section skips the others' files. All of them are then
+published at once, so a stopped rerun leaves the whole earlier report in force.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tranchebook.config import ALL_PORTFOLIOS
 from tranchebook.errors import stop_if_any
 from tranchebook.functions.numbers import total
+from tranchebook.jobs.exports import export_report
 from tranchebook.plans.book import Book
 from tranchebook.plans.holdings import invalid_issue_dates
 from tranchebook.plans.positions import enrich_positions
@@ -26,11 +28,14 @@ from tranchebook.plans.report import (
     stacked_report,
 )
 from tranchebook.plans.sections import report_sections
+from tranchebook.plans.template import Template
 from tranchebook.quality.attributes import conflicts
 from tranchebook.session import run_together
 from tranchebook.sinks.output import JobOutput, Stored, dated
+from tranchebook.sinks.publishing import Publisher
 
 REPORT = "report"
+DETAILS = "details"
 ISSUE_DATE_REJECTS = "issue_date_rejects"
 
 
@@ -56,7 +61,11 @@ def issue_date_rejects(book: Book) -> DataFrame:
 
 def store_details(book: Book, report_date: date, output_dir: str | None) -> dict[str, Stored]:
     """Replace the master, positions and ledger of one report date, leaving other dates alone."""
-    return _store_details(book, report_date, JobOutput(book.spark, output_dir, book.profile.name))
+    publisher = Publisher(book.spark, output_dir, book.profile.name)
+    run = publisher.new_run()
+    details = _store_details(book, report_date, run)
+    publisher.publish(run, dated(DETAILS, report_date))
+    return details
 
 
 def publish_report(
@@ -65,30 +74,57 @@ def publish_report(
     output_dir: str | None,
     view: str = ALL_PORTFOLIOS,
     stop_on: StopOn = StopOn(),
+    templates: Sequence[Template] = (),
+    side_tables: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, Stored]:
     """Publish the twelve sections with their detail tables, and list invalid issue dates.
 
-    The date names the output and filters nothing. The sections are written last, so their
-    ``_SUCCESS`` marker shows that a first run went through. A rerun replaces every table.
+    The date names the output and filters nothing. The sections of ``templates`` are also exported
+    as CSV, and ``side_tables`` are stored as they are. A rerun replaces everything at once.
     """
     check_view(book, view)
     stop_on.check(book)
-    output = JobOutput(book.spark, output_dir, book.profile.name)
-    rejects = issue_date_rejects(book)
-    report, details, _ = run_together(
+    book = book.staged()
+    publisher = Publisher(book.spark, output_dir, book.profile.name)
+    run, edition = publisher.new_run(), dated(REPORT, report_date, view)
+
+    def store_sections() -> dict[str, Stored]:
+        report = stacked_report(book, view)
+        stored = {REPORT: Stored(run.path(edition), run.replace(edition, report))}
+        return stored | export_report(report, templates, run, report_date, view)
+
+    others = {ISSUE_DATE_REJECTS: issue_date_rejects(book), **(side_tables or {})}
+    sections, details, *_ = run_together(
         book.spark,
-        partial(stacked_report, book, view),
-        partial(_store_details, book, report_date, output),
-        partial(output.replace, dated(ISSUE_DATE_REJECTS, report_date), rejects),
+        store_sections,
+        partial(_store_details, book, report_date, run),
+        *[partial(run.replace, dated(name, report_date), rows) for name, rows in others.items()],
     )
-    name = dated(REPORT, report_date, view)
-    return details | {REPORT: Stored(output.path(name), output.replace(name, report))}
+    publisher.publish(run, edition)
+    return details | sections
+
+
+def read_published(
+    spark: SparkSession,
+    output_dir: str,
+    job: str,
+    report_date: date,
+    table: str = REPORT,
+    view: str = ALL_PORTFOLIOS,
+) -> DataFrame:
+    """The sections, or another ``table``, of the report that is in force for a date and view."""
+    edition = dated(REPORT, report_date, view)
+    release = Publisher(spark, output_dir, job).current(edition)
+    if release is None:
+        raise FileNotFoundError(f"{job} has published no {edition} in {output_dir}")
+    name = edition if table == REPORT else dated(table, report_date)
+    return spark.read.parquet(release.run.path(name))
 
 
 def publish_every_view(book: Book, report_date: date, output_dir: str | None) -> DataFrame:
     """Publish the sections for every setting of the portfolio selector, at the cost of one sort."""
-    output = JobOutput(book.spark, output_dir, book.profile.name)
-    return output.replace(dated(REPORT, report_date), report_in_every_view(book), ["view"])
+    name = dated("report_per_view", report_date)
+    return _publish_table(book, output_dir, name, report_in_every_view(book), "view")
 
 
 def checked_holdings(
@@ -115,10 +151,9 @@ def publish_per_portfolio(book: Book, report_date: date, output_dir: str | None)
 
     All reports come out of a single pass over the inputs, and each gets its own folder.
     """
-    output = JobOutput(book.spark, output_dir, book.profile.name)
     reports = stacked_report(book, editions={"portfolio_name": book.portfolios.names})
     name = dated("report_per_portfolio", report_date)
-    return output.replace(name, reports, partition_by=["portfolio_name"])
+    return _publish_table(book, output_dir, name, reports, "portfolio_name")
 
 
 def section_sizes(book: Book, reports: DataFrame) -> DataFrame:
@@ -154,7 +189,7 @@ def write_details(book: Book, write: Callable[[str, DataFrame], Stored]) -> dict
 
     def master_and_positions() -> dict[str, Stored]:
         master = write("master", book.master)
-        positions = enrich_positions(book.lots, master.rows, book.profile, book.by)
+        positions = enrich_positions(book.lots, master.rows, book.crowded, book.profile, book.by)
         return {"master": master, "positions": write("positions", positions)}
 
     stored, ledger = run_together(
@@ -169,3 +204,13 @@ def _store_details(book: Book, report_date: date, output: JobOutput) -> dict[str
         return Stored(output.path(name), output.replace(name, rows))
 
     return write_details(book, write)
+
+
+def _publish_table(
+    book: Book, output_dir: str | None, name: str, rows: DataFrame, folder_column: str
+) -> DataFrame:
+    publisher = Publisher(book.spark, output_dir, book.profile.name)
+    run = publisher.new_run()
+    stored = run.replace(name, rows, [folder_column])
+    publisher.publish(run, name)
+    return stored

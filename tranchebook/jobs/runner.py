@@ -1,19 +1,19 @@
 """Running the month-end jobs by name."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchebook.config import ACCOUNTS, ALL_PORTFOLIOS, LEGACY, STRATEGY, ReportProfile
+from tranchebook.config import ACCOUNTS, ALL_PORTFOLIOS, LEGACY, STRATEGY, Measure, ReportProfile
 from tranchebook.functions.dates import date_stamp, parse_report_date
-from tranchebook.jobs.exports import export_report
-from tranchebook.jobs.extracts import ATTRIBUTE_EXTRACT, EXTRACT, extract_attributes
-from tranchebook.jobs.reports import REPORT, StopOn, publish_report
+from tranchebook.jobs import extracts
+from tranchebook.jobs.reports import StopOn, publish_report
 from tranchebook.plans.book import Book
+from tranchebook.plans.template import report_templates
 from tranchebook.session import run_together
 from tranchebook.sinks.output import Stored
 from tranchebook.sources.tables import Inputs
@@ -21,33 +21,65 @@ from tranchebook.sources.tables import Inputs
 
 @dataclass(frozen=True)
 class ReportOptions:
-    """The view to report, the faults to stop on, and whether to export the sections as CSV too."""
+    """The choices of one report run.
+
+    Attributes:
+        view: The portfolio name to total, or all.
+        stop_on: The faults that stop the run.
+        csv: Whether to export the sections as CSV too.
+        template: The labels of every section's export, by section name. It implies ``csv``.
+        extra_measures: Columns to show besides the usual ones.
+    """
 
     view: str = ALL_PORTFOLIOS
     stop_on: StopOn = StopOn()
     csv: bool = False
+    template: Mapping[str, Sequence[str]] | None = None
+    extra_measures: tuple[Measure, ...] = ()
 
 
-Job = Callable[[Inputs, date, str, ReportOptions], dict[str, Stored]]
+Job = Callable[[Inputs, date, str | None, ReportOptions], dict[str, Stored]]
 
 
 def _report(
-    profile: ReportProfile, inputs: Inputs, day: date, output_dir: str, options: ReportOptions
+    profile: ReportProfile,
+    inputs: Inputs,
+    day: date,
+    output_dir: str | None,
+    options: ReportOptions,
+    side_tables: Mapping[str, DataFrame] | None = None,
+) -> dict[str, Stored]:
+    book = Book(inputs, replace(profile, extra_measures=options.extra_measures))
+    is_exported = options.csv or options.template is not None
+    templates = report_templates(book.profile, options.template) if is_exported else ()
+    return publish_report(
+        book, day, output_dir, options.view, options.stop_on, templates, side_tables
+    )
+
+
+def _feed_report(
+    inputs: Inputs, day: date, output_dir: str | None, options: ReportOptions
 ) -> dict[str, Stored]:
-    stored = publish_report(Book(inputs, profile), day, output_dir, options.view, options.stop_on)
-    if options.csv:
-        exported = export_report(stored[REPORT].rows, profile, day, output_dir, options.view)
-        stored |= {section.name: export for section, export in exported.items()}
-    return stored
+    from_feeds, rejects = extracts.inputs_from_feeds(inputs, day)
+    side_tables = {extracts.REJECTED_REPLIES: rejects}
+    return _report(extracts.FEED_REPORT, from_feeds, day, output_dir, options, side_tables)
 
 
-def _extract(inputs: Inputs, day: date, output_dir: str, _: ReportOptions) -> dict[str, Stored]:
-    return {EXTRACT: extract_attributes(inputs, day, output_dir)[1]}
+def _extract(inputs: Inputs, day: date, output_dir: str | None, _) -> dict[str, Stored]:
+    return {extracts.EXTRACT: extracts.extract_attributes(inputs, day, output_dir)[1]}
 
 
-JOBS: dict[str, Job] = {
+def _attribute_file(inputs: Inputs, day: date, output_dir: str | None, _) -> dict[str, Stored]:
+    return {extracts.EXTRACT: extracts.deliver_attribute_file(inputs, day, output_dir)}
+
+
+MONTH_END_JOBS: dict[str, Job] = {
     **{profile.name: partial(_report, profile) for profile in (STRATEGY, ACCOUNTS, LEGACY)},
-    ATTRIBUTE_EXTRACT: _extract,
+    extracts.ATTRIBUTE_EXTRACT: _extract,
+}
+JOBS = MONTH_END_JOBS | {
+    extracts.FEED_REPORT.name: _feed_report,
+    extracts.ATTRIBUTE_FILE: _attribute_file,
 }
 
 

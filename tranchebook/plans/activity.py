@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tranchebook.config import ALL_PORTFOLIOS
+from tranchebook.config import ALL_PORTFOLIOS, Measure
 from tranchebook.functions.dates import display_date
 from tranchebook.functions.numbers import is_finite, total, totals, weighted_mean
 from tranchebook.functions.ratings import or_not_rated
 from tranchebook.functions.text import LIST_SEPARATOR
-from tranchebook.operators.joins import lookup
+from tranchebook.operators.joins import CrowdedKeys, plain_join
 from tranchebook.operators.portfolios import in_view, with_subtotals
 from tranchebook.plans.ledger import BUY, PAYDOWN, SELL, trades
 from tranchebook.plans.master import master_keys
@@ -18,20 +18,43 @@ from tranchebook.plans.master import master_keys
 _LINE_KEYS = ("type", "cusip", "security_description")
 _TRADE_KEYS = ("trade_date", "maturity_date", "price")
 
+# The measures that a report can switch on by name.
+OPTIONAL_MEASURES = {
+    "proceeds": Measure(
+        "market_value",
+        ("sales", "purchases"),
+        lambda counted: total("cost_proceeds", where=counted),
+    ),
+    "weighted_coupon": Measure(
+        "coupon_rate",
+        ("paydowns",),
+        lambda counted: weighted_mean(F.col("coupon_rate"), F.when(counted, F.col("quantity"))),
+        keys=_LINE_KEYS,
+    ),
+}
+
+
+def side_of_type() -> Column:
+    """The activity section of a transaction: ``SELL``, ``BUY``, or ``Paydown`` for all others."""
+    return F.when(F.col("type").isin(BUY, SELL), F.col("type")).otherwise(PAYDOWN)
+
 
 def activity_lines(
-    classified: DataFrame, master: DataFrame, view: str = ALL_PORTFOLIOS, by: Sequence[str] = ()
+    classified: DataFrame,
+    master: DataFrame,
+    crowded: CrowdedKeys,
+    view: str = ALL_PORTFOLIOS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Unnumbered lines of the three activity sections, built together in one pass.
 
-    ``side`` tells the sections apart: ``SELL``, ``BUY``, or ``Paydown`` for all other types.
-    ``face_value`` is the security's total on that side, repeated on each of its lines, so it must
-    not be summed over lines. ``view`` changes that total and never removes a line.
+    ``side`` tells the sections apart. ``face_value`` is the security's total on that side, repeated
+    on each of its lines, so it must not be summed over lines. ``view`` changes that total and never
+    removes a line.
     """
-    side = F.when(F.col("type").isin(BUY, SELL), F.col("type")).otherwise(PAYDOWN)
-    sided = classified.where(F.col("cusip").isNotNull()).withColumn("side", side)
-    facts = _security_facts(sided, master, view, by)
-    return lookup(_lines(sided, by), facts, [*by, "cusip", "side"]).withColumns(
+    sided = classified.where(F.col("cusip").isNotNull()).withColumn("side", side_of_type())
+    facts = _security_facts(sided, master, crowded, view, by)
+    return crowded.join(_lines(sided, by), facts, [*by, "cusip", "side"]).withColumns(
         {
             "type": F.when(F.col("side") == PAYDOWN, F.col("type")),
             "trade_date": display_date("trade_date"),
@@ -102,7 +125,9 @@ def _lines(sided: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _security_facts(sided: DataFrame, master: DataFrame, view: str, by: Sequence[str]) -> DataFrame:
+def _security_facts(
+    sided: DataFrame, master: DataFrame, crowded: CrowdedKeys, view: str, by: Sequence[str]
+) -> DataFrame:
     """Per security and side: the face total, with each distinct version of the master columns.
 
     The total also counts bookings that are too incomplete to form a line. On the paydown side it
@@ -125,5 +150,5 @@ def _security_facts(sided: DataFrame, master: DataFrame, view: str, by: Sequence
         )
         .distinct()
     )
-    facts = faces.join(versions, [*keys, "side"], "left")
+    facts = crowded.join(faces, versions, [*keys, "side"], plain=plain_join)
     return facts.withColumn("tranche_rating", or_not_rated("tranche_rating"))

@@ -1,15 +1,18 @@
 """A book: the input tables as one report sees them."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tranchebook.config import STRATEGY, Portfolios, ReportProfile
 from tranchebook.functions.ratings import or_not_rated
+from tranchebook.operators.joins import CrowdedKeys
 from tranchebook.plans.ledger import classify, format_ledger
-from tranchebook.plans.master import build_master, rate_attributes
+from tranchebook.plans.master import build_master, crowded_securities, rate_attributes
 from tranchebook.plans.positions import enrich_positions, open_lots
+from tranchebook.scratch import stage
+from tranchebook.session import run_together
 from tranchebook.sources.tables import Inputs
 
 
@@ -42,6 +45,20 @@ class Book:
         """The book of the Parquet tables in ``folder``."""
         return cls(Inputs(spark, folder), profile)
 
+    def staged(self) -> "Book":
+        """This book with its lots, transactions and distinct attribute rows stored as scratch.
+
+        A job that builds many tables then scans each input once, and all its tables agree even if
+        an input changes meanwhile.
+        """
+        book = Book(self.inputs, self.profile, self.portfolios, self.by)
+        tables = (self.lots, self.transactions, self._distinct_rated)
+        stored = run_together(self.spark, *[partial(stage, rows) for rows in tables])
+        book.lots, book.transactions, book.rated = stored
+        book._distinct_rated = book.rated
+        book.crowded = crowded_securities(book.rated, self.by)
+        return book
+
     @cached_property
     def portfolios(self) -> Portfolios:
         """The portfolios in scope."""
@@ -66,23 +83,32 @@ class Book:
             trim_ratings=self.profile.trim_ratings,
         )
 
+    @cached_property
+    def crowded(self) -> CrowdedKeys:
+        """The securities with so many attribute rows that a join has to split them."""
+        return crowded_securities(self.rated, self.by)
+
     @cached_property
     def master(self) -> DataFrame:
         """The security master."""
-        return build_master(self.lots, self.transactions, self.rated, self.by)
+        return build_master(self.lots, self.transactions, self._distinct_rated, self.by)
 
     @cached_property
     def positions(self) -> DataFrame:
         """The lots enriched from the master."""
-        return enrich_positions(self.lots, self.master, self.profile, self.by)
+        return enrich_positions(self.lots, self.master, self.crowded, self.profile, self.by)
 
     @cached_property
     def exposures(self) -> DataFrame:
         """The positions with a missing tranche as ``NR``, which spares reading transactions."""
-        positions = enrich_positions(self.lots, self.rated, self.profile, self.by)
+        positions = enrich_positions(self.lots, self.rated, self.crowded, self.profile, self.by)
         return positions.withColumn("tranche_rating", or_not_rated("tranche_rating"))
 
     @cached_property
     def ledger(self) -> DataFrame:
         """The transactions as they are stored beside a report."""
         return format_ledger(self.transactions, self.by)
+
+    @cached_property
+    def _distinct_rated(self) -> DataFrame:
+        return self.rated.distinct()

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.config import Portfolios
 from tranchebook.functions.dates import lookback_start
-from tranchebook.functions.numbers import nans_to_null
-from tranchebook.operators.joins import latest_rows, lookup
+from tranchebook.functions.numbers import is_finite, nans_to_null
+from tranchebook.operators.joins import CrowdedKeys, latest_rows
 from tranchebook.operators.portfolios import in_portfolios
 from tranchebook.plans.master import with_defaults
+from tranchebook.scratch import stage
 from tranchebook.sources import schemas
 
 # What the attribute file calls the fields of the positions feed, where the names differ.
@@ -119,19 +121,60 @@ def requested_attributes(requests: DataFrame, positions: DataFrame) -> DataFrame
     """
     if clashes := [name for name in requests.columns if name.lower() in _EXTRACT_COLUMNS]:
         raise ValueError(f"The request list already has the columns {', '.join(clashes)}")
-    described = (
+    described = stage(
         positions.withColumnsRenamed(ATTRIBUTE_NAMES)
         .withColumn("par_sub", F.lit(0.0))
         .select(F.col("security_id").alias("cusip"), *_EXTRACT_COLUMNS)
         .distinct()
     )
-    extract = with_defaults(lookup(requests, described, ["cusip"]))
+    extract = with_defaults(CrowdedKeys(described, ["cusip"]).join(requests, described, ["cusip"]))
     return extract.withColumn("manager", F.upper("manager"))
 
 
 def as_attributes(rows: DataFrame) -> DataFrame:
     """An extract or feed positions in the attribute file's shape, with null for what they lack."""
     renamed = rows.withColumnsRenamed({**ATTRIBUTE_NAMES, "security_id": "attribute_cusip"})
-    absent = {name: F.lit(None) for name in schemas.ATTRIBUTES.names if name not in renamed.columns}
-    complete = renamed.withColumns(absent).select(schemas.ATTRIBUTES.names)
-    return schemas.conform(complete, "bond_attributes")
+    return _in_shape(renamed, "bond_attributes")
+
+
+def as_holdings(positions: DataFrame) -> DataFrame:
+    """Feed positions as lots of the holdings file, each valued at its own market price."""
+    lots = positions.select(
+        F.col("portfolio").alias("portfolio_code"),
+        F.col("security_id").alias("cusip"),
+        "current_face",
+        _market_value(F.col("current_face"), F.col("market_price")).alias("market_value"),
+        "issuer_name",
+    )
+    return _in_shape(lots, "bond_holdings")
+
+
+def as_transactions(history: DataFrame, records: DataFrame, report_date: date) -> DataFrame:
+    """The lookback period's feed transactions as they now stand, in the transaction file's shape.
+
+    A newly landed record beats a stored version of the same time. The current version is chosen
+    before any filter, so a cancelled or moved transaction never falls back to an older one.
+    """
+    deliveries = history.unionByName(records, allowMissingColumns=True)
+    current = current_versions(deliveries, ("response_id", "record_pos", "record_no"))
+    counted = in_lookback(uncancelled(current), report_date)
+    renamed = counted.withColumnsRenamed({**BOOKING_NAMES, "txn_num": "source_order"})
+    return _in_shape(renamed, "bond_transactions")
+
+
+def _in_shape(rows: DataFrame, table: str) -> DataFrame:
+    names = schemas.TABLES[table].names
+    absent = {name: F.lit(None) for name in names if name not in rows.columns}
+    return schemas.conform(rows.withColumns(absent).select(names), table)
+
+
+def _market_value(face: Column, price: Column) -> Column:
+    """Face times a price of six decimals per 100, rounded half up; null if too large for money.
+
+    Both are multiplied as whole numbers, because Spark would round so long a decimal product twice.
+    """
+    face_units = (face * 10**4).cast("decimal(20,0)")
+    price_units = (price.try_cast("decimal(28,6)") * 10**6).cast("decimal(28,0)")
+    product = F.try_multiply(face_units, price_units).try_cast("decimal(28,0)")
+    value = (F.round(product, -8) * F.lit(Decimal("1e-12"))).try_cast(schemas.MONEY)
+    return F.when((face == 0) & is_finite(price), face).otherwise(value)

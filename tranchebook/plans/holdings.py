@@ -9,7 +9,7 @@ from tranchebook.config import ALL_PORTFOLIOS, ReportProfile
 from tranchebook.functions.dates import display_date, parse_issue_date
 from tranchebook.functions.numbers import TOTAL, parse_number, total
 from tranchebook.functions.ratings import NOT_RATED
-from tranchebook.operators.joins import lookup
+from tranchebook.operators.joins import CrowdedKeys, plain_join
 from tranchebook.operators.portfolios import in_view
 from tranchebook.plans.master import CHOSEN_RATING_COLUMNS, master_keys
 
@@ -37,6 +37,7 @@ def holding_measures(view: str = ALL_PORTFOLIOS) -> dict[str, Column]:
 def holdings_lines(
     lots: DataFrame,
     master: DataFrame,
+    crowded: CrowdedKeys,
     profile: ReportProfile,
     view: str = ALL_PORTFOLIOS,
     by: Sequence[str] = (),
@@ -61,18 +62,20 @@ def holdings_lines(
         *[measure.alias(name) for name, measure in holding_measures(view).items()]
     )
     keys = master_keys(master, by)
-    facts = (
-        as_position_totals(lot_totals, master, profile, by)
-        .join(_printed_details(master, keys), keys, "left")
-        .fillna(NOT_RATED, subset=CHOSEN_RATING_COLUMNS)
-    )
-    return lookup(lines, facts, [*by, "cusip"]).withColumn(
+    totals = as_position_totals(lot_totals, master, profile, by)
+    facts = crowded.join(totals, _printed_details(master, keys), keys, plain=plain_join)
+    facts = facts.fillna(NOT_RATED, subset=CHOSEN_RATING_COLUMNS)
+    return crowded.join(lines, facts, [*by, "cusip"]).withColumn(
         "maturity_date", display_date("maturity_date")
     )
 
 
 def as_position_totals(
-    lot_totals: DataFrame, master: DataFrame, profile: ReportProfile, by: Sequence[str] = ()
+    lot_totals: DataFrame,
+    master: DataFrame,
+    profile: ReportProfile,
+    by: Sequence[str] = (),
+    amounts: Sequence[str] = HOLDING_MEASURES,
 ) -> DataFrame:
     """Turn a security's totals over its lots into its totals over its positions.
 
@@ -87,7 +90,7 @@ def as_position_totals(
     copies = F.coalesce("versions", F.lit(1))
     return (
         lot_totals.join(multiplied, keys, "left")
-        .withColumns({name: (F.col(name) * copies).cast(TOTAL) for name in HOLDING_MEASURES})
+        .withColumns({name: (F.col(name) * copies).cast(TOTAL) for name in amounts})
         .drop("versions")
     )
 

@@ -39,6 +39,16 @@ def trades(transactions: DataFrame, *sides: str) -> DataFrame:
     return transactions.where(F.col("tran_type").isin(*(sides or (BUY, SELL))))
 
 
+def of_types(transactions: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The transactions of these report types. The filter is on their codes, to reach the scan."""
+    code = F.col("tran_type")
+    wanted = [known for known, name in _TYPE_BY_CODE.items() if name in types]
+    if OTHER not in types:
+        return transactions.where(code.isin(wanted))
+    unwanted = [known for known in _TYPE_BY_CODE if known not in wanted]
+    return transactions.where(code.isNull() | ~code.isin(unwanted)) if unwanted else transactions
+
+
 def format_ledger(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Classified transactions as they are stored beside a report, with printed dates."""
     return classified.select(

@@ -15,6 +15,7 @@ from tranchebook.functions.ratings import (
     tranche_of,
 )
 from tranchebook.functions.text import strip_white_space
+from tranchebook.operators.joins import CrowdedKeys
 
 UNKNOWN_MANAGER = "Unknown"
 CHOSEN_RATING_COLUMNS = ("nrsro_rating", "nrsro", "tranche_rating")
@@ -57,7 +58,7 @@ def rate_attributes(
 def build_master(
     lots: DataFrame, transactions: DataFrame, rated: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The distinct ``rated`` rows, and an unrated row for each other security held or traded.
+    """The ``rated`` rows, which must be distinct, and an unrated row for each other security.
 
     Conflicting attribute rows all stay: picking one would hide the conflict. Columns in ``by``
     divide the inputs into separate books, such as one per month end.
@@ -75,7 +76,7 @@ def build_master(
         .select(keys)
         .withColumns({name: F.lit(NOT_RATED) for name in (*AGENCIES, *CHOSEN_RATING_COLUMNS)})
     )
-    return rated.distinct().unionByName(undescribed, allowMissingColumns=True)
+    return rated.unionByName(undescribed, allowMissingColumns=True)
 
 
 def managers(master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -97,3 +98,8 @@ def unambiguous(securities: DataFrame) -> DataFrame:
 def master_keys(master: DataFrame, by: Sequence[str]) -> list[str]:
     """The columns to find a security by: reports that differ only in portfolio share a master."""
     return [*(name for name in by if name in master.columns), "cusip"]
+
+
+def crowded_securities(master: DataFrame, by: Sequence[str] = ()) -> CrowdedKeys:
+    """The securities with so many attribute rows that a join has to split them."""
+    return CrowdedKeys(master, master_keys(master, by))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.config import Portfolios, ReportProfile
 from tranchebook.functions.bands import COUPON_BANDS, WAL_BANDS
 from tranchebook.functions.numbers import nans_to_null, parse_number
-from tranchebook.operators.joins import lookup
+from tranchebook.operators.joins import CrowdedKeys
 from tranchebook.operators.portfolios import in_portfolios
 
 _LOT_COLUMNS = (
@@ -27,17 +27,23 @@ _LOT_COLUMNS = (
 )
 
 
-def open_lots(holdings: DataFrame, portfolios: Portfolios) -> DataFrame:
-    """The lots in scope that are still held, with their portfolio name and a numeric coupon.
+def is_open() -> Column:
+    """A lot is closed only if its market value is exactly 0; a missing or negative one is open."""
+    return ~F.col("market_value").eqNullSafe(0)
 
-    A lot is closed only if its market value is exactly 0; a missing or negative value is open.
-    """
-    lots = in_portfolios(holdings, portfolios).where(~F.col("market_value").eqNullSafe(0))
+
+def open_lots(holdings: DataFrame, portfolios: Portfolios) -> DataFrame:
+    """The lots in scope that are still held, with their portfolio name and a numeric coupon."""
+    lots = in_portfolios(holdings, portfolios).where(is_open())
     return nans_to_null(lots).withColumn("coupon_rate", parse_number(F.col("coupon_rate")))
 
 
 def enrich_positions(
-    lots: DataFrame, master: DataFrame, profile: ReportProfile, by: Sequence[str] = ()
+    lots: DataFrame,
+    master: DataFrame,
+    crowded: CrowdedKeys,
+    profile: ReportProfile,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the profile's attributes and the average-life and coupon bands to each lot.
 
@@ -50,7 +56,7 @@ def enrich_positions(
     ).distinct()
     numeric = versions.withColumn("wal", parse_number(F.col("wal")))
     own = lots.select(*by, *_LOT_COLUMNS, profile.lot_column)
-    return lookup(own, numeric, [*by, "cusip"]).withColumns(
+    return crowded.join(own, numeric, [*by, "cusip"]).withColumns(
         {
             "wal_range": WAL_BANDS.label(F.col("wal")),
             "coupon_range": COUPON_BANDS.label(F.col("coupon_rate")),

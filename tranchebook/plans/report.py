@@ -1,7 +1,9 @@
 """Numbered report sections, one at a time or stacked into the whole report."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from graphlib import TopologicalSorter
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from tranchebook.functions.mappings import mapped
 from tranchebook.functions.numbers import TOTAL
 from tranchebook.operators.joins import lookup
 from tranchebook.operators.ordered import ascending, number_lines
-from tranchebook.operators.portfolios import totals_in_every_view
-from tranchebook.plans.activity import activity_lines
+from tranchebook.operators.portfolios import in_view, totals_in_every_view
+from tranchebook.plans.activity import activity_lines, side_of_type
 from tranchebook.plans.book import Book
 from tranchebook.plans.holdings import (
     HOLDING_MEASURES,
@@ -21,15 +23,10 @@ from tranchebook.plans.holdings import (
     holding_measures,
     holdings_lines,
 )
-from tranchebook.plans.ledger import BUY, FACE_OF_SIDE, PAYDOWN, SELL, face_measures, trades
+from tranchebook.plans.ledger import FACE_OF_SIDE, PAYDOWN, face_measures, of_types
 from tranchebook.plans.master import managers
-from tranchebook.plans.sections import (
-    HOLDINGS_LAYOUT,
-    MANAGERS,
-    Section,
-    find_section,
-    report_sections,
-)
+from tranchebook.plans.sections import Section, find_section, report_sections
+from tranchebook.session import run_together
 from tranchebook.sources.schemas import FLAG, NUMBER, TEXT, WHOLE, columns
 
 REPORT_SCHEMA = columns(
@@ -73,25 +70,27 @@ def section_report(book: Book, name: str, view: str = ALL_PORTFOLIOS) -> DataFra
     """The numbered lines of the section called ``name``, in that section's own columns."""
     check_view(book, view)
     section = find_section(book.profile, name)
-    layout = section.layout
-    lines = _section_lines(book, section, view).select(*book.by, *layout.columns)
-    numbered = number_lines(lines, book.by, ascending(*layout.order))
-    return numbered.select(*book.by, "line_no", *layout.columns)
+    lines = _lines(book, [section], view, book.by)
+    if section.tranche:
+        lines = lines.where(F.col("tranche_rating") == section.tranche)
+    shown = section.layout.columns
+    numbered = number_lines(lines.select(*book.by, *shown), book.by, _order([section]))
+    return numbered.select(*book.by, "line_no", *shown)
 
 
 def holdings_by_tranche(book: Book, view: str = ALL_PORTFOLIOS) -> DataFrame:
     """The lines of all eight holdings sections, numbered within their tranche."""
     check_view(book, view)
-    sections = [*book.by, "tranche_rating"]
-    lines = holdings_lines(book.lots, book.rated, book.profile, view, book.by)
-    numbered = number_lines(lines, sections, ascending(*HOLDINGS_LAYOUT.order))
-    return numbered.select(*sections, "line_no", *HOLDINGS_LAYOUT.columns)
+    sections = [section for section in report_sections(book.profile) if section.tranche]
+    keys, shown = [*book.by, "tranche_rating"], sections[0].layout.columns
+    lines = _lines(book, sections, view, book.by).select(*keys, *shown)
+    return number_lines(lines, keys, _order(sections)).select(*keys, "line_no", *shown)
 
 
 def stacked_report(
     book: Book, view: str = ALL_PORTFOLIOS, editions: Editions | None = None
 ) -> DataFrame:
-    """All twelve sections as one table, with null in the columns that a section lacks.
+    """All twelve sections as one table in print order, with null in the columns that one lacks.
 
     With ``editions``, one plan builds many reports side by side, such as one per month end or per
     account, and the result starts with the columns that tell them apart. They must include the
@@ -103,21 +102,13 @@ def stacked_report(
         raise ValueError(f"List the values of {', '.join(book.by)} that get a report")
     by = list(editions)
     sections = report_sections(book.profile)
-    parts = [*_all_lines(book, sections, view, by), _placeholders(book, sections)]
-    stacked = reduce(
-        lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        [_in_every_edition(part, editions) for part in parts],
-    ).fillna({"is_placeholder": False})
-
-    # A placeholder sorts last, so it is line 1 exactly if its section has no other line.
-    order = [F.col("is_placeholder"), *_stacked_order(sections)]
+    kinds = [list(kind) for _, kind in groupby(sections, lambda section: section.kind)]
+    sorts = [partial(_numbered, _lines(book, kind, view, by), kind, editions) for kind in kinds]
+    stacked = reduce(_stack, run_together(book.spark, *sorts))
     titles = {section.number: section.title for section in sections}
-    return (
-        number_lines(stacked, [*by, "section_no"], order)
-        .where(~F.col("is_placeholder") | (F.col("line_no") == 1))
-        .withColumn("title", mapped("section_no", titles))
-        .select(*by, *REPORT_SCHEMA.names)
-    )
+    extras = [measure.name for measure in book.profile.extra_measures]
+    shown = dict.fromkeys([*by, *REPORT_SCHEMA.names, *extras])
+    return stacked.withColumn("title", mapped("section_no", titles)).select(*shown)
 
 
 def report_in_every_view(book: Book) -> DataFrame:
@@ -157,41 +148,61 @@ def check_view(book: Book, view: str) -> None:
         raise ValueError(f"Unknown view {view!r}; choose from {', '.join(book.portfolios.views)}")
 
 
-def _section_lines(book: Book, section: Section, view: str) -> DataFrame:
-    """The unnumbered lines of one section, reading only the input that it needs."""
-    if section.tranche:
-        lines = holdings_lines(book.lots, book.rated, book.profile, view, book.by)
-        return lines.where(F.col("tranche_rating") == section.tranche)
-    if section.side == PAYDOWN:
-        listed = book.transactions.where(F.col("type").isin(*book.profile.paydown_types))
-        return activity_lines(listed, book.rated, view, book.by)
-    if section.side:
-        return activity_lines(trades(book.transactions, section.side), book.rated, view, book.by)
-    return managers(book.rated, book.by)
-
-
-def _all_lines(
-    book: Book, sections: Sequence[Section], view: str, by: Sequence[str]
-) -> list[DataFrame]:
-    """Manager, activity and holdings lines with their ``section_no``: three plans, not twelve."""
+def _lines(book: Book, sections: Sequence[Section], view: str, by: Sequence[str]) -> DataFrame:
+    """The unnumbered lines of sections of one kind with their ``section_no``, from one plan."""
     by_side = {section.side: section.number for section in sections if section.side}
     by_tranche = {section.tranche: section.number for section in sections if section.tranche}
-    listed = book.transactions.where(F.col("type").isin(BUY, SELL, *book.profile.paydown_types))
-    activity = activity_lines(listed, book.rated, view, by)
-    holdings = holdings_lines(book.lots, book.rated, book.profile, view, by)
-    return [
-        managers(book.rated, book.by).withColumn("section_no", F.lit(MANAGERS.number)),
-        activity.withColumn("section_no", mapped("side", by_side, "int")).drop("side", "price"),
-        holdings.withColumn("section_no", mapped("tranche_rating", by_tranche, "int")),
-    ]
+    if by_tranche:
+        lines = holdings_lines(book.lots, book.rated, book.crowded, book.profile, view, by)
+        lines = lines.withColumn("section_no", mapped("tranche_rating", by_tranche, "int"))
+        return _with_extra_measures(lines, book.lots, book, sections, view, by)
+    if by_side:
+        types_of = {PAYDOWN: book.profile.paydown_types}
+        types = [name for side in by_side for name in types_of.get(side, [side])]
+        listed = of_types(book.transactions, types).withColumn("side", side_of_type())
+        lines = activity_lines(listed, book.rated, book.crowded, view, by)
+        lines = lines.withColumn("section_no", mapped("side", by_side, "int"))
+        lines = _with_extra_measures(lines, listed, book, sections, view, [*by, "side"])
+        return lines.drop("side", "price")
+    return managers(book.rated, book.by).withColumn("section_no", F.lit(sections[0].number))
+
+
+def _with_extra_measures(
+    lines: DataFrame,
+    rows: DataFrame,
+    book: Book,
+    sections: Sequence[Section],
+    view: str,
+    by: Sequence[str],
+) -> DataFrame:
+    """Add the profile's extra measures over ``rows`` to the lines of sections that show them."""
+    for measure in book.profile.extra_measures:
+        if showing := [section.number for section in sections if section.shows(measure)]:
+            if measure.name in lines.columns:
+                raise ValueError(f"The {sections[0].kind} lines already have {measure.name}")
+            keys = [*by, *measure.keys]
+            values = rows.groupBy(keys).agg(measure.aggregate(in_view(view)).alias(measure.name))
+            shown = F.when(F.col("section_no").isin(showing), F.col(measure.name))
+            lines = lookup(lines, values, keys).withColumn(measure.name, shown)
+    return lines
 
 
-def _placeholders(book: Book, sections: Sequence[Section]) -> DataFrame:
-    """One blank line for each section that must not be empty."""
-    padded = [section.number for section in sections if section.padded]
-    return book.spark.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(padded)).alias("section_no"), F.lit(True).alias("is_placeholder")
-    )
+def _numbered(lines: DataFrame, sections: Sequence[Section], editions: Editions) -> DataFrame:
+    """Sort and number the lines of sections of one kind, and pad those that must not be empty."""
+    lines = _in_every_edition(lines.withColumn("is_placeholder", F.lit(False)), editions)
+    if padded := [section.number for section in sections if section.padded]:
+        blanks = lines.sparkSession.range(0, 1, numPartitions=1).select(
+            F.explode(F.lit(padded)).alias("section_no"), F.lit(True).alias("is_placeholder")
+        )
+        lines = _stack(lines, _in_every_edition(blanks, editions))
+    # A placeholder sorts last, so it is line 1 exactly if its section has no other line.
+    order = [F.col("is_placeholder"), *_order(sections)]
+    numbered = number_lines(lines, [*editions, "section_no"], order)
+    return numbered.where(~F.col("is_placeholder") | (F.col("line_no") == 1))
+
+
+def _stack(above: DataFrame, below: DataFrame) -> DataFrame:
+    return above.unionByName(below, allowMissingColumns=True)
 
 
 def _in_every_edition(lines: DataFrame, editions: Editions) -> DataFrame:
@@ -204,11 +215,18 @@ def _in_every_edition(lines: DataFrame, editions: Editions) -> DataFrame:
     return lines
 
 
-def _stacked_order(sections: Sequence[Section]) -> list[Column]:
-    """One sort order that gives every section its own, so that the report is sorted only once."""
-    order = []
-    for layout in dict.fromkeys(section.layout for section in sections):
-        numbers = [section.number for section in sections if section.layout == layout]
-        applies = F.col("section_no").isin(numbers)
-        order += [F.when(applies, F.col(name)).asc_nulls_last() for name in layout.order]
-    return order
+def _order(sections: Sequence[Section]) -> list[Column]:
+    """One sort order that gives each of the sections its own.
+
+    A column that a section lacks is null throughout it, so the sections' columns are simply merged.
+    """
+    merged = TopologicalSorter()
+    for section in sections:
+        for place, name in enumerate(section.layout.order):
+            merged.add(name, *section.layout.order[:place])
+    names = list(merged.static_order())
+    described = [section.number for section in sections if section.layout.by_description]
+    if len(described) == len(sections):
+        return ascending(*dict.fromkeys(["security_description", *names]))
+    leading = F.when(F.col("section_no").isin(described), F.col("security_description"))
+    return [leading.asc_nulls_last(), *ascending(*names)] if described else ascending(*names)

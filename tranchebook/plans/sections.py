@@ -1,8 +1,8 @@
 """The twelve sections of the report: their titles, columns and line order."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from tranchebook.config import ReportProfile
+from tranchebook.config import Measure, ReportProfile
 from tranchebook.functions.ratings import TRANCHES
 from tranchebook.plans.holdings import HOLDING_MEASURES, SECURITY_DETAILS
 from tranchebook.plans.ledger import BUY, PAYDOWN, SELL
@@ -35,9 +35,8 @@ class Layout:
 
     @property
     def order(self) -> tuple[str, ...]:
-        """The columns that lines are sorted by."""
-        leading = ("security_description",) if self.by_description else ()
-        return tuple(dict.fromkeys((*leading, *self.details)))
+        """The details that can decide the order. The settle dates follow from those before them."""
+        return tuple(name for name in self.details if name != "settle_dates")
 
 
 @dataclass(frozen=True)
@@ -58,6 +57,15 @@ class Section:
     tranche: str | None = None
     padded: bool = False
 
+    @property
+    def kind(self) -> str:
+        """What the section lists. Sections of one kind are built and sorted together."""
+        return "holdings" if self.tranche else "activity" if self.side else self.name
+
+    def shows(self, measure: Measure) -> bool:
+        """Whether an extra measure is meant for this section."""
+        return self.name in measure.sections or self.kind in measure.sections
+
 
 MANAGERS = Section(1, "managers", None, Layout(("manager",)))
 
@@ -96,7 +104,7 @@ def report_sections(profile: ReportProfile) -> list[Section]:
         )
         for number, tranche in enumerate(TRANCHES, start=len(leading) + 1)
     ]
-    return leading + holdings
+    return [_with_extra_measures(section, profile) for section in leading + holdings]
 
 
 def find_section(profile: ReportProfile, name: str) -> Section:
@@ -107,6 +115,12 @@ def find_section(profile: ReportProfile, name: str) -> Section:
     return sections[name]
 
 
+def _with_extra_measures(section: Section, profile: ReportProfile) -> Section:
+    extras = [measure.name for measure in profile.extra_measures if section.shows(measure)]
+    layout = replace(section.layout, measures=(*section.layout.measures, *extras))
+    return replace(section, layout=layout)
+
+
 def _trade_layout(price: str, by_description: bool) -> Layout:
     line = ("cusip", "security_description", "trade_date", "maturity_date", price, "settle_dates")
     security = ("issuer", "tranche_rating", "market_price")

@@ -1,13 +1,15 @@
 """Laying a report section out by a template's column labels."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.config import ReportProfile
-from tranchebook.plans.sections import find_section
+from tranchebook.functions.numbers import TOTAL
+from tranchebook.plans.sections import find_section, report_sections
+from tranchebook.sources.schemas import NUMBER, TEXT
 
 # The usual labels that are not simply their column's name in title case.
 _LABELS = {
@@ -19,6 +21,8 @@ _LABELS = {
     "non_call_date": "Non-Call Date",
 }
 
+_CELL_TYPES = {"text_value": TEXT, "number_value": NUMBER, "amount_value": TOTAL}
+
 
 def column_name(label: str) -> str:
     """A label in lower case with underscores: ``Non-Call Date`` gives ``non_call_date``."""
@@ -61,5 +65,44 @@ class Template:
         return lines.select("line_no", *shown)
 
     def labelled(self, laid_out: DataFrame) -> DataFrame:
-        """The result of :meth:`lay_out` as it is printed: in line order, under the labels."""
-        return laid_out.orderBy("line_no").select(self.names).toDF(*self.labels)
+        """The result of :meth:`lay_out` as it is printed. The lines keep their order."""
+        return laid_out.select(self.names).toDF(*self.labels)
+
+    def cells(self, report: DataFrame) -> Column:
+        """One struct per label for a line of ``report``, with the value in its type's field."""
+
+        def value(source: str, data_type) -> Column:
+            is_shown = source in self.section.layout.columns
+            fits = is_shown and report.schema[source].dataType == data_type
+            return F.col(source) if fits else F.lit(None).cast(data_type)
+
+        return F.array(
+            *[
+                F.struct(
+                    F.lit(number).alias("column_no"),
+                    F.lit(label).alias("label"),
+                    *[value(source, kind).alias(name) for name, kind in _CELL_TYPES.items()],
+                )
+                for number, (label, source) in enumerate(zip(self.labels, self._sources), start=1)
+            ]
+        )
+
+
+def report_templates(
+    profile: ReportProfile, labels: Mapping[str, Sequence[str]] | None = None
+) -> list[Template]:
+    """The templates of a whole report, from ``labels`` by section name or else with all columns.
+
+    ``labels`` that lack one of the twelve sections are refused.
+    """
+    chosen = dict.fromkeys(section.name for section in report_sections(profile))
+    if labels is not None and (missing := [name for name in chosen if name not in labels]):
+        raise ValueError(f"The template lacks the sections {', '.join(missing)}")
+    return [Template(profile, name, shown) for name, shown in (chosen | dict(labels or {})).items()]
+
+
+def report_cells(report: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """One row per line of a stacked report and label of its section's template."""
+    section = F.col("section_no")
+    cells = [F.when(section == one.section.number, one.cells(report)) for one in templates]
+    return report.select(section, "line_no", F.inline(F.coalesce(*cells)))

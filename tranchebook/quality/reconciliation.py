@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tranchebook.analytics.snapshots import snapshot_calendar
 from tranchebook.functions.numbers import TOTAL, total, totals
 from tranchebook.operators.joins import lookup
-from tranchebook.operators.portfolios import in_portfolios
 from tranchebook.plans.book import Book
 from tranchebook.plans.extracts import (
     BOOKING_NAMES,
@@ -18,25 +17,34 @@ from tranchebook.plans.extracts import (
     in_lookback,
     uncancelled,
 )
-from tranchebook.plans.holdings import HOLDING_MEASURES, holdings_lines
+from tranchebook.plans.holdings import HOLDING_MEASURES, as_position_totals, holdings_lines
 from tranchebook.plans.ledger import face_change
-from tranchebook.scratch import checkpoint
+from tranchebook.plans.positions import is_open
+from tranchebook.scratch import checkpoint, stage
 
 
 def control_totals(book: Book) -> DataFrame:
     """Rows, securities, face and value at each stage from the raw holdings to the report's lines.
 
     Amounts drop out with scope, closed lots and missing identifiers, and multiply with conflicting
-    attributes and with securities that get several lines.
+    attributes and with securities that get several lines. The first four stages are worked out from
+    one total per security.
     """
     holdings = book.inputs["bond_holdings"]
-    lines = holdings_lines(book.lots, book.rated, book.profile)
-    lines = checkpoint(lines.select("cusip", *HOLDING_MEASURES))
+    in_scope = F.col("portfolio_code").isin(book.portfolios.codes)
+    last_stage = F.when(in_scope & is_open(), 3).when(in_scope, 2).otherwise(1).alias("last_stage")
+    by_security = stage(
+        holdings.groupBy("cusip", last_stage).agg(
+            F.count("*").alias("row_count"), *totals(*HOLDING_MEASURES)
+        )
+    )
+    reaching = [by_security.where(F.col("last_stage") >= number) for number in (1, 2, 3)]
+    lines = holdings_lines(book.lots, book.rated, book.crowded, book.profile)
+    lines = checkpoint(lines.select("cusip", F.lit(1).alias("row_count"), *HOLDING_MEASURES))
+    amounts = ["row_count", *HOLDING_MEASURES]
     stages = {
-        "input": holdings,
-        "in_scope": in_portfolios(holdings, book.portfolios),
-        "open": book.lots,
-        "positions": book.exposures,
+        **dict(zip(("input", "in_scope", "open"), reaching)),
+        "positions": as_position_totals(reaching[-1], book.rated, book.profile, amounts=amounts),
         "report_securities": lines.distinct(),
         "report_lines": lines,
     }
@@ -44,7 +52,7 @@ def control_totals(book: Book) -> DataFrame:
         rows.select(
             F.lit(name).alias("stage"),
             F.lit(number).alias("stage_no"),
-            F.count("*").alias("row_count"),
+            total("row_count").cast("long").alias("row_count"),
             F.count_distinct("cusip").alias("securities"),
             *totals(*HOLDING_MEASURES),
         )
