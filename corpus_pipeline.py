@@ -53,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result in the shared folder."""
+    """Apply all stages to the table ``documents``, handing on Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    *earlier, last = [apply for _, apply in STAGES]
+    for apply in earlier:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
