@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, tuples
-from tranchebook.operators import components, ordered
+from tranchebook.operators import components, joins, ordered
 from tranchebook.operators.joins import last_known_before, latest_rows, lookup
 from tranchebook.operators.neighbours import nearest_neighbours
 from tranchebook.operators.spelling import one_edit_pairs
@@ -152,3 +152,21 @@ def test_nearest_neighbours_equal_all_distances(spark):
             expected += [(name, rank, *reversed(near)) for rank, near in enumerate(others[:3], 1)]
     frame = spark.createDataFrame(pa.Table.from_pylist(points))
     assert tuples(nearest_neighbours(frame, "name", ["group"], ["x", "y"], 3)) == in_order(expected)
+
+
+def test_the_one_cell_that_an_outlier_searches_is_dealt_out(spark, monkeypatch, configure):
+    def recording_join(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    # Partitions as small as these would otherwise be merged into one task again.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    joined, join = [], joins.CrowdedKeys.join
+    monkeypatch.setattr(joins.CrowdedKeys, "join", recording_join)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 100)
+    points = spark.range(3_000).withColumn("x", F.expr("double(if(id = 0, 1e9, id))"))
+    nearest = nearest_neighbours(points.withColumn("group", F.lit(1)), "id", ["group"], ["x"], 1)
+    assert tuples(nearest.where("id < 2").select("id", "neighbour")) == [(0, 2_999), (1, 2)]
+    tasks = joined[0].withColumn("task", F.spark_partition_id()).where("x = 1e9").groupBy("task")
+    sizes = [row["count"] for row in tasks.count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 1_500
