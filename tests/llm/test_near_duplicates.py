@@ -100,3 +100,19 @@ def test_signatures_agree_as_independent_hashes_would():
     matches = np.equal(*signatures.reshape(-1, 2, similarity.hashes).swapaxes(0, 1)).sum(axis=1)
     assert matches.mean() == pytest.approx(similarity.hashes * 0.8, rel=0.005)
     assert matches.var() == pytest.approx(similarity.hashes * 0.8 * 0.2, rel=0.15)
+
+
+def test_pages_of_one_template_are_not_all_tested_against_each_other(spark, monkeypatch):
+    def recording_tiles(members):
+        probes.append(dict(members.where("is_probe").groupBy("bucket").count().collect()))
+        return tiles(members)
+
+    probes, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", recording_tiles)
+    monkeypatch.setattr(near_duplicates, "MANY_PROBES", 10)
+    own_words = [[f"{page}-{n}" for n in range(8 + page % 25)] for page in range(500)]
+    rows = numbered(" ".join([prose(0, 104), *words]) for words in reversed(own_words))
+    expected = all_pairs_components(rows, 5)
+    assert 100 < sum(row["kept"] for row in expected.values()) < 400
+    assert by_id(near_duplicate_components(documents(spark, rows))) == expected
+    assert max(probes[-1].values()) <= near_duplicates.MANY_PROBES

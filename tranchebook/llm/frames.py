@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tranchebook.scratch import stage
 
-# At most this many ids, some 30 MB as a hash table, are sent to every executor.
+# At most this many ids, some tens of megabytes as a hash table, are sent to every executor.
 MAX_BROADCAST_IDS = 1_000_000
 
 ROW = "row"

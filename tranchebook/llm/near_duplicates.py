@@ -4,16 +4,20 @@
 2. Signatures are cut into bands. Documents that agree in a band share a bucket.
 3. Each document is tested against the first of each of its buckets. That joins up a group of near
    copies in linear time, however large it is.
-4. Where a bucket still holds several components, all members outside its largest one are tested
-   against the rest, so that no link is lost.
+4. Where a bucket still holds several components, the members outside its largest one are probes.
+   While a bucket has very many, as with pages of one template, members that provably share too
+   little with any other component leave it, and step 3 is repeated around one of the probes.
+5. The remaining probes are tested against their whole buckets, so that no link is lost.
 
-Both rounds cut their groups into tiles of bounded size. Pairs exist only inside a tile's task,
-which passes on fewer links than it has members. The work is quadratic only between different
-components that keep meeting in the same buckets, and is then spread over many tiles.
+Tests run in tiles of bounded size. Pairs exist only inside a tile's task, which passes on fewer
+links than it has members.
 """
 
+import math
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,11 @@ from tranchebook.scratch import stage
 TILE_DOCUMENTS = 500
 TILE_SHINGLES = 1_000_000
 
+# Beyond this many probes, thinning a bucket out is cheaper than testing them all.
+MANY_PROBES = 4_000
+# Thinning goes on while it leaves at most this share of such probes.
+_WORTH_REPEATING = 0.75
+
 _COPIES_AT_ONCE = 4096
 
 
@@ -68,20 +77,32 @@ def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     members = stage(_shared_buckets(IdFilter(copies).drop(linkable), similarity))
 
     contested = IdFilter(stage(members.select("doc_id").distinct()))
-    links_within = partial(
-        _confirmed_links,
-        signatures=contested.keep(sketches.select("doc_id", "signature")),
-        texts=stage(contested.keep(texts)),
-        similarity=similarity,
-    )
-    roots = connected_components(links_within(stage(_around_firsts(members))))
-    late_links = links_within(stage(_divided_buckets(members, roots)))
-    roots = connected_components(roots.union(late_links))
-
+    signatures = contested.keep(sketches.select("doc_id", "signature"))
+    roots = _components(members, signatures, stage(contested.keep(texts)), similarity)
     copy_roots = lookup(copies, roots, ["node"]).select("doc_id", F.coalesce("root", "node"))
     return sketches, stage(roots.union(copy_roots).toDF("doc_id", "root"))
 
 
+def _components(
+    members: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``root`` of every bucket member, as ``node``, that links lead from to a smaller id."""
+    links_within = partial(_confirmed_links, signatures, texts, similarity)
+    unlinked = members.withColumn("component", F.col("doc_id"))
+    roots = connected_components(links_within(_stars(unlinked)))
+    divided = _divided_buckets(members.where(F.col("size") > 2), roots)
+    backlog = math.inf
+    while True:
+        crowded = _crowded_buckets(divided)
+        earlier, backlog = backlog, crowded.agg(F.sum("count")).first()[0]
+        if not backlog or backlog > _WORTH_REPEATING * earlier:
+            return connected_components(roots.union(links_within(divided)))
+        hopeful = _hopeful(lookup(divided, crowded, ["bucket"], "left_semi"), texts, similarity)
+        roots = connected_components(roots.union(links_within(_stars(_around_a_probe(hopeful)))))
+        others = lookup(divided, crowded, ["bucket"], "left_anti")
+        divided = _divided_buckets(others.unionByName(hopeful), roots)
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose set an earlier document has too, and the first such as ``node``."""
     copies = _with_first_id(sketches.select("doc_id", "digest"), "digest")
@@ -100,67 +121,93 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_first_id(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not theirs alone, with the smallest ``doc_id`` that has it."""
+    """The rows whose ``key`` is shared, with its number of rows and its smallest ``doc_id``."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
-    return lookup(rows, groups.where(F.col("size") > 1).drop("size"), [key], "inner")
+    return lookup(rows, groups.where(F.col("size") > 1), [key], "inner")
 
 
-def _around_firsts(members: DataFrame) -> DataFrame:
-    """One group per document that is first in a bucket, which probes all its buckets' members."""
-    pairs = members.select("first_id", "doc_id", "n_shingles").distinct()
-    return pairs.select(
-        F.col("first_id").alias("group"),
-        "doc_id",
-        "n_shingles",
-        F.lit(0).alias("band"),
-        F.col("doc_id").alias("component"),
-        (F.col("doc_id") == F.col("first_id")).alias("is_probe"),
-    )
+def _stars(members: DataFrame) -> DataFrame:
+    """One bucket per ``first_id``, its only probe, with the members of all buckets it heads."""
+    pairs = members.select("first_id", "doc_id", "n_shingles", "component").distinct()
+    roles = {"band": F.lit(0), "is_probe": F.col("doc_id") == F.col("first_id")}
+    return stage(pairs.withColumns(roles).withColumnRenamed("first_id", "bucket"))
 
 
 def _divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """One group per bucket with untested pairs, probed by those outside its largest component."""
-    placed = stage(
-        members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            F.col("bucket").alias("group"),
-            *("doc_id", "n_shingles", "band"),
-            F.coalesce("root", "doc_id").alias("component"),
-        )
-    )
+    """The members of buckets with several components. Those outside the largest are probes."""
+    rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    component = F.coalesce("root", "doc_id").alias("component")
+    placed = stage(rooted.select("bucket", "doc_id", "n_shingles", "band", component))
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     divided = (
-        placed.groupBy("group", "component")
+        placed.groupBy("bucket", "component")
         .count()
-        .groupBy("group")
-        .agg(largest, F.count("*").alias("components"), F.sum("count").alias("members"))
-        .where((F.col("components") > 1) & (F.col("members") > 2))
+        .groupBy("bucket")
+        .agg(largest, F.count("*").alias("components"))
+        .where(F.col("components") > 1)
     )
-    open_members = lookup(placed, divided.select("group", "largest"), ["group"], "inner")
-    is_probe = F.col("component") != F.col("largest")
-    return open_members.withColumn("is_probe", is_probe).drop("largest")
+    is_probe = (F.col("component") != F.col("largest")).alias("is_probe")
+    return stage(lookup(placed, divided, ["bucket"], "inner").select(*placed.columns, is_probe))
+
+
+def _crowded_buckets(divided: DataFrame) -> DataFrame:
+    counts = divided.where("is_probe").groupBy("bucket").count()
+    return stage(counts.where(F.col("count") > MANY_PROBES))
+
+
+def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still link to another component in their bucket.
+
+    Two members of different components can share only shingles that several components have. Their
+    union holds all of one's shingles, and at least the fewest others that any member has.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(batch: pa.Array) -> pa.Array:
+        sets = [similarity.shingles(text.as_py()).view(np.int64) for text in batch]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    docs = members.select("doc_id", "component").distinct().join(texts, "doc_id")
+    shingle = F.explode(shingles_of("text")).alias("shingle")
+    shingles = stage(docs.select("doc_id", "component", shingle))
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = shingles.groupBy("shingle").agg(is_common).where("is_common")
+    counts = lookup(shingles, common, ["shingle"], "left_semi").groupBy("doc_id").count()
+    counted = stage(members.join(counts, "doc_id", "left").fillna({"count": 0}))
+    fewest = counted.groupBy("bucket").agg(F.min(F.col("n_shingles") - F.col("count")).alias("own"))
+    least_union = F.col("n_shingles") + F.col("own")
+    could_link = 100 * F.col("count") >= similarity.min_percent * least_union
+    return stage(lookup(counted, fewest, ["bucket"]).where(could_link).select(members.columns))
+
+
+def _around_a_probe(members: DataFrame) -> DataFrame:
+    """Add one of each bucket's probes, chosen by hash, as its ``first_id``."""
+    chosen = F.min_by("doc_id", F.xxhash64("doc_id", "component")).alias("first_id")
+    firsts = members.where("is_probe").groupBy("bucket").agg(chosen)
+    return lookup(members, firsts, ["bucket"], "inner")
 
 
 def _confirmed_links(
-    groups: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: Similarity
+    signatures: DataFrame, texts: DataFrame, similarity: Similarity, members: DataFrame
 ) -> DataFrame:
-    """Enough links to connect each probe with every similar member of its group."""
+    """Enough links to connect each probe with every similar member of its bucket."""
 
     def tile_by_tile(rows: DataFrame, payload: DataFrame, work, schema: str) -> DataFrame:
         loaded = rows.join(payload, "doc_id").repartition("tile").sortWithinPartitions("tile")
         return loaded.mapInArrow(partial(work, similarity=similarity), schema)
 
-    survivors = tile_by_tile(_tiles(groups), signatures, minhash.screen, minhash.SURVIVOR_SCHEMA)
+    survivors = tile_by_tile(_tiles(members), signatures, minhash.screen, minhash.SURVIVOR_SCHEMA)
     return tile_by_tile(survivors, texts, minhash.confirm, minhash.LINK_SCHEMA)
 
 
-def _tiles(groups: DataFrame) -> DataFrame:
-    """Lay each group out as a grid, with its probes dealt to rows and all members to columns.
+def _tiles(members: DataFrame) -> DataFrame:
+    """Lay each bucket out as a grid, with its probes dealt to rows and all members to columns.
 
     A probe is on the left in every tile of its row, and a member on the right in every tile of its
-    column, so each probe meets each member exactly once. Most groups are a single tile.
+    column, so each probe meets each member exactly once. Most buckets are a single tile.
     """
     room = F.greatest(F.col("n_shingles"), F.lit(TILE_SHINGLES // TILE_DOCUMENTS))
-    grids = groups.groupBy("group").agg(
+    grids = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(F.col("is_probe"), room)) / TILE_SHINGLES).alias("rows"),
         F.ceil(F.sum(room) / TILE_SHINGLES).alias("columns"),
     )
@@ -169,8 +216,8 @@ def _tiles(groups: DataFrame) -> DataFrame:
     copies = rows + F.when(is_probe, columns - 1).otherwise(0)
     row = F.when(copy < rows, copy).otherwise(own_row)
     column = F.when(copy < rows, own_column).otherwise((own_column + copy - rows + 1) % columns)
-    return _repeated(lookup(groups, grids, ["group"], "inner"), copies).select(
-        F.xxhash64("group", row, column).alias("tile"),
+    return _repeated(lookup(members, grids, ["bucket"], "inner"), copies).select(
+        F.xxhash64("bucket", row, column).alias("tile"),
         *("doc_id", "band", "component", "is_probe"),
         (is_probe & (row == own_row)).alias("is_left"),
         (column == own_column).alias("is_right"),
