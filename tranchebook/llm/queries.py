@@ -51,7 +51,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.transform(secrets, span)
 
     def listed(*lists: Column) -> Column:
-        return F.array_join(F.sort_array(F.concat(*lists))["text"], ",")
+        return F.array_join(F.array_distinct(F.sort_array(F.concat(*lists))["text"]), ",")
 
     every = F.col("secrets")
     generic = F.filter(every, lambda secret: secret["kind"].isin(kinds))
