@@ -9,15 +9,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tranchebook.llm.batches import bounded_slices, byte_sizes, offsets_of, ranges
+from tranchebook.llm.batches import bounded_slices, byte_sizes, offsets_of
 from tranchebook.llm.byte_pairs import BytePairTokenizer
 from tranchebook.llm.columns import text_or_empty
 from tranchebook.scratch import stage
 
 _BYTES_AT_ONCE = 4 << 20
+_TOKENS_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -45,20 +47,22 @@ def pack_documents(
     bucket, the order is a seeded shuffle that does not depend on partitioning.
 
     A null or empty text is one sequence of the end id alone. Repeated rows and rows without an id
-    are packed like any other. Other columns are ignored. The tokens are stored and shuffled once.
+    are packed like any other. Other columns are ignored. The tokens are stored once and shuffled
+    once, both times compressed.
     """
-    draw = F.xxhash64(F.lit(packing.seed), "doc_id", "sequence_no", "token_ids")
+    draw = F.xxhash64(F.lit(packing.seed), "doc_id", "sequence_no", "payload")
     sequences = stage(_sequences(docs, tokenizer, packing.max_length).withColumn("draw", draw))
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bucketed = sequences.withColumn("bucket", _bucket_of(F.col("n_tokens"), histogram, packing))
     place, batch_size = F.col("place"), F.col("batch_size")
-    return _shuffled_within_buckets(bucketed.select("*", "bucket.*").drop("bucket")).select(
+    batched = _shuffled_within_buckets(bucketed.select("*", "bucket.*").drop("bucket")).select(
         (F.col("first_batch") + F.floor(place / batch_size)).alias("batch_id"),
         (place % batch_size).cast("int").alias("slot"),
         *("bucket_length", "doc_id", "sequence_no", "n_tokens"),
         (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
-        "token_ids",
+        "payload",
     )
+    return _with_token_ids(batched, tokenizer)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -91,27 +95,50 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
 
 
 def _sequences(docs: DataFrame, tokenizer: BytePairTokenizer, max_length: int) -> DataFrame:
+    """Each document's sequences, with their ids as a compressed ``payload``."""
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = tokenizer.encoder(), np.int32(tokenizer.end_id)
+        encode, compress = tokenizer.encoder(), zstandard.ZstdCompressor(level=1).compress
+        id_type = np.min_scalar_type(tokenizer.end_id)
+
+        def sequences_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+            for row, text in enumerate(texts.to_pylist()):
+                ids = np.append(encode(text), tokenizer.end_id).astype(id_type)
+                for number, start in enumerate(range(0, len(ids), max_length)):
+                    yield row, number, ids[start : start + max_length]
+
         for batch in batches:
             for part in bounded_slices(byte_sizes(batch["text"]), _BYTES_AT_ONCE):
-                ids = [np.append(encode(text), end) for text in batch["text"][part].to_pylist()]
-                doc_offsets = offsets_of([len(one) for one in ids])
-                counts = -(-np.diff(doc_offsets) // max_length)
-                rows = np.repeat(np.arange(len(ids)), counts)
-                numbers = ranges(np.zeros_like(counts), counts)
-                offsets = np.append(doc_offsets[rows] + numbers * max_length, doc_offsets[-1])
+                rows, numbers, sequences = zip(*sequences_of(batch["text"][part]))
                 yield pa.record_batch(
                     {
-                        "doc_id": batch["doc_id"][part].take(rows),
-                        "sequence_no": numbers.astype(np.int32),
-                        "n_tokens": np.diff(offsets).astype(np.int32),
-                        "token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
+                        "doc_id": batch["doc_id"][part].take(list(rows)),
+                        "sequence_no": pa.array(numbers, pa.int32()),
+                        "n_tokens": pa.array(map(len, sequences), pa.int32()),
+                        "payload": pa.array(map(compress, sequences), pa.binary()),
                     }
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, sequence_no int, n_tokens int, token_ids array<int>")
+    return texts.mapInArrow(cut, "doc_id long, sequence_no int, n_tokens int, payload binary")
+
+
+def _with_token_ids(sequences: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """``sequences`` with ``token_ids`` in place of their ``payload``."""
+    id_type = np.min_scalar_type(tokenizer.end_id)
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            sizes = batch["n_tokens"].to_numpy()
+            for part in bounded_slices(sizes, _TOKENS_AT_ONCE):
+                data = b"".join(map(decompress, batch["payload"][part].to_pylist()))
+                ids = np.frombuffer(data, id_type).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets_of(sizes[part]), ids)
+                yield batch[part].drop_columns("payload").append_column("token_ids", lists)
+
+    unpacked = sequences.drop("payload").withColumn("token_ids", F.lit(None).cast("array<int>"))
+    return sequences.mapInArrow(unpack, unpacked.schema)
 
 
 def _bucket_of(length: Column, histogram: Mapping[int, int], packing: Packing) -> Column:
