@@ -1,3 +1,3 @@
 """Month-end reporting and analytics for portfolios of structured bonds, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
