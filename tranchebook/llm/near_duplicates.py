@@ -190,11 +190,15 @@ def _around_a_probe(members: DataFrame) -> DataFrame:
 def _confirmed_links(
     signatures: DataFrame, texts: DataFrame, similarity: Similarity, members: DataFrame
 ) -> DataFrame:
-    """Enough links to connect each probe with every similar member of its bucket."""
+    """Enough links to connect each probe with every similar member of its bucket.
+
+    Which links those are depends on the order of the rows, so a repeated task must see the same.
+    """
 
     def tile_by_tile(rows: DataFrame, payload: DataFrame, work, schema: str) -> DataFrame:
-        loaded = rows.join(payload, "doc_id").repartition("tile").sortWithinPartitions("tile")
-        return loaded.mapInArrow(partial(work, similarity=similarity), schema)
+        loaded = rows.join(payload, "doc_id").repartition("tile")
+        in_order = loaded.sortWithinPartitions("tile", "doc_id")
+        return in_order.mapInArrow(partial(work, similarity=similarity), schema)
 
     survivors = tile_by_tile(_tiles(members), signatures, minhash.screen, minhash.SURVIVOR_SCHEMA)
     return tile_by_tile(survivors, texts, minhash.confirm, minhash.LINK_SCHEMA)
