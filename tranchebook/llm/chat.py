@@ -161,7 +161,8 @@ def parse_turns(text: Column) -> Column:
     start, middle, end = map(re.escape, (TURN_START, ROLE_END, TURN_END))
 
     def parsed(fields: Column) -> Column:
-        return F.struct(unescape(fields[0]).alias("role"), unescape(fields[1]).alias("content"))
+        role, content = [unescape(F.get(fields, number)) for number in (0, 1)]
+        return F.struct(role.alias("role"), content.alias("content"))
 
     turns = F.filter(F.split(text, start), lambda _, number: number > 0)
     return F.transform(turns, lambda turn: let(F.split(turn, f"{middle}|{end}"), parsed))
