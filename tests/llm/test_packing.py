@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, rows_in, supplied
-from tranchebook.llm.packing import Packing, optimal_boundaries, pack_documents
+from tranchebook.llm.packing import Packing, optimal_boundaries, pack_documents, padded_batches
 from tranchebook.llm.queries import standard_tokenizer, training_batches
 
 SMALL = Packing(max_length=64, n_buckets=3, token_budget=200)
@@ -72,6 +72,14 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, tokenizer
     assert_same_rows(pack_documents(documents(spark, rows[::-1]), tokenizer, SMALL), packed)
 
 
+def test_a_batch_is_padded_to_a_rectangle(spark, tokenizer):
+    docs = documents(spark, numbered(["a b", "", "c"]))
+    (batch,) = rows_in(padded_batches(pack_documents(docs, tokenizer, Packing(n_buckets=1)), -1))
+    (a, b), (c,), end = *map(tokenizer.encoder(), ["a b", "c"]), tokenizer.end_id
+    rows = {origin["doc_id"]: ids for origin, ids in zip(batch["sequences"], batch["input_ids"])}
+    assert rows == {0: [a, b, end], 1: [end, -1, -1], 2: [c, end, -1]}
+
+
 def test_a_huge_run_of_spaces_is_encoded(tokenizer):
     assert len(tokenizer.encoder()(" " * 2_000_000)) == 2_000_000
 

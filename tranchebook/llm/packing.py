@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tranchebook.llm.batches import bounded_slices, byte_sizes, offsets_of
 from tranchebook.llm.byte_pairs import BytePairTokenizer
-from tranchebook.llm.columns import text_or_empty
+from tranchebook.llm.columns import in_order, text_or_empty
 from tranchebook.scratch import stage
 
 _BYTES_AT_ONCE = 4 << 20
@@ -65,6 +65,18 @@ def pack_documents(
     return _with_token_ids(batched, tokenizer)
 
 
+def padded_batches(packed: DataFrame, pad_id: int) -> DataFrame:
+    """One row per batch of :func:`pack_documents`, with its ``input_ids`` as a full rectangle.
+
+    ``sequences`` lists the document, number and length of each of its rows.
+    """
+    padded = F.concat("token_ids", F.array_repeat(F.lit(pad_id), F.col("padding")))
+    return packed.groupBy("batch_id", "bucket_length").agg(
+        in_order(F.struct("doc_id", "sequence_no", "n_tokens"), "slot").alias("sequences"),
+        in_order(padded, "slot").alias("input_ids"),
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """At most ``n_buckets`` ascending bucket lengths that pad the counted lengths least.
 
