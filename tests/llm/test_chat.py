@@ -69,6 +69,13 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     assert row["trained"] == [value for role, value in expected if role == "assistant" and value]
 
 
+def test_the_end_of_a_trained_turn_can_be_trained_too(spark):
+    contents = [[text("a")], [text("b"), {"type": "image"}], []]
+    turns = [(1, n, "assistant", parts) for n, parts in enumerate(contents)] + [(1, 9, "user", [])]
+    (row,) = formatted(spark, turns, trains_turn_end=True)
+    assert row["trained"] == ["a<|im_end|>", "b", "<|im_end|>", "<|im_end|>"]
+
+
 def test_ties_and_nulls_have_a_fixed_order(spark):
     turns = [(None, None, "a", None), (None, 0, "b", []), (None, 0, None, [None])]
     turns += [(None, 0, "a", [text(value)]) for value in "yxx"]

@@ -117,6 +117,7 @@ def format_conversations(
     turns: DataFrame,
     costs: PartVisitor = TokenCosts(),
     trained_role: str = "assistant",
+    trains_turn_end: bool = False,
     turns_per_segment: int = 1024,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of content parts.
@@ -125,7 +126,8 @@ def format_conversations(
     more than ``turns_per_segment`` turns has several, so none is too large for a task. A row has
     ``n_turns``, the ``text``, the ``loss_spans`` over the text parts of ``trained_role``, the
     ``attachments`` in the order of their placeholders, and ``n_tokens`` with all of those expanded.
-    Spans are in code points from 0, with an exclusive end.
+    Spans are in code points from 0, with an exclusive end. With ``trains_turn_end``, the loss also
+    covers the end marker of those turns, so that a model learns to stop.
 
     Turns are ordered by ``turn``, then role, then parts, nulls last; repeated rows all stay. A null
     role or text is empty, as is a turn without parts. Rows without a ``conv_id`` form one
@@ -143,14 +145,19 @@ def format_conversations(
     )
     rendered = _rendered(parts.fillna({"part_no": 0}), costs)
 
-    span = [F.col("start"), (F.col("start") + F.length("body")).alias("end")]
-    is_trained = F.col("is_text") & (F.col("role") == trained_role) & (F.col("body") != "")
-    attachment = F.struct("number", "part.type", "part.uri", "turn", *span, "n_tokens")
+    end = F.col("start") + F.length("body")
+    loss_start = F.when(F.col("is_text"), F.col("start")).otherwise(end)
+    loss_end = end + F.length("tail") if trains_turn_end else end
+    loss_span = F.struct(loss_start.alias("start"), loss_end.alias("end"))
+    is_trained = (F.col("role") == trained_role) & (loss_start < loss_end)
+    attachment = F.struct(
+        "number", "part.type", "part.uri", "turn", "start", end.alias("end"), "n_tokens"
+    )
     place = ("turn_no", "part_no")
     return rendered.groupBy("conv_id", "segment").agg(
         F.count_if(F.col("part_no") == 0).alias("n_turns"),
         F.array_join(in_order(F.concat("head", "body", "tail"), *place), "").alias("text"),
-        in_order(F.when(is_trained, F.struct(*span)), *place).alias("loss_spans"),
+        in_order(F.when(is_trained, loss_span), *place).alias("loss_spans"),
         in_order(F.when(~F.col("is_text"), attachment), *place).alias("attachments"),
         F.sum(F.col("n_tokens") + F.col("control_tokens")).alias("n_tokens"),
     )
