@@ -110,9 +110,10 @@ def test_pages_of_one_template_are_not_all_tested_against_each_other(spark, monk
     probes, tiles = [], near_duplicates._tiles
     monkeypatch.setattr(near_duplicates, "_tiles", recording_tiles)
     monkeypatch.setattr(near_duplicates, "MANY_PROBES", 10)
+    monkeypatch.setattr(near_duplicates, "MANY_PAIRS", 100)
     own_words = [[f"{page}-{n}" for n in range(8 + page % 25)] for page in range(500)]
     rows = numbered(" ".join([prose(0, 104), *words]) for words in reversed(own_words))
     expected = all_pairs_components(rows, 5)
     assert 100 < sum(row["kept"] for row in expected.values()) < 400
     assert by_id(near_duplicate_components(documents(spark, rows))) == expected
-    assert max(probes[-1].values()) <= near_duplicates.MANY_PROBES
+    assert max(probes[-1].values(), default=0) <= near_duplicates.MANY_PROBES

@@ -25,7 +25,7 @@ LINK_SCHEMA = "doc_id long, partner long"
 # A signature keeps two bytes of each minimum. That can add a chance match, but never lose one.
 HASH_BYTES = 2
 
-_SHINGLE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -95,7 +95,7 @@ class Similarity:
         hashes = np.zeros(len(words) - width + 1, np.uint64)
         for place in range(width):
             hashes += words[place : place + len(hashes)]
-            hashes *= _SHINGLE_MULTIPLIER
+            hashes *= _MULTIPLIER
         hashes.sort()
         return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
@@ -142,17 +142,16 @@ def screen(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
     for rows in whole_groups(batches, "tile"):
         signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16)
         signatures = signatures.reshape(rows.num_rows, similarity.hashes)
-        bands = rows["band"].to_numpy()
+        by_band = signatures.reshape(rows.num_rows, similarity.bands, similarity.band_hashes)
+        band_keys = by_band @ np.cumprod(np.full(similarity.band_hashes, _MULTIPLIER))
         survivors = [np.empty((2, 0), np.int64)]
-        for pairs in _open_pairs(rows):
+        for meetings in _open_pairs(rows):
+            pairs = _first_meetings(meetings, band_keys, rows["band"].to_numpy())
             matches = np.zeros(pairs.shape[1], np.int64)
             for hashes, needed in plan:
                 matches += np.equal(*signatures[pairs, hashes]).sum(axis=1)
                 pairs, matches = pairs[:, matches >= needed], matches[matches >= needed]
-            # A pair meets once per band that it shares, and only the first meeting counts.
-            agree = np.equal(*signatures[pairs])
-            shared = agree.reshape(-1, similarity.bands, similarity.band_hashes).all(axis=2)
-            survivors.append(pairs[:, shared.argmax(axis=1) >= bands[pairs[0]]])
+            survivors.append(pairs)
         left, right = np.concatenate(survivors, axis=1)
         offsets = offsets_of(np.bincount(left, minlength=rows.num_rows))
         partners = pa.ListArray.from_arrays(offsets, rows["doc_id"].take(right))
@@ -186,6 +185,16 @@ def _open_pairs(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.stack([left, right])[:, (component[left] != component[right]) & ~is_mirrored]
 
 
+def _first_meetings(pairs: np.ndarray, band_keys: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """The pairs that share no band before their bucket's own, where they would be tested too."""
+    left, right = pairs
+    for band in range(bands.max()):
+        keys = band_keys[:, band]
+        is_first = (keys[left] != keys[right]) | (bands[left] <= band)
+        left, right = left[is_first], right[is_first]
+    return np.stack([left, right])
+
+
 def _spanning_links(members: list[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """The confirmed pairs of one tile, without those that its earlier links already connect."""
     sets = {member["doc_id"]: similarity.shingles(member["text"]) for member in members}

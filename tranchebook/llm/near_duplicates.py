@@ -6,7 +6,7 @@
    copies in linear time, however large it is.
 4. Where a bucket still holds several components, the members outside its largest one are probes.
    While a bucket has very many, as with pages of one template, members that provably share too
-   little with any other component leave it, and step 3 is repeated around one of the probes.
+   little with any other component leave it, and step 3 is repeated around new members.
 5. The remaining probes are tested against their whole buckets, so that no link is lost.
 
 Tests run in tiles of bounded size. Pairs exist only inside a tile's task, which passes on fewer
@@ -33,8 +33,9 @@ from tranchebook.scratch import stage
 TILE_DOCUMENTS = 500
 TILE_SHINGLES = 1_000_000
 
-# Beyond this many probes, thinning a bucket out is cheaper than testing them all.
-MANY_PROBES = 4_000
+# Beyond so many probes and so many pairs, thinning a bucket out is cheaper than testing them all.
+MANY_PROBES = 200
+MANY_PAIRS = 8_000_000
 # Thinning goes on while it leaves at most this share of such probes.
 _WORTH_REPEATING = 0.75
 
@@ -94,13 +95,13 @@ def _components(
     backlog = math.inf
     while True:
         crowded = _crowded_buckets(divided)
-        earlier, backlog = backlog, crowded.agg(F.sum("count")).first()[0]
+        earlier, backlog = backlog, crowded.agg(F.sum("probes")).first()[0]
         if not backlog or backlog > _WORTH_REPEATING * earlier:
             return connected_components(roots.union(links_within(divided)))
         hopeful = _hopeful(lookup(divided, crowded, ["bucket"], "left_semi"), texts, similarity)
-        roots = connected_components(roots.union(links_within(_stars(_around_a_probe(hopeful)))))
+        roots = connected_components(roots.union(links_within(_stars(_with_new_firsts(hopeful)))))
         others = lookup(divided, crowded, ["bucket"], "left_anti")
-        divided = _divided_buckets(others.unionByName(hopeful), roots)
+        divided = _divided_buckets(others.unionByName(hopeful.drop("own")), roots)
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
@@ -151,15 +152,17 @@ def _divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _crowded_buckets(divided: DataFrame) -> DataFrame:
-    counts = divided.where("is_probe").groupBy("bucket").count()
-    return stage(counts.where(F.col("count") > MANY_PROBES))
+    probes = F.count_if("is_probe")
+    is_crowded = ((probes > MANY_PROBES) & (probes > MANY_PAIRS / F.count("*"))).alias("is_crowded")
+    counts = divided.groupBy("bucket").agg(probes.alias("probes"), is_crowded)
+    return stage(counts.where("is_crowded"))
 
 
 def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could still link to another component in their bucket.
 
-    Two members of different components can share only shingles that several components have. Their
-    union holds all of one's shingles, and at least the fewest others that any member has.
+    A member's ``own`` shingles are those that no other component has. It cannot share these, and
+    its union with a partner holds at least as many more as the fewest that any member owns.
     """
 
     @F.arrow_udf("array<long>")
@@ -173,18 +176,21 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     is_common = (F.min("component") < F.max("component")).alias("is_common")
     common = shingles.groupBy("shingle").agg(is_common).where("is_common")
     counts = lookup(shingles, common, ["shingle"], "left_semi").groupBy("doc_id").count()
-    counted = stage(members.join(counts, "doc_id", "left").fillna({"count": 0}))
-    fewest = counted.groupBy("bucket").agg(F.min(F.col("n_shingles") - F.col("count")).alias("own"))
-    least_union = F.col("n_shingles") + F.col("own")
-    could_link = 100 * F.col("count") >= similarity.min_percent * least_union
-    return stage(lookup(counted, fewest, ["bucket"]).where(could_link).select(members.columns))
-
-
-def _around_a_probe(members: DataFrame) -> DataFrame:
-    """Add one of each bucket's probes, chosen by hash, as its ``first_id``."""
-    chosen = F.min_by("doc_id", F.xxhash64("doc_id", "component")).alias("first_id")
-    firsts = members.where("is_probe").groupBy("bucket").agg(chosen)
-    return lookup(members, firsts, ["bucket"], "inner")
+    size, own = F.col("n_shingles"), F.col("own")
+    unshared = (size - F.coalesce("count", F.lit(0))).alias("own")
+    counted = stage(members.join(counts, "doc_id", "left").select(*members.columns, unshared))
+    fewest = counted.groupBy("bucket").agg(F.min(own).alias("fewest"))
+    could_link = 100 * (size - own) >= similarity.min_percent * (size + F.col("fewest"))
+    return stage(lookup(counted, fewest, ["bucket"]).where(could_link).drop("fewest"))
+
+
+def _with_new_firsts(hopeful: DataFrame) -> DataFrame:
+    """Each member with two ``first_id``s: its bucket's most typical member, and a random probe."""
+    draw = F.xxhash64("doc_id", "component")
+    typical = F.min_by("doc_id", F.struct("own", draw))
+    probe = F.max_by("doc_id", F.struct("is_probe", draw))
+    firsts = hopeful.groupBy("bucket").agg(F.array(typical, probe).alias("firsts"))
+    return lookup(hopeful, firsts, ["bucket"]).withColumn("first_id", F.explode("firsts"))
 
 
 def _confirmed_links(
