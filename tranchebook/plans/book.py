@@ -17,7 +17,7 @@ from tranchebook.sources.tables import Inputs
 
 
 class Book:
-    """The lazy DataFrames that reports and analyses share, under one profile's rules.
+    """The DataFrames that reports and analyses share under one profile's rules, made on demand.
 
     Args:
         inputs: The tables to read. Only those that a result needs are opened.
