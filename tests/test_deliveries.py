@@ -6,7 +6,9 @@ import zipfile
 from datetime import date
 from decimal import Decimal
 from functools import reduce
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tests.comparing import assert_same_rows, tuples
 from tests.workbooks import MONTH_END, Raw, as_files_hold, csv_file, delivery, grid, workbook
 from tranchebook.errors import DataQualityError, MissingColumnError
 from tranchebook.jobs import intake, queries
-from tranchebook.sources import deliveries, schemas
+from tranchebook.sources import decoding, deliveries, schemas
 from tranchebook.sources.csv_files import REQUEST_FILES, scan_csv
 from tranchebook.sources.deliveries import (
     ATTRIBUTE_FILES,
@@ -235,3 +237,16 @@ def test_a_negative_string_index_makes_a_workbook_unreadable(spark):
 
 def test_a_lone_carriage_return_ends_no_record(spark):
     assert _notes(spark, "odd.csv", b"Label,Amount,Due\r\na\rb,1\n") == [(2, "a\rb", 1, None)]
+
+
+@pytest.mark.parametrize(("ending", "row_count"), [(b"", 25_000), (b"\xff", 0)])
+def test_a_long_file_is_parsed_once_and_gives_all_its_rows_or_none(monkeypatch, ending, row_count):
+    monkeypatch.setattr(decoding, "_read_csv", parser := Mock(wraps=decoding._read_csv))
+    content = "\n".join(["Label", *map(str, range(25_000))]).encode() + ending
+    file = pa.record_batch({"file_kind": ["notes"], "file_format": ["csv"], "content": [content]})
+    wanted = {("notes", "csv"): decoding.Wanted("Notes", ["Label"], strip_headers=False)}
+    schema = pa.schema({"row_count": pa.int64(), "texts": pa.list_(pa.string())})
+    decoded = pa.Table.from_batches(decoding.decode_batches([file], wanted, schema))
+    receipt, *rows = decoded.to_pylist()
+    assert (parser.call_count, receipt["row_count"]) == (1, row_count)
+    assert [row["texts"] for row in rows] == [[str(number)] for number in range(row_count)]

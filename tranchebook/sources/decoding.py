@@ -7,13 +7,12 @@ tokens, types and dates are left to Spark expressions; see ``tranchebook.sources
 import codecs
 import csv
 import io
+import pickle
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import islice
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -69,6 +68,25 @@ class Rejected(Exception):
         self.fields = {"reason": reason, "missing_columns": missing_columns}
 
 
+class _Spool:
+    """Rows in the order of their arrival, of which every full batch is held compressed."""
+
+    def __init__(self) -> None:
+        self._packed, self._latest = [], []
+
+    def append(self, row: Row) -> None:
+        self._latest.append(row)
+        if len(self._latest) == _ROWS_PER_BATCH:
+            plain = pickle.dumps(list(map(tuple, self._latest)))
+            self._packed.append(zlib.compress(plain, level=1))
+            self._latest = []
+
+    def __iter__(self) -> Iterator[Row]:
+        for packed in self._packed:
+            yield from map(Row._make, pickle.loads(zlib.decompress(packed)))
+        yield from self._latest
+
+
 def decode_batches(
     batches: Iterable[pa.RecordBatch],
     wanted: Mapping[tuple[str, str], Wanted],
@@ -80,8 +98,8 @@ def decode_batches(
     for batch in batches:
         for index in range(batch.num_rows):
             (file,) = batch.slice(index, 1).to_pylist()
-            records = _decode_file(file, wanted.get((file["file_kind"], file["file_format"])))
-            for record in islice(records, 1 if receipts_only else None):
+            layout = wanted.get((file["file_kind"], file["file_format"]))
+            for record in _decode_file(file, layout, receipts_only):
                 pending.append(record)
                 if len(pending) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, schema)
@@ -90,23 +108,26 @@ def decode_batches(
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _decode_file(file: dict, wanted: Wanted | None) -> Iterator[dict]:
+def _decode_file(file: dict, wanted: Wanted | None, receipts_only: bool) -> Iterator[dict]:
     """A file's receipt, and then its rows.
 
-    The file is read to its end first, so that a damaged one gives no rows. A long one is then read
-    a second time instead of being held in memory.
+    The file is parsed once and to its end first, so that a damaged one gives no rows. Meanwhile its
+    rows wait compressed, in about as much memory as the file itself takes.
     """
-    read = partial(_read, file.pop("content"), file["file_format"], wanted)
+    rows = _read(file.pop("content"), file["file_format"], wanted)
+    waiting, row_count = _Spool(), 0
     try:
-        rows = read()
-        head = list(islice(rows, _ROWS_PER_BATCH))
-        further_rows = sum(1 for _ in rows)
-        places = _find_columns(head[0].texts if head and head[0].number == 1 else {}, wanted)
+        header = next(rows, None)
+        for row in rows:
+            row_count += 1
+            if not receipts_only:
+                waiting.append(row)
+        places = _find_columns(header.texts if header and header.number == 1 else {}, wanted)
     except Rejected as rejected:
         yield file | rejected.fields | {"row_count": 0}
         return
-    yield file | {"row_count": len(head) - 1 + further_rows}
-    for record_no, row in enumerate(islice(read() if further_rows else head, 1, None), start=1):
+    yield file | {"row_count": row_count}
+    for record_no, row in enumerate(waiting, start=1):
         yield file | {
             "row_no": row.number,
             "record_no": record_no,
