@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, tuples
-from tranchebook.operators import components, joins, ordered
+from tranchebook.operators import components, joins, neighbours, ordered
 from tranchebook.operators.joins import last_known_before, latest_rows, lookup
 from tranchebook.operators.neighbours import nearest_neighbours
 from tranchebook.operators.spelling import one_edit_pairs
@@ -170,3 +170,12 @@ def test_the_one_cell_that_an_outlier_searches_is_dealt_out(spark, monkeypatch,
     tasks = joined[0].withColumn("task", F.spark_partition_id()).where("x = 1e9").groupBy("task")
     sizes = [row["count"] for row in tasks.count().collect()]
     assert sum(sizes) == 3_000 and max(sizes) < 1_500
+
+
+def test_points_that_a_cut_parts_from_their_group_keep_a_short_reach(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Slices of 50 points cut the first few off each group of 49.
+    points = spark.range(400).select(F.expr("least(id div 49, 7) AS g"), F.expr("double(id) AS x"))
+    reached = neighbours._with_reach(points, ["g"], ["x"], wanted=6, resolution=1).collect()
+    assert sorted(row.x for row in reached) == list(range(400))
+    assert max(row.reach for row in reached) == pytest.approx(5)

@@ -82,13 +82,35 @@ def _with_reach(
     reach = F.least(F.get(distances, wanted - 1) * _SAFETY_MARGIN, F.lit(sys.float_info.max))
     width = F.pow(2, F.ceil(F.log2(F.greatest(F.col("reach") * 2, F.lit(resolution**2)))))
     return (
-        curved.withColumn("nearby", F.collect_list(F.struct(*axes)).over(nearby))
+        _with_guests(curved, groups, order, wanted)
+        .withColumn("nearby", F.collect_list(F.struct(*axes)).over(nearby))
+        .where(F.col("guest_no").isNull())
         .withColumn("reach", reach)
         .withColumn("width", width)
-        .drop(SLICE, "curve", "nearby")
+        .drop(SLICE, "curve", "nearby", "guest_no")
     )
 
 
+def _with_guests(
+    points: DataFrame, groups: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
+    """Lend the ``count`` points at either end of a slice to the next one, with a ``guest_no``.
+
+    Where a cut leaves only a few points of a group on one side, these still see enough others, and
+    need not search their whole group.
+    """
+    lent = points
+    for direction, step in ((F.asc, -1), (F.desc, 1)):
+        from_end = Window.partitionBy(SLICE).orderBy(*map(direction, [*groups, *order]))
+        guests = (
+            points.withColumn("guest_no", F.row_number().over(from_end))
+            .where(F.col("guest_no") <= count)
+            .withColumn(SLICE, F.col(SLICE) + step)
+        )
+        lent = lent.unionByName(guests, allowMissingColumns=True)
+    return lent
+
+
 def _within_reach(
     searchers: DataFrame, targets: DataFrame, groups: Sequence[str], axes: Sequence[str]
 ) -> DataFrame:
