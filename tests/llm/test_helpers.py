@@ -48,3 +48,25 @@ def test_a_repeated_id_keeps_its_last_text(spark, monkeypatch, most_broadcast):
     unique = frames.one_row_per_id(docs)
     assert unique.columns == docs.columns
     assert sorted(row["text"] for row in rows_in(unique)) == ["a", "c", "d", "e", "e"]
+
+
+@pytest.mark.parametrize(("most_broadcast", "most_sieved"), [(500, 500), (0, 500), (0, 0)])
+def test_ids_filter_exactly_however_many_they_are(spark, monkeypatch, most_broadcast, most_sieved):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", most_broadcast)
+    monkeypatch.setattr(frames, "MAX_SIEVED_IDS", most_sieved)
+    monkeypatch.setattr(frames, "SIEVE_WORDS", 4)
+    ids = [*range(-150, 150), 0, 1, None]
+    columns = {"word": range(len(ids)), "doc_id": pa.array(ids, pa.int32()), "bits": ids}
+    rows, listed = spark.createDataFrame(pa.table(columns)), range(-150, 150, 3)
+    chosen = frames.IdFilter(spark.range(-150, 150, 3).toDF("doc_id"))
+    for found, is_listed in ((chosen.keep(rows), True), (chosen.drop(rows), False)):
+        expected = [(at, one, one) for at, one in enumerate(ids) if (one in listed) == is_listed]
+        assert (found.columns, sorted(found.collect())) == (rows.columns, expected)
+
+
+def test_a_sieve_catches_all_its_ids_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", 1_000)
+    sieve = frames.Sieve(spark.range(3_000).toDF("doc_id"))
+    caught, cleared = sieve.split(spark.range(103_000).toDF("doc_id"))
+    assert cleared.where(F.col("doc_id") < 3_000).isEmpty()
+    assert caught.count() == 103_000 - cleared.count() < 3_000 + 1_500

@@ -10,6 +10,10 @@ from tranchebook.scratch import stage
 # At most this many ids, some tens of megabytes as a hash table, are sent to every executor.
 MAX_BROADCAST_IDS = 1_000_000
 
+# A sieve is as large as that. Beyond so many ids it would catch most other rows too.
+SIEVE_WORDS = 1 << 20
+MAX_SIEVED_IDS = 32 * SIEVE_WORDS
+
 ROW = "row"
 
 _SEARCH_BINS = 4096
@@ -31,23 +35,58 @@ def unpack_row(rows: DataFrame, added: Mapping[str, Column] | None = None) -> Da
 
 
 class IdFilter:
-    """The ``doc_id``s of a stored table, as a filter on other tables.
+    """The ``doc_id``s of a stored table, as an exact filter on other tables.
 
-    Few ids are broadcast, which spares the texts a shuffle. More are joined by a shuffle.
+    Few ids are broadcast, which spares the texts a shuffle. More are joined by a shuffle, and as
+    long as a sieve of fixed size can tell them from other ids, only the rows it catches take part.
     """
 
     def __init__(self, stored: DataFrame):
         ids = stored.select("doc_id")
         self.size = ids.count()
         self._ids = F.broadcast(ids) if self.size <= MAX_BROADCAST_IDS else ids
+        self._sieve = Sieve(ids) if MAX_BROADCAST_IDS < self.size <= MAX_SIEVED_IDS else None
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the ids."""
-        return rows.join(self._ids, "doc_id", "left_semi").select(rows["*"])
+        return self._join(self._sieve.split(rows)[0] if self._sieve else rows, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the ids."""
-        return rows.join(self._ids, "doc_id", "left_anti").select(rows["*"])
+        """The rows that have none of the ids. ``rows`` may be read twice."""
+        if not self._sieve:
+            return self._join(rows, "left_anti")
+        caught, cleared = self._sieve.split(rows)
+        return cleared.union(self._join(caught, "left_anti"))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._ids, "doc_id", how).select(rows["*"])
+
+
+class Sieve:
+    """A Bloom filter of ``doc_id``s: a broadcast table of at most ``SIEVE_WORDS`` 64-bit words.
+
+    Each id sets two bits of one word. Of other ids, it catches about 1 in 100 when it holds three
+    ids a word, and 40 in 100 when it holds 32.
+    """
+
+    def __init__(self, ids: DataFrame):
+        draw = F.xxhash64(F.col("doc_id").cast(ids.schema["doc_id"].dataType))
+        one = F.lit(1).cast("long")
+        first, second = [
+            F.call_function("shiftleft", one, F.shiftright(draw, by).bitwiseAND(63).cast("int"))
+            for by in (52, 58)
+        ]
+        self._word = F.pmod(draw, SIEVE_WORDS).alias("word")
+        self._bits = first.bitwiseOR(second)
+        words = ids.groupBy(self._word).agg(F.bit_or(self._bits).alias("set_bits"))
+        self._words = F.broadcast(stage(words))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the ids, and those that surely have none."""
+        placed = rows.select(whole_row(), self._word, self._bits.alias("bits"))
+        tested = placed.join(self._words, "word", "left")
+        is_caught = F.col("bits").bitwiseAND(F.col("set_bits")).eqNullSafe(F.col("bits"))
+        return unpack_row(tested.where(is_caught)), unpack_row(tested.where(~is_caught))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
