@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -81,3 +82,23 @@ def test_tokenizer_versions_are_totalled_apart(spark, output_dir, counts_of):
     rollup.commit(2, revised(old.where("doc_id = 0"), new.where("doc_id = 0")))
     totals = dict(rollup.totals().select("tokenizer_version", "n_tokens").collect())
     assert totals == {"old": 5, standard_tokenizer().version: 2}
+
+
+def test_a_stream_counts_a_replayed_micro_batch_once(spark, tmp_path, output_dir, counts_of):
+    class CrashingRollup(TokenRollup):
+        def commit(self, *arguments):
+            super().commit(*arguments)
+            raise InterruptedError
+
+    def follow(rollup: TokenRollup) -> None:
+        stream = spark.readStream.schema(deltas.schema).parquet(landing)
+        rollup.follow(stream).trigger(availableNow=True).start().awaitTermination()
+
+    landing, rows = str(tmp_path / "landing"), numbered(["one two", "three", None])
+    deltas = inserted(counts_of(rows))
+    deltas.write.parquet(landing)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        follow(CrashingRollup(spark, output_dir))
+    deleted(counts_of(rows[:1])).write.parquet(landing, mode="append")
+    follow(rollup := TokenRollup(spark, output_dir, snapshot_every=2))
+    assert totals_of(rollup) == recounted(rows[1:])

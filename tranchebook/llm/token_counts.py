@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tranchebook.llm.byte_pairs import BytePairTokenizer
 from tranchebook.llm.columns import text_or_empty
@@ -105,6 +106,19 @@ class TokenRollup:
         filesystem.touch(self._output.spark, self._output.path(f"log/{'.'.join(commit)}"))
         return True
 
+    def follow(self, deltas: DataFrame) -> DataStreamWriter:
+        """A writer that, once started, commits each micro-batch of a stream of deltas.
+
+        A rollup follows one stream, whose progress is stored beside the log. A micro-batch that
+        Spark delivers again after a crash has the same id, and so counts once.
+        """
+
+        def commit_batch(batch: DataFrame, number: int) -> None:
+            self.commit(f"micro-batch/{number}", batch)
+
+        progress = self._output.writable_path("progress")
+        return deltas.writeStream.foreachBatch(commit_batch).option("checkpointLocation", progress)
+
     def totals(self) -> DataFrame:
         """The ``MEASURES`` per value of the ``KEYS``, after all commits so far.
 
