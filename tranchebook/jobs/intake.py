@@ -38,8 +38,8 @@ def take_in(
     """
     output = JobOutput(files.sparkSession, output_dir, f"{layout.kind}_{file_format}_intake")
     files = files.where((F.col("file_kind") == layout.kind) & (F.col("file_format") == file_format))
-    dates = file_dates(files)
-    decoded = stage(deliveries.decode_files(files, [layout]))
+    decode = partial(stage, deliveries.decode_files(files, [layout]))
+    dates, decoded = run_together(output.spark, partial(file_dates, files), decode)
     bad_dates = deliveries.unreadable_dates(decoded, layout)
     if stop_on_bad_dates:
         stop_if_any(bad_dates, "unreadable dates")

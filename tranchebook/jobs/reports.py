@@ -137,6 +137,7 @@ def checked_holdings(
     """The eight holdings sections alone. Their invalid issue dates are stored as rejects."""
     stop_on.check(book)
     output = JobOutput(book.spark, output_dir, book.profile.name)
+    book.prepare("bond_holdings")
     rejects = issue_date_rejects(book)
     lines, _ = run_together(
         book.spark,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property, partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +46,25 @@ class Book:
         """The book of the Parquet tables in ``folder``."""
         return cls(Inputs(spark, folder), profile)
 
+    def prepare(self, *tables: str, for_joins: bool = False) -> None:
+        """Open ``tables``, the configuration and the attributes side by side instead of in turn.
+
+        Each takes a file listing and a small job. ``for_joins`` also counts :attr:`crowded`.
+        """
+        run_together(
+            self.spark,
+            lambda: self.portfolios,
+            lambda: self.crowded if for_joins else self.rated,
+            *[partial(getitem, self.inputs, name) for name in tables],
+        )
+
     def staged(self) -> "Book":
         """This book with its lots, transactions and distinct attribute rows stored as scratch.
 
         A job that builds many tables then scans each input once, and all its tables agree even if
         an input changes meanwhile.
         """
+        self.prepare("bond_holdings", "bond_transactions")
         book = Book(self.inputs, self.profile, self.portfolios, self.by)
         tables = (self.lots, self.transactions, self._distinct_rated)
         stored = run_together(self.spark, *[partial(stage, rows) for rows in tables])
@@ -91,16 +105,19 @@ class Book:
     @cached_property
     def master(self) -> DataFrame:
         """The security master."""
+        self.prepare("bond_holdings", "bond_transactions")
         return build_master(self.lots, self.transactions, self._distinct_rated, self.by)
 
     @cached_property
     def positions(self) -> DataFrame:
         """The lots enriched from the master."""
+        self.prepare("bond_holdings", "bond_transactions", for_joins=True)
         return enrich_positions(self.lots, self.master, self.crowded, self.profile, self.by)
 
     @cached_property
     def exposures(self) -> DataFrame:
         """The positions with a missing tranche as ``NR``, which spares reading transactions."""
+        self.prepare("bond_holdings", for_joins=True)
         positions = enrich_positions(self.lots, self.rated, self.crowded, self.profile, self.by)
         return positions.withColumn("tranche_rating", or_not_rated("tranche_rating"))
 

@@ -153,10 +153,12 @@ def _lines(book: Book, sections: Sequence[Section], view: str, by: Sequence[str]
     by_side = {section.side: section.number for section in sections if section.side}
     by_tranche = {section.tranche: section.number for section in sections if section.tranche}
     if by_tranche:
+        book.prepare("bond_holdings", for_joins=True)
         lines = holdings_lines(book.lots, book.rated, book.crowded, book.profile, view, by)
         lines = lines.withColumn("section_no", mapped("tranche_rating", by_tranche, "int"))
         return _with_extra_measures(lines, book.lots, book, sections, view, by)
     if by_side:
+        book.prepare("bond_transactions", for_joins=True)
         types_of = {PAYDOWN: book.profile.paydown_types}
         types = [name for side in by_side for name in types_of.get(side, [side])]
         listed = of_types(book.transactions, types).withColumn("side", side_of_type())
