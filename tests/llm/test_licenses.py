@@ -49,7 +49,7 @@ def test_exact_phrases_are_found_at_their_word_numbers(spark, medium_dir, tmp_pa
         assert 0 <= row["score"] <= 1 and (row["score"] > 0) == bool(row["labels"])
 
 
-@pytest.mark.parametrize("notice", [NOTICES[0], Notice("test", "free for any use", 3)])
+@pytest.mark.parametrize("notice", [*NOTICES, Notice("test", "free for any use", 3)])
 def test_seeds_miss_no_run_of_words_within_the_edit_limit(notice):
     draw, search = random.Random(8), NoticeSearch([notice])
     for _ in range(300):
@@ -65,6 +65,15 @@ def test_seeds_miss_no_run_of_words_within_the_edit_limit(notice):
         assert [edits for *_, edits, _ in search.scan(text)[1]] == expected, text
 
 
+@pytest.mark.parametrize(
+    ("text", "edits"), [("pache license version 2", 3), ("apache license version 2 and", 2)]
+)
+def test_a_notice_may_lose_its_short_last_word(text, edits):
+    search = NoticeSearch([Notice("apache", "apache license version 2 0", 3)])
+    ((start, end, *_, found, _),) = search.scan(text)[1]
+    assert (text[start:end], found) == (text.removesuffix(" and"), edits)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "😀 (c) ALL  Rigths\nReserved!  Under the GNU General Public Licence."
     docs = documents(spark, numbered([text, prose(0, 50_000), None]) * 2)

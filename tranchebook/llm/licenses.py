@@ -132,9 +132,7 @@ class NoticeSearch:
             self._seeds.add_word(seed, places)
         self._seeds.make_automaton()
         self._patterns = {
-            notice: regex.compile(
-                f"(?b)(?<= )(?:{regex.escape(notice.phrase)}){{e<={notice.max_edits}}}(?= )"
-            )
+            notice: regex.compile(f"(?b)(?:{regex.escape(notice.phrase)}){{e<={notice.max_edits}}}")
             for notice in notices
         }
 
@@ -154,15 +152,26 @@ class NoticeSearch:
         return n_words, sorted(_located(text, words, spans)) if spans else []
 
     def _verify(self, words: str, notice: Notice, start: int) -> tuple[int, int, int] | None:
-        """The edits, start and end of the best match about where a seed puts the notice."""
-        end, slack = start + len(notice.phrase), notice.max_edits + 1
+        """The edits, start and end of the best match about where a seed puts the notice.
+
+        Moving either end by a letter costs an edit, which leaves few runs of whole words. Each is
+        matched in full, because a search never gives up a matching letter to end at a word's edge.
+        """
+        end, slack = start + len(notice.phrase), notice.max_edits
         if start > 0 and words.startswith(f" {notice.phrase} ", start - 1):
             return 0, start, end
-        first = max(start - slack, 0)
-        match = notice.max_edits and self._patterns[notice].search(words[first : end + slack])
-        if not match:
-            return None
-        return sum(match.fuzzy_counts), first + match.start(), first + match.end()
+        matches = [
+            (sum(match.fuzzy_counts), before + 1, after)
+            for before in _spaces_near(words, start - 1, slack)
+            for after in _spaces_near(words, end, slack - abs(before + 1 - start))
+            if (match := self._patterns[notice].fullmatch(words[before + 1 : after]))
+        ]
+        return min(matches, default=None)
+
+
+def _spaces_near(words: str, place: int, slack: int) -> list[int]:
+    near = range(max(place - slack, 0), min(place + slack + 1, len(words)))
+    return [at for at in near if words[at] == " "]
 
 
 def _without_overlaps(spans: set) -> Iterator[tuple[int, int, int]]:
