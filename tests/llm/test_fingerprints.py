@@ -1,6 +1,7 @@
 """Prefix hashes against comparing the texts themselves."""
 
 import random
+import tracemalloc
 from os.path import commonprefix
 
 import numpy as np
@@ -24,6 +25,17 @@ def test_spans_have_equal_hashes_exactly_if_they_are_equal(text, padding):
     assert len(set(found)) == len(set(texts)) == len(set(zip(found, texts)))
 
 
+def test_a_long_text_takes_few_bytes_per_code_point():
+    text = "aé😀 " * 500_000
+    tracemalloc.start()
+    try:
+        PrefixHashes([text])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * len(text)
+
+
 def test_likeness_is_the_share_of_common_prefix_and_suffix(spark):
     long = prose(0, 100_000)
     texts = [*ODD_TEXTS, "abab", "ab", "abXab", "\x00", "\x00\x00"]

@@ -22,8 +22,8 @@ from tranchebook.operators.ordered import Running, accumulate
 _PRIMES = np.array([[2_147_483_647], [2_147_483_629]], np.uint64)
 _BASES = (1_583_458_089, 1_234_567_891)
 
-# So many products of a code point and a power add up without overflowing 64 bits.
-_BLOCK = 4096
+# One prefix sum is stored for so many code points.
+_BLOCK = 64
 
 _BYTES_AT_ONCE = 2 << 20
 _QUESTIONS_AT_ONCE = 10_000
@@ -34,18 +34,20 @@ _PRINT = "n_chars long, fingerprint string, common_prefix long, common_suffix lo
 class PrefixHashes:
     """The prefix sums of some texts laid end to end. Places count code points from the very start.
 
-    Sums are kept per block and reduced only when read, so building them takes no division.
+    The arrays hold the sum before each block, and the rest of a prefix is added when it is read.
+    That keeps them far smaller than the text.
     """
 
     def __init__(self, texts: Sequence[str]):
-        points, self.offsets = code_points(texts)
-        blocks = len(points) // _BLOCK + 1
-        coefficients = np.zeros((blocks, _BLOCK), np.uint32)
-        np.add(points, 1, out=coefficients.reshape(-1)[1 : len(points) + 1])
-        self._within = coefficients * _powers(1, _BLOCK)[:, None, :]
-        np.cumsum(self._within, axis=2, out=self._within)
+        points, offsets = code_points([*texts, " " * _BLOCK])
+        blocks, self.offsets = len(points) // _BLOCK, offsets[:-1]
+        self._points = points[: blocks * _BLOCK].reshape(blocks, _BLOCK)
+        self._weights = _powers(1, _BLOCK + 1)[:, 1:]
         self._scales = _powers(_BLOCK, blocks)
-        totals = self._within[:, :, -1] % _PRIMES * self._scales % _PRIMES
+        # A coefficient is its code point plus 1. Unlike `@`, einsum makes no 64-bit copy of them.
+        sums = np.einsum("pk,bk->pb", self._weights, self._points)
+        sums += self._weights.sum(axis=1, keepdims=True)
+        totals = sums % _PRIMES * self._scales % _PRIMES
         self._before = (np.cumsum(totals, axis=1) - totals) % _PRIMES
         self._inverse_scales = _powers(-_BLOCK, blocks)
         self._inverse_powers = _powers(-1, _BLOCK)
@@ -72,7 +74,8 @@ class PrefixHashes:
 
     def _prefixes(self, ends: np.ndarray) -> np.ndarray:
         block, place = np.divmod(ends, _BLOCK)
-        within = self._within[:, block, place] % _PRIMES
+        coefficients = (self._points[block] + 1) * (np.arange(_BLOCK) < place[:, None])
+        within = self._weights @ coefficients.T % _PRIMES
         return (self._before[:, block] + within * self._scales[:, block]) % _PRIMES
 
 
@@ -81,7 +84,7 @@ def fingerprints(text: Column | str, *others: Column | str) -> Column:
 
     The fields are ``n_chars``, ``fingerprint``, ``common_prefix``, ``common_suffix`` (of what the
     prefix leaves) and ``likeness``: the share of the longer text that those two cover. Equal texts
-    have equal fingerprints and a likeness of 1. Null is the empty text. A row takes some 25 bytes
+    have equal fingerprints and a likeness of 1. Null is the empty text. A row takes under 10 bytes
     of memory per code point.
     """
 
@@ -148,7 +151,8 @@ def _compare(columns: list[list[str]]) -> pa.ListArray:
 def _extensions(texts: pa.Array, others: pa.Array, spans: pa.Array) -> pa.Array:
     """Per pair of texts, the common extension from each pair of starts."""
     answers = []
-    for part in bounded_slices(byte_sizes(texts) + byte_sizes(others), _BYTES_AT_ONCE):
+    loads = byte_sizes(texts) + byte_sizes(others) + spans.value_lengths().to_numpy() * _BLOCK
+    for part in bounded_slices(loads, _BYTES_AT_ONCE):
         hashes = PrefixHashes(texts[part].to_pylist() + others[part].to_pylist())
         counts, asked = spans[part].value_lengths().to_numpy(), spans[part].flatten()
         rows = np.repeat(np.arange(len(counts)), counts)
