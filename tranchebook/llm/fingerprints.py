@@ -23,7 +23,7 @@ _PRIMES = np.array([[2_147_483_647], [2_147_483_629]], np.uint64)
 _BASES = (1_583_458_089, 1_234_567_891)
 
 # One prefix sum is stored for so many code points.
-_BLOCK = 64
+_BLOCK = 32
 
 _BYTES_AT_ONCE = 2 << 20
 _QUESTIONS_AT_ONCE = 10_000
@@ -35,7 +35,7 @@ class PrefixHashes:
     """The prefix sums of some texts laid end to end. Places count code points from the very start.
 
     The arrays hold the sum before each block, and the rest of a prefix is added when it is read.
-    That keeps them far smaller than the text.
+    That keeps them smaller than the code points themselves.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -64,12 +64,13 @@ class PrefixHashes:
         self, one: np.ndarray, other: np.ndarray, limits: np.ndarray, backwards: bool = False
     ) -> np.ndarray:
         """For how many code points, up to the limit, the texts agree from each pair of places."""
-        low, high = np.zeros_like(limits), limits
-        while (low < high).any():
-            tried = (low + high + 1) // 2
-            back = tried * backwards
-            agree = self.span_hashes(one - back, tried) == self.span_hashes(other - back, tried)
-            low, high = np.where(agree, tried, low), np.where(agree, high, tried - 1)
+        low, high = np.where(one == other, limits, 0), limits.copy()
+        while len(unsettled := np.flatnonzero(low < high)):
+            tried = (low[unsettled] + high[unsettled] + 1) // 2
+            starts = [places[unsettled] - tried * backwards for places in (one, other)]
+            agree = np.equal(*[self.span_hashes(start, tried) for start in starts])
+            low[unsettled[agree]] = tried[agree]
+            high[unsettled[~agree]] = tried[~agree] - 1
         return low
 
     def _prefixes(self, ends: np.ndarray) -> np.ndarray:
