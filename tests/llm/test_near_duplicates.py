@@ -117,3 +117,15 @@ def test_pages_of_one_template_are_not_all_tested_against_each_other(spark, monk
     assert 100 < sum(row["kept"] for row in expected.values()) < 400
     assert by_id(near_duplicate_components(documents(spark, rows))) == expected
     assert max(probes[-1].values(), default=0) <= near_duplicates.MANY_PROBES
+
+
+def test_no_single_shingle_can_decide_a_whole_signature():
+    class GivenHashes(Similarity):
+        def shingles(self, text: bytes) -> np.ndarray:
+            return np.frombuffer(text, np.uint64)
+
+    shared = np.random.default_rng(0).bytes(8 * 500)
+    batch = pa.record_batch({"doc_id": [0, 1], "text": [shared, bytes(8) + shared]})
+    (sketches,) = minhash.sketch([batch], GivenHashes())
+    one, other = [np.frombuffer(kept, np.uint16) for kept in sketches["signature"].to_pylist()]
+    assert np.mean(one == other) > 0.95

@@ -115,14 +115,15 @@ def sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
         sizes, digests, signatures = [], [], []
         for text in batch["text"]:
             shingles = similarity.shingles(text.as_py())
-            keys = (shingles >> 32).astype(np.uint32)[:, None]
+            # Odd keys take every rank alike, whereas 0 would be the least in every permutation.
+            keys = (shingles >> 32).astype(np.uint32)[:, None] | 1
             minima = np.full_like(permutations, 0xFFFFFFFF)
             for start in range(0, len(keys), _SHINGLES_AT_ONCE):
                 permuted = keys[start : start + _SHINGLES_AT_ONCE] * permutations
                 minima = np.minimum(minima, permuted.min(axis=0))
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles))
-            signatures.append(minima.astype(np.uint16).tobytes())
+            signatures.append((minima >> 1).astype(np.uint16).tobytes())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
