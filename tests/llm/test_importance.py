@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, rows_in, supplied
+from tranchebook.llm import importance
 from tranchebook.llm.importance import Resampling, hashed_ngrams, keep_resampled, resample
 from tranchebook.llm.queries import importance_sample, read_corpus_table
 
@@ -72,3 +73,15 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
     assert features(b"b a", b"", b" ", b"a, b") == features(b"a ,\nb")
     assert features(b"x x x")[0][1:] == features(b"yy yy yy")[0][1:]
     assert features(b"ab")[0] != features(b"ba")[0]
+
+
+@pytest.mark.parametrize("portion", [1, 2, 7, 50, 333])
+def test_features_do_not_depend_on_where_a_long_text_is_cut(monkeypatch, portion):
+    def features() -> list:
+        return np.hstack([np.vstack(part) for part in hashed_ngrams(texts, bits=30)]).tolist()
+
+    odd = ["x " * 40, "", f"a{' ' * 400}a a", "ab" * 200 + "?!" * 50, *ODD_TEXTS[1:]]
+    texts = pa.array([text.encode() for text in (prose(0, 300), *odd, prose(1))])
+    whole = features()
+    monkeypatch.setattr(importance, "_BYTES_AT_ONCE", portion)
+    assert features() == whole

@@ -7,6 +7,7 @@ weights and taking the top k draws k documents without replacement, in proportio
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ _BYTE_CLASSES = bytes(
     _WORD if byte > 0x7F or chr(byte).isalnum() else _BLANK if byte <= 0x20 else _PUNCTUATION
     for byte in range(256)
 )
+_TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\x00-\x20]+")
 
 # What a labelled document is used for: counting the target, or finding the cut as good or bad.
 _TARGET, _GOOD, _BAD = "target", "good", "bad"
@@ -84,14 +86,28 @@ def hashed_ngrams(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.n
     """In portions, each token's row in the binary ``texts``, and its unigram and bigram feature.
 
     Tokens are runs of letters or of punctuation. One that repeats the token before it is read as a
-    ditto mark, so that stuffing shows whatever the word. A very long text is read in pieces.
+    ditto mark, so that stuffing shows whatever the word. A very long text is read in pieces, with
+    the same result as if it were read at once.
     """
+    last_rows, last_tokens = np.empty(0, np.int64), np.empty(0, np.uint64)
+    for new_rows, new_tokens in _hashed_tokens(texts):
+        rows, tokens = np.append(last_rows, new_rows), np.append(last_tokens, new_tokens)
+        continues = np.diff(rows, prepend=-1) == 0
+        unigrams = np.where(continues & (tokens == np.roll(tokens, 1)), _DITTO, tokens)
+        bigrams = (np.roll(unigrams, 1) * continues + 1) * _BIGRAM_MULTIPLIER + unigrams
+        features = np.stack([unigrams, bigrams]) >> (64 - bits)
+        yield new_rows, features.view(np.int64)[:, len(last_rows) :]
+        last_rows, last_tokens = rows[-2:], tokens[-2:]
+
+
+def _hashed_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, each token's row in the binary ``texts``, and its 64-bit hash."""
     table = np.random.default_rng(0).integers(1 << 64, size=_HASHED_PLACES * 256, dtype=np.uint64)
     rows, pieces = [], []
     for row, text in enumerate(texts.to_pylist()):
-        for start in range(0, len(text), _BYTES_AT_ONCE):
+        for piece in _pieces(text):
             rows.append(row)
-            pieces.append(text[start : start + _BYTES_AT_ONCE])
+            pieces.append(piece)
     sizes = [len(piece) + 1 for piece in pieces]
     for part in bounded_slices(sizes, _BYTES_AT_ONCE):
         data = b" ".join(pieces[part])
@@ -102,12 +118,17 @@ def hashed_ngrams(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.n
         is_token = classes[starts] != _BLANK
         tokens = np.add.reduceat(table[cells], starts)[is_token]
         firsts = np.searchsorted(starts[is_token], offsets_of(sizes[part]))
-        continues = np.ones(len(tokens), bool)
-        continues[firsts[firsts < len(tokens)]] = False
-        tokens[continues & (tokens == np.roll(tokens, 1))] = _DITTO
-        bigrams = (np.roll(tokens, 1) * continues + 1) * _BIGRAM_MULTIPLIER + tokens
-        features = np.stack([tokens, bigrams]) >> (64 - bits)
-        yield np.repeat(rows[part], np.diff(firsts)), features.view(np.int64)
+        yield np.repeat(rows[part], np.diff(firsts)), tokens
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """``text`` in pieces of ``_BYTES_AT_ONCE``, each prolonged to the end of its last token."""
+    start = 0
+    while start < len(text):
+        last_token = _TOKEN.match(text, start + _BYTES_AT_ONCE - 1)
+        end = last_token.end() if last_token else start + _BYTES_AT_ONCE
+        yield text[start:end]
+        start = end
 
 
 def _draw(
