@@ -102,3 +102,39 @@ def test_a_stream_counts_a_replayed_micro_batch_once(spark, tmp_path, output_dir
     deleted(counts_of(rows[:1])).write.parquet(landing, mode="append")
     follow(rollup := TokenRollup(spark, output_dir, snapshot_every=2))
     assert totals_of(rollup) == recounted(rows[1:])
+
+
+@pytest.mark.parametrize("snapshot_every", [1, 3])
+def test_only_the_latest_part_of_a_long_log_is_listed(
+    spark, output_dir, counts_of, monkeypatch, snapshot_every
+):
+    def recording_list_names(*arguments) -> list[str]:
+        listings.append(list_names(*arguments))
+        return listings[-1]
+
+    deltas = inserted(counts_of(numbered(["one two"])))
+    rollup = TokenRollup(spark, output_dir, snapshot_every)
+    assert all(rollup.commit(number, deltas) for number in range(10))
+    listings, list_names = [], filesystem.list_names
+    monkeypatch.setattr(filesystem, "list_names", recording_list_names)
+    assert not any(rollup.commit(number, deltas) for number in range(10))
+    assert totals_of(rollup) == {(None, None): [10, 20, 70]}
+    assert max(map(len, listings)) <= snapshot_every
+
+
+def test_an_interrupted_snapshot_loses_no_batch(spark, output_dir, counts_of, monkeypatch):
+    def leave_an_empty_log_folder(session, path: str) -> None:
+        if Path(path).parent.parent.name != "log":
+            return touch(session, path)
+        Path(path).parent.mkdir()
+        raise InterruptedError
+
+    deltas, touch = inserted(counts_of(numbered(["one two"]))), filesystem.touch
+    rollup = TokenRollup(spark, output_dir, snapshot_every=2)
+    rollup.commit("day/1", deltas)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "touch", leave_an_empty_log_folder)
+        rollup.commit("day/2", deltas)
+    assert totals_of(rollup) == {(None, None): [1, 2, 7]}
+    assert [rollup.commit(f"day/{day}", deltas) for day in (2, 1, 2)] == [True, False, False]
+    assert totals_of(rollup) == {(None, None): [2, 4, 14]}

@@ -6,6 +6,7 @@ tokenized twice, and a commit costs in proportion to its own batch.
 
 import hashlib
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -29,8 +30,6 @@ _SCHEMA = T.StructType(
     + [T.StructField(measure, T.LongType()) for measure in MEASURES]
 )
 
-_DELTA, _SNAPSHOT = "delta", "snapshot"
-
 
 def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``lang``, tokenizer version, ``n_tokens`` and ``n_chars``.
@@ -73,7 +72,6 @@ class _Commit(NamedTuple):
     """An entry of the commit log. It is the name of an empty file, and so appears all at once."""
 
     number: str
-    kind: str
     batch: str
     table: str
 
@@ -83,7 +81,9 @@ class TokenRollup:
 
     A commit writes its summed deltas to a new table and then names that table in the log. Readers
     follow the log alone, so an interrupted commit counts for nothing and can be repeated. Every
-    ``snapshot_every``-th commit stores the full totals, which bounds how many tables are read.
+    ``snapshot_every``-th commit stores the full totals and starts a new page of the log. Only the
+    last page is read, and each earlier batch is known by a marker file, so commits and reads stay
+    cheap however long the history grows.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, snapshot_every: int = 20):
@@ -92,18 +92,20 @@ class TokenRollup:
 
     def commit(self, batch_id: str | int, deltas: DataFrame) -> bool:
         """Apply a batch of deltas, unless one with this id was applied before; say which."""
-        log = self._log()
+        page, commits = self._last_page()
         batch = hashlib.sha256(str(batch_id).encode()).hexdigest()
-        if any(commit.batch == batch for commit in log):
+        is_marked = filesystem.exists(self._output.spark, self._output.path(f"applied/{batch}"))
+        if is_marked or any(commit.batch == batch for commit in commits):
             return False
-        number = len(log) + 1
-        kind = _DELTA if number % self._snapshot_every else _SNAPSHOT
-        commit = _Commit(f"{number:010d}", kind, batch, uuid.uuid4().hex)
+        number = int(commits[-1].number) + 1 if commits else 1
         rows = deltas.select(_SCHEMA.names)
-        if kind == _SNAPSHOT:
-            rows = rows.unionByName(self._stored_rows(log))
+        if commits and number % self._snapshot_every == 0:
+            for earlier in commits:
+                self._touch(f"applied/{earlier.batch}")
+            page, rows = page + 1, rows.unionByName(self._stored_rows(commits))
+        commit = _Commit(f"{number:010d}", batch, uuid.uuid4().hex)
         _summed(rows).write.parquet(self._output.writable_path(f"tables/{commit.table}"))
-        filesystem.touch(self._output.spark, self._output.path(f"log/{'.'.join(commit)}"))
+        self._touch(f"log/{page}/{'.'.join(commit)}")
         return True
 
     def follow(self, deltas: DataFrame) -> DataStreamWriter:
@@ -125,16 +127,27 @@ class TokenRollup:
         Null is a key like any other. A group whose measures are all 0 is left out. Batches commute,
         so a deletion that arrives before its insertion shows as a negative total until then.
         """
-        return _summed(self._stored_rows(self._log()))
-
-    def _log(self) -> list[_Commit]:
-        names = filesystem.list_names(self._output.spark, self._output.path("log"))
+        _, commits = self._last_page()
+        return _summed(self._stored_rows(commits))
+
+    def _last_page(self) -> tuple[int, list[_Commit]]:
+        """The number and the commits of the log's last page, found by doubling and bisection."""
+        beyond = 1
+        while self._page(beyond):
+            beyond *= 2
+        later = range(1, beyond)
+        last = bisect_left(later, True, lo=beyond // 2, key=lambda page: not self._page(page))
+        return last, self._page(last)
+
+    def _page(self, page: int) -> list[_Commit]:
+        names = filesystem.list_names(self._output.spark, self._output.path(f"log/{page}"))
         return [_Commit(*name.split(".")) for name in names if name[0].isdigit()]
 
-    def _stored_rows(self, log: list[_Commit]) -> DataFrame:
-        """The rows of the latest snapshot and of all deltas since."""
-        first = max((at for at, commit in enumerate(log) if commit.kind == _SNAPSHOT), default=0)
-        tables = [self._output.read(f"tables/{commit.table}", _SCHEMA) for commit in log[first:]]
+    def _touch(self, name: str) -> None:
+        filesystem.touch(self._output.spark, self._output.path(name))
+
+    def _stored_rows(self, commits: list[_Commit]) -> DataFrame:
+        tables = [self._output.read(f"tables/{commit.table}", _SCHEMA) for commit in commits]
         return reduce(DataFrame.unionByName, tables, no_rows(self._output.spark, _SCHEMA))
 
 
