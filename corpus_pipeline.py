@@ -3,8 +3,13 @@
 Every stage takes a session, the documents that the stage before it kept, and the input folder. All
 but the last return the columns that they were given. The operators' docstrings say what becomes of
 nulls, empty texts and repeated rows.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +18,10 @@ from tranchebook.llm.near_duplicates import drop_near_duplicates
 from tranchebook.llm.packing import pack_documents
 from tranchebook.llm.quality_rules import keep_passing
 from tranchebook.llm.queries import read_corpus_table, standard_tokenizer
+from tranchebook.llm.resuming import run_resumably
 from tranchebook.llm.secret_scan import redact_secrets
 from tranchebook.scratch import stage
+from tranchebook.session import build_session
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for apply in earlier:
         docs = stage(apply(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store each stage's result, going on from a stopped run, and print its rows and path."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="where the stages' tables are kept")
+    chosen = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    results = run_resumably(spark, STAGES, chosen.data_dir, chosen.output_dir, ["labels"])
+    for name, stored in results.items():
+        print(name, stored.rows.count(), stored.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
