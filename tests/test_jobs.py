@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -19,11 +20,13 @@ from tranchebook.config import ACCOUNTS, LEGACY, STRATEGY, Portfolios
 from tranchebook.errors import DataQualityError
 from tranchebook.jobs import backfill, exports, extracts, queries, reports, runner
 from tranchebook.jobs.reports import StopOn
+from tranchebook.plans import shared
 from tranchebook.plans.book import Book
 from tranchebook.plans.extracts import requested_attributes
 from tranchebook.plans.report import stacked_report
 from tranchebook.plans.template import Template
 from tranchebook.quality.queries import missing_attribute_requests, transaction_quarantine
+from tranchebook.scratch import stage
 from tranchebook.sinks.output import JobOutput, dated, partition
 from tranchebook.sinks.publishing import Publisher
 from tranchebook.sources.csv_files import REQUEST_FILES, scan_csv
@@ -171,6 +174,56 @@ def test_the_manifest_counts_what_each_job_stored(spark, data_dir, output_dir):
     assert len({row.output_path for row in manifest if Path(row.output_path).is_dir()}) == 13
 
 
+@pytest.fixture
+def staged(monkeypatch) -> list:
+    """Every DataFrame that the reports store as scratch during the test."""
+    seen = []
+
+    def record(rows):
+        seen.append(rows)
+        return stage(rows)
+
+    monkeypatch.setattr(shared, "stage", record)
+    return seen
+
+
+def test_reports_run_together_share_work_and_keep_their_own_rows(
+    spark, data_dir, output_dir, staged
+):
+    rules = {STRATEGY: {}, ACCOUNTS: ACCOUNT_RULES, LEGACY: {"trim_ratings": "true"}}
+    runner.run_jobs(spark, [profile.name for profile in rules], data_dir, output_dir, "2026/01/30")
+
+    # The three reports have two scopes and two sets of rating rules between them.
+    scanned = [Path(file) for rows in staged for file in rows.inputFiles() if data_dir in file]
+    scans = Counter(file.parent.stem for file in scanned)
+    assert scans == {"bond_holdings": 2, "bond_transactions": 2, "bond_attributes": 2}
+    assert sum("settle_dates" in rows.columns for rows in staged) == 1
+    for profile, settings in rules.items():
+        published = partial(reports.read_published, spark, output_dir, profile.name, REPORT_DATE)
+        for table, name in (DETAIL_STATEMENTS | {"report": profile.name}).items():
+            assert_same_rows(published(table), stated(name, data_dir, **settings))
+        rejects = reports.issue_date_rejects(Book.open(spark, data_dir, profile))
+        assert_same_rows(published("issue_date_rejects"), rejects)
+
+
+def test_a_report_on_its_own_stages_only_its_inputs(spark, data_dir, output_dir, staged):
+    runner.run_jobs(spark, [LEGACY.name] * 2, data_dir, output_dir, "2026/01/30")
+    assert len(staged) == 3
+
+
+def test_shared_totals_follow_the_view_and_leave_the_feed_report_out(spark, data_dir, tmp_path):
+    def run(*names: str) -> list:
+        folder = str(tmp_path / names[0])
+        runner.run_jobs(spark, names, data_dir, folder, "2026/01/30", runner.ReportOptions("IG"))
+        read = partial(reports.read_published, spark, folder, report_date=REPORT_DATE, view="IG")
+        return [read(name) for name in names]
+
+    strategy, legacy, from_feeds = run(STRATEGY.name, LEGACY.name, extracts.FEED_REPORT.name)
+    assert_same_rows(strategy, stated("strategy_report", data_dir, view="'IG'"))
+    assert_same_rows(legacy, stated("legacy_report", data_dir, view="'IG'"))
+    assert_same_rows(from_feeds, *run(extracts.FEED_REPORT.name))
+
+
 @pytest.mark.parametrize(
     ("names", "date_text"),
     [(["legacy_report", "nightly"], "2026/01/30"), (["legacy_report"], "30/01/2026"), ([], None)],

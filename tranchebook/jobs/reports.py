@@ -28,6 +28,7 @@ from tranchebook.plans.report import (
     stacked_report,
 )
 from tranchebook.plans.sections import report_sections
+from tranchebook.plans.shared import SharedResults
 from tranchebook.plans.template import Template
 from tranchebook.quality.attributes import conflicts
 from tranchebook.session import run_together
@@ -56,7 +57,7 @@ class StopOn:
 
 def issue_date_rejects(book: Book) -> DataFrame:
     """The issue dates that the book's report leaves blank because they are no dates."""
-    return invalid_issue_dates(book.lots, book.rated, book.by)
+    return book.reuse(ISSUE_DATE_REJECTS, invalid_issue_dates(book.lots, book.rated, book.by))
 
 
 def store_details(book: Book, report_date: date, output_dir: str | None) -> dict[str, Stored]:
@@ -76,15 +77,17 @@ def publish_report(
     stop_on: StopOn = StopOn(),
     templates: Sequence[Template] = (),
     side_tables: Mapping[str, DataFrame] | None = None,
+    shared: SharedResults | None = None,
 ) -> dict[str, Stored]:
     """Publish the twelve sections with their detail tables, and list invalid issue dates.
 
     The date names the output and filters nothing. The sections of ``templates`` are also exported
     as CSV, and ``side_tables`` are stored as they are. A rerun replaces everything at once.
+    Reports that run together on the same inputs pass the same ``shared``.
     """
     check_view(book, view)
     stop_on.check(book)
-    book = book.staged()
+    book = book.staged(shared)
     publisher = Publisher(book.spark, output_dir, book.profile.name)
     run, edition = publisher.new_run(), dated(REPORT, report_date, view)
 

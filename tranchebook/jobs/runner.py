@@ -13,6 +13,7 @@ from tranchebook.functions.dates import date_stamp, parse_report_date
 from tranchebook.jobs import extracts
 from tranchebook.jobs.reports import StopOn, publish_report
 from tranchebook.plans.book import Book
+from tranchebook.plans.shared import SharedResults
 from tranchebook.plans.template import report_templates
 from tranchebook.session import run_together
 from tranchebook.sinks.output import Stored
@@ -48,12 +49,13 @@ def _report(
     output_dir: str | None,
     options: ReportOptions,
     side_tables: Mapping[str, DataFrame] | None = None,
+    shared: SharedResults | None = None,
 ) -> dict[str, Stored]:
     book = Book(inputs, replace(profile, extra_measures=options.extra_measures))
     is_exported = options.csv or options.template is not None
     templates = report_templates(book.profile, options.template) if is_exported else ()
     return publish_report(
-        book, day, output_dir, options.view, options.stop_on, templates, side_tables
+        book, day, output_dir, options.view, options.stop_on, templates, side_tables, shared
     )
 
 
@@ -73,8 +75,11 @@ def _attribute_file(inputs: Inputs, day: date, output_dir: str | None, _) -> dic
     return {extracts.EXTRACT: extracts.deliver_attribute_file(inputs, day, output_dir)}
 
 
+# The reports that read the input tables as they are, and so can share intermediate results.
+_TABLE_REPORTS = (STRATEGY, ACCOUNTS, LEGACY)
+
 MONTH_END_JOBS: dict[str, Job] = {
-    **{profile.name: partial(_report, profile) for profile in (STRATEGY, ACCOUNTS, LEGACY)},
+    **{profile.name: partial(_report, profile) for profile in _TABLE_REPORTS},
     extracts.ATTRIBUTE_EXTRACT: _extract,
 }
 JOBS = MONTH_END_JOBS | {
@@ -103,6 +108,9 @@ def run_jobs(
     report_date = parse_report_date(date_text)
     inputs = Inputs(spark, input_dir, **tables)
     runs = {name: partial(JOBS[name], inputs, report_date, output_dir, options) for name in names}
+    profiles = [profile for profile in _TABLE_REPORTS if profile.name in runs]
+    shared = SharedResults(profiles)
+    runs |= {profile.name: partial(runs[profile.name], shared=shared) for profile in profiles}
     entries = [
         stored.rows.select(
             F.lit(job_name).alias("job_name"),

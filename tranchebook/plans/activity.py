@@ -14,6 +14,7 @@ from tranchebook.operators.joins import CrowdedKeys, plain_join
 from tranchebook.operators.portfolios import in_view, with_subtotals
 from tranchebook.plans.ledger import BUY, PAYDOWN, SELL, trades
 from tranchebook.plans.master import master_keys
+from tranchebook.plans.shared import Reuse, no_reuse
 
 _LINE_KEYS = ("type", "cusip", "security_description")
 _TRADE_KEYS = ("trade_date", "maturity_date", "price")
@@ -45,6 +46,7 @@ def activity_lines(
     crowded: CrowdedKeys,
     view: str = ALL_PORTFOLIOS,
     by: Sequence[str] = (),
+    reuse: Reuse = no_reuse,
 ) -> DataFrame:
     """Unnumbered lines of the three activity sections, built together in one pass.
 
@@ -53,8 +55,9 @@ def activity_lines(
     removes a line.
     """
     sided = classified.where(F.col("cusip").isNotNull()).withColumn("side", side_of_type())
-    facts = _security_facts(sided, master, crowded, view, by)
-    return crowded.join(_lines(sided, by), facts, [*by, "cusip", "side"]).withColumns(
+    lines = reuse(("activity_lines", *by), _lines(sided, by))
+    facts = _security_facts(sided, master, crowded, view, by, reuse)
+    return crowded.join(lines, facts, [*by, "cusip", "side"]).withColumns(
         {
             "type": F.when(F.col("side") == PAYDOWN, F.col("type")),
             "trade_date": display_date("trade_date"),
@@ -126,7 +129,12 @@ def _lines(sided: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _security_facts(
-    sided: DataFrame, master: DataFrame, crowded: CrowdedKeys, view: str, by: Sequence[str]
+    sided: DataFrame,
+    master: DataFrame,
+    crowded: CrowdedKeys,
+    view: str,
+    by: Sequence[str],
+    reuse: Reuse,
 ) -> DataFrame:
     """Per security and side: the face total, with each distinct version of the master columns.
 
@@ -138,6 +146,7 @@ def _security_facts(
     faces = sided.groupBy(*by, "cusip", "side").agg(
         total(face, where=in_view(view)).alias("face_value")
     )
+    faces = reuse(("activity_faces", view, *by), faces)
     keys = master_keys(master, by)
     versions = (
         master.withColumn("side", F.explode(F.lit([PAYDOWN, SELL, BUY])))

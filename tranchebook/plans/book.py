@@ -1,6 +1,6 @@
 """A book: the input tables as one report sees them."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from functools import cached_property, partial
 from operator import getitem
 
@@ -12,7 +12,7 @@ from tranchebook.operators.joins import CrowdedKeys
 from tranchebook.plans.ledger import classify, format_ledger
 from tranchebook.plans.master import build_master, crowded_securities, rate_attributes
 from tranchebook.plans.positions import enrich_positions, open_lots
-from tranchebook.scratch import stage
+from tranchebook.plans.shared import SharedResults
 from tranchebook.session import run_together
 from tranchebook.sources.tables import Inputs
 
@@ -28,6 +28,9 @@ class Book:
             separate books, such as the month end that they were delivered for.
     """
 
+    # What a staged book has in common with the other reports of its run.
+    _shared: SharedResults | None = None
+
     def __init__(
         self,
         inputs: Inputs,
@@ -58,21 +61,41 @@ class Book:
             *[partial(getitem, self.inputs, name) for name in tables],
         )
 
-    def staged(self) -> "Book":
+    def staged(self, shared: SharedResults | None = None) -> "Book":
         """This book with its lots, transactions and distinct attribute rows stored as scratch.
 
         A job that builds many tables then scans each input once, and all its tables agree even if
-        an input changes meanwhile.
+        an input changes meanwhile. Books of the same inputs that are given the same ``shared``
+        store a table only once where their portfolios or rating rules agree.
         """
-        self.prepare("bond_holdings", "bond_transactions")
+        shared = shared or SharedResults()
+        shared.once("inputs", partial(self.prepare, "bond_holdings", "bond_transactions"))
         book = Book(self.inputs, self.profile, self.portfolios, self.by)
-        tables = (self.lots, self.transactions, self._distinct_rated)
-        stored = run_together(self.spark, *[partial(stage, rows) for rows in tables])
-        book.lots, book.transactions, book.rated = stored
+        rules = (self.profile.trim_ratings, self.by)
+        book.lots, book.transactions, book.rated = run_together(
+            self.spark,
+            partial(shared.stage, ("lots", self._scope), self.lots),
+            partial(shared.stage, ("transactions", self._scope), self.transactions),
+            partial(shared.stage, ("rated", rules), self._distinct_rated),
+        )
         book._distinct_rated = book.rated
-        book.crowded = crowded_securities(book.rated, self.by)
+        count_crowded = partial(crowded_securities, book.rated, self.by)
+        book.crowded = shared.once(("crowded", rules), count_crowded)
+        book._shared = shared
         return book
 
+    @property
+    def shares_scope(self) -> bool:
+        """Whether another report of the same run covers the same portfolios."""
+        return self._shared is not None and self._shared.shares_scope(self.profile)
+
+    def reuse(self, name: Hashable, rows: DataFrame) -> DataFrame:
+        """``rows`` that no profile's rules affect, computed once for all reports of this scope.
+
+        Storing them pays only if there is a second such report; otherwise they stay in the plan.
+        """
+        return self._shared.stage((name, self._scope), rows) if self.shares_scope else rows
+
     @cached_property
     def portfolios(self) -> Portfolios:
         """The portfolios in scope."""
@@ -106,7 +129,7 @@ class Book:
     def master(self) -> DataFrame:
         """The security master."""
         self.prepare("bond_holdings", "bond_transactions")
-        return build_master(self.lots, self.transactions, self._distinct_rated, self.by)
+        return build_master(self.lots, self.transactions, self._distinct_rated, self.by, self.reuse)
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -129,3 +152,7 @@ class Book:
     @cached_property
     def _distinct_rated(self) -> DataFrame:
         return self.rated.distinct()
+
+    @property
+    def _scope(self) -> Hashable:
+        return frozenset(self.portfolios.name_by_code.items()), self.by

@@ -16,6 +16,7 @@ from tranchebook.functions.ratings import (
 )
 from tranchebook.functions.text import strip_white_space
 from tranchebook.operators.joins import CrowdedKeys
+from tranchebook.plans.shared import Reuse, no_reuse
 
 UNKNOWN_MANAGER = "Unknown"
 CHOSEN_RATING_COLUMNS = ("nrsro_rating", "nrsro", "tranche_rating")
@@ -56,7 +57,11 @@ def rate_attributes(
 
 
 def build_master(
-    lots: DataFrame, transactions: DataFrame, rated: DataFrame, by: Sequence[str] = ()
+    lots: DataFrame,
+    transactions: DataFrame,
+    rated: DataFrame,
+    by: Sequence[str] = (),
+    reuse: Reuse = no_reuse,
 ) -> DataFrame:
     """The ``rated`` rows, which must be distinct, and an unrated row for each other security.
 
@@ -76,7 +81,7 @@ def build_master(
         .select(keys)
         .withColumns({name: F.lit(NOT_RATED) for name in (*AGENCIES, *CHOSEN_RATING_COLUMNS)})
     )
-    return rated.unionByName(undescribed, allowMissingColumns=True)
+    return rated.unionByName(reuse("undescribed", undescribed), allowMissingColumns=True)
 
 
 def managers(master: DataFrame, by: Sequence[str] = ()) -> DataFrame:

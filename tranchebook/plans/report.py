@@ -162,7 +162,13 @@ def _lines(book: Book, sections: Sequence[Section], view: str, by: Sequence[str]
         types_of = {PAYDOWN: book.profile.paydown_types}
         types = [name for side in by_side for name in types_of.get(side, [side])]
         listed = of_types(book.transactions, types).withColumn("side", side_of_type())
-        lines = activity_lines(listed, book.rated, book.crowded, view, by)
+        if book.shares_scope and PAYDOWN in types:
+            # Further types only add lines of their own, so the reports pick from one set of lines.
+            every = book.transactions
+            lines = activity_lines(every, book.rated, book.crowded, view, by, book.reuse)
+            lines = lines.where(F.coalesce("type", "side").isin(types))
+        else:
+            lines = activity_lines(listed, book.rated, book.crowded, view, by)
         lines = lines.withColumn("section_no", mapped("side", by_side, "int"))
         lines = _with_extra_measures(lines, listed, book, sections, view, [*by, "side"])
         return lines.drop("side", "price")
