@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import REPORT_DATE, add_file, inputs, reply
 from tests.catalogue import QUERIES
+from tranchebook.config import ACCOUNTS
 from tranchebook.jobs.merges import PositionHistory
 from tranchebook.operators.joins import lookup
 from tranchebook.plans import extracts
@@ -76,6 +77,19 @@ def test_a_security_with_a_third_of_the_rows_is_split(
     assert "skew=true" in final_plan(result(Book(given.replacing(**skewed))))
 
 
+def test_lines_per_account_shuffle_details_by_security_only(
+    spark, small_dir, configure, final_plan
+):
+    configure(LARGE_CLUSTER)
+    book, by = Book.open(spark, small_dir, ACCOUNTS), ["portfolio_name"]
+    activity = final_plan(activity_lines(book.transactions, book.rated, book.crowded, by=by))
+    holdings = final_plan(holdings_lines(book.lots, book.rated, book.crowded, ACCOUNTS, by=by))
+    assert (activity.count("Exchange "), holdings.count("Exchange ")) == (7, 8)
+    assert not re.search(r"Exchange [^\n]*(market_price|line_hash)", activity + holdings)
+    # The bookings of a busy line are still reduced before their first shuffle.
+    assert re.search(r"Exchange [^\n]*\n[^\n]*partial_min\(source_order", activity)
+
+
 def test_scope_and_columns_reach_the_scan(spark, small_dir, final_plan):
     plan = final_plan(QUERIES["trade_proceeds"](spark, small_dir))
     assert re.search(r"PushedFilters: \[[^\n]*In\(portfolio_code, [^\n]*In\(tran_type, ", plan)

@@ -1,14 +1,17 @@
 """A small report that was worked out by hand."""
 
+import math
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import inputs, rows_of
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, in_order, tuples
 from tranchebook.config import ACCOUNTS, LEGACY, STRATEGY, Portfolios
 from tranchebook.errors import DataQualityError, MissingColumnError
+from tranchebook.operators import joins
 from tranchebook.plans.book import Book
 from tranchebook.plans.report import (
     REPORT_SCHEMA,
@@ -128,6 +131,21 @@ def test_conflicting_attributes_multiply_totals_only_if_positions_carry_them(boo
         assert tuples(shown) == [totals]
 
 
+@pytest.mark.parametrize("most_rows", [joins.MAX_ROWS_PER_KEY, 2], ids=["ordinary", "crowded"])
+def test_conflicting_prices_repeat_trades_and_holdings_but_not_paydowns(
+    book_of, monkeypatch, most_rows
+):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", most_rows)
+    prices = [99.0, 99.0, -0.0, 0.0, None, math.nan]
+    attributes = rows_of("attribute_cusip market_price", *product(["X2", None], prices))
+    report = stacked_report(book_of(bond_attributes=attributes))
+    shown = tuples(report.where("cusip = 'X2'").selectExpr("section_no", "string(market_price)"))
+    # X2 has one paydown line, two sale lines and one holdings line.
+    assert shown == in_order([(2, None), *product([3, 3, 12], [None, "0.0", "99.0"])])
+    undescribed = report.where("cusip IN ('X1', 'X3')").groupBy("section_no").count()
+    assert tuples(undescribed) == [(2, 2), (4, 1), (12, 2)]
+
+
 def test_legacy_rules(book_of):
     padded_ratings = rows_of(
         "attribute_cusip sp_rating moody_rating",

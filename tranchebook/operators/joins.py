@@ -47,6 +47,24 @@ class CrowdedKeys:
         self._keys = list(keys)
         self._crowded = None if crowded.isEmpty() else stage(crowded)
 
+    def distinct(self, table: DataFrame) -> DataFrame:
+        """The distinct rows of ``table``, which must be derived row by row from the counted one.
+
+        Unless a key is crowded, they are found in the shuffle and sort that a plain join on the
+        counted keys needs anyway. ``DataFrame.distinct`` would shuffle them once more.
+        """
+        if self._crowded is not None:
+            return table.distinct()
+        alike = Window.partitionBy(*self._keys).orderBy(*table.columns)
+        # Adding 0 turns -0.0 into 0.0, as `DataFrame.distinct` does.
+        doubles = {name: F.col(name) + 0.0 for name, kind in table.dtypes if kind == "double"}
+        return (
+            table.withColumn("_is_first", F.row_number().over(alike) == F.rank().over(alike))
+            .where("_is_first")
+            .drop("_is_first")
+            .withColumns(doubles)
+        )
+
     def join(
         self,
         rows: DataFrame,

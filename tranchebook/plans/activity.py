@@ -106,14 +106,16 @@ def _lines(sided: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Bookings are first reduced to one row per line and settle date, so the window that gathers them
     is never longer than the calendar, however many bookings a line has. A second aggregation would
-    sort them twice, and the window sorts them once.
+    sort them twice, and the window sorts them once. The side, the hash and the printed date follow
+    from other columns, so they are added after both shuffles instead of travelling through them.
     """
     is_trade = F.col("side") != PAYDOWN
-    keys = [*_LINE_KEYS, *_TRADE_KEYS, "side", *by]
+    keys = [*_LINE_KEYS, *_TRADE_KEYS, *by]
     complete = sided.where(F.col("security_description").isNotNull())
     for name in _TRADE_KEYS:
         complete = complete.where(~is_trade | F.col(name).isNotNull())
     # Leading with a hash lets the sort tell most lines apart without comparing their texts.
+    line_hash = F.xxhash64(*keys)
     as_booked = Window.partitionBy("line_hash", *keys).orderBy("first_booked")
     whole_line = as_booked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     dates = F.array_join(F.collect_list("settle_date").over(whole_line), LIST_SEPARATOR)
@@ -121,10 +123,12 @@ def _lines(sided: DataFrame, by: Sequence[str]) -> DataFrame:
         complete.withColumns({name: F.when(is_trade, F.col(name)) for name in _TRADE_KEYS})
         .groupBy(*keys, "settle_date")
         .agg(F.min("source_order").alias("first_booked"))
-        .withColumns({"settle_date": display_date("settle_date"), "line_hash": F.xxhash64(*keys)})
+        .repartition(line_hash)
+        .withColumns({"settle_date": display_date("settle_date"), "line_hash": line_hash})
         .select(*keys, dates.alias("settle_dates"), F.row_number().over(as_booked).alias("date_no"))
         .where(F.col("date_no") == 1)
         .drop("date_no")
+        .withColumn("side", side_of_type())
     )
 
 
@@ -148,16 +152,18 @@ def _security_facts(
     )
     faces = reuse(("activity_faces", view, *by), faces)
     keys = master_keys(master, by)
-    versions = (
-        master.withColumn("side", F.explode(F.lit([PAYDOWN, SELL, BUY])))
-        .select(
-            *keys,
-            "side",
-            F.col("issuer_name").alias("issuer"),
-            "tranche_rating",
-            F.when(is_trade, F.col("market_price")).alias("market_price"),
-        )
-        .distinct()
+    # Paydown lines show no market price, so versions that differ only in it count once for them.
+    for_trades = F.col("for_trades")
+    versions = master.withColumn("for_trades", F.explode(F.lit([False, True]))).select(
+        *keys,
+        for_trades,
+        F.when(for_trades, F.col("market_price")).alias("market_price"),
+        F.col("issuer_name").alias("issuer"),
+        "tranche_rating",
+    )
+    return (
+        crowded.join(faces, crowded.distinct(versions), keys, plain=plain_join)
+        .where(for_trades.isNull() | (for_trades == is_trade))
+        .drop("for_trades")
+        .withColumn("tranche_rating", or_not_rated("tranche_rating"))
     )
-    facts = crowded.join(faces, versions, [*keys, "side"], plain=plain_join)
-    return facts.withColumn("tranche_rating", or_not_rated("tranche_rating"))

@@ -63,7 +63,7 @@ def holdings_lines(
     )
     keys = master_keys(master, by)
     totals = as_position_totals(lot_totals, master, profile, by)
-    facts = crowded.join(totals, _printed_details(master, keys), keys, plain=plain_join)
+    facts = crowded.join(totals, _printed_details(master, crowded, keys), keys, plain=plain_join)
     facts = facts.fillna(NOT_RATED, subset=CHOSEN_RATING_COLUMNS)
     return crowded.join(lines, facts, [*by, "cusip"]).withColumn(
         "maturity_date", display_date("maturity_date")
@@ -103,9 +103,9 @@ def invalid_issue_dates(lots: DataFrame, master: DataFrame, by: Sequence[str] =
     return invalid.select(*keys, "issue_date").distinct().join(lots.select(keys).distinct(), keys)
 
 
-def _printed_details(master: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _printed_details(master: DataFrame, crowded: CrowdedKeys, keys: Sequence[str]) -> DataFrame:
     """Each security's distinct details, compared as filed and then converted for display."""
-    versions = master.select(*keys, "tranche_rating", *SECURITY_DETAILS).distinct()
+    versions = crowded.distinct(master.select(*keys, "tranche_rating", *SECURITY_DETAILS))
     return versions.withColumns(
         {
             "issue_date": parse_issue_date(F.col("issue_date")).cast("string"),
