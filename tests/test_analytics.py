@@ -1,5 +1,6 @@
 """Estimates against their error bounds, and calculations that were worked out by hand."""
 
+import math
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 from decimal import Decimal
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import REPORT_DATE, inputs, rows_of
 from tests.comparing import stated, tuples
-from tranchebook.analytics import activity, lots, queries, trading
+from tranchebook.analytics import activity, changes, lots, queries, trading
 from tranchebook.plans.book import Book
 
 
@@ -101,6 +102,34 @@ def test_gains_are_exact_for_any_price_unless_they_cannot_fit(spark):
     assert dict(tuples(gains.select("cusip", "realized_gain"))) == expected
 
 
+def test_the_bridge_pairs_only_neighbouring_snapshots(spark):
+    days = [date(2025, month, 28) for month in range(1, 6)]
+    positions = rows_of(
+        "as_of_date portfolio security_id current_face market_price",
+        (days[0], "PF0", "returns", 100, 100.0),
+        (days[2], "PF0", "returns", 50, 90.0),
+        (days[2], "PF0", "returns", 50, 90.0),
+        (days[3], "PF1", "returns", 300, None),
+        (days[3], None, "returns", 7, 110.0),
+        (days[1], "PF0", None, 9, 100.0),
+        (days[0], "PF2", "unpriced", None, None),
+        (days[1], "PF2", "unpriced", 10, math.nan),
+        (days[4], "PF2", "returns", 10, 50.0),
+        (None, "PF0", "returns", 1, 100.0),
+    )
+    given = inputs(spark, feed_positions=positions)
+    bridge = changes.value_bridge(given["feed_positions"], given.portfolios())
+    assert tuples(bridge) == [
+        ("HY", days[1], days[0], 0, 0, 0, 0, 0, 0, 1),
+        ("HY", days[2], days[1], 0, 0, 0, 0, 0, 0, 1),
+        ("HY", days[4], days[3], 0, 5, 0, 0, 0, 5, 0),
+        ("IG", days[1], days[0], 100, 0, -100, 0, 0, 0, 0),
+        ("IG", days[2], days[1], 0, 90, 0, 0, 0, 90, 0),
+        ("IG", days[3], days[2], 90, 0, 0, 220, 20, 330, 0),
+        ("IG", days[4], days[3], 330, 0, -330, 0, 0, 0, 0),
+    ]
+
+
 def test_a_coupon_too_large_for_a_double_is_no_number(spark):
     lot = {"portfolio_code": "PF0", "current_face": 1, "market_value": 1, "maturity_date": date.max}
     held = [lot | {"coupon_rate": coupon} for coupon in ("5", "1e999")]

@@ -90,6 +90,15 @@ def test_lines_per_account_shuffle_details_by_security_only(
     assert re.search(r"Exchange [^\n]*\n[^\n]*partial_min\(source_order", activity)
 
 
+def test_the_bridge_shuffles_only_totals_by_period(spark, small_dir, configure, final_plan):
+    configure(LARGE_CLUSTER)
+    plan = final_plan(QUERIES["market_value_bridge"](spark, small_dir))
+    (by_period,) = re.findall(r"Exchange hashpartitioning[^\n]*period_end[^\n]*", plan)
+    assert "security_id" not in by_period
+    # The rows of a busy security are still reduced before their first shuffle.
+    assert re.search(r"Exchange [^\n]*\n[^\n]*partial_sum\(current_face", plan)
+
+
 def test_scope_and_columns_reach_the_scan(spark, small_dir, final_plan):
     plan = final_plan(QUERIES["trade_proceeds"](spark, small_dir))
     assert re.search(r"PushedFilters: \[[^\n]*In\(portfolio_code, [^\n]*In\(tran_type, ", plan)

Pair month ends before repeating them per period (market_value_bridge)

Symptom: market_value_bridge wrote and read 69 MB of shuffle for 0.012 GB of input.
Evidence: One stage wrote 39 MB of it and held 95 MB in a task. It repeated each holding for both periods of its date and then shuffled 856,140 wide partial aggregates by period and security, which hardly combined on the map side.
Fix: The 508,652 narrow holding rows are shuffled once by security and portfolio name, a window no longer than the calendar sets each beside the next, and only then are they repeated per period.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 232 -> 207 s, shuffle 0.78 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 327 -> 126 MB; at 6 GB of input CPU 697 -> 582 s, shuffle 4.68 -> 3.08 GB, spill 0.03 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 228 -> 219 s, shuffle 0.67 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 285 -> 84 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tranchebook.analytics.snapshots import snapshot_calendar, snapshot_prices
 from tranchebook.config import Portfolios
 from tranchebook.functions.dates import lookback_start, utc_date
-from tranchebook.functions.numbers import total, totals
+from tranchebook.functions.numbers import or_zero, total, totals
 from tranchebook.operators.joins import lookup
 from tranchebook.operators.portfolios import in_portfolios
 from tranchebook.plans.extracts import uncancelled
@@ -21,6 +21,9 @@ def value_bridge(feed_positions: DataFrame, portfolios: Portfolios) -> DataFrame
 
     A security entered or exited, or else changed in face (valued at the closing price) and in price
     (on the opening face). One that is held on either date without a price is only counted.
+
+    A holding's rows are first reduced to one per date, so no window is longer than the calendar.
+    They are repeated for the two periods of their date only after they have been shuffled.
     """
     start, end, day = F.col("period_start"), F.col("period_end"), F.col("as_of_date")
     period_ends = (
@@ -36,11 +39,19 @@ def value_bridge(feed_positions: DataFrame, portfolios: Portfolios) -> DataFrame
     )
     prices = snapshot_prices(feed_positions.where(F.col("market_price") > 0))
     period = ["portfolio_name", "period_end", "period_start"]
+    history = Window.partitionBy("security_id", "portfolio_name").orderBy(day)
+    following = {
+        f"next_{name}": F.lead(name).over(history)
+        for name in ("as_of_date", "current_face", "market_price")
+    }
+    # A holding's opening row stands for the period. Its closing row does only if there is none.
+    has_opening_row = F.col("last_seen").eqNullSafe(start)
     holdings = (
         lookup(faces, prices, ["security_id", "as_of_date"])
+        .withColumns({"last_seen": F.lag(day).over(history), **following})
         .join(F.broadcast(period_ends), "as_of_date")
-        .groupBy(*period, "security_id")
-        .agg(*_held_on(start, "opening"), *_held_on(end, "closing"))
+        .where((day == start) | ~has_opening_row)
+        .select(*period, *_held_on(start, "opening"), *_held_on(end, "closing"))
     )
 
     before, after = F.col("opening_face"), F.col("closing_face")
@@ -99,11 +110,15 @@ def restatements(deliveries: DataFrame, portfolios: Portfolios) -> DataFrame:
 
 
 def _held_on(day: Column, prefix: str) -> list[Column]:
-    """Aggregates: a holding's face and price on one of its period's two dates."""
-    is_due = F.col("as_of_date") == day
+    """A holding's face and price on one of its period's two dates, from this row or the next."""
+
+    def due(name: str) -> Column:
+        own = F.when(F.col("as_of_date") == day, F.col(name))
+        return own.when(F.col("next_as_of_date") == day, F.col(f"next_{name}"))
+
     return [
-        total("current_face", where=is_due).alias(f"{prefix}_face"),
-        F.max(F.when(is_due, F.col("market_price"))).alias(f"{prefix}_price"),
+        or_zero(due("current_face")).alias(f"{prefix}_face"),
+        due("market_price").alias(f"{prefix}_price"),
     ]
 
 
